@@ -2,11 +2,15 @@
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution sizes the shuffles and splits the partitions of hot join keys. Results do not
-# depend on the session's time zone; UTC only makes printed times agree with the stored ones.
 SETTINGS = {
+    # Adaptive execution sizes the shuffles and splits the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A run has more generated classes than the default cache keeps, and streams repeat theirs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column costs several JVM calls for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No result depends on the zone; UTC only makes printed times agree with the stored ones.
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
