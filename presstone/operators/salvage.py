@@ -34,8 +34,8 @@ def recover_entries(responses: DataFrame) -> DataFrame:
 
     Items are read one by one, so a fault costs at most the field that it lies in. HTML entities,
     bare ampersands, control characters and stray tags are tolerated. A field counts only if its
-    closing tag is there, so a text that was cut short is never passed off as whole, and an item
-    counts only if it has a link. ``complete`` tells whether the item itself was closed.
+    closing tag is there, so a text that was cut short is never passed off as whole. ``complete``
+    tells whether the item itself was closed; one that was not is listed only if it has a link.
     """
     found = F.array_remove(F.regexp_extract_all("payload", F.lit(_ITEM), 1), "")
     items = (
@@ -45,7 +45,8 @@ def recover_entries(responses: DataFrame) -> DataFrame:
         .withColumns({field: _escaped_text(element) for field, element in _ELEMENTS.items()})
         .withColumns({field: trim_padding(unescape_html(F.col(field))) for field in _ELEMENTS})
     )
-    return items.where(F.col("link") != "").select(
+    complete = F.col("item").rlike(r"</item\s*>\z")
+    return items.where(complete | (F.col("link") != "")).select(
         "payload_id",
         (F.col("index") + 1).alias("position"),
         "source",
@@ -53,7 +54,7 @@ def recover_entries(responses: DataFrame) -> DataFrame:
         "link",
         "body",
         normalize_timestamp(F.col("date_text")).alias("published_at"),
-        F.col("item").rlike(r"</item\s*>\z").alias("complete"),
+        complete.alias("complete"),
     )
 
 

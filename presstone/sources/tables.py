@@ -92,7 +92,7 @@ class Table:
 
     def point_at(self, *paths: str) -> None:
         """Make existing Parquet files or folders the table's rows, without copying them."""
-        self._publish(self._commit(), list(paths), written=None, load_id=None)
+        self._publish(self._commit(), list(paths))
 
     def _load(
         self,
@@ -140,7 +140,11 @@ class Table:
         return files.read_json(self.spark, path) if path else None
 
     def _publish(
-        self, base: dict | None, paths: list[str], written: str | None, load_id: str | None
+        self,
+        base: dict | None,
+        paths: list[str],
+        written: str | None = None,
+        load_id: str | None = None,
     ) -> None:
         if self._commit() != base:
             raise ConcurrentWrite(self.root)

@@ -1,10 +1,10 @@
 """Requests over HTTP that wait out rate limits and passing faults. They run inside tasks."""
 
 import random
-import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from http.client import HTTPException
+from time import sleep
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
 from urllib.request import Request, urlopen
@@ -53,7 +53,7 @@ class WebClient:
             except (OSError, HTTPException) as error:
                 if isinstance(error, HTTPError) and error.code not in _PASSING_STATUSES:
                     raise
-                time.sleep(min(self._wait(error, failures), self.longest_wait_seconds))
+                sleep(min(self._wait(error, failures), self.longest_wait_seconds))
         return self.transport(request, self.timeout_seconds)
 
     def _wait(self, error: Exception, earlier_failures: int) -> float:

@@ -1,7 +1,8 @@
 """Streams that watch for defective rows, silent outlets and overdue scores.
 
 The two streaming aggregations keep one state row per outlet and day. That is little enough to do
-without a watermark, so no late row is ever dropped.
+without a watermark, so no late row is ever dropped. Their writes take no load id: a replayed batch
+must be computed, or Spark would not save its state, and writing the same totals twice is harmless.
 """
 
 import functools
@@ -28,8 +29,8 @@ def quality_monitor_stream(
 ) -> StreamingQuery:
     """Keep the counts of defective rows per outlet and load day current."""
 
-    def handle(updated: DataFrame, load_id: str) -> None:
-        warehouse.load_quality.upsert(updated, ["source", "load_date"], load_id)
+    def handle(updated: DataFrame, _: str) -> None:
+        warehouse.load_quality.upsert(updated, ["source", "load_date"])
 
     counts = load_quality(sightings, sources)
     return start_batches(warehouse, "quality_monitor", counts, handle, interval)
@@ -47,8 +48,8 @@ def feed_outages_stream(
     The warning limit shapes the stream's state, so it must stay the same across restarts.
     """
 
-    def handle(updated: DataFrame, load_id: str) -> None:
-        warehouse.load_spells.upsert(updated, ["source", "period"], load_id)
+    def handle(updated: DataFrame, _: str) -> None:
+        warehouse.load_spells.upsert(updated, ["source", "period"])
         publish_outages(warehouse, clock(), limits)
 
     spells = load_spells(sightings, limits)

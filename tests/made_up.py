@@ -16,16 +16,16 @@ from presstone.outlets import OUTLETS
 from presstone.sources.inputs import INPUT_SCHEMAS
 
 LINKS = [f"https://a.example/{n}" for n in range(150)] + ["", " ", "HTTPS://A.example/1", None]
-HEADLINES = [None, "", " ", "Good good day", "BAD day", "Émile's bad win", "\U0001f5f3 win", "￮"]
+HEADLINES = [None, "", " ", "Good good day", "BAD day", "Émile's bad win", "\U0001f5f3 win", "\uffee"]
 BODIES = [
-    *(None, "", " \t", "good &amp;lt; bad &copy 2026 &#146;", " win <b>win</b> "),
+    *(None, "", "\u00a0\t", "good &amp;lt; bad &copy 2026 &#146;", " win <b>win</b> "),
     *("\U0001f5f3" * 496 + " " + ending for ending in ("win", "winter bad", "bad")),
 ]
 DATE_TEXTS = [
     *("2026-02-18T10:00:00Z", "2026-02-17T23:30:00.25-05:30", " 2026-02-18 ", "2026-02-30"),
     *("Wed, 18 Feb 2026 09:00:00 EST", "8 Feb 2026 22:54 UT", "yesterday", "", None),
 ]
-REPLIES = ["0.5", " -.25\n", " 1.", "7", "-3e0", "nan", "1e999", "0.5f", "so 0.5", "", None]
+REPLIES = ["0.5", " -.25\n", "\u00a01.", "7", "-3e0", "nan", "1e999", "0.5f", "so 0.5", "", None]
 PAGES = [
     *(None, "", "<nav>only</nav>", "plain &amp; simple", "<body><p>one<p>two</body>after"),
     *("<ARTICLE id=1>a<br>b</Article><article>c</article>", "<article>cut <b"),
