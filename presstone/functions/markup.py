@@ -45,6 +45,11 @@ def unescape_html(text: Column) -> Column:
     return F.coalesce(_decoded(F.when(text.contains("&"), text)), text)
 
 
+def plain_text(text: Column) -> Column:
+    """A teaser or headline with its tags replaced by spaces and its entities decoded."""
+    return unescape_html(F.regexp_replace(text, _ANY_TAG, " "))
+
+
 def extract_main_text(page: Column) -> Column:
     """The article text of a page, one line per block; null if the page has no text.
 

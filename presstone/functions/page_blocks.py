@@ -20,6 +20,7 @@ _CONTAINERS = frozenset(
     """article aside blockquote body center dialog div dl figure footer form header main nav ol pre
     section table td th ul""".split()
 )
+_NAMING_ATTRIBUTES = ("class", "id", "role")
 
 
 class _BlockReader(HTMLParser):
@@ -44,7 +45,7 @@ class _BlockReader(HTMLParser):
                 return
             if self._path and self._path[-1]["tag"] in _BREAKS:
                 self._path.pop()
-            names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+            names = " ".join(value or "" for name, value in attrs if name in _NAMING_ATTRIBUTES)
             self._opened += 1
             self._path.append({"id": self._opened, "tag": tag, "names": names})
 
@@ -73,7 +74,7 @@ class _BlockReader(HTMLParser):
 def _read_blocks(page: str) -> list[dict]:
     reader = _BlockReader()
     # The parser is not closed, so a tag or comment that is cut off stays unread. The final break
-    # makes it release any text that it still holds. It fails on '<![', which HTML reads as a comment.
+    # makes it release any text that it still holds. It fails on '<![', a comment in HTML.
     reader.feed(page.replace("<![", "<! [").removesuffix("<") + "<br>")
     reader.end_block()
     return reader.blocks

@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from presstone.functions.binding import once
+
 CONTENT_API_RESULT = """STRUCT<
     webTitle: STRING, webUrl: STRING, webPublicationDate: STRING,
     fields: STRUCT<trailText: STRING>>"""
@@ -26,13 +28,10 @@ _STRICT_JSON = {
 XML_CDATA = r"<!\[CDATA\[.*?\]\]>"
 XML_COMMENT = r"<!--.*?-->"
 
-# Spark's XML reader accepts any root element and ignores what follows it, so both are checked here.
 _XML_FILLER = rf"\s++|{XML_COMMENT}|<\?.*?\?>"
-_RSS_DOCUMENT = (
-    rf"(?s)\A\uFEFF?(?:{_XML_FILLER}|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)*+"
-    rf"<rss(?=[\s/>])(?:[^>]*/>|(?:[^<]++|{XML_CDATA}|{XML_COMMENT}|<(?!!|/rss\s*>))*+</rss\s*>)"
-    rf"(?:{_XML_FILLER})*+\z"
-)
+_RSS_START = rf"(?s)\A﻿?(?:{_XML_FILLER}|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)*+<rss(?=[\s/>])"
+_RSS_CONTENT = rf"(?:[^<]++|{XML_CDATA}|{XML_COMMENT}|<(?!!|/rss\s*>))*+"
+_XML_END = rf"(?:{_XML_FILLER})*+\z"
 
 
 def content_api_entries(payload: Column) -> Column:
@@ -83,7 +82,15 @@ def rss_entries(payload: Column) -> Column:
 
     schema = f"channel STRUCT<item: ARRAY<{RSS_ITEM}>>, unparsed STRING"
     parsed = F.from_xml(payload, schema, {"columnNameOfCorruptRecord": "unparsed"})
-    return F.when(payload.rlike(_RSS_DOCUMENT), _once(parsed, entries))
+    return F.when(_is_one_rss_element(payload), once(parsed, entries))
+
+
+def _is_one_rss_element(payload: Column) -> Column:
+    """Spark's XML reader accepts any root element and ignores what follows it, so check both."""
+    from_first_close = F.substr(payload, F.instr(payload, "</rss"))
+    plainly = payload.rlike(_RSS_START) & from_first_close.rlike(rf"(?s)\A</rss\s*>{_XML_END}")
+    # Only an empty root, or a closing tag quoted in a text, needs a scan of the whole feed.
+    return plainly | payload.rlike(rf"{_RSS_START}(?:[^>]*/>|{_RSS_CONTENT}</rss\s*>){_XML_END}")
 
 
 def _json_entries(
@@ -110,7 +117,7 @@ def _json_entries(
         return F.when(envelope["closed"], F.transform(listed, to_entry))
 
     parsed = F.from_json(enveloped, schema, _STRICT_JSON)
-    return F.when(payload.rlike(r"\A\s*\{"), _once(parsed, entries))
+    return F.when(payload.rlike(r"\A\s*\{"), once(parsed, entries))
 
 
 def _entry(
@@ -123,8 +130,3 @@ def _entry(
         F.lit(lead).cast("string").alias("lead"),
         date_text.alias("date_text"),
     )
-
-
-def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``costly`` a single time, however often ``use`` refers to it."""
-    return F.transform(F.array(costly), use)[0]

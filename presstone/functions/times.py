@@ -1,10 +1,13 @@
 """Expressions on UTC times without a zone. None depends on the session's time zone."""
 
+import json
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from presstone.functions.binding import once
+
 _EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -85,19 +88,26 @@ def normalize_timestamp(text: Column) -> Column:
         .when(text.rlike(rf"{_ISO_TIME}\z"), F.concat(text, F.lit("Z")))
         .when(text.rlike(rf"{_ISO_DAY}\z"), F.concat(text, F.lit("T00:00:00Z")))
     )
-    micros = F.unix_micros(zoned_iso.try_cast("timestamp_ltz"))
+    return once(F.unix_micros(zoned_iso.try_cast("timestamp_ltz")), _from_micros)
+
+
+def _from_micros(micros: Column) -> Column:
+    """The time so long after the epoch; null outside the years 1 to 9999."""
     first, last = ((limit - _EPOCH) // _MICROSECOND for limit in (datetime.min, datetime.max))
     return F.when(micros.between(first, last), instant(_EPOCH) + micros * F.lit(_MICROSECOND))
 
 
 def _rfc_822_as_iso(text: Column) -> Column:
-    day, month, year, clock, seconds, zone = (
-        F.regexp_extract(text, _RFC_822, group) for group in range(1, 7)
-    )
-    offsets = F.map_from_arrays(F.lit([*_ZONE_OFFSETS]), F.lit([*_ZONE_OFFSETS.values()]))
-    return F.concat(
-        F.concat_ws("-", year, F.array_position(F.lit([*_MONTHS]), month).cast("string"), day),
-        F.lit("T"),
-        F.concat_ws(":", clock, F.lpad(seconds, 2, "0")),
-        F.coalesce(F.try_element_at(offsets, zone), zone),
-    )
+    months = F.split(F.lit(" ".join(_MONTHS)), " ")
+    offsets = F.from_json(F.lit(json.dumps(_ZONE_OFFSETS)), "MAP<STRING, STRING>")
+
+    def rewritten(parts: Column) -> Column:
+        day, month, year, clock, seconds, zone = (parts[n] for n in range(6))
+        return F.concat(
+            F.concat_ws("-", year, F.array_position(months, month).cast("string"), day),
+            F.lit("T"),
+            F.concat_ws(":", clock, F.lpad(seconds, 2, "0")),
+            F.coalesce(F.try_element_at(offsets, zone), zone),
+        )
+
+    return once(F.split(F.regexp_replace(text, _RFC_822, "$1 $2 $3 $4 $5 $6"), " "), rewritten)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from presstone.functions.scores import build_prompt, clamp_score
 from presstone.functions.text import terms
 from presstone.functions.times import instant
-from presstone.operators.keyed import keyed_join
 from presstone.operators.scoring import as_excerpts, valid_scores
 from presstone.operators.versions import ARTICLE_KEY, current_articles
 from presstone.scorers import Scorer
@@ -27,6 +26,12 @@ log = logging.getLogger(__name__)
 FEATURES = 1 << 16
 
 
+def with_features(prompts: DataFrame, size: int = FEATURES) -> DataFrame:
+    """Replace each row's ``prompt`` by ``features``: which hashed words it holds."""
+    hashing = HashingTF(inputCol="prompt", outputCol="features", numFeatures=size, binary=True)
+    return hashing.transform(prompts.withColumn("prompt", terms(F.col("prompt")))).drop("prompt")
+
+
 @dataclass(frozen=True)
 class ToneModel(Scorer):
     """A linear model over the words of a prompt. It can serve as the scorer of any scoring job."""
@@ -34,8 +39,8 @@ class ToneModel(Scorer):
     regression: LinearRegressionModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: int = FEATURES) -> "ToneModel":
-        """Learn from rows of ``prompt`` and ``stored_score``; without any, always predict 0.
+    def fit(cls, examples: DataFrame) -> "ToneModel":
+        """Learn from rows of ``features`` and ``stored_score``; without any, always predict 0.
 
         Few words carry tone, so the fit is a lasso. Its penalty is the standard error of the mean
         score: a word gets a weight only if its effect stands out from the noise.
@@ -43,7 +48,7 @@ class ToneModel(Scorer):
         count, deviation = examples.agg(F.count("*"), F.stddev_pop("stored_score")).first()
         if count == 0:
             schema = "prompt STRING, stored_score DOUBLE"
-            return cls.fit(literal_rows(examples.sparkSession, [("", 0.0)], schema), features)
+            return cls.fit(with_features(literal_rows(examples.sparkSession, [("", 0.0)], schema)))
         lasso = LinearRegression(
             labelCol="stored_score",
             regParam=deviation / math.sqrt(count),
@@ -51,7 +56,7 @@ class ToneModel(Scorer):
             solver="l-bfgs",
             tol=1e-3,
         )
-        return cls(lasso.fit(_with_features(examples, features)))
+        return cls(lasso.fit(examples))
 
     @classmethod
     def load(cls, path: str) -> "ToneModel":
@@ -62,16 +67,21 @@ class ToneModel(Scorer):
         """Write the model to a path that does not exist yet."""
         self.regression.save(path)
 
-    def predict(self, prompts: DataFrame) -> DataFrame:
-        """Replace each row's ``prompt`` by a ``predicted_score`` on the tone scale."""
-        predicted = self.regression.transform(_with_features(prompts, self.regression.numFeatures))
-        kept = [column for column in prompts.columns if column != "prompt"]
-        return predicted.select(*kept, clamp_score(F.col("prediction")).alias("predicted_score"))
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Replace each row's ``features`` by a ``predicted_score`` on the tone scale."""
+        return (
+            self.regression.transform(rows)
+            .withColumn("predicted_score", clamp_score(F.col("prediction")))
+            .drop("features", "prediction")
+        )
 
     def ask(self, prompts: DataFrame) -> DataFrame:
-        answer = {"reply": F.col("predicted_score"), "error": F.lit(None)}
-        as_text = {name: value.cast("string") for name, value in answer.items()}
-        return self.predict(prompts).withColumns(as_text).drop("predicted_score")
+        return (
+            self.predict(with_features(prompts, self.regression.numFeatures))
+            .withColumn("reply", F.col("predicted_score").cast("string"))
+            .withColumn("error", F.lit(None).cast("string"))
+            .drop("predicted_score")
+        )
 
 
 @dataclass(frozen=True)
@@ -94,14 +104,13 @@ def learn_tone_scorer(
     """
     articles = current_articles(as_excerpts(sightings)).fillna("", ["headline", "body"])
     is_early = F.col("published_at") < instant(train_before)
-    rows = stage(
-        keyed_join(articles, valid_scores(scores), ["link"], "left").select(
-            *ARTICLE_KEY,
-            F.col("sentiment_score").alias("stored_score"),
-            build_prompt(F.col("headline"), F.col("body")).alias("prompt"),
-            (F.isnotnull("sentiment_score") & is_early).eqNullSafe(True).alias("trains"),
-        )
+    labelled = articles.join(valid_scores(scores), "link", "left").select(
+        *ARTICLE_KEY,
+        F.col("sentiment_score").alias("stored_score"),
+        build_prompt(F.col("headline"), F.col("body")).alias("prompt"),
+        (F.isnotnull("sentiment_score") & is_early).eqNullSafe(True).alias("trains"),
     )
+    rows = stage(with_features(labelled))
     training, others = rows.where("trains"), rows.where(~F.col("trains")).drop("trains")
     ToneModel.fit(training).save(f"{folder}/model")
     predictions = ToneModel.load(f"{folder}/model").predict(others)
@@ -112,11 +121,6 @@ def learn_tone_scorer(
     return predictions, evaluation
 
 
-def _with_features(prompts: DataFrame, features: int) -> DataFrame:
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
-    return hashing.transform(prompts.withColumn("terms", terms(F.col("prompt"))))
-
-
 def _evaluate(training: DataFrame, predictions: DataFrame) -> Evaluation:
     training_rows, mean = training.agg(F.count("*"), F.avg("stored_score")).first()
     errors = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presstone.functions.text import terms
-from presstone.operators.keyed import keyed_join
+from presstone.operators.joins import salted_join
 from presstone.operators.scoring import valid_scores
 from presstone.operators.versions import current_headlines
 from presstone.sources.literals import literal_rows
@@ -32,7 +32,7 @@ def learn_tone_words(
         raise ValueError("The penalty must be positive.")
     headlines = current_headlines(sightings).where(F.isnotnull("headline"))
     examples = stage(
-        keyed_join(headlines, valid_scores(scores), ["link"]).select(
+        headlines.join(valid_scores(scores), "link").select(
             F.monotonically_increasing_id().alias("example"),
             terms(F.col("headline")).alias("terms"),
             "sentiment_score",
@@ -110,7 +110,7 @@ def _fit_by_joins(examples: DataFrame, vocabulary: DataFrame, penalty: float) ->
 def _with_curvature(state: DataFrame, occurrences: DataFrame, penalty: float) -> DataFrame:
     """Add the product of the normal equations' matrix and the ``direction`` column."""
     shifts = (
-        keyed_join(occurrences, state.select("term", "direction"), ["term"])
+        salted_join(occurrences, state.select("term", "direction"), "term")
         .withColumn("shift", F.sum("direction").over(Window.partitionBy("example")))
         .groupBy("term")
         .agg(F.sum("shift").alias("shift"))

@@ -1,80 +1,75 @@
-"""Discovering the subjects of the articles, and comparing the outlets' tone within each."""
+"""Discovering the subjects of the articles, and comparing the outlets' tone within each.
+
+Subjects are found by correspondence analysis. Words of one subject share articles more often than
+chance would have it, and the leading eigenvectors of that excess place them close together. Words
+that go with any subject land near the origin, so no list of stop words is needed. The method takes
+a fixed number of passes over the articles, and has no random start.
+"""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from presstone.functions.text import words
-from presstone.operators.keyed import keyed_join
+from presstone.functions.markup import plain_text
+from presstone.functions.text import terms
 from presstone.operators.reports import mean_score, pooled, tone_of
 from presstone.operators.versions import ARTICLE_KEY, current_articles
 from presstone.sources.literals import literal_rows
 from presstone.sources.scratch import stage
 
-# K-means often joins two subjects while it splits a third. So it is asked for several clusters per
-# subject, and the most alike are merged afterwards.
-_CLUSTERS_PER_TOPIC = 5
+# The model is a square matrix over this many of the commonest words, whatever the corpus's size.
+VOCABULARY_SIZE = 1000
 
-_LABEL_WORDS = 5
+_MIN_ARTICLES = 5
+_WORDS_PER_TOPIC = 5
 
 
 def article_topics(
-    sightings: DataFrame,
-    topics: int = 12,
-    rarest: float = 0.002,
-    commonest: float = 0.2,
-    seed: int = 0,
+    sightings: DataFrame, topics: int = 12, vocabulary_size: int = VOCABULARY_SIZE
 ) -> DataFrame:
-    """Each linked article with its ``topic``, from 1 by size, and the topic's ``top_terms``.
+    """Each linked article with the number of its ``topic``, and that topic's ``top_terms``.
 
-    Articles are clustered by the cosine of their word counts over the whole text. Only words in a
-    share of the articles from ``rarest`` to ``commonest`` count: others say nothing about a subject,
-    whatever the language. That also bounds the vocabulary, at the mean number of words per article
-    divided by ``rarest``. An article with none of these words has a null topic.
+    The headline and the whole body count. An article with no word of the vocabulary has no topic.
     """
-    linked = sightings.where(F.isnotnull("link"))
-    text = F.concat_ws(" ", "headline", "body")
-    articles = stage(current_articles(linked).select(*ARTICLE_KEY, words(text).alias("words")))
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", minDF=rarest, maxDF=commonest
-    ).fit(articles)
-    counted = counter.transform(articles)
-    has_terms = F.array_size(F.unwrap_udt("features")["values"]) > 0
-    unplaced = counted.where(~has_terms).select(
-        *ARTICLE_KEY,
-        F.lit(None).cast("int").alias("topic"),
-        F.lit(None).cast("string").alias("top_terms"),
+    text = plain_text(F.concat_ws(" ", "headline", "body"))
+    linked = current_articles(sightings.where(F.isnotnull("link")))
+    articles = stage(linked.select(*ARTICLE_KEY, terms(text).alias("terms")))
+    occurrences = articles.select(*ARTICLE_KEY, F.explode_outer("terms").alias("term"))
+    vocabulary = _commonest_terms(occurrences, vocabulary_size)
+    together = _co_occurrence(articles, vocabulary)
+    if not together.any():
+        no_topic = {"topic": F.lit(None).cast("int"), "top_terms": F.lit(None).cast("string")}
+        return articles.select(*ARTICLE_KEY).withColumns(no_topic)
+
+    loadings, weights = _topic_loadings(together, topics)
+    labels = [
+        " ".join(vocabulary[n] for n in np.argsort(-column)[:_WORDS_PER_TOPIC])
+        for column in loadings.T
+    ]
+    term_weights = literal_rows(
+        sightings.sparkSession,
+        [*zip(vocabulary, weights.tolist(), strict=True)],
+        "term STRING, weights ARRAY<DOUBLE>",
     )
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return unplaced
-
-    clusters = KMeans(
-        k=topics * _CLUSTERS_PER_TOPIC, distanceMeasure="cosine", maxIter=10, seed=seed
-    ).fit(counted.where(has_terms))
-    centres = np.array(clusters.clusterCenters())
-    sizes = np.array(clusters.summary.clusterSizes[: len(centres)])
-    labels = []
-    for topic, members in enumerate(_merge_clusters(centres, sizes, topics), start=1):
-        weights = sizes[members] @ centres[members]
-        top_terms = " ".join(vocabulary[n] for n in np.argsort(-weights)[:_LABEL_WORDS] if weights[n])
-        labels += [(cluster, topic, top_terms) for cluster in members]
-    schema = "prediction INT, topic INT, top_terms STRING"
-    placed = clusters.transform(counted.where(has_terms)).join(
-        F.broadcast(literal_rows(sightings.sparkSession, labels, schema)), "prediction"
+    affinities = F.array(*(F.sum(F.col("weights")[n]) for n in range(len(labels))))
+    return (
+        occurrences.join(F.broadcast(term_weights), "term", "left")
+        .groupBy(*ARTICLE_KEY)
+        .agg(F.array_position(affinities, F.array_max(affinities)).cast("int").alias("topic"))
+        .withColumn("top_terms", F.element_at(F.lit(labels), F.col("topic")))
     )
-    return placed.select(*unplaced.columns).unionByName(unplaced)
 
 
 def topic_tone(articles: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per topic and outlet of ``article_topics``: the mean score, and its gap to the topic's mean."""
+    """Per topic and outlet of ``article_topics``: the mean score, and its gap to the topic's."""
     link_tone = tone_of(scores.where(F.isnotnull("sentiment_score")), "link")
     topic = Window.partitionBy("topic")
     topic_articles = F.sum("score_count").over(topic)
     topic_avg = F.sum("score_sum").over(topic) / topic_articles
-    return pooled(keyed_join(articles, link_tone, ["link"]), "topic", "top_terms", "source").select(
+    return pooled(articles.join(link_tone, "link"), "topic", "top_terms", "source").select(
         "topic",
         "top_terms",
         "source",
@@ -86,18 +81,49 @@ def topic_tone(articles: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def _merge_clusters(centres: np.ndarray, sizes: np.ndarray, wanted: int) -> list[list[int]]:
-    """Group cluster numbers, largest group first, by merging the two closest groups repeatedly."""
-    groups = [[cluster] for cluster in range(len(centres))]
-    weighted = centres * np.maximum(sizes, 1)[:, None]
-    while len(groups) > wanted:
-        sums = np.array([weighted[members].sum(axis=0) for members in groups])
-        products = sums @ sums.T
-        lengths = np.sqrt(products.diagonal())
-        # The length of a group's sum is its articles' total cosine to its centre.
-        merged_lengths = np.sqrt(lengths[:, None] ** 2 + 2 * products + lengths**2)
-        cosine_lost = lengths[:, None] + lengths - merged_lengths
-        np.fill_diagonal(cosine_lost, np.inf)
-        first, second = sorted(np.unravel_index(cosine_lost.argmin(), cosine_lost.shape))
-        groups[first] += groups.pop(second)
-    return sorted(groups, key=lambda members: -sizes[members].sum())
+def _commonest_terms(occurrences: DataFrame, size: int) -> list[str]:
+    counts = occurrences.groupBy("term").agg(F.count("term").alias("articles"))
+    ranking = counts.where(F.col("articles") >= _MIN_ARTICLES).orderBy(F.desc("articles"), "term")
+    return [row.term for row in ranking.take(size)]
+
+
+def _co_occurrence(articles: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How often two different terms share an article; a pair in a long article counts for less.
+
+    Each task adds its articles into one matrix, and the matrices are summed in a tree.
+    """
+    if not vocabulary:
+        return np.zeros((0, 0))
+    present = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "present")
+    scaled = Normalizer(inputCol="present", outputCol="scaled")
+    vectors = scaled.transform(present.transform(articles)).select("scaled")
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=len(vocabulary))
+    products = matrix.computeGramianMatrix().toArray()
+    return products - np.diag(products.diagonal())
+
+
+def _topic_loadings(together: np.ndarray, topics: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per term and topic: how much the term shapes the topic, and what one use of it says."""
+    shares = together / together.sum()
+    scale = np.sqrt(np.maximum(shares.sum(axis=1, keepdims=True), 1e-12))
+    by_chance = scale @ scale.T
+    strengths, axes = np.linalg.eigh(shares / by_chance - by_chance)
+    leading = np.argsort(-strengths)[: topics - 1]
+    places = axes[:, leading] * np.sqrt(np.maximum(strengths[leading], 0))
+
+    most_telling = np.argsort(-np.linalg.norm(places, axis=1))[: topics * _WORDS_PER_TOPIC]
+    loadings = places @ _directions(places[most_telling], topics).T
+    return loadings, loadings / scale
+
+
+def _directions(points: np.ndarray, wanted: int) -> np.ndarray:
+    """Unit vectors for groups of points, made by adding up the two best-aligned groups in turn."""
+    sums = points.copy()
+    while len(sums) > wanted:
+        lengths = np.linalg.norm(sums, axis=1)
+        length_lost = lengths[:, None] + lengths - np.linalg.norm(sums[:, None] + sums, axis=2)
+        np.fill_diagonal(length_lost, np.inf)
+        kept, merged = np.unravel_index(length_lost.argmin(), length_lost.shape)
+        sums[kept] += sums[merged]
+        sums = np.delete(sums, merged, axis=0)
+    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)

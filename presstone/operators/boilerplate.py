@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstone.functions.page_blocks import page_blocks
-from presstone.operators.keyed import keyed_join
 from presstone.sources.scratch import stage
 
 # Tags, and words in class, id and role names, that mark the furniture around a story.
@@ -36,8 +35,8 @@ _TEMPLATE_SHARE = 0.25
 def extract_text_any_site(pages: DataFrame) -> DataFrame:
     """Replace the ``html`` of each page by its ``site`` and its ``main_text``, null if it has none.
 
-    The pages need a ``url``; their other columns are kept. Repetition is counted on hashes, and each
-    page gets back only the hashes of its own repeated blocks.
+    The pages need a ``url``; their other columns are kept. Repetition is counted on hashes, and
+    each page gets back only the hashes of its own repeated blocks.
     """
     kept = [column for column in pages.columns if column != "html"]
     parsed = stage(
@@ -68,17 +67,20 @@ def _without_furniture(pages: DataFrame) -> DataFrame:
     since layouts call their wrappers things like 'with-sidebar'."""
 
     def is_prose(block: Column) -> Column:
-        in_furniture = F.exists(block["path"], lambda element: element["tag"].isin(*_FURNITURE_TAGS))
+        in_furniture = F.exists(block["path"]["tag"], lambda tag: tag.isin(*_FURNITURE_TAGS))
         return ~in_furniture & (2 * block["link_length"] <= F.length(block["text"]))
 
     def is_named_furniture(element: Column) -> Column:
         is_wrapper = F.array_contains("wrappers.id", element["id"])
         return element["names"].rlike(_FURNITURE_NAMES) & ~is_wrapper
 
+    def is_content(block: Column) -> Column:
+        return ~F.exists(block["path"], is_named_furniture)
+
     return (
         pages.withColumn("blocks", F.filter("blocks", is_prose))
         .withColumn("wrappers", _story_holders())
-        .withColumn("blocks", F.filter("blocks", lambda b: ~F.exists(b["path"], is_named_furniture)))
+        .withColumn("blocks", F.filter("blocks", is_content))
     )
 
 
@@ -103,11 +105,10 @@ def _template_blocks(pages: DataFrame) -> DataFrame:
         .where(F.col("stories") >= _TEMPLATE_STORIES)
     )
     sites = stories.groupBy("site").agg(count.alias("site_stories"))
-    template = keyed_join(repeated, sites, ["site"]).where(
-        F.col("stories") >= _TEMPLATE_SHARE * F.col("site_stories")
-    )
+    is_common = F.col("stories") >= _TEMPLATE_SHARE * F.col("site_stories")
+    template = stage(repeated.join(stage(sites), "site").where(is_common).select("site", "hash"))
     return (
-        keyed_join(blocks, template, ["site", "hash"], "left_semi")
+        blocks.join(template, ["site", "hash"], "left_semi")
         .groupBy("page")
         .agg(F.collect_set("hash").alias("template"))
     )
@@ -125,7 +126,7 @@ def _story_holders() -> Column:
     """The elements around the longest block that hold the whole story, from the outside in."""
 
     def holds_story(element: Column) -> Column:
-        inside = F.filter("blocks", lambda block: F.array_contains(block["path"]["id"], element["id"]))
+        inside = F.filter("blocks", lambda b: F.array_contains(b["path"]["id"], element["id"]))
         holds_most = _text_length(inside) >= _STORY_SHARE * _text_length(F.col("blocks"))
         is_layout = element["tag"].isin(*_LAYOUT_TAGS)
         return element["tag"].isin(*_STORY_TAGS) | (is_layout & holds_most & (F.size(inside) > 1))

@@ -6,17 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstone.functions.times import day_of, seconds_between, week_of
-from presstone.operators.keyed import keyed_join
+from presstone.operators.joins import salted_join
 from presstone.operators.ordered import with_running_total
 from presstone.operators.scoring import valid_scores
 from presstone.operators.versions import ARTICLE_KEY, article_dates
-from presstone.sources.scratch import stage
 
 # 2^14 HyperLogLog registers give a standard error of 0.8 percent in at most 16 KB.
 _SKETCH_BITS = 14
 
 # A quantile's rank is off by at most the group's size divided by this.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_000
 
 
 def daily_link_sketches(sightings: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def distinct_links(sketches: DataFrame) -> DataFrame:
 def tone_quantiles(sightings: DataFrame, scores: DataFrame) -> DataFrame:
     """The 10th, 50th and 90th percentile of each outlet's scores per week."""
     dated = article_dates(sightings).where(F.isnotnull("published_at"))
-    scored = keyed_join(scores.where(F.isnotnull("sentiment_score")), dated, ["link"])
+    scored = salted_join(scores.where(F.isnotnull("sentiment_score")), dated, "link")
     keys = ["source", week_of("published_at").alias("week_start")]
     return _quantiles(scored, keys, "sentiment_score", p10=0.1, p50=0.5, p90=0.9)
 
@@ -85,13 +84,14 @@ def sample_scored_links(
     the order or partitioning of the input. ``articles`` is the size of the outlet's population.
     """
     links = sightings.select(*ARTICLE_KEY).distinct()
-    population = stage(keyed_join(links, valid_scores(scores).drop("scored_at"), ["link"]))
+    population = links.join(valid_scores(scores).drop("scored_at"), "link")
     lottery = [F.xxhash64(F.lit(seed).cast("long"), *ARTICLE_KEY), "link"]
-    drawn = with_running_total(population, ["source"], lottery, F.lit(1))
-    sizes = population.groupBy("source").agg(F.count("*").alias("articles"))
-    wanted = F.greatest(F.ceil(F.col("articles") / one_in), F.lit(at_least))
-    sample = keyed_join(drawn, sizes, ["source"]).where(F.col("running_total") <= wanted)
-    return sample.drop("running_total")
+    wanted = F.greatest(F.ceil(F.col("group_total") / one_in), F.lit(at_least))
+    return (
+        with_running_total(population, ["source"], lottery, F.lit(1))
+        .where(F.col("running_total") <= wanted)
+        .select(*ARTICLE_KEY, "sentiment_score", F.col("group_total").alias("articles"))
+    )
 
 
 def sample_means(sample: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from presstone import schemas
 from presstone.functions.times import day_of
-from presstone.operators.keyed import first_per_key, keyed_join
+from presstone.operators.joins import null_safe_join
+from presstone.operators.keyed import first_per_key
 from presstone.operators.versions import ARTICLE_KEY, current_published_at, version_order
 from presstone.sources.scratch import stage
 
@@ -40,7 +41,7 @@ def after_high_water_mark(
     marks = marks.withColumn("mark", F.col("mark") - F.lit(allowance))
     known = marks.select("source", F.col("mark").cast("string")).take(MAX_MARKS_IN_FILTER + 1)
     if len(known) > MAX_MARKS_IN_FILTER:
-        marked = keyed_join(offered, stage(marks), ["source"], match_nulls=True)
+        marked = null_safe_join(offered, stage(marks), ["source"])
         return marked.where(_passes_mark()).select(*offered.columns)
     wanted = (_outlet_after(source, mark) for source, mark in known)
     return offered.where(functools.reduce(operator.or_, wanted, F.lit(False)))
@@ -68,7 +69,7 @@ def daily_marks(sightings: DataFrame, stored: DataFrame | None = None) -> DataFr
     has_mark = F.isnotnull("mark") | (F.count("newest_winner").over(earlier_days) > 0)
     reached = F.when(has_mark, F.col("newest")).otherwise(F.col("newest_winner"))
     return (
-        keyed_join(days, start, ["source"], "left", match_nulls=True)
+        null_safe_join(days, start, ["source"], "left")
         .withColumn("reached", reached)
         .select(*_OUTLET_DAY, F.greatest("mark", F.max("reached").over(earlier_days)).alias("mark"))
     )
@@ -129,7 +130,7 @@ def _by_load_day(sightings: DataFrame) -> DataFrame:
 
 def _with_daily_marks(sightings: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     marks = stage(daily_marks(sightings, stored))
-    return keyed_join(_by_load_day(sightings), marks, _OUTLET_DAY, match_nulls=True)
+    return null_safe_join(_by_load_day(sightings), marks, _OUTLET_DAY)
 
 
 def _passes_mark() -> Column:

@@ -1,9 +1,4 @@
-"""Choosing and joining rows by key when a single key may hold much of the table.
-
-Both operators lead their keys with a 64-bit hash. Links share long prefixes, so sorts and merge
-joins get much cheaper when a number settles most comparisons. The keys themselves are still
-compared, so a hash collision cannot change a result.
-"""
+"""Choosing one row per key, when a single key may hold much of the table."""
 
 from collections.abc import Sequence
 
@@ -15,8 +10,6 @@ from presstone.functions.times import since_epoch
 # An order is a list of column names and expressions, each ascending with nulls first.
 Order = Sequence[str | Column]
 
-_HASH = "_key_hash"
-
 
 def latest_first(time: str) -> Column:
     """Order by a time, descending; a null time comes before all others."""
@@ -51,33 +44,9 @@ def first_per_key(
     """
     kept = [column for column in rows.columns if column not in aggregates]
     carried = [column for column in kept if column not in keys]
-    grouped = rows.groupBy(F.xxhash64(*keys).alias(_HASH), *keys).agg(
+    grouped = rows.groupBy(*keys).agg(
         F.min(ranked(order, carried)).alias("_first"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
     columns = [name if name in keys else f"_first.{name}" for name in kept]
     return grouped.select(*columns, *aggregates)
-
-
-def keyed_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    match_nulls: bool = False,
-) -> DataFrame:
-    """An equi-join in which adaptive execution can always split a hot key across tasks.
-
-    Spark splits a skewed partition only if both sides come straight from a shuffle. A side that
-    was just grouped by the join key does not, and then the hot key's rows all meet in one task.
-    With the hash among the keys, both sides get their own shuffle. No broadcast is forced; the
-    planner uses one when it measures a side to be small.
-
-    Inner joins can split either side. For outer, semi and anti joins, the side that may be skewed
-    goes on the left. With ``match_nulls``, a null key equals a null key.
-    """
-    if not match_nulls:
-        left, right = (side.withColumn(_HASH, F.xxhash64(*keys)) for side in (left, right))
-        return left.join(right, [_HASH, *keys], how).drop(_HASH)
-    left, right = (side.withColumn("_key", F.struct(*keys)).drop(*keys) for side in (left, right))
-    return keyed_join(left, right, ["_key"], how).select("_key.*", "*").drop("_key")

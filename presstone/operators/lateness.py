@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstone.functions.times import day_of
-from presstone.operators.keyed import keyed_join, latest_first, ranked
+from presstone.operators.joins import null_safe_join
+from presstone.operators.keyed import latest_first, ranked
 from presstone.operators.ordered import with_running_total
 from presstone.operators.versions import ARTICLE_KEY
 from presstone.sources.scratch import stage
@@ -20,9 +21,7 @@ def late_articles_missed(full: DataFrame, daily: DataFrame) -> DataFrame:
         digests = (F.sha2(column, 256).alias(column) for column in ("headline", "body"))
         return articles.select(*ARTICLE_KEY, F.struct("published_at", *digests).alias(name))
 
-    both = keyed_join(
-        versions(full, "full"), versions(daily, "daily"), ARTICLE_KEY, "left", match_nulls=True
-    )
+    both = null_safe_join(versions(full, "full"), versions(daily, "daily"), ARTICLE_KEY, "left")
     return both.where(~F.col("full").eqNullSafe(F.col("daily"))).select(
         *ARTICLE_KEY,
         F.when(F.isnull("daily"), "missing").otherwise("different").alias("problem"),

@@ -21,19 +21,29 @@ _RANGE_KEY_LENGTH = 128
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], amount: Column
 ) -> DataFrame:
-    """Add ``running_total``: the sum of ``amount`` over the group's rows up to and with this one."""
+    """Add the sums of ``amount`` over the group: its ``running_total`` and its ``group_total``."""
     sliced = _sliced(rows, keys, order)
+    all_slices = Window.partitionBy("_group")
     carried = (
         sliced.groupBy("_slice", "_group")
         .agg(F.sum(amount).alias("amount"))
-        .select("_slice", "_group", F.sum("amount").over(_earlier_slices()).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        .select(
+            "_slice",
+            "_group",
+            F.sum("amount").over(_earlier_slices()).alias("_carried"),
+            F.sum("amount").over(all_slices).alias("_total"),
+            F.count("*").over(all_slices).alias("_slices"),
+        )
+        .where(F.col("_slices") > 1)
     )
-    so_far = _inside_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        sliced.join(F.broadcast(carried), ["_slice", "_group"], "left")
-        .withColumn("running_total", F.sum(amount).over(so_far) + F.zeroifnull("_carried"))
-        .select(*rows.columns, "running_total")
+
+    def sum_inside(last_row: int) -> Column:
+        return F.sum(amount).over(_inside_slice().rowsBetween(Window.unboundedPreceding, last_row))
+
+    return sliced.join(F.broadcast(carried), ["_slice", "_group"], "left").select(
+        *rows.columns,
+        (sum_inside(Window.currentRow) + F.zeroifnull("_carried")).alias("running_total"),
+        F.coalesce("_total", sum_inside(Window.unboundedFollowing)).alias("group_total"),
     )
 
 

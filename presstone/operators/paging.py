@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presstone.functions.text import is_blank
-from presstone.operators.keyed import first_per_key, keyed_join
+from presstone.operators.joins import salted_join
+from presstone.operators.keyed import first_per_key
 from presstone.operators.responses import list_entries
 
 RESULT_LIMIT = 100
@@ -32,7 +33,7 @@ def first_n_results(responses: DataFrame, limit: int = RESULT_LIMIT) -> DataFram
         )
         .where((F.col("room") > 0) & (F.col("smallest_page") > 0))
     )
-    read = keyed_join(responses, room, ["payload_id"])
+    read = responses.join(room, "payload_id")
     within_limit = read.withColumn("entries", F.slice("entries", 1, F.col("room").cast("int")))
     return list_entries(within_limit, "payload_id", "source", "batch_id")
 
@@ -65,7 +66,7 @@ def search_paging_audit(responses: DataFrame, limit: int = RESULT_LIMIT) -> Data
     )
     is_read = F.isnull("empty_page") | (F.col("page") < F.col("empty_page"))
     progress = (
-        keyed_join(pages, ends, ["batch_id"])
+        salted_join(pages, ends, "batch_id")
         .groupBy("batch_id")
         .agg(
             F.count_if(is_read).alias("pages_read"),

@@ -12,7 +12,7 @@ from presstone import schemas
 from presstone.functions.scores import in_range
 from presstone.functions.text import terms
 from presstone.functions.times import day_of, week_of
-from presstone.operators.keyed import keyed_join
+from presstone.operators.joins import null_safe_join, salted_join
 from presstone.operators.scoring import first_scores
 from presstone.operators.versions import ARTICLE_KEY, current_headlines
 
@@ -23,7 +23,7 @@ _TONE_SUMS = ("total_articles", "score_count", "score_sum")
 
 def articles_scored(articles: DataFrame, scores: DataFrame) -> DataFrame:
     """Every article with every score of its link; unscored articles drop out."""
-    return keyed_join(articles, scores, ["link"]).select(*schemas.GOLD_ARTICLES.names)
+    return salted_join(scores, articles, "link").select(*schemas.GOLD_ARTICLES.names)
 
 
 def tone_of(scored: DataFrame, *keys: str | Column) -> DataFrame:
@@ -50,7 +50,7 @@ def daily_tone(articles: DataFrame, scores: DataFrame) -> DataFrame:
 
     Scores are added up per link first, so the join is one to one even for a much-scored link.
     """
-    joined = keyed_join(articles, tone_of(scores, "link"), ["link"])
+    joined = articles.join(tone_of(scores, "link"), "link")
     return pooled(joined, "source", _article_date())
 
 
@@ -99,9 +99,7 @@ def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
         )
 
     counts = ["articles_before", "articles_after"]
-    both = keyed_join(
-        side(before, "before"), side(after, "after"), OUTLET_DAY, "full", match_nulls=True
-    )
+    both = null_safe_join(side(before, "before"), side(after, "after"), OUTLET_DAY, "full")
     return both.select(*OUTLET_DAY, *counts, "avg_before", "avg_after").fillna(0, counts)
 
 
@@ -117,7 +115,9 @@ def tone_distribution(articles: DataFrame, scores: DataFrame, per_side: int = 4)
     outlet = Window.partitionBy("source")
     total = F.sum("articles").over(outlet)
     return (
-        keyed_join(articles.select(*ARTICLE_KEY).distinct(), per_link, ["link"])
+        articles.select(*ARTICLE_KEY)
+        .distinct()
+        .join(per_link, "link")
         .groupBy("source")
         .agg(F.array(*map(F.zeroifnull, counts)).alias("counts"))
         .select("source", F.posexplode("counts").alias("bucket", "articles"))
@@ -136,7 +136,8 @@ def extreme_articles(sightings: DataFrame, scores: DataFrame, places: int = 5) -
         F.abs(score).desc(), F.desc("published_at"), "link"
     )
     return (
-        keyed_join(current_headlines(sightings), first_scores(scores), ["link"])
+        current_headlines(sightings)
+        .join(first_scores(scores), "link")
         .where(F.isnotnull("published_at") & (score != 0))
         .withColumn("week_start", week_of("published_at"))
         .withColumn("side", F.when(score < 0, "negative").otherwise("positive"))
@@ -149,9 +150,8 @@ def extreme_articles(sightings: DataFrame, scores: DataFrame, places: int = 5) -
 def headline_term_tone(sightings: DataFrame, scores: DataFrame, min_articles: int = 5) -> DataFrame:
     """For each headline word: an outlet's mean tone, beside that of all outlets together."""
     link_tone = tone_of(scores.where(F.isnotnull("sentiment_score")), "link")
-    by_term = keyed_join(current_headlines(sightings), link_tone, ["link"]).withColumn(
-        "term", F.explode(terms(F.col("headline")))
-    )
+    scored = current_headlines(sightings).join(link_tone, "link")
+    by_term = scored.withColumn("term", F.explode(terms(F.col("headline"))))
     all_outlets = Window.partitionBy("term")
     all_articles = F.sum("score_count").over(all_outlets)
     return (

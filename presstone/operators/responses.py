@@ -8,6 +8,12 @@ from presstone.functions.text import trim_padding
 from presstone.functions.times import normalize_timestamp
 from presstone.outlets import CONTENT_API, FEED_FORMATS, OUTLETS, SEARCH_API, Outlets, delivering
 
+_READERS = {
+    (CONTENT_API,): content_api_entries,
+    (SEARCH_API,): search_api_entries,
+    FEED_FORMATS: rss_entries,
+}
+
 
 def from_outlets(outlets: Outlets) -> Column:
     """Whether a row's source is exactly one of these outlets."""
@@ -26,16 +32,10 @@ def parse_responses(payloads: DataFrame, outlets: Outlets = OUTLETS) -> DataFram
     ``payload`` is kept only where there is a fault or an undated entry to explain.
     """
     payload = F.col("payload")
-
-    def uses(*formats: str) -> Column:
-        return from_outlets(delivering(*formats, outlets=outlets))
-
-    entries = (
-        F.when(F.col("http_status") != 200, None)
-        .when(uses(CONTENT_API), content_api_entries(payload))
-        .when(uses(SEARCH_API), search_api_entries(payload))
-        .when(uses(*FEED_FORMATS), rss_entries(payload))
-    )
+    entries = F.when(F.col("http_status") != 200, None)
+    for formats, read_entries in _READERS.items():
+        if own := delivering(*formats, outlets=outlets):
+            entries = entries.when(from_outlets(own), read_entries(payload))
     fault = (
         F.when(~from_outlets(outlets), "unknown_source")
         .when(F.col("http_status") != 200, "http_error")

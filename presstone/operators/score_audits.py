@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from presstone.functions.statistics import correlation, value_range
 from presstone.functions.times import day_of, hours_between
-from presstone.operators.keyed import keyed_join, ranked
+from presstone.operators.joins import salted_join
+from presstone.operators.keyed import ranked
 from presstone.operators.ordered import with_running_total
 from presstone.operators.reports import OUTLET_DAY
 from presstone.operators.scoring import as_excerpts
 from presstone.operators.versions import ARTICLE_KEY, article_dates, version_order
-from presstone.sources.scratch import stage
 
 
 def stale_scores(sightings: DataFrame, scores: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def stale_scores(sightings: DataFrame, scores: DataFrame) -> DataFrame:
     version = ranked(version_order(sightings))
     seen_by_then = F.col("loaded_at") <= F.col("last_scored_at")
     versions = (
-        keyed_join(as_excerpts(sightings), last_scored, ["link"])
+        salted_join(as_excerpts(sightings), last_scored, "link")
         .groupBy(*ARTICLE_KEY, "last_scored_at")
         .agg(F.min(F.when(seen_by_then, version)).alias("scored"), F.min(version).alias("current"))
     )
@@ -37,24 +37,16 @@ def stale_scores(sightings: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def scores_in_time(articles: DataFrame, scores: DataFrame, deadline: timedelta) -> DataFrame:
-    """Each article with its earliest score from ``first_seen`` to ``deadline`` later, if it has one.
-
-    The join is an inner one, and unmatched articles are added back by a union: Spark cannot split
-    a much-scored link on the right side of an outer join.
-    """
+    """Each article with its earliest score from ``first_seen`` to ``deadline`` later, if any."""
     first_seen = F.col("first_seen")
-    in_time = F.col("scored_at").between(first_seen, first_seen + F.lit(deadline))
-    candidates = (
-        keyed_join(articles, scores.where(F.isnotnull("sentiment_score")), ["link"])
-        .where(in_time)
-        .select(*articles.columns, F.struct("scored_at", "sentiment_score").alias("score"))
-    )
-    return (
-        candidates.unionByName(articles, allowMissingColumns=True)
-        .groupBy(*articles.columns)
-        .agg(F.min("score").alias("score"))
-        .select(*articles.columns, "score.*", F.isnotnull("score").alias("in_time"))
+    earliest = (
+        salted_join(scores.where(F.isnotnull("sentiment_score")), articles, "link")
+        .where(F.col("scored_at").between(first_seen, first_seen + F.lit(deadline)))
+        .groupBy(*ARTICLE_KEY)
+        .agg(F.min(F.struct("scored_at", "sentiment_score")).alias("score"))
     )
+    matched = articles.join(earliest, [*ARTICLE_KEY], "left")
+    return matched.select(*articles.columns, "score.*", F.isnotnull("score").alias("in_time"))
 
 
 def scoring_coverage_daily(sightings: DataFrame, scores: DataFrame) -> DataFrame:
@@ -68,43 +60,40 @@ def scoring_coverage_daily(sightings: DataFrame, scores: DataFrame) -> DataFrame
         .groupBy("link")
         .agg(F.min("scored_at").alias("scored_at"))
     )
-    waits = stage(
-        keyed_join(article_dates(sightings), first_scored, ["link"], "left")
-        .groupBy(
-            "source",
-            day_of("published_at").alias("article_date"),
-            hours_between(F.col("published_at"), F.col("scored_at")).alias("wait"),
-        )
-        .agg(F.count("*").alias("with_wait"), F.count("scored_at").alias("scored"))
+    wait = hours_between(F.col("published_at"), F.col("scored_at"))
+    waits = (
+        article_dates(sightings)
+        .join(first_scored, "link", "left")
+        .groupBy("source", day_of("published_at").alias("article_date"), wait.alias("wait"))
+        .agg(F.count("*").alias("articles"), F.count("scored_at").alias("scored"))
     )
-    days = waits.groupBy(*OUTLET_DAY).agg(
-        F.sum("with_wait").alias("articles"), F.sum("scored").alias("scored_articles")
-    )
-    known_waits = waits.where(F.isnotnull("wait"))
-    counted = with_running_total(known_waits, OUTLET_DAY, ["wait"], F.col("scored"))
-    up_to, below = F.col("running_total"), F.col("running_total") - F.col("scored")
-    medians = (
-        keyed_join(counted, days, OUTLET_DAY, match_nulls=True)
-        .where(F.col("scored_articles").between(2 * below, 2 * up_to))
+    waiting = F.when(F.isnotnull("wait"), F.col("scored")).otherwise(0)
+    up_to = F.col("running_total")
+    is_middle = F.col("group_total").between(2 * (up_to - waiting), 2 * up_to)
+    return (
+        with_running_total(waits, OUTLET_DAY, ["wait"], waiting)
         .groupBy(*OUTLET_DAY)
-        .agg(F.avg("wait").alias("median_wait_hours"))
+        .agg(
+            F.sum("articles").alias("articles"),
+            F.sum("scored").alias("scored_articles"),
+            (F.sum("scored") / F.sum("articles")).alias("coverage"),
+            F.avg(F.when(is_middle, F.col("wait"))).alias("median_wait_hours"),
+        )
     )
-    coverage = days.withColumn("coverage", F.col("scored_articles") / F.col("articles"))
-    return keyed_join(coverage, medians, OUTLET_DAY, "left", match_nulls=True)
 
 
 def scorer_agreement(articles: DataFrame, candidate: DataFrame, stored: DataFrame) -> DataFrame:
     """Per outlet, how a candidate scorer differs from the stored scores; both have one per link."""
-    pairs = keyed_join(
-        candidate.select("link", F.col("sentiment_score").alias("candidate")),
-        stored.select("link", F.col("sentiment_score").alias("stored")),
-        ["link"],
-    ).dropna()
+    candidate = candidate.select("link", F.col("sentiment_score").alias("candidate"))
+    stored = stored.select("link", F.col("sentiment_score").alias("stored"))
+    pairs = candidate.join(stored, "link").dropna()
     difference = F.col("candidate") - F.col("stored")
     same_sign = F.signum("candidate") == F.signum("stored")
     both_vary = (value_range("candidate") > 0) & (value_range("stored") > 0)
     return (
-        keyed_join(articles.select(*ARTICLE_KEY).distinct(), pairs, ["link"])
+        articles.select(*ARTICLE_KEY)
+        .distinct()
+        .join(pairs, "link")
         .groupBy("source")
         .agg(
             F.count("*").alias("pairs"),

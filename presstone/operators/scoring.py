@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from presstone import schemas
 from presstone.functions.scores import build_prompt, clamp_score, excerpt, in_range, parse_score
 from presstone.functions.times import day_of
-from presstone.operators.keyed import first_per_key, keyed_join
+from presstone.operators.joins import salted_join
+from presstone.operators.keyed import first_per_key
 from presstone.operators.versions import latest_per_link, text_order
 
 REPLY_ORDER = ("replied_at", "reply_id")
@@ -15,7 +16,7 @@ REPLY_ORDER = ("replied_at", "reply_id")
 def unscored_articles(articles: DataFrame, scores: DataFrame) -> DataFrame:
     """The articles whose link has no row among the scores, whatever that row's value."""
     scored_links = scores.select("link").distinct()
-    return keyed_join(articles, scored_links, ["link"], "left_anti").select(*articles.columns)
+    return articles.join(scored_links, "link", "left_anti").select(*articles.columns)
 
 
 def links_not_among(batch: DataFrame, history: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def links_not_among(batch: DataFrame, history: DataFrame) -> DataFrame:
 
     The history is first narrowed to the batch's links, which needs no shuffle if they are few.
     """
-    return unscored_articles(batch, keyed_join(history, batch.select("link"), ["link"], "left_semi"))
+    return unscored_articles(batch, salted_join(history, batch.select("link"), "link", "left_semi"))
 
 
 def as_excerpts(articles: DataFrame) -> DataFrame:
@@ -74,9 +75,9 @@ def replies_until_scored(links: DataFrame, replies: DataFrame) -> DataFrame:
     turn = F.struct(*REPLY_ORDER)
     successes = judged.where(F.isnotnull("sentiment_score"))
     first_success = successes.groupBy("link").agg(F.min(turn).alias("success"))
-    wanted = keyed_join(links.select("link"), first_success, ["link"], "left")
+    wanted = links.select("link").join(first_success, "link", "left")
     used = F.isnull("success") | (turn <= F.col("success"))
-    return keyed_join(judged, wanted, ["link"]).where(used).drop("success")
+    return salted_join(judged, wanted, "link").where(used).drop("success")
 
 
 def attempts_per_link(links: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def attempts_per_link(links: DataFrame, attempts: DataFrame) -> DataFrame:
         F.count("*").alias("attempts"), F.max("sentiment_score").alias("sentiment_score")
     )
     status = F.when(F.isnull("sentiment_score"), "pending").otherwise("scored")
-    return keyed_join(links, tally, ["link"], "left").select(
+    return links.join(tally, "link", "left").select(
         "link",
         F.zeroifnull("attempts").alias("attempts"),
         status.alias("status"),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from presstone.functions.markup import extract_main_text
 from presstone.functions.times import day_of
 from presstone.operators.calls import Service, call_service
-from presstone.operators.keyed import first_per_key, highest_first, keyed_join, latest_first
+from presstone.operators.joins import salted_join
+from presstone.operators.keyed import first_per_key, highest_first, latest_first
 from presstone.sources.scratch import stage
 
 
@@ -20,7 +21,7 @@ def link_targets(lookups: DataFrame) -> DataFrame:
 def resolve_links(entries: DataFrame, lookups: DataFrame) -> DataFrame:
     """The feed's links that resolve, each with its URL and its number of ``entries``."""
     links = entries.groupBy("link").agg(F.count("*").alias("entries"))
-    return keyed_join(link_targets(lookups), links, ["link"])
+    return link_targets(lookups).join(links, "link")
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -34,45 +35,41 @@ def page_texts(pages: DataFrame) -> DataFrame:
     return first_per_key(texts, ["url"], _latest_download()).select("url", "main_text")
 
 
-def follow_links(entries: DataFrame, lookups: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add to every entry its ``url``, the page's ``main_text``, and the ``fate`` of the attempt.
-
-    The fate is the first step that fails (unresolved, no_page or no_text), else ingested. Lookups
-    and downloads are first reduced to one row per link, so they never multiply entries.
-    """
+def link_texts(lookups: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per link that resolves: its ``url``, whether it ``has_page``, and its ``main_text``."""
     targets = link_targets(lookups).withColumnRenamed("decoded_url", "url")
     texts = page_texts(pages).withColumn("has_page", F.lit(True))
-    fate = (
-        F.when(F.isnull("url"), "unresolved")
-        .when(F.isnull("has_page"), "no_page")
-        .when(F.isnull("main_text"), "no_text")
-        .otherwise("ingested")
-    )
-    followed = keyed_join(entries, keyed_join(targets, texts, ["url"], "left"), ["link"], "left")
-    return followed.withColumn("fate", fate).drop("has_page")
+    return salted_join(targets, texts, "url", "left")
 
 
 def scraped_entries(entries: DataFrame, lookups: DataFrame, pages: DataFrame) -> DataFrame:
     """The entries that lead to a text, with the publisher's URL as link and that text as body."""
+    texts = link_texts(lookups, pages).where(F.isnotnull("main_text"))
     return (
-        follow_links(entries.drop("body"), lookups, pages)
-        .where(F.isnotnull("main_text"))
+        salted_join(entries, texts, "link")
         .withColumns({"link": F.col("url"), "body": F.col("main_text")})
         .select(*entries.columns)
     )
 
 
 def scrape_funnel(entries: DataFrame, lookups: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per day on which the feed was fetched, how many entries met each fate."""
-    dated = entries.select(day_of("fetched_at").alias("fetch_date"), "link")
-    fates = ("unresolved", "no_page", "no_text", "ingested")
+    """Per day on which the feed was fetched, its entries by the first step that fails for them."""
+    fate = (
+        F.when(F.isnull("url"), "unresolved")
+        .when(F.isnull("has_page"), "no_page")
+        .when(F.isnull("main_text"), "no_text")
+        .otherwise("ingested")
+    )
+    per_fate = (
+        F.sum(F.when(fate == name, F.col("count")).otherwise(0)).alias(name)
+        for name in ("unresolved", "no_page", "no_text", "ingested")
+    )
     return (
-        follow_links(dated, lookups, pages)
+        entries.groupBy(day_of("fetched_at").alias("fetch_date"), "link")
+        .count()
+        .join(link_texts(lookups, pages), "link", "left")
         .groupBy("fetch_date")
-        .agg(
-            F.count("*").alias("entries"),
-            *(F.count_if(F.col("fate") == fate).alias(fate) for fate in fates),
-        )
+        .agg(F.sum("count").alias("entries"), *per_fate)
     )
 
 
@@ -97,7 +94,7 @@ def fetch_pages(
             ["url"],
             [~_has_html(), *_latest_download()],
         )
-        fetched = keyed_join(urls, latest, ["url"], "left")
+        fetched = urls.join(latest, "url", "left")
     else:
         tasks = tasks or urls.sparkSession.sparkContext.defaultParallelism
         page = call_service(web, F.col("url"), threads)["answer"]

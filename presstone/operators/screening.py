@@ -5,7 +5,6 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presstone.operators.keyed import keyed_join
 from presstone.operators.versions import ARTICLE_KEY
 from presstone.outlets import OUTLETS
 
@@ -22,7 +21,7 @@ def defective_articles(sightings: DataFrame, sources: Collection[str] = OUTLETS)
 
 def displaced_articles(articles: DataFrame, kept: DataFrame) -> DataFrame:
     """The articles that lost their link to another outlet's article, with that ``reason``."""
-    lost = keyed_join(articles, kept.select(*ARTICLE_KEY), ARTICLE_KEY, "left_anti")
+    lost = articles.join(kept.select(*ARTICLE_KEY), [*ARTICLE_KEY], "left_anti")
     return lost.withColumn("reason", F.lit("shared_link"))
 
 

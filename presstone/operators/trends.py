@@ -71,7 +71,7 @@ def outlet_tone_correlation(tone: DataFrame, min_days: int = 3) -> DataFrame:
             "article_date", F.col("source").alias(f"source_{name}"), F.col("mean").alias(name)
         )
 
-    defined = (F.count("*") >= min_days) & (value_range("a") >= _NOISE) & (value_range("b") >= _NOISE)
+    defined = (F.count("*") >= min_days) & (F.least(value_range("a"), value_range("b")) >= _NOISE)
     return (
         side("a")
         .join(side("b"), "article_date")

@@ -41,7 +41,10 @@ def version_order(articles: DataFrame) -> Order:
 
 def latest_per_link_source(sightings: DataFrame, /, **aggregates: Column) -> DataFrame:
     """The current version of each article, with named ``aggregates`` over its sightings."""
-    return first_per_key(sightings, ARTICLE_KEY, version_order(sightings), **aggregates)
+    # Links share long prefixes. Led by a hash, the sort settles most comparisons on one number.
+    hashed = sightings.withColumn("_hash", F.xxhash64(*ARTICLE_KEY))
+    keys = ["_hash", *ARTICLE_KEY]
+    return first_per_key(hashed, keys, version_order(sightings), **aggregates).drop("_hash")
 
 
 def current_articles(sightings: DataFrame) -> DataFrame:

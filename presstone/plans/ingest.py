@@ -84,7 +84,7 @@ def quarantine_responses(
 
 
 def append_articles(raw: Table, sightings: DataFrame, load_id: str | None = None) -> DataFrame:
-    """Append sightings that were extracted elsewhere, and return the ``rows`` written per outlet."""
+    """Append sightings that were extracted elsewhere, and return the ``rows`` per outlet."""
     no_origin = sightings.withColumns({"payload_id": F.lit(None), "position": F.lit(None)})
     return rows_per_source(raw.append(no_origin, load_id))
 

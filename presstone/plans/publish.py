@@ -47,7 +47,7 @@ def backfill(warehouse: Warehouse) -> DataFrame:
 
 
 def reconcile(warehouse: Warehouse) -> DataFrame:
-    """Per outlet: its rows in raw, silver, the scored articles and the daily report, and its mean."""
+    """Per outlet: its rows in each layer from raw to the daily report, and its mean score."""
     counted = {
         "raw_rows": warehouse.raw,
         "silver_rows": warehouse.silver,

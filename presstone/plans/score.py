@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from presstone import schemas
 from presstone.functions.times import instant
 from presstone.operators.calls import Service
-from presstone.operators.keyed import keyed_join
 from presstone.operators.scoring import (
     attempts_per_link,
     judge_replies,
@@ -55,7 +54,7 @@ def score_incremental(
     A missing score table counts as empty. Stored scores never change. A link that fails gets no
     score, so the next run asks for it again.
     """
-    prompts = link_prompts(unscored_articles(articles, warehouse.scores.read()))
+    prompts = unscored_articles(link_prompts(articles), warehouse.scores.read())
     return score_prompts(warehouse, _stamped(prompts, clock), scorer, load_id)
 
 
@@ -85,7 +84,7 @@ def score_with_retries(
     """
     if runs < 1:
         raise ValueError("At least one run is needed.")
-    pending = _stamped(link_prompts(unscored_articles(articles, warehouse.scores.read())), clock)
+    pending = _stamped(unscored_articles(link_prompts(articles), warehouse.scores.read()), clock)
     history = []
     for _ in range(runs):
         pending = stage(pending)
@@ -120,7 +119,7 @@ def compact_scores(warehouse: Warehouse, load_id: str | None = None) -> DataFram
     removed = warehouse.score_quarantine.append(removed_scores(stored, valid), load_id)
     kept = warehouse.scores.replace(valid, load_id)
     counts = removed.groupBy("link").agg(F.sum("copies").alias("rows_removed"))
-    return keyed_join(kept, counts, ["link"], "left").fillna(0, ["rows_removed"])
+    return kept.join(counts, "link", "left").fillna(0, ["rows_removed"])
 
 
 def _stamped(rows: DataFrame, clock: datetime) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from presstone import schemas
 from presstone.functions.times import day_of
 from presstone.operators import reports
-from presstone.operators.keyed import keyed_join
+from presstone.operators.joins import null_safe_join
 from presstone.operators.score_audits import scores_in_time
 from presstone.operators.versions import ARTICLE_KEY, article_dates, current_published_at, tracked
 from presstone.sources.scratch import staged
@@ -38,7 +38,7 @@ def merge_sightings(warehouse: Warehouse, sightings: DataFrame, load_id: str) ->
     if table.exists():
         with staged(tracked(singles)) as arrived:
             keys = arrived.select(*ARTICLE_KEY)
-            known = keyed_join(table.read(), keys, ARTICLE_KEY, "left_semi", match_nulls=True)
+            known = null_safe_join(table.read(), keys, ARTICLE_KEY, "left_semi")
             table.upsert(tracked(known.unionByName(arrived)), ARTICLE_KEY, load_id)
     else:
         table.replace(tracked(singles), load_id)
@@ -55,13 +55,13 @@ def merge_daily_report(
     day and its new one, and a day that loses its last scored article is deleted. Changed days are
     added up afresh rather than adjusted, so rounding errors cannot build up.
     """
-    new_scores = warehouse.report_scores.append(scores.where(F.isnotnull("link")), load_id)
+    new_scores = warehouse.report_scores.append(reports.tone_of(scores, "link"), load_id)
     with staged(article_dates(sightings.where(F.isnotnull("link")))) as arrived:
         links = _links_of(arrived, new_scores)
         dated = _redated(_among(warehouse.report_articles.read(), links), arrived)
-        tone = reports.tone_of(_among(warehouse.report_scores.read(), links), "link")
+        tone = reports.pooled(_among(warehouse.report_scores.read(), links), "link")
         changed = warehouse.report_articles.upsert(
-            keyed_join(dated, tone, ["link"], "left"), ARTICLE_KEY, load_id
+            dated.join(tone, "link", "left"), ARTICLE_KEY, load_id
         )
 
     is_scored = F.isnotnull("total_articles")
@@ -69,7 +69,7 @@ def merge_daily_report(
     with staged(changed.where(is_scored).select("source", either_day).distinct()) as days:
         articles = warehouse.report_articles.read().where(is_scored)
         articles = articles.withColumn("article_date", day_of("published_at"))
-        on_days = keyed_join(articles, days, reports.OUTLET_DAY, "left_semi", match_nulls=True)
+        on_days = null_safe_join(articles, days, reports.OUTLET_DAY, "left_semi")
         report = reports.sentiment_by_source_daily(reports.pooled(on_days, *reports.OUTLET_DAY))
         warehouse.gold_daily.upsert(report, reports.OUTLET_DAY, load_id, covering=days)
 
@@ -91,9 +91,9 @@ def merge_score_matches(
     with staged(_first_seen(seen)) as arrived:
         links = _links_of(arrived, new_scores)
         known = _among(warehouse.score_matches.read(), links).select(*arrived.columns)
-        articles = _first_seen(known.unionByName(arrived))
-        matches = scores_in_time(articles, _among(warehouse.watched_scores.read(), links), deadline)
-        warehouse.score_matches.upsert(matches, ARTICLE_KEY, load_id)
+        with staged(_first_seen(known.unionByName(arrived))) as articles:
+            matches = scores_in_time(articles, warehouse.watched_scores.read(), deadline)
+            warehouse.score_matches.upsert(matches, ARTICLE_KEY, load_id)
 
 
 def _links_of(articles: DataFrame, scores: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def _links_of(articles: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _among(rows: DataFrame, links: DataFrame) -> DataFrame:
-    return keyed_join(rows, links, ["link"], "left_semi")
+    return rows.join(links, "link", "left_semi")
 
 
 def _first_seen(articles: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from presstone import schemas
 from presstone.operators import incremental, lateness, versions
-from presstone.operators.keyed import keyed_join
+from presstone.operators.joins import null_safe_join
 from presstone.operators.versions import ARTICLE_KEY, current_articles
 from presstone.plans import ingest, load
 from presstone.queries.scenario import CUTOFF, split_at, stored_sightings
@@ -16,7 +16,7 @@ from presstone.sources.warehouse import Warehouse
 
 
 def append_articles(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Write the raw table in two loads, and compare each outlet's load counts with what is stored."""
+    """Write the raw table in two loads, and compare each outlet's counts with what is stored."""
     raw = Warehouse.temporary(spark).raw
     earlier, later = split_at(stored_sightings(spark, data_dir), "loaded_at", cutoff)
     counts = {
@@ -109,5 +109,5 @@ def _bronze_as_of(sightings: DataFrame, cutoff: datetime) -> Table:
 
 def _with_columns_of(notes: DataFrame, bronze: Table) -> DataFrame:
     """The stored articles, followed by the columns that ``notes`` has for their keys."""
-    noted = keyed_join(bronze.read(), notes, ARTICLE_KEY, "left", match_nulls=True)
+    noted = null_safe_join(bronze.read(), notes, ARTICLE_KEY, "left")
     return noted.select(*schemas.ARTICLES.names, *notes.drop(*ARTICLE_KEY).columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from presstone.functions.scores import HIGHEST_SCORE, LOWEST_SCORE
 from presstone.functions.times import day_of
 from presstone.operators import checks, freshness, reports
-from presstone.operators.keyed import keyed_join
+from presstone.operators.joins import salted_join
 from presstone.operators.versions import article_dates, current_headlines, union_sources
 from presstone.outlets import OUTLETS
 from presstone.plans import gates
@@ -106,7 +106,7 @@ def _layers_without_text(
     """Silver, the scores and the scored articles, with all their rows but no headline or body."""
     sightings, scores = stored_history(spark, data_dir)
     silver = article_dates(sightings)
-    return silver, scores, keyed_join(silver, scores, ["link"])
+    return silver, scores, salted_join(scores, silver, "link")
 
 
 def _gold_tables(scored: DataFrame) -> dict[str, DataFrame]:

@@ -43,7 +43,7 @@ def _report(*tables: list[str]) -> str:
 
 
 def _stacked(column: str, *tables: str) -> str:
-    return " UNION ALL ".join(f"SELECT '{name}' AS table_name, {column} FROM {name}" for name in tables)
+    return " UNION ALL ".join(f"SELECT '{t}' AS table_name, {column} FROM {t}" for t in tables)
 
 
 _REQUIRED = "link headline source published_at"

@@ -21,13 +21,13 @@ from presstone.sources.warehouse import Warehouse
 def unscored_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that still wait for a score."""
     sightings, scores = stored_history(spark, data_dir)
-    return current_articles(scoring.unscored_articles(sightings, scores))
+    return scoring.unscored_articles(current_articles(sightings), scores)
 
 
 def build_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text to send to the tone model for each unscored link."""
     sightings, scores = stored_history(spark, data_dir)
-    return scoring.link_prompts(scoring.unscored_articles(sightings, scores))
+    return scoring.unscored_articles(scoring.link_prompts(sightings), scores)
 
 
 def parse_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def score_incremental(spark: SparkSession, data_dir: str, clock: datetime = RUN_
 def score_with_hosted_model(
     spark: SparkSession, data_dir: str, model: HostedModel, clock: datetime = RUN_CLOCK
 ) -> DataFrame:
-    """Every unscored link's outcome and score from a hosted model, four calls per core at a time."""
+    """Every unscored link's outcome and score from a hosted model, with four calls per core."""
     warehouse = warehouse_with_history(spark, data_dir)
     scorer = FunctionScorer(model, threads=4)
     run = score.score_incremental(warehouse, warehouse.raw.read(), scorer, clock)

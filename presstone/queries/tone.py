@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presstone.operators import reports, trends
-from presstone.operators.keyed import keyed_join
+from presstone.operators.joins import null_safe_join
 from presstone.operators.reports import OUTLET_DAY
 from presstone.operators.versions import article_dates, current_articles
 from presstone.plans import load, publish, upkeep
@@ -43,7 +43,7 @@ def backfill_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_daily_report(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """The daily report as of the cutoff, after all later rows are merged, with its earlier counts."""
+    """The daily report as of the cutoff with all later rows merged in, and its earlier counts."""
     warehouse = Warehouse.temporary(spark)
     sightings, scores = stored_history(spark, data_dir)
     old_sightings, new_sightings = split_at(sightings, "loaded_at", cutoff)
@@ -54,7 +54,7 @@ def merge_daily_report(spark: SparkSession, data_dir: str, cutoff: datetime = CU
     upkeep.merge_daily_report(warehouse, new_sightings, new_scores, load_id="arrivals")
 
     previous = stored.select(*OUTLET_DAY, F.col("total_articles").alias("previous_articles"))
-    return keyed_join(warehouse.gold_daily.read(), previous, OUTLET_DAY, "left", match_nulls=True)
+    return null_safe_join(warehouse.gold_daily.read(), previous, OUTLET_DAY, "left")
 
 
 def sentiment_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:

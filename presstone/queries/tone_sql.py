@@ -139,7 +139,8 @@ tried AS (
     FROM gold_articles WHERE sentiment_score BETWEEN -1 AND 1
 ),
 placed AS (
-    SELECT *, score >= bucket / 4 - 1 AS from_start, score < bucket / 4 - 0.75 OR bucket = 7 AS by_end
+    SELECT *, score >= bucket / 4 - 1 AS from_start,
+           score < bucket / 4 - 0.75 OR bucket = 7 AS by_end
     FROM tried
 )
 SELECT source, bucket, count(*) FILTER (from_start AND by_end) AS articles,

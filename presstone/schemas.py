@@ -84,15 +84,8 @@ GOLD_DAILY = _schema(
     source=_TEXT, article_date=_DAY, avg_sentiment_score=_DOUBLE, total_articles=_LONG
 )
 GOLD_TOTAL = _schema(source=_TEXT, avg_sentiment_score=_DOUBLE, total_articles=_LONG)
-ARTICLE_TONE = _schema(
-    source=_TEXT,
-    link=_TEXT,
-    published_at=_TIME,
-    previous_date=_DAY,
-    total_articles=_LONG,
-    score_count=_LONG,
-    score_sum=_DOUBLE,
-)
+LINK_TONE = _schema(link=_TEXT, total_articles=_LONG, score_count=_LONG, score_sum=_DOUBLE)
+ARTICLE_TONE = _schema(LINK_TONE, source=_TEXT, published_at=_TIME, previous_date=_DAY)
 
 # What was set aside, and why.
 PAYLOAD_QUARANTINE = _schema(

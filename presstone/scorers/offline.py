@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presstone.functions.text import words
-from presstone.operators.keyed import first_per_key, keyed_join
+from presstone.operators.keyed import first_per_key
 from presstone.operators.scoring import REPLY_ORDER
 from presstone.scorers.base import Scorer
 
@@ -45,5 +45,5 @@ class RecordedReplies(Scorer):
     def ask(self, prompts: DataFrame) -> DataFrame:
         first = first_per_key(self.replies, ["link"], REPLY_ORDER)
         error = F.when(F.isnull("reply_id"), "no reply recorded").otherwise(F.col("error"))
-        answered = keyed_join(prompts.drop("prompt"), first, ["link"], "left")
+        answered = prompts.drop("prompt").join(first, "link", "left")
         return answered.withColumn("error", error).drop(*REPLY_ORDER)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from presstone.operators.keyed import keyed_join
+from presstone.operators.joins import null_safe_join
 from presstone.sources import files
 
 
@@ -114,14 +114,14 @@ class Table:
         keys = outdated.columns
         stored = self._scan(paths)
         located = stored.select(*keys, F.col("_metadata.file_name").alias("_file"))
-        hits = keyed_join(located, outdated, keys, "left_semi", match_nulls=True)
+        hits = null_safe_join(located, outdated, keys, "left_semi")
         touched_names = {unquote(name) for (name,) in hits.select("_file").distinct().collect()}
         if not touched_names:
             return paths
         touched, untouched = [], []
         for path in map(unquote, stored.inputFiles()):
             (touched if posixpath.basename(path) in touched_names else untouched).append(path)
-        survivors = keyed_join(self._scan(touched), outdated, keys, "left_anti", match_nulls=True)
+        survivors = null_safe_join(self._scan(touched), outdated, keys, "left_anti")
         return [*untouched, self._write(survivors)]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:

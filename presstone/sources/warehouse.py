@@ -53,7 +53,7 @@ class Warehouse:
         # What the incremental jobs remember from one batch to the next.
         self.tracked_articles = table("tracked_articles", schemas.TRACKED_ARTICLES)
         self.report_articles = table("report_articles", schemas.ARTICLE_TONE)
-        self.report_scores = table("report_scores", schemas.SCORES)
+        self.report_scores = table("report_scores", schemas.LINK_TONE)
         self.load_spells = table("load_spells", schemas.LOAD_SPELLS)
         self.watched_scores = table("watched_scores", schemas.SCORES)
 

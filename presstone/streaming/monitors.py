@@ -59,7 +59,7 @@ def feed_outages_stream(
 def publish_outages(
     warehouse: Warehouse, clock: datetime, limits: AgeLimits = AgeLimits()
 ) -> DataFrame:
-    """Replace the outages as of a clock. Call it after a run in which no outlet delivered at all."""
+    """Replace the outages as of a clock. Call it after a run in which no outlet delivered."""
     return warehouse.outages.replace(outages(warehouse.load_spells.read(), clock, limits))
 
 

@@ -129,9 +129,10 @@ def followed_entries(responses, lookups, pages):
     texts = {page["url"]: main_text(page["html"]) for page in downloads if page["html"]}
     for entry in entries_of(responses, "cnn"):
         url = urls.get(entry["link"])
-        steps = {"unresolved": url is None, "no_page": url not in texts, "no_text": not texts.get(url)}
+        text = texts.get(url)
+        steps = {"unresolved": url is None, "no_page": url not in texts, "no_text": text is None}
         fate = next((name for name, failed in steps.items() if failed), "ingested")
-        yield {**entry, "url": url, "text": texts.get(url), "fate": fate}
+        yield {**entry, "url": url, "text": text, "fate": fate}
 
 
 def extract_all(responses, lookups, pages):
@@ -168,7 +169,8 @@ def candidates(bronze, offered):
     return [
         row
         for row in offered
-        if row["source"] not in known or (row["published_at"] or datetime.min) > known[row["source"]]
+        if row["source"] not in known
+        or (row["published_at"] or datetime.min) > known[row["source"]]
     ]
 
 

@@ -43,6 +43,11 @@ def read_records(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def read_landed(data_dir):
+    tables = ("landed_payloads", "link_lookups", "fetched_pages")
+    return [read_records(data_dir, table) for table in tables]
+
+
 def run_sql(data_dir, sql):
     """The column names and rows of a DuckDB statement over a folder of input tables."""
     with duckdb.connect() as connection:

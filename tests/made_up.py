@@ -16,7 +16,10 @@ from presstone.outlets import OUTLETS
 from presstone.sources.inputs import INPUT_SCHEMAS
 
 LINKS = [f"https://a.example/{n}" for n in range(150)] + ["", " ", "HTTPS://A.example/1", None]
-HEADLINES = [None, "", " ", "Good good day", "BAD day", "Émile's bad win", "\U0001f5f3 win", "\uffee"]
+HEADLINES = [
+    *(None, "", " ", "Good good day", "BAD day", "Émile's bad win"),
+    *("\U0001f5f3 win", "\uffee"),
+]
 BODIES = [
     *(None, "", "\u00a0\t", "good &amp;lt; bad &copy 2026 &#146;", " win <b>win</b> "),
     *("\U0001f5f3" * 496 + " " + ending for ending in ("win", "winter bad", "bad")),
@@ -51,7 +54,8 @@ def rss(*items):
         return "".join(f"<{k}>{escape(v)}</{k}>" for k, v in item.items() if v is not None)
 
     listed = "".join(f"<item>{elements(item)}</item>" for item in items)
-    return f'<?xml version="1.0"?><rss version="2.0"><channel><title>t</title>{listed}</channel></rss>'
+    channel = f"<channel><title>t</title>{listed}</channel>"
+    return f'<?xml version="1.0"?><rss version="2.0">{channel}</rss>'
 
 
 def response(payload_id, source, payload, **fields):
@@ -62,6 +66,7 @@ def response(payload_id, source, payload, **fields):
 def awkward_tables(seed):
     chance = random.Random(seed)
     pick = chance.choice
+    stored, landed = datetime(2026, 1, 14), datetime(2026, 2, 16)
 
     def time(start, days):
         return start + timedelta(hours=12 * chance.randrange(2 * days))
@@ -70,7 +75,7 @@ def awkward_tables(seed):
         return LINKS[0] if chance.random() < 0.3 else pick(LINKS + LINKS[-4:] * 3)
 
     def sighting():
-        loaded_at = time(datetime(2026, 1, 14), 29)
+        loaded_at = time(stored, 29)
         source = pick(["bbc"] * 9 + ["cnn", "guardian"] * 4 + ["npr", "npr ", "BBC", "", "foxnews"])
         lag = timedelta(hours=pick([0, 0, 12, 12, 24, 48, 72, 96, 9000, -12, -36]))
         undated = chance.random() < {"BBC": 1, "npr": 0.6}.get(source, 0.04)
@@ -109,10 +114,9 @@ def awkward_tables(seed):
     sightings = [sighting() for _ in range(700)]
     values = [None, -1.0, 1.0, 0.0, -0.0, -1e-20, 0.25, 0.1, -0.75, 0.75, 1.5, -9.0]
     scores = [
-        {"link": link(), "sentiment_score": pick(values), "scored_at": time(datetime(2026, 1, 14), 29)}
+        {"link": link(), "sentiment_score": pick(values), "scored_at": time(stored, 29)}
         for _ in range(260)
     ]
-    landed = datetime(2026, 2, 16)
     return {
         "raw_articles": sightings + sightings[:60],
         "article_scores": scores + scores[:20],
@@ -139,7 +143,12 @@ def awkward_tables(seed):
             for n in range(200)
         ],
         "fetched_pages": [
-            {"fetch_id": n, "url": pick(LINKS[:20]), "html": pick(PAGES), "fetched_at": time(landed, 1)}
+            {
+                "fetch_id": n,
+                "url": pick(LINKS[:20]),
+                "html": pick(PAGES),
+                "fetched_at": time(landed, 1),
+            }
             for n in range(45)
         ],
         "model_replies": [

@@ -79,8 +79,8 @@ def test_frequent_links(spark, data_dir):
 
 
 def test_frequent_links_among_far_more_links_than_the_sketch_tracks(spark):
-    slot = F.col("id") % 10_000
-    link = F.when(slot < 21, "often").when(slot < 30, "seldom").otherwise(F.col("id").cast("string"))
+    slot, unique = F.col("id") % 10_000, F.col("id").cast("string")
+    link = F.when(slot < 21, "often").when(slot < 30, "seldom").otherwise(unique)
     sightings = spark.range(400_000).select(F.lit("bbc").alias("source"), link.alias("link"))
     (row,) = estimates.frequent_links(sightings).collect()
     assert row.link == "often" and abs(row.sightings - 21 * 40) <= 400

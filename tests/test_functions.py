@@ -80,8 +80,8 @@ def test_blank_means_unicode_white_space(spark):
 
 
 def test_words_are_runs_of_letters(spark):
-    cases = {"It's ÉCLAIR_2day": ["it", "s", "éclair", "day"], "İz": ["i\u0307z"], "1!": [], None: None}
-    check(spark, text.words, cases)
+    cases = {"It's ÉCLAIR_2day": ["it", "s", "éclair", "day"], "İz": ["i\u0307z"]}
+    check(spark, text.words, {**cases, "1!": [], None: None})
 
 
 def test_entities_are_decoded_once(spark):
@@ -150,7 +150,8 @@ def test_prompt(spark):
 def test_only_a_bare_finite_number_becomes_a_score(spark):
     good = {"0.5": 0.5, " -.25\n": -0.25, "+1.": 1.0, "1E-1": 0.1, "7": 1.0, "-3": -1.0}
     bad = [None, "", ".", "nan", "inf", "Infinity", "0.5f", "0,5", "1e999", "0x1p-1", "٣", "is 1"]
-    check(spark, lambda reply: scores.clamp_score(scores.parse_score(reply)), good | dict.fromkeys(bad))
+    cases = good | dict.fromkeys(bad)
+    check(spark, lambda reply: scores.clamp_score(scores.parse_score(reply)), cases)
 
 
 def test_feeds_must_be_well_formed_rss(spark):

@@ -34,7 +34,8 @@ def refresh(spark, warehouse):
         frame(spark, schemas.LINK_LOOKUPS, []),
         frame(spark, schemas.FETCHED_PAGES, []),
     )
-    return Refresh(warehouse, landing, lambda prompt: "0.5", at(6), ExtractionRules({"bbc": RSS_FEED}))
+    rules = ExtractionRules({"bbc": RSS_FEED})
+    return Refresh(warehouse, landing, lambda prompt: "0.5", at(6), rules)
 
 
 def test_each_kind_of_check_finds_its_fault(spark, faulty):

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from presstone.operators import ordered
 from presstone.operators.incremental import after_high_water_mark
-from presstone.operators.keyed import first_per_key, highest_first, keyed_join, nulls_last
+from presstone.operators.joins import null_safe_join, salted_join
+from presstone.operators.keyed import first_per_key, highest_first, nulls_last
 from presstone.operators.paging import first_n_results
 from presstone.operators.reports import daily_tone, extreme_articles
 from presstone.operators.responses import parse_responses
@@ -42,7 +43,8 @@ def skewed(spark):
 def test_first_per_key_follows_the_order(spark):
     rows = [("k", None, 9), ("k", "b", 9), ("k", "a", -(2**63)), ("k", "a", 5), (None, None, 1)]
     table = literal_rows(spark, rows, "key STRING, text STRING, id BIGINT")
-    first = first_per_key(table, ["key"], [*nulls_last("text"), highest_first("id")], n=F.count("*"))
+    order = [*nulls_last("text"), highest_first("id")]
+    first = first_per_key(table, ["key"], order, n=F.count("*"))
     assert_rows(first, [("k", "a", 5, 4), (None, None, 1, 1)])
 
 
@@ -51,29 +53,28 @@ def test_first_per_key_reduces_before_it_shuffles(skewed):
     assert "partial_min" in plan and "Window" not in plan
 
 
-def test_null_keys_match_only_on_request(spark):
+def test_null_keys_can_match(spark):
     left = literal_rows(spark, [(None, 1), ("", 2)], "key STRING, a INT")
     right = literal_rows(spark, [(None, 3), ("x", 4)], "key STRING, b INT")
-    assert_rows(keyed_join(left, right, ["key"]), [])
-    both = keyed_join(left, right, ["key"], "full", match_nulls=True)
+    both = null_safe_join(left, right, ["key"], "full")
     assert_rows(both, [(None, 1, 3), ("", 2, None), ("x", None, 4)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, settings, how):
-    settings(
-        {
-            "spark.sql.shuffle.partitions": 32,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).cast("string").alias("key")
-    facts = spark.range(0, 30_000, numPartitions=8).select(key, F.expr("sha2(string(id), 256) AS v"))
-    totals = facts.groupBy("key").count()
-    assert "skew=true" not in final_plan(facts.join(totals, "key", how))
-    assert "skew=true" in final_plan(keyed_join(facts, totals, ["key"], how))
+def test_salting_spreads_identical_rows_and_changes_no_result(spark, settings, many_slices, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    third = F.col("id") % 3
+    key = F.when(third == 0, "hot").when(third == 1, F.col("id").cast("string")).alias("key")
+    rows = spark.range(0, 6000, numPartitions=16).select(key)
+    lookup = rows.where(~F.col("key").endswith("1")).groupBy("key").count()
+
+    def most_of_one_key_in_a_task(joined):
+        return joined.groupBy(F.spark_partition_id(), "key").count().agg(F.max("count")).first()[0]
+
+    salted, plain = salted_join(rows, lookup, "key", how), rows.join(lookup, "key", how)
+    assert_rows(salted, plain.collect())
+    assert most_of_one_key_in_a_task(plain) == 2000
+    assert most_of_one_key_in_a_task(salted) < 1000
 
 
 def test_a_hot_group_is_cut_into_even_slices(skewed, many_slices):
@@ -82,7 +83,8 @@ def test_a_hot_group_is_cut_into_even_slices(skewed, many_slices):
 
 
 def test_running_totals_equal_those_of_a_plain_window(skewed, many_slices):
-    plain = skewed.select("*", F.sum("amount").over(Window.partitionBy("key").orderBy("step")))
+    group, total = Window.partitionBy("key"), F.sum("amount")
+    plain = skewed.select("*", total.over(group.orderBy("step")), total.over(group))
     sliced = ordered.with_running_total(skewed, ["key"], ["step"], F.col("amount"))
     assert_rows(sliced, plain.collect())
 
@@ -97,7 +99,8 @@ def test_neighbours_equal_those_of_a_plain_window(skewed, many_slices):
 
 def test_rank_limits_apply_before_the_shuffle(spark, sample_dir):
     responses = stage(parse_responses(Inputs(spark, sample_dir).read("landed_payloads")))
-    for ranked in (extreme_articles(*stored_history(spark, sample_dir)), first_n_results(responses)):
+    history = stored_history(spark, sample_dir)
+    for ranked in (extreme_articles(*history), first_n_results(responses)):
         assert re.search(r"WindowGroupLimit .* Partial", final_plan(ranked))
 
 

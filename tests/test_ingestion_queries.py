@@ -8,12 +8,12 @@ import pytest
 from presstone.outlets import OUTLETS
 from presstone.queries import ingestion, streams
 from tests import by_hand
-from tests.helpers import assert_records, assert_rows, read_records
+from tests.helpers import assert_records, assert_rows, read_landed, read_records
 
 
 @pytest.fixture(scope="module")
 def landed(data_dir):
-    return [read_records(data_dir, t) for t in ("landed_payloads", "link_lookups", "fetched_pages")]
+    return read_landed(data_dir)
 
 
 @pytest.mark.parametrize(

@@ -3,7 +3,7 @@
 import json
 import random
 from collections import Counter
-from dataclasses import asdict
+from dataclasses import asdict, astuple
 
 import numpy as np
 import pytest
@@ -38,7 +38,7 @@ def test_the_tone_model_beats_the_mean_on_later_articles(spark, sample_dir, tmp_
     error = np.sqrt(np.mean((stored - predicted) ** 2))
     baseline = np.sqrt(np.mean((stored - np.mean(training)) ** 2))
     assert error < 0.6 * baseline
-    assert [*asdict(evaluation).values()] == pytest.approx([len(training), len(stored), error, baseline])
+    assert astuple(evaluation) == pytest.approx((len(training), len(stored), error, baseline))
     assert json.loads((tmp_path / "evaluation.json").read_text()) == asdict(evaluation)
 
 
@@ -52,9 +52,10 @@ def test_every_article_that_was_not_trained_on_gets_a_prediction(spark, awkward_
 def test_the_tone_model_can_stand_in_as_the_scorer(spark, warehouse):
     examples = [("a fine day", 1.0), ("a grim day", -1.0)] * 50
     table = literal_rows(spark, examples, "prompt STRING, stored_score DOUBLE")
-    model = tone_model.ToneModel.fit(table, features=1024)
-    silver = frame(spark, schemas.ARTICLES, [sighting(w, at(1), headline=w) for w in ("Fine", "Grim")])
-    scores = {row[0]: row[1] for row in score_incremental(warehouse, silver, model, at(2)).scores.collect()}
+    model = tone_model.ToneModel.fit(tone_model.with_features(table, size=1024))
+    articles = [sighting(word, at(1), headline=word) for word in ("Fine", "Grim")]
+    run = score_incremental(warehouse, frame(spark, schemas.ARTICLES, articles), model, at(2))
+    scores = dict(run.scores.drop("scored_at").collect())
     assert scores["Fine"] > 0.5 and scores["Grim"] < -0.5
 
 
@@ -92,8 +93,9 @@ def test_planted_topics_and_their_tone_gaps_are_found(spark):
         subject, source = subjects[n % 8], ("bbc", "npr")[n // 8 % 2]
         own = [subject + chance.choice("uvwxyz") for _ in range(6)]
         noise = ["the", *("q" + "".join(chance.choices("mnopqrst", k=2)) for _ in range(4))]
-        sightings.append(sighting(f"{subject}{n}", at(1), source=source, body=" ".join(own + noise)))
-        scores.append(score(f"{subject}{n}", 0.5 if (subject, source) == ("a", "bbc") else 0.0))
+        link = f"{subject}{n}"
+        sightings.append(sighting(link, at(1), source=source, body=" ".join(own + noise)))
+        scores.append(score(link, 0.5 if (subject, source) == ("a", "bbc") else 0.0))
 
     placed = topics.article_topics(frame(spark, schemas.SIGHTINGS, sightings), topics=8)
     rows = placed.collect()
@@ -105,5 +107,5 @@ def test_planted_topics_and_their_tone_gaps_are_found(spark):
 
 def test_topic_tone_accounts_for_every_score(spark, data_dir):
     per_source = queries.topic_tone(spark, data_dir).groupBy("source").sum("articles")
-    expected = f"WITH {LAYERS} SELECT source, count(sentiment_score) FROM gold_articles GROUP BY ALL"
-    assert_rows(per_source, run_sql(data_dir, expected)[1])
+    sql = f"WITH {LAYERS} SELECT source, count(sentiment_score) FROM gold_articles GROUP BY ALL"
+    assert_rows(per_source, run_sql(data_dir, sql)[1])

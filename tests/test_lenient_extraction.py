@@ -40,7 +40,8 @@ def extracted(spark, pages):
 def test_the_story_is_found_in_every_layout(spark):
     pages = {f"https://{name}.example/1": page for name, page in LAYOUTS.items()}
     textless = {"https://a.example/null": None, "no address": "<nav>Home</nav>"}
-    assert extracted(spark, pages | textless) == dict.fromkeys(pages, STORY) | dict.fromkeys(textless)
+    expected = dict.fromkeys(pages, STORY) | dict.fromkeys(textless)
+    assert extracted(spark, pages | textless) == expected
 
 
 def test_a_site_template_is_dropped_but_copies_of_a_story_are_not(spark):
@@ -52,7 +53,8 @@ def test_a_site_template_is_dropped_but_copies_of_a_story_are_not(spark):
 
 
 def test_pages_with_an_article_element_give_that_elements_text(spark, sample_dir):
-    texts = {row[:2]: row.main_text for row in ingestion.extract_text_any_site(spark, sample_dir).collect()}
+    result = ingestion.extract_text_any_site(spark, sample_dir).collect()
+    texts = {(row.origin, row.page_id): row.main_text for row in result}
     found = wanted = shared = 0
     for table, key in (("pages", "page_id"), ("fetched_pages", "fetch_id")):
         for page in read_records(sample_dir, table):
@@ -79,7 +81,8 @@ def test_a_feed_without_its_last_tag_gives_exactly_the_entries_of_the_whole_one(
 def test_a_fault_costs_at_most_its_own_field(spark):
     feed = """<rss><channel><link>channel</link><!-- <item><link>no</link></item> -->
         <item><title>Q&A &eacute;\x02</title><link>a?x=1&copy=2</link></item>
-        <item><description><![CDATA[<link>no</link></item>&amp;]]></description><link>b</link></item>
+        <item><description><![CDATA[<link>no</link></item>&amp;]]></description>
+            <link>b</link></item>
         <item><title>never closed<link>c</link><description>1 < 2<br></description>
         <item><title>no link</title></item>
         <item><link>d</link><description><![CDATA[cut <item><link>no</link>"""
@@ -97,6 +100,7 @@ def test_a_fault_costs_at_most_its_own_field(spark):
 
 def test_only_malformed_feeds_are_recovered(spark, sample_dir):
     entries = ingestion.recover_broken_feeds(spark, sample_dir)
-    faults = {r["payload_id"]: by_hand.read_response(r)[0] for r in read_records(sample_dir, "landed_payloads")}
+    responses = read_records(sample_dir, "landed_payloads")
+    faults = {r["payload_id"]: by_hand.read_response(r)[0] for r in responses}
     assert {faults[row.payload_id] for row in entries.collect()} == {"malformed"}
     assert entries.where(~F.col("link").contains("://")).isEmpty()

@@ -82,7 +82,8 @@ def test_an_archive_of_feed_files(warehouse, tmp_path):
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
     articles = ingest.ingest_feed_files(warehouse, str(tmp_path / "archive"))
-    assert_rows(articles, [("new", "a", "é", at(6), "bbc", 3), ("old", "a", "é", at(5), "a b+c", 1)])
+    expected = [("new", "a", "é", at(6), "bbc", 3), ("old", "a", "é", at(5), "a b+c", 1)]
+    assert_rows(articles, expected)
     rejects = warehouse.file_quarantine.read().collect()
     assert sorted(row.path.rpartition("/")[2] for row in rejects) == ["cut.xml", "latin.xml"]
 

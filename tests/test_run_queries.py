@@ -2,12 +2,13 @@
 
 from collections import Counter
 from datetime import timedelta
+from operator import itemgetter
 
 from presstone.outlets import OUTLETS
 from presstone.queries import runs
 from presstone.queries.scenario import RUN_CLOCK
 from tests import by_hand
-from tests.helpers import assert_rows, read_records
+from tests.helpers import assert_rows, read_landed, read_records
 
 REQUIRED = ("link", "headline", "published_at")
 
@@ -17,9 +18,9 @@ def run_by_hand(data_dir, quarantine=False):
         sound = (r for r in rows if r["source"] in OUTLETS and None not in map(r.get, REQUIRED))
         return list(sound) if quarantine else rows
 
-    landed = (read_records(data_dir, t) for t in ("landed_payloads", "link_lookups", "fetched_pages"))
-    history, scores = read_records(data_dir, "raw_articles"), read_records(data_dir, "article_scores")
-    raw = history + list(by_hand.extract_all(*landed))
+    history = read_records(data_dir, "raw_articles")
+    scores = read_records(data_dir, "article_scores")
+    raw = history + list(by_hand.extract_all(*read_landed(data_dir)))
     newest = by_hand.marks(raw)
     assert all(RUN_CLOCK - newest[source] <= timedelta(hours=48) for source in OUTLETS)
 
@@ -31,7 +32,7 @@ def run_by_hand(data_dir, quarantine=False):
         silver = [min(rows, key=lambda r: (by_hand.recency(r), r["source"])) for rows in shared]
         valid = [r for r in scores if None not in r.values() and abs(r["sentiment_score"]) <= 1]
         repeats = by_hand.grouped(valid, "link").values()
-        scores = [min(rows, key=lambda r: (r["scored_at"], r["sentiment_score"])) for rows in repeats]
+        scores = [min(rows, key=itemgetter("scored_at", "sentiment_score")) for rows in repeats]
     scores += list(by_hand.new_scores(silver, scores, read_records(data_dir, "model_replies")))
     gold = list(by_hand.scored_articles(silver, scores))
     layers = {"raw": raw, "bronze": list(bronze.values()), "silver": silver}
@@ -76,8 +77,9 @@ def test_run_with_quarantine_publishes_clean_totals(spark, data_dir):
 def test_resumed_run_ends_like_an_undisturbed_one(spark, data_dir):
     tables = run_by_hand(data_dir)
     gold = tables["gold_articles"]
+    links = {name: {row["link"] for row in rows} - {None} for name, rows in tables.items()}
     expected = [
-        *((name, len(rows), len({r["link"] for r in rows} - {None})) for name, rows in tables.items()),
+        *((name, len(rows), len(links[name])) for name, rows in tables.items()),
         ("gold_daily", len(by_hand.grouped(gold, "source", "article_date")), None),
         ("gold_total", len(by_hand.grouped(gold, "source")), None),
     ]

@@ -14,14 +14,14 @@ from presstone.sources.inputs import INPUT_SCHEMAS, Inputs, read_stream
 from presstone.sources.tables import Table
 from presstone.streaming import articles, monitors, tone
 from tests import by_hand
-from tests.helpers import assert_matches_sql, assert_records, read_records
+from tests.helpers import assert_matches_sql, assert_records, read_landed, read_records
 from tests.made_up import write_records
 
 PARTS = 3
 
 
 class Feed:
-    """Lands a table in parts: in the order of a key, whose rows stay together, or else at random."""
+    """Lands a table in parts: in the order of a key, whose rows stay together, or at random."""
 
     def __init__(self, spark, data_dir, folder, table, key=None):
         self.folder, self.schema = folder / table, INPUT_SCHEMAS[table]
@@ -84,9 +84,12 @@ def load_time(record):
 
 
 def test_ingest_payloads(spark, warehouse, awkward_dir, feed, run_with_stops):
-    payloads, landing = feed("landed_payloads", lambda r: -r["batch_id"]), Inputs(spark, awkward_dir).landing
-    run_with_stops(lambda: articles.ingest_payloads_stream(warehouse, payloads.stream, landing), payloads)
-    landed = [read_records(awkward_dir, t) for t in ("landed_payloads", "link_lookups", "fetched_pages")]
+    payloads = feed("landed_payloads", lambda record: -record["batch_id"])
+    landing = Inputs(spark, awkward_dir).landing
+    run_with_stops(
+        lambda: articles.ingest_payloads_stream(warehouse, payloads.stream, landing), payloads
+    )
+    landed = read_landed(awkward_dir)
     assert_records(conform_articles(warehouse.raw.read()), by_hand.extract_all(*landed))
 
     def is_rejected(fault, entries):
