@@ -14,6 +14,11 @@ def trim_padding(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\r\n"))
 
 
+def digest(text: Column) -> Column:
+    """The SHA-256 of a whole text, which stands in for it where only equality matters."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def words(text: Column) -> Column:
     """The runs of letters in a text, in lower case and in order, repeats included.
 

@@ -9,7 +9,7 @@ from presstone.functions.times import day_of, seconds_between, week_of
 from presstone.operators.joins import salted_join
 from presstone.operators.ordered import with_running_total
 from presstone.operators.scoring import valid_scores
-from presstone.operators.versions import ARTICLE_KEY, article_dates
+from presstone.operators.versions import ARTICLE_KEY, article_dates, article_keys
 
 # 2^14 HyperLogLog registers give a standard error of 0.8 percent in at most 16 KB.
 _SKETCH_BITS = 14
@@ -83,8 +83,7 @@ def sample_scored_links(
     The links with the lowest seeded hash are drawn, so the sample depends on the seed alone, not on
     the order or partitioning of the input. ``articles`` is the size of the outlet's population.
     """
-    links = sightings.select(*ARTICLE_KEY).distinct()
-    population = links.join(valid_scores(scores).drop("scored_at"), "link")
+    population = article_keys(sightings).join(valid_scores(scores).drop("scored_at"), "link")
     lottery = [F.xxhash64(F.lit(seed).cast("long"), *ARTICLE_KEY), "link"]
     wanted = F.greatest(F.ceil(F.col("group_total") / one_in), F.lit(at_least))
     return (

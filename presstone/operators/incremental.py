@@ -2,13 +2,14 @@
 
 import functools
 import operator
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presstone import schemas
-from presstone.functions.times import day_of
+from presstone.functions.times import day_of, hours_between
 from presstone.operators.joins import null_safe_join
 from presstone.operators.keyed import first_per_key
 from presstone.operators.versions import ARTICLE_KEY, current_published_at, version_order
@@ -111,7 +112,31 @@ def replay_daily_loads(sightings: DataFrame) -> DataFrame:
     )
 
 
-def merge_actions(stored: DataFrame, batch: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def allowance_recovery(
+    sightings: DataFrame, allowance_hours: Sequence[int] = (1, 6, 24, 72, 168)
+) -> DataFrame:
+    """Per outlet and allowance: the articles that daily loads lost, and those within its reach.
+
+    An article is within reach if one of its sightings was less than the allowance behind the mark
+    that the strict load had on that day.
+    """
+    behind = hours_between(F.col("published_at"), F.col("mark"))
+    allowance = F.explode(F.lit([*allowance_hours])).alias("allowance_hours")
+    return (
+        _with_daily_marks(sightings)
+        .groupBy(*ARTICLE_KEY)
+        .agg(F.count_if(_passes_mark()).alias("candidates"), F.min(behind).alias("hours_behind"))
+        .where(F.col("candidates") == 0)
+        .select("source", "hours_behind", allowance)
+        .groupBy("source", "allowance_hours")
+        .agg(
+            F.count("*").alias("lost_articles"),
+            F.count_if(F.col("hours_behind") < F.col("allowance_hours")).alias("within_reach"),
+        )
+    )
+
+
+def merge_actions(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``action`` that an upsert takes for each key: replaced, inserted or kept."""
     sides = stored.select(*keys, F.lit(False).alias("in_batch")).unionByName(
         batch.select(*keys, F.lit(True).alias("in_batch"))

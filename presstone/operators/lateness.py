@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presstone.functions.text import digest
 from presstone.functions.times import day_of
 from presstone.operators.joins import null_safe_join
 from presstone.operators.keyed import latest_first, ranked
@@ -18,7 +19,7 @@ def late_articles_missed(full: DataFrame, daily: DataFrame) -> DataFrame:
     """
 
     def versions(articles: DataFrame, name: str) -> DataFrame:
-        digests = (F.sha2(column, 256).alias(column) for column in ("headline", "body"))
+        digests = (digest(F.col(column)).alias(column) for column in ("headline", "body"))
         return articles.select(*ARTICLE_KEY, F.struct("published_at", *digests).alias(name))
 
     both = null_safe_join(versions(full, "full"), versions(daily, "daily"), ARTICLE_KEY, "left")

@@ -14,7 +14,7 @@ from presstone.functions.text import terms
 from presstone.functions.times import day_of, week_of
 from presstone.operators.joins import null_safe_join, salted_join
 from presstone.operators.scoring import first_scores
-from presstone.operators.versions import ARTICLE_KEY, current_headlines
+from presstone.operators.versions import article_keys, current_headlines
 
 OUTLET_DAY = ("source", "article_date")
 
@@ -115,8 +115,7 @@ def tone_distribution(articles: DataFrame, scores: DataFrame, per_side: int = 4)
     outlet = Window.partitionBy("source")
     total = F.sum("articles").over(outlet)
     return (
-        articles.select(*ARTICLE_KEY)
-        .distinct()
+        article_keys(articles)
         .join(per_link, "link")
         .groupBy("source")
         .agg(F.array(*map(F.zeroifnull, counts)).alias("counts"))

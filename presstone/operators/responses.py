@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from presstone.functions.payloads import content_api_entries, rss_entries, search_api_entries
 from presstone.functions.text import trim_padding
 from presstone.functions.times import normalize_timestamp
+from presstone.operators.keyed import first_per_key
 from presstone.outlets import CONTENT_API, FEED_FORMATS, OUTLETS, SEARCH_API, Outlets, delivering
+from presstone.sources.scratch import stage
 
 _READERS = {
     (CONTENT_API,): content_api_entries,
@@ -92,6 +94,30 @@ def list_rejects(rejected: DataFrame) -> DataFrame:
     return rejected.select("payload_id", position, "source", "reason")
 
 
+def poll_overlap(responses: DataFrame) -> DataFrame:
+    """Per poll of an outlet, which is one ``batch_id``: the share of its links already seen.
+
+    A feed lists only its latest entries. So an overlap of 0 after the first poll means that
+    articles may have come and gone unseen, and one near 1 that the outlet is polled too often.
+    """
+    listed = stage(
+        list_entries(responses, "source", "batch_id", "fetched_at")
+        .where(F.isnotnull("link"))
+        .groupBy("source", "batch_id", "link")
+        .agg(F.min("fetched_at").alias("fetched_at"))
+    )
+    polls = listed.groupBy("source", "batch_id").agg(
+        F.min("fetched_at").alias("fetched_at"), F.count("*").alias("links")
+    )
+    debuts = first_per_key(listed, ["source", "link"], ["fetched_at", "batch_id"])
+    new = debuts.groupBy("source", "batch_id").agg(F.count("*").alias("new_links"))
+    return (
+        polls.join(new, ["source", "batch_id"], "left")
+        .fillna(0, ["new_links"])
+        .withColumn("overlap", 1 - F.col("new_links") / F.col("links"))
+    )
+
+
 def _with_dates(entries: Column) -> Column:
     def tidy(entry: Column) -> Column:
         text = trim_padding(entry["date_text"])

@@ -5,14 +5,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presstone.functions.scores import in_range
 from presstone.functions.statistics import correlation, value_range
+from presstone.functions.text import trim_padding
 from presstone.functions.times import day_of, hours_between
 from presstone.operators.joins import salted_join
 from presstone.operators.keyed import ranked
 from presstone.operators.ordered import with_running_total
 from presstone.operators.reports import OUTLET_DAY
-from presstone.operators.scoring import as_excerpts
-from presstone.operators.versions import ARTICLE_KEY, article_dates, version_order
+from presstone.operators.scoring import as_excerpts, valid_scores
+from presstone.operators.versions import ARTICLE_KEY, article_dates, article_keys, version_order
+
+_NOT_ADDRESS = r"(?s)\Ahttps?://|/?(?:[?#].*)?\z"
 
 
 def stale_scores(sightings: DataFrame, scores: DataFrame) -> DataFrame:
@@ -91,8 +95,7 @@ def scorer_agreement(articles: DataFrame, candidate: DataFrame, stored: DataFram
     same_sign = F.signum("candidate") == F.signum("stored")
     both_vary = (value_range("candidate") > 0) & (value_range("stored") > 0)
     return (
-        articles.select(*ARTICLE_KEY)
-        .distinct()
+        article_keys(articles)
         .join(pairs, "link")
         .groupBy("source")
         .agg(
@@ -103,3 +106,58 @@ def scorer_agreement(articles: DataFrame, candidate: DataFrame, stored: DataFram
             F.when(both_vary, correlation("candidate", "stored")).alias("correlation"),
         )
     )
+
+
+def score_repeatability(sightings: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per outlet, how well the model agrees with itself on links that it scored more than once.
+
+    ``model_noise`` is the pooled standard deviation of a link's scores; no other scorer can be
+    expected to match the model more closely. Identical rows are copies, not a second opinion.
+    """
+    score = F.col("sentiment_score")
+    repeated = (
+        scores.where(in_range(score))
+        .distinct()
+        .groupBy("link")
+        .agg(
+            (F.count("*") - 1).alias("repeats"),
+            F.var_samp(score).alias("variance"),
+            (F.min(score) == F.max(score)).alias("same_score"),
+            ((F.min(score) < 0) & (F.max(score) > 0)).alias("opposite_signs"),
+        )
+        .where(F.col("repeats") > 0)
+    )
+    pooled_variance = F.sum(F.col("variance") * F.col("repeats")) / F.sum("repeats")
+    return (
+        article_keys(sightings)
+        .join(repeated, "link")
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("rescored_links"),
+            F.count_if("same_score").alias("same_score"),
+            F.count_if("opposite_signs").alias("opposite_signs"),
+            F.sqrt(pooled_variance).alias("model_noise"),
+        )
+    )
+
+
+def link_variants(sightings: DataFrame, scores: DataFrame) -> DataFrame:
+    """The addresses that an outlet lists under several links, and how many of those were scored.
+
+    Links are compared exactly everywhere else, so a story counts, and is paid for, once per
+    spelling. An address is a link in lower case without padding, scheme, query, fragment or final
+    slash. Where a site names its stories in the query, different stories share an address.
+    """
+    address = F.regexp_replace(F.lower(trim_padding(F.col("link"))), _NOT_ADDRESS, "")
+    return (
+        article_keys(sightings)
+        .join(valid_scores(scores), "link", "left")
+        .groupBy("source", address.alias("address"))
+        .agg(
+            F.count("*").alias("links"),
+            F.min("link").alias("lowest_link"),
+            F.count("sentiment_score").alias("scored_links"),
+            value_range("sentiment_score").alias("score_range"),
+        )
+        .where(F.col("links") > 1)
+    )

@@ -4,6 +4,8 @@ All operators take daily tone (see ``reports``) and ignore undated articles and
 windows and joins therefore see one row per outlet and day, however many articles there are.
 """
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -47,7 +49,10 @@ def outlet_tone_gap(tone: DataFrame) -> DataFrame:
     """Per day, each outlet's mean beside the pooled mean of all the other outlets."""
 
     def of_others(column: str) -> Column:
-        return F.sum(column).over(Window.partitionBy("article_date")) - F.col(column)
+        # Subtracting an outlet from the day's total would drown small outlets in rounding error.
+        day = Window.partitionBy("article_date").rowsBetween(Window.unboundedPreceding, -1)
+        before, after = (F.sum(column).over(day.orderBy(by("source"))) for by in (F.asc, F.desc))
+        return F.zeroifnull(before) + F.zeroifnull(after)
 
     others_avg = F.try_divide(of_others("score_sum"), of_others("score_count"))
     return _scored_days(tone).select(
@@ -106,6 +111,32 @@ def outlet_tone_adjusted(tone: DataFrame, sweeps: int = 10) -> DataFrame:
     )
 
 
+def outlet_tone_intervals(tone: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """Each outlet's mean score with a confidence interval; null with fewer than two days.
+
+    Articles of one day share its news, so they are not independent. The standard error therefore
+    treats days, not articles, as the units that were sampled.
+    """
+    overall = _mean_over(Window.partitionBy("source"))
+    days, articles = F.count("*"), F.sum("score_count")
+    mean = F.sum("score_sum") / articles
+    error = F.sqrt(F.sum(F.col("surplus") ** 2) * F.try_divide(days, days - 1)) / articles
+    margin = error * NormalDist().inv_cdf((1 + confidence) / 2)
+    return (
+        _scored_days(tone)
+        .withColumn("surplus", F.col("score_sum") - F.col("score_count") * overall)
+        .groupBy("source")
+        .agg(
+            days.alias("days"),
+            articles.alias("articles"),
+            mean.alias("avg_sentiment_score"),
+            error.alias("standard_error"),
+            (mean - margin).alias("lower_bound"),
+            (mean + margin).alias("upper_bound"),
+        )
+    )
+
+
 def _scored_days(tone: DataFrame) -> DataFrame:
     days = tone.where(F.isnotnull("article_date") & (F.col("score_count") > 0))
     return days.withColumn("mean", mean_score())

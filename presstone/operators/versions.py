@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstone import schemas
+from presstone.functions.text import digest
 from presstone.operators.keyed import Order, first_per_key, latest_first, nulls_last
 from presstone.operators.ordered import with_neighbours
 
@@ -83,6 +84,11 @@ def current_published_at() -> Column:
     return F.when(all_dated, F.max("published_at")).alias("published_at")
 
 
+def article_keys(sightings: DataFrame) -> DataFrame:
+    """Each article's outlet and link, once."""
+    return sightings.select(*ARTICLE_KEY).distinct()
+
+
 def article_dates(sightings: DataFrame) -> DataFrame:
     """Each article with the time of its current version. No text is read or shuffled."""
     return sightings.groupBy(*ARTICLE_KEY).agg(current_published_at())
@@ -102,7 +108,7 @@ def article_revisions(sightings: DataFrame) -> DataFrame:
             F.max("loaded_at").alias("last_seen"),
             F.count("*").alias("sightings"),
         )
-        .withColumn("body_digest", F.sha2("body", 256))
+        .withColumn("body_digest", digest(F.col("body")))
     )
     history = with_neighbours(
         versions,

@@ -35,6 +35,24 @@ def load_incremental(
     return bronze.upsert(current_articles(sightings), ARTICLE_KEY, load_id)
 
 
+def load_sound_articles(
+    bronze: Table,
+    sightings: DataFrame,
+    sources: Collection[str] = OUTLETS,
+    allowance: timedelta = timedelta(0),
+    load_id: str | None = None,
+) -> DataFrame:
+    """``load_incremental`` for just the sightings without a defect.
+
+    If earlier loads let defective rows into bronze, it is loaded in full instead: such a row may
+    be hiding a sound version of its article, which the mark would keep out.
+    """
+    sound = sound_articles(sightings, sources)
+    if defective_articles(bronze.read(), sources).isEmpty():
+        return load_incremental(bronze, sound, allowance, load_id)
+    return load_in_full(bronze, sound)
+
+
 def load_day_by_day(bronze: Table, sightings: DataFrame, load_id: str | None = None) -> DataFrame:
     """Do in one write what one ``load_incremental`` for each day of ``loaded_at`` would do."""
     return bronze.upsert(daily_load_winners(sightings, bronze.read()), ARTICLE_KEY, load_id)
@@ -51,13 +69,13 @@ def build_silver(warehouse: Warehouse) -> DataFrame:
 
 
 def build_clean_silver(warehouse: Warehouse, sources: Collection[str] = OUTLETS) -> DataFrame:
-    """Replace silver by one sound bronze row per link, so that it passes every check.
+    """Replace silver by one row per link of a bronze table that holds only sound articles.
 
     The article quarantine is replaced too. It lists the defective rows of raw, and the articles
     whose link went to another outlet.
     """
-    sound = sound_articles(warehouse.bronze.read(), sources)
-    silver = warehouse.silver.replace(latest_per_link(sound))
+    bronze = warehouse.bronze.read()
+    silver = warehouse.silver.replace(latest_per_link(bronze))
     defective = defective_articles(warehouse.raw.read().select(*schemas.ARTICLES.names), sources)
-    warehouse.article_quarantine.replace(defective.unionByName(displaced_articles(sound, silver)))
+    warehouse.article_quarantine.replace(defective.unionByName(displaced_articles(bronze, silver)))
     return silver

@@ -32,6 +32,8 @@ GATED = ("extract", "freshness", "transform", "check_silver", "score", "gold", "
 # The reports are published first, and all checks follow.
 CHECKS_LAST = ("extract", "freshness", "transform", "score", "gold", "check_all")
 
+STAGES = (*GATED, "check_all")
+
 _REPORT_SCHEMA = "stage_number INT, stage STRING, status STRING, row_count BIGINT"
 
 
@@ -50,7 +52,8 @@ class Refresh:
     stages are passed over, and a stage that was cut short repeats none of its appends.
 
     ``allowance`` lets bronze take articles that arrive this far behind an outlet's mark. With
-    ``quarantine``, the articles and scores that would fail a check are set aside beforehand.
+    ``quarantine``, the articles and scores that would fail a check are set aside beforehand. That
+    counts as a run of its own, so it can follow a run that failed its checks.
     """
 
     warehouse: Warehouse
@@ -67,7 +70,7 @@ class Refresh:
 
         A failed gate raises ``GateFailure`` with that report; the stages after it write nothing.
         """
-        if unknown := sorted(set(stages) - {*GATED, *CHECKS_LAST}):
+        if unknown := sorted(set(stages) - set(STAGES)):
             raise ValueError(f"No such stages: {', '.join(unknown)}")
         rows, failed = [], None
         for number, stage in enumerate(stages, start=1):
@@ -94,14 +97,13 @@ class Refresh:
 
     def transform(self) -> Outcome:
         """Load what is new into bronze, and replace silver."""
-        offered = self.warehouse.raw.read()
-        if self.quarantine:
-            offered = sound_articles(offered, self.rules.outlets)
+        bronze, offered = self.warehouse.bronze, self.warehouse.raw.read()
         load_id = self._load_id("transform")
-        load.load_incremental(self.warehouse.bronze, offered, self.allowance, load_id)
         if self.quarantine:
+            load.load_sound_articles(bronze, offered, self.rules.outlets, self.allowance, load_id)
             silver = load.build_clean_silver(self.warehouse, self.rules.outlets)
         else:
+            load.load_incremental(bronze, offered, self.allowance, load_id)
             silver = load.build_silver(self.warehouse)
         return Outcome("ok", silver.count())
 
@@ -134,7 +136,8 @@ class Refresh:
         return _gate_outcome(gates.quality_gate(self.warehouse, suites, self.clock))
 
     def _load_id(self, step: str) -> str:
-        return f"{as_utc(self.clock):%Y%m%dT%H%M%S.%f}/{step}"
+        mode = "-quarantine" if self.quarantine else ""
+        return f"{as_utc(self.clock):%Y%m%dT%H%M%S.%f}{mode}/{step}"
 
     def _run_once(self, stage: str) -> Outcome:
         """Run a stage unless it is on record as finished. A failed gate is judged afresh."""

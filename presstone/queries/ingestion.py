@@ -9,7 +9,7 @@ from presstone import schemas
 from presstone.functions import markup
 from presstone.operators import boilerplate, paging, scraping
 from presstone.operators.extraction import ExtractionRules, decode_teasers
-from presstone.operators.responses import from_outlets, list_entries, parse_responses
+from presstone.operators.responses import from_outlets, list_entries, parse_responses, poll_overlap
 from presstone.operators.salvage import recover_entries
 from presstone.outlets import (
     CONTENT_API,
@@ -57,14 +57,12 @@ def ingest_linked_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses that cannot be used, and the entries without a readable date."""
-    responses = parse_responses(spread(Inputs(spark, data_dir).read("landed_payloads")))
-    return quarantine_responses(Warehouse.temporary(spark), responses)
+    return quarantine_responses(Warehouse.temporary(spark), _all_responses(spark, data_dir))
 
 
 def normalize_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry's publication date, as it was written and in UTC."""
-    responses = parse_responses(spread(Inputs(spark, data_dir).read("landed_payloads")))
-    entries = list_entries(responses, "payload_id")
+    entries = list_entries(_all_responses(spark, data_dir), "payload_id")
     return entries.select("payload_id", "position", "date_text", "published_at")
 
 
@@ -126,6 +124,21 @@ def search_paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.search_paging_audit(stage(_responses(Inputs(spark, data_dir), SEARCH_API)))
 
 
+def first_n_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results within each search's limit as they were delivered, blank ones included."""
+    results = paging.first_n_results(stage(_responses(Inputs(spark, data_dir), SEARCH_API)))
+    return results.select("batch_id", "payload_id", "position", "headline", "link", "body", "lead")
+
+
+def feed_poll_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each poll of an outlet repeats earlier ones, which shows gaps and wasted polls."""
+    return poll_overlap(_all_responses(spark, data_dir))
+
+
+def _all_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_responses(spread(Inputs(spark, data_dir).read("landed_payloads")))
+
+
 def _responses(inputs: Inputs, *formats: str) -> DataFrame:
     outlets = delivering(*formats)
     payloads = inputs.read("landed_payloads").where(from_outlets(outlets))

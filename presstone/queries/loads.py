@@ -42,6 +42,21 @@ def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.high_water_marks(versions.article_dates(stored_sightings(spark, data_dir)))
 
 
+def latest_per_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current article per link, also where several outlets carry it."""
+    sightings = stored_sightings(spark, data_dir)
+    return versions.latest_per_link(sightings.select(*schemas.ARTICLES.names))
+
+
+def after_high_water_mark(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """The sightings that pass the marks which a first load at the cutoff leaves."""
+    sightings = stored_sightings(spark, data_dir)
+    earlier, _ = split_at(sightings, "loaded_at", cutoff)
+    return incremental.after_high_water_mark(sightings, versions.article_dates(earlier))
+
+
 def load_incremental(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Bronze as of the cutoff, after one load by high-water mark that is offered all of raw."""
     sightings = stored_sightings(spark, data_dir)
@@ -90,6 +105,11 @@ def late_articles_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_articles_missed(current_articles(sightings), daily)
 
 
+def allowance_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the articles that daily loads lost each allowance would have reached."""
+    return incremental.allowance_recovery(stored_sightings(spark, data_dir))
+
+
 def future_dated_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles dated in the future, and how many later links each keeps from loading."""
     return lateness.future_dated_articles(stored_sightings(spark, data_dir))

@@ -31,6 +31,16 @@ BUILD_SILVER = f"WITH {LAYERS} SELECT * FROM silver"
 HIGH_WATER_MARKS = f"""
 WITH {LAYERS} SELECT source, max(published_at) AS mark FROM silver GROUP BY ALL"""
 
+LATEST_PER_LINK = f"""
+WITH {LAYERS}
+SELECT * FROM silver
+QUALIFY row_number() OVER (PARTITION BY link ORDER BY published_at DESC NULLS FIRST, source) = 1"""
+
+AFTER_HIGH_WATER_MARK = f"""
+WITH {_STORED}
+SELECT {ARTICLE_COLUMNS}, loaded_at FROM raw_articles LEFT JOIN stored_marks USING (source)
+WHERE mark IS NULL OR published_at > mark"""
+
 LOAD_INCREMENTAL = f"WITH {_STORED} SELECT * FROM {_bronze_after_load(0)}"
 
 LOAD_WITH_LOOKBACK = f"""
@@ -76,6 +86,17 @@ FROM silver a LEFT JOIN daily_bronze b ON {_SAME_KEY}
 WHERE b.source IS NULL OR a.headline IS DISTINCT FROM b.headline
    OR a.body IS DISTINCT FROM b.body OR a.published_at IS DISTINCT FROM b.published_at"""
 
+ALLOWANCE_RECOVERY = f"""
+WITH RECURSIVE {DAILY_LOADS},
+lost AS (
+    SELECT *, unnest([1, 6, 24, 72, 168]) AS allowance_hours
+    FROM judged_offers a ANTI JOIN daily_bronze b ON {_SAME_KEY}
+)
+SELECT source, allowance_hours, count(DISTINCT [link]) AS lost_articles,
+       count(DISTINCT [link]) FILTER (published_at > mark - to_hours(allowance_hours))
+           AS within_reach
+FROM lost GROUP BY ALL"""
+
 FUTURE_DATED_ARTICLES = """
 WITH future AS (
     SELECT source, link, published_at, loaded_at FROM raw_articles WHERE published_at > loaded_at

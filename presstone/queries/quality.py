@@ -49,6 +49,14 @@ def quality_report_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.quality_gate(warehouse, gates.gold_suites(warehouse), HISTORY_CLOCK).report
 
 
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failures of all 59 checks after a full rebuild."""
+    warehouse = warehouse_with_history(spark, data_dir)
+    rebuild(warehouse)
+    suites = gates.silver_suites(warehouse) + gates.gold_suites(warehouse)
+    return gates.quality_gate(warehouse, suites, HISTORY_CLOCK).report
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver articles that lack a required field, once for each field."""
     required = ("source", "link", "headline", "published_at")

@@ -105,6 +105,8 @@ QUALITY_REPORT_GOLD = _report(
     ),
 )
 
+QUALITY_REPORT = f"({QUALITY_REPORT_SILVER}) UNION ALL ({QUALITY_REPORT_GOLD})"
+
 CHECK_NOT_NULL = f"WITH {LAYERS} " + " UNION ALL ".join(
     f"""SELECT '{column}' AS column_name, source, link, headline, published_at
         FROM silver WHERE {column} IS NULL"""

@@ -93,6 +93,16 @@ def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_audits.scorer_agreement(sightings, by_word_list, scoring.valid_scores(scores))
 
 
+def score_repeatability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outlet, how far the model's repeated scores of one link differ."""
+    return score_audits.score_repeatability(*stored_history(spark, data_dir))
+
+
+def link_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stories that are counted and scored several times because their link is spelled anew."""
+    return score_audits.link_variants(*stored_history(spark, data_dir))
+
+
 def model_failures_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the model calls that failed, were unusable, needed clamping or were repeats."""
     return scoring.model_failures_daily(Inputs(spark, data_dir).read("model_replies"))

@@ -105,6 +105,28 @@ SELECT source, count(*) AS pairs, avg(x - y) AS mean_difference,
        CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1 THEN corr(x, y) END AS correlation
 FROM paired GROUP BY source"""
 
+SCORE_REPEATABILITY = f"""
+WITH {LAYERS},
+repeated AS (
+    SELECT link, count(*) AS n, var_pop(sentiment_score) * count(*) AS squares,
+           min(sentiment_score) AS lowest, max(sentiment_score) AS highest
+    FROM (SELECT DISTINCT * FROM article_scores WHERE abs(sentiment_score) <= 1)
+    GROUP BY link HAVING n > 1
+)
+SELECT source, count(*) AS rescored_links, count(*) FILTER (lowest = highest) AS same_score,
+       count(*) FILTER (lowest < 0 AND highest > 0) AS opposite_signs,
+       sqrt(sum(squares) / sum(n - 1)) AS model_noise
+FROM silver JOIN repeated USING (link) GROUP BY source"""
+
+LINK_VARIANTS = rf"""
+WITH {LAYERS}
+SELECT source,
+       regexp_extract(lower(link), '(?s)^\s*(?:https?://)?([^?#]*?)/?(?:[?#].*|\s*)$', 1)
+           AS address,
+       count(*) AS links, min(link) AS lowest_link, count(sentiment_score) AS scored_links,
+       max(sentiment_score) - min(sentiment_score) AS score_range
+FROM silver LEFT JOIN valid_scores USING (link) GROUP BY source, address HAVING links > 1"""
+
 MODEL_FAILURES_DAILY = f"""
 WITH {_JUDGED}
 SELECT replied_at::DATE AS reply_date, count(*) AS calls,

@@ -82,6 +82,11 @@ def outlet_tone_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.outlet_tone_adjusted(_daily_tone(spark, data_dir))
 
 
+def outlet_tone_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outlet's mean tone with a 95 percent interval, to tell a lean from chance."""
+    return trends.outlet_tone_intervals(_daily_tone(spark, data_dir))
+
+
 def tone_shift_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which an outlet's tone departs sharply from its previous two weeks."""
     return trends.tone_shift_days(_daily_tone(spark, data_dir))

@@ -104,6 +104,19 @@ WITH {_DATED}, lean_0 AS (SELECT DISTINCT source, 0 AS lean FROM dated), {_SWEEP
 SELECT source, count(*) AS articles, avg(score) AS plain_avg, lean
 FROM dated JOIN lean_10 USING (source) GROUP BY ALL"""
 
+OUTLET_TONE_INTERVALS = f"""
+WITH {_DATED},
+outlets AS (SELECT source, count(*) AS articles, avg(score) AS mean FROM dated GROUP BY ALL),
+surpluses AS (
+    SELECT source, articles, mean, article_date, sum(score - mean) AS surplus
+    FROM dated JOIN outlets USING (source) GROUP BY ALL
+)
+SELECT source, count(*) AS days, articles, mean AS avg_sentiment_score,
+       stddev_samp(surplus) * sqrt(count(*)) / articles AS standard_error,
+       mean - 1.959963984540054 * standard_error AS lower_bound,
+       mean + 1.959963984540054 * standard_error AS upper_bound
+FROM surpluses GROUP BY source, articles, mean"""
+
 TONE_SHIFT_DAYS = f"""
 WITH {_DATED},
 compared AS (

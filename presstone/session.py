@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column costs several JVM calls for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # No result depends on the zone; UTC only makes printed times agree with the stored ones.
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 

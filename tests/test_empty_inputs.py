@@ -13,6 +13,7 @@ FIXED_ROWS = {
     "source_freshness": 6,
     "quality_report_silver": 36,
     "quality_report_gold": 23,
+    "quality_report": 59,
 }
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -69,7 +70,8 @@ def test_salting_spreads_identical_rows_and_changes_no_result(spark, settings, m
     lookup = rows.where(~F.col("key").endswith("1")).groupBy("key").count()
 
     def most_of_one_key_in_a_task(joined):
-        return joined.groupBy(F.spark_partition_id(), "key").count().agg(F.max("count")).first()[0]
+        placed = joined.withColumn("task", F.spark_partition_id())
+        return max(Counter(placed.collect()).values())
 
     salted, plain = salted_join(rows, lookup, "key", how), rows.join(lookup, "key", how)
     assert_rows(salted, plain.collect())

@@ -87,3 +87,23 @@ def test_search_paging_audit(spark, data_dir, landed):
                 (batch_id, len(responses), limited, len(pages), documents, articles, ending)
             )
     assert_rows(ingestion.search_paging_audit(spark, data_dir), expected)
+
+
+def test_first_n_results(spark, data_dir, landed):
+    searches = by_hand.grouped((r for r in landed[0] if r["source"] == "nytimes"), "batch_id")
+    listed = (sum(by_hand.read_search(responses)[0], []) for responses in searches.values())
+    expected = [document for documents in listed for document in documents[:100]]
+    assert_records(ingestion.first_n_results(spark, data_dir), expected)
+
+
+def test_feed_poll_overlap(spark, data_dir, landed):
+    entries = [e for e in by_hand.entries_of(landed[0], *OUTLETS) if e["link"] is not None]
+    entries.sort(key=lambda entry: (entry["fetched_at"], entry["batch_id"]))
+    first = {key: rows[0] for key, rows in by_hand.grouped(entries, "source", "link").items()}
+    expected = []
+    for (source, batch_id), rows in by_hand.grouped(entries, "source", "batch_id").items():
+        links = {row["link"] for row in rows}
+        new = sum(first[source, link]["batch_id"] == batch_id for link in links)
+        overlap = 1 - new / len(links)
+        expected.append((source, batch_id, rows[0]["fetched_at"], len(links), new, overlap))
+    assert_rows(ingestion.feed_poll_overlap(spark, data_dir), expected)

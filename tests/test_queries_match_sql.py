@@ -1,9 +1,11 @@
 """Every query that has a statement in SQL returns what DuckDB makes of that statement."""
 
+from datetime import date
 from importlib import import_module
 
 import pytest
 
+from presstone.queries import tone
 from tests.helpers import assert_matches_sql
 
 MODULES = ("ingestion", "loads", "quality", "runs", "scores", "streams", "tone")
@@ -20,3 +22,9 @@ def stated_queries():
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+
+def test_the_daily_report_comes_newest_day_first_then_by_outlet(spark, sample_dir):
+    rows = tone.sentiment_by_source_daily(spark, sample_dir).collect()
+    by_outlet = sorted(rows, key=lambda row: row.source)
+    assert rows == sorted(by_outlet, key=lambda row: row.article_date or date.max, reverse=True)
