@@ -6,6 +6,8 @@ import sys
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
+from pyspark.sql import DataFrame
+
 from presstone.learning.tone_model import ToneModel
 from presstone.operators.extraction import ExtractionRules
 from presstone.plans import publish
@@ -14,18 +16,31 @@ from presstone.plans.refresh import CHECKS_LAST, GATED, STAGES, Refresh
 from presstone.scorers import FunctionScorer, HostedModel, RecordedReplies, Scorer, WordListScorer
 from presstone.session import session_builder
 from presstone.sources.inputs import Inputs
+from presstone.sources.tables import MissingTable
 from presstone.sources.warehouse import Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and print its report. The exit status is 1 if a gate failed."""
+    """Run a command and print its report. The exit status is 1 if it could not finish."""
     options = _parse(arguments)
     warehouse = Warehouse(session_builder().getOrCreate(), options.warehouse)
-    if options.command == "rebuild":
-        publish.rebuild(warehouse, options.layers)
-        publish.reconcile(warehouse).orderBy("source").show(truncate=False)
-        return 0
+    command = _rebuild if options.command == "rebuild" else _refresh
+    try:
+        command(warehouse, options).show(truncate=False)
+    except (GateFailure, MissingTable) as failure:
+        if isinstance(failure, GateFailure):
+            failure.report.show(truncate=False)
+        print(failure, file=sys.stderr)
+        return 1
+    return 0
+
 
+def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    publish.rebuild(warehouse, options.layers)
+    return publish.reconcile(warehouse).orderBy("source")
+
+
+def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     inputs = Inputs(warehouse.spark, options.inputs)
     refresh = Refresh(
         warehouse,
@@ -36,13 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         allowance=timedelta(hours=options.allowance_hours),
         quarantine=options.quarantine,
     )
-    try:
-        refresh.run(options.stages).show()
-    except GateFailure as failure:
-        failure.report.show()
-        print(failure, file=sys.stderr)
-        return 1
-    return 0
+    return refresh.run(options.stages)
 
 
 def _scorer(options: argparse.Namespace, inputs: Inputs) -> Scorer:

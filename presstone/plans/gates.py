@@ -79,21 +79,21 @@ def silver_suites(warehouse: Warehouse, sources: Collection[str] = OUTLETS) -> l
     """The checks on each outlet's part of bronze, and on silver."""
     known_source = AcceptedValues("source", [*sources])
     return [
-        Suite("bronze", warehouse.bronze.read(), ARTICLE_CHECKS, per_source=[*sources]),
-        Suite("silver", warehouse.silver.read(), [*ARTICLE_CHECKS, known_source]),
+        Suite("bronze", warehouse.bronze.require(), ARTICLE_CHECKS, per_source=[*sources]),
+        Suite("silver", warehouse.silver.require(), [*ARTICLE_CHECKS, known_source]),
     ]
 
 
 def gold_suites(warehouse: Warehouse, sources: Collection[str] = OUTLETS) -> list[Suite]:
     """The checks on the scored articles and on both reports."""
     known_source = AcceptedValues("source", [*sources])
-    in_silver = Relationship("link", warehouse.silver.read(), "link")
+    in_silver = Relationship("link", warehouse.silver.require(), "link")
     checks = {
         "gold_articles": [*ARTICLE_CHECKS, *SCORE_CHECKS, in_silver, known_source],
         "gold_daily": [*REPORT_CHECKS, NotNull("article_date"), known_source],
         "gold_total": [*REPORT_CHECKS, Unique("source"), known_source],
     }
-    return [Suite(name, warehouse.tables[name].read(), checks[name]) for name in checks]
+    return [Suite(name, warehouse.tables[name].require(), checks[name]) for name in checks]
 
 
 def quality_gate(warehouse: Warehouse, suites: Sequence[Suite], clock: datetime) -> Verdict:

@@ -64,8 +64,9 @@ def build_silver(warehouse: Warehouse) -> DataFrame:
     Bronze already has all outlets, with one row per article, so silver shares its files instead of
     copying them. Later loads of bronze leave silver as it is.
     """
+    articles = warehouse.bronze.require()
     warehouse.silver.point_at(*warehouse.bronze.paths())
-    return warehouse.silver.read()
+    return articles
 
 
 def build_clean_silver(warehouse: Warehouse, sources: Collection[str] = OUTLETS) -> DataFrame:
@@ -74,7 +75,7 @@ def build_clean_silver(warehouse: Warehouse, sources: Collection[str] = OUTLETS)
     The article quarantine is replaced too. It lists the defective rows of raw, and the articles
     whose link went to another outlet.
     """
-    bronze = warehouse.bronze.read()
+    bronze = warehouse.bronze.require()
     silver = warehouse.silver.replace(latest_per_link(bronze))
     defective = defective_articles(warehouse.raw.read().select(*schemas.ARTICLES.names), sources)
     warehouse.article_quarantine.replace(defective.unionByName(displaced_articles(bronze, silver)))

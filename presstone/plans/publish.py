@@ -19,7 +19,7 @@ def build_gold(warehouse: Warehouse) -> DataFrame:
 
     The join is written once; the reports read just three of its columns back.
     """
-    scored = reports.articles_scored(warehouse.silver.read(), warehouse.scores.read())
+    scored = reports.articles_scored(warehouse.silver.require(), warehouse.scores.read())
     scored = warehouse.gold_articles.replace(scored)
     tone = reports.daily_tone_of_scored(scored)
     warehouse.gold_daily.replace(reports.sentiment_by_source_daily(tone))
@@ -32,7 +32,7 @@ def rebuild(warehouse: Warehouse, layers: Collection[str] = LAYERS) -> None:
     if unknown := sorted(set(layers) - set(LAYERS)):
         raise ValueError(f"No such layers: {', '.join(unknown)}")
     if "bronze" in layers:
-        load_in_full(warehouse.bronze, warehouse.raw.read())
+        load_in_full(warehouse.bronze, warehouse.raw.require())
     if "silver" in layers:
         build_silver(warehouse)
     if "gold" in layers:

@@ -74,8 +74,8 @@ class Refresh:
             raise ValueError(f"No such stages: {', '.join(unknown)}")
         rows, failed = [], None
         for number, stage in enumerate(stages, start=1):
-            outcome = Outcome("skipped", None) if failed else self._run_once(stage)
-            log.info("Stage %s: %s, %s rows", stage, *outcome)
+            outcome = Outcome("skipped", None) if failed else self._run_last_of(stages[:number])
+            log.info("Stage %s: %s", stage, outcome.status)
             rows.append((number, stage, *outcome))
             if outcome.status == "failed":
                 failed = stage
@@ -97,8 +97,8 @@ class Refresh:
 
     def transform(self) -> Outcome:
         """Load what is new into bronze, and replace silver."""
-        bronze, offered = self.warehouse.bronze, self.warehouse.raw.read()
-        load_id = self._load_id("transform")
+        bronze, offered = self.warehouse.bronze, self.warehouse.raw.require()
+        load_id = self._load_id(f"transform-raw-{self.warehouse.raw.version()}")
         if self.quarantine:
             load.load_sound_articles(bronze, offered, self.rules.outlets, self.allowance, load_id)
             silver = load.build_clean_silver(self.warehouse, self.rules.outlets)
@@ -113,9 +113,10 @@ class Refresh:
 
     def score(self) -> Outcome:
         """Score the links of silver that have no score."""
+        silver = self.warehouse.silver.require()
         if self.quarantine and self.warehouse.scores.exists():
             compact_scores(self.warehouse, self._load_id("compact"))
-        silver, load_id = self.warehouse.silver.read(), self._load_id("score")
+        load_id = self._load_id(f"score-silver-{self.warehouse.silver.version()}")
         scoring = score_incremental(self.warehouse, silver, self.scorer, self.clock, load_id)
         return Outcome("ok", scoring.scores.count())
 
@@ -139,13 +140,16 @@ class Refresh:
         mode = "-quarantine" if self.quarantine else ""
         return f"{as_utc(self.clock):%Y%m%dT%H%M%S.%f}{mode}/{step}"
 
-    def _run_once(self, stage: str) -> Outcome:
-        """Run a stage unless it is on record as finished. A failed gate is judged afresh."""
+    def _run_last_of(self, stages: Sequence[str]) -> Outcome:
+        """Run a stage, unless it is on record as finished after these same earlier stages.
+
+        A failed gate leaves no record, so it is judged afresh.
+        """
         spark = self.warehouse.spark
-        record = f"{self.warehouse.root}/runs/{self._load_id(stage)}.json"
+        record = f"{self.warehouse.root}/runs/{self._load_id('-'.join(stages))}.json"
         if files.exists(spark, record):
             return Outcome(**files.read_json(spark, record))
-        outcome = getattr(self, stage)()
+        outcome = getattr(self, stages[-1])()
         if outcome.status == "ok":
             files.create_json(spark, record, outcome._asdict())
         return outcome

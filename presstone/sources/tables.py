@@ -24,6 +24,10 @@ class ConcurrentWrite(RuntimeError):
     """Another writer changed the table while this write was under way."""
 
 
+class MissingTable(LookupError):
+    """A job needs a table that has never been written."""
+
+
 class Table:
     """A stored table with a declared schema. Its first write creates it.
 
@@ -42,6 +46,11 @@ class Table:
         """Whether any write has been committed."""
         return self._commit() is not None
 
+    def version(self) -> int:
+        """How many writes have been committed."""
+        commit = self._commit()
+        return commit["version"] if commit else 0
+
     def loaded(self, load_id: str | None) -> DataFrame | None:
         """The rows that the write with this id added, or None if there was no such write."""
         commit = None if load_id is None else self._commit(load_id)
@@ -60,6 +69,12 @@ class Table:
         """The current rows, unaffected by later writes; none if the table does not exist yet."""
         return self._scan(self.paths())
 
+    def require(self) -> DataFrame:
+        """Like ``read``, for a job that must not mistake a wrong location for an empty table."""
+        if (commit := self._commit()) is None:
+            raise MissingTable(f"There is no table at {self.root}.")
+        return self._scan(commit["paths"])
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add rows without touching the stored ones."""
         return self._load(rows, load_id, retain=lambda stored, written: stored)

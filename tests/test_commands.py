@@ -21,3 +21,9 @@ def test_a_hosted_scorer_needs_an_endpoint(capsys):
     with pytest.raises(SystemExit):
         main("refresh in out --clock 2026-02-19 --scorer hosted --model small".split())
     assert "needs --endpoint" in capsys.readouterr().err
+
+
+def test_a_wrong_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path, capsys):
+    assert main(["rebuild", str(tmp_path / "typo")]) == 1
+    assert "There is no table at" in capsys.readouterr().err
+    assert not (tmp_path / "typo").exists()

@@ -95,6 +95,13 @@ def test_a_stale_outlet_stops_the_run_until_the_gate_passes(warehouse, refresh):
     assert (warehouse.raw.read().count(), warehouse.gold_articles.read().count()) == (3, 2)
 
 
+def test_stages_that_were_run_alone_do_not_stand_in_for_the_whole_run(spark, warehouse, refresh):
+    warehouse.raw.append(frame(spark, schemas.RAW, [sighting("earlier", at(4))]))
+    refresh.run(["transform", "score", "gold"])
+    refresh.run()
+    assert_rows(warehouse.gold_total.read(), [("bbc", 0.5, 3)])
+
+
 def test_checks_that_come_last_signal_but_do_not_hold_back(spark, warehouse, refresh):
     warehouse.scores.append(frame(spark, schemas.SCORES, [score("a", 5.0)]))
     with pytest.raises(gates.GateFailure, match="check_all"):
