@@ -27,14 +27,15 @@ _UNTIDY_SPACE = rf"(?U){_SPACE}(?:{_SPACE}+|(?<! ))"
 _LONG_DECIMAL_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-def decode_entities(text: str) -> str:
-    """Decode the character references in one string."""
+def _decode_entities(text: str) -> str:
     return html.unescape(_LONG_DECIMAL_REFERENCE.sub(r"&#\1", text))
 
 
-@F.pandas_udf(StringType())
-def _decoded(texts: pd.Series) -> pd.Series:
-    return texts.map(decode_entities, na_action="ignore")
+def _decoded(text: Column) -> Column:
+    def decode(texts: pd.Series) -> pd.Series:
+        return texts.map(_decode_entities, na_action="ignore")
+
+    return F.pandas_udf(decode, StringType())(text)
 
 
 def unescape_html(text: Column) -> Column:

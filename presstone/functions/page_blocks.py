@@ -22,6 +22,9 @@ _CONTAINERS = frozenset(
 )
 _NAMING_ATTRIBUTES = ("class", "id", "role")
 
+# Unclosed tags nest without end. Deeper text is still read, but its path names only this many.
+_PATH_DEPTH = 48
+
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
@@ -56,8 +59,10 @@ class _BlockReader(HTMLParser):
             self._in_link = False
         elif tag in _BREAKS or tag in _CONTAINERS:
             self.end_block()
-            if depths := [n for n, element in enumerate(self._path) if element["tag"] == tag]:
-                del self._path[depths[-1] :]
+            for depth in reversed(range(len(self._path))):
+                if self._path[depth]["tag"] == tag:
+                    del self._path[depth:]
+                    break
 
     def handle_data(self, data: str) -> None:
         if not self._unshown:
@@ -66,8 +71,8 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            block = {"text": text, "link_length": self._link_length, "path": [*self._path]}
-            self.blocks.append(block)
+            path = self._path[:_PATH_DEPTH]
+            self.blocks.append({"text": text, "link_length": self._link_length, "path": path})
         self._pieces, self._link_length = [], 0
 
 

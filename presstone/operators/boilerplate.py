@@ -10,6 +10,7 @@ Three kinds of evidence remove boilerplate:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presstone.functions.binding import once
 from presstone.functions.page_blocks import page_blocks
 from presstone.sources.scratch import stage
 
@@ -70,18 +71,15 @@ def _without_furniture(pages: DataFrame) -> DataFrame:
         in_furniture = F.exists(block["path"]["tag"], lambda tag: tag.isin(*_FURNITURE_TAGS))
         return ~in_furniture & (2 * block["link_length"] <= F.length(block["text"]))
 
-    def is_named_furniture(element: Column) -> Column:
-        is_wrapper = F.array_contains("wrappers.id", element["id"])
-        return element["names"].rlike(_FURNITURE_NAMES) & ~is_wrapper
+    def content_given(wrappers: Column) -> Column:
+        def is_furniture(element: Column) -> Column:
+            is_wrapper = F.array_contains(wrappers["id"], element["id"])
+            return element["names"].rlike(_FURNITURE_NAMES) & ~is_wrapper
 
-    def is_content(block: Column) -> Column:
-        return ~F.exists(block["path"], is_named_furniture)
+        return F.filter("blocks", lambda block: ~F.exists(block["path"], is_furniture))
 
-    return (
-        pages.withColumn("blocks", F.filter("blocks", is_prose))
-        .withColumn("wrappers", _story_holders())
-        .withColumn("blocks", F.filter("blocks", is_content))
-    )
+    prose = pages.withColumn("blocks", F.filter("blocks", is_prose))
+    return prose.withColumn("blocks", once(_story_holders(), content_given))
 
 
 def _template_blocks(pages: DataFrame) -> DataFrame:
@@ -115,18 +113,23 @@ def _template_blocks(pages: DataFrame) -> DataFrame:
 
 
 def _within_story(pages: DataFrame) -> DataFrame:
-    def is_inside(block: Column) -> Column:
-        return F.isnull("holder") | F.array_contains(block["path"]["id"], F.col("holder.id"))
+    """Keep the blocks of the story's ``article`` element, or else of its innermost holder."""
+
+    def chosen(holders: Column) -> Column:
+        articles = F.filter(holders, lambda element: element["tag"] == "article")
+        return F.try_element_at(F.concat(holders, articles), F.lit(-1))["id"]
 
-    innermost = F.try_element_at(_story_holders(), F.lit(-1))
-    return pages.withColumn("holder", innermost).withColumn("blocks", F.filter("blocks", is_inside))
+    def blocks_of(holder: Column) -> Column:
+        return F.when(holder.isNull(), F.col("blocks")).otherwise(_blocks_inside(holder))
+
+    return pages.withColumn("blocks", once(once(_story_holders(), chosen), blocks_of))
 
 
 def _story_holders() -> Column:
     """The elements around the longest block that hold the whole story, from the outside in."""
 
     def holds_story(element: Column) -> Column:
-        inside = F.filter("blocks", lambda b: F.array_contains(b["path"]["id"], element["id"]))
+        inside = _blocks_inside(element["id"])
         holds_most = _text_length(inside) >= _STORY_SHARE * _text_length(F.col("blocks"))
         is_layout = element["tag"].isin(*_LAYOUT_TAGS)
         return element["tag"].isin(*_STORY_TAGS) | (is_layout & holds_most & (F.size(inside) > 1))
@@ -134,6 +137,10 @@ def _story_holders() -> Column:
     return F.filter(_longest_block()["path"], holds_story)
 
 
+def _blocks_inside(element_id: Column) -> Column:
+    return F.filter("blocks", lambda block: F.array_contains(block["path"]["id"], element_id))
+
+
 def _longest_block() -> Column:
     sized = F.transform("blocks", lambda b: F.struct(F.length(b["text"]), b.alias("block")))
     return F.array_max(sized)["block"]

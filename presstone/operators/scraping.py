@@ -35,16 +35,22 @@ def page_texts(pages: DataFrame) -> DataFrame:
     return first_per_key(texts, ["url"], _latest_download()).select("url", "main_text")
 
 
-def link_texts(lookups: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per link that resolves: its ``url``, whether it ``has_page``, and its ``main_text``."""
-    targets = link_targets(lookups).withColumnRenamed("decoded_url", "url")
-    texts = page_texts(pages).withColumn("has_page", F.lit(True))
+def link_texts(links: DataFrame, lookups: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per link that resolves: its ``url``, whether it ``has_page``, and its ``main_text``.
+
+    Only the pages that these links lead to are parsed, so a small batch stays cheap however many
+    downloads are stored.
+    """
+    wanted = link_targets(lookups).join(links.select("link").distinct(), "link")
+    targets = stage(wanted.withColumnRenamed("decoded_url", "url"))
+    needed = salted_join(pages, targets.select("url").distinct(), "url", "left_semi")
+    texts = page_texts(needed).withColumn("has_page", F.lit(True))
     return salted_join(targets, texts, "url", "left")
 
 
 def scraped_entries(entries: DataFrame, lookups: DataFrame, pages: DataFrame) -> DataFrame:
     """The entries that lead to a text, with the publisher's URL as link and that text as body."""
-    texts = link_texts(lookups, pages).where(F.isnotnull("main_text"))
+    texts = link_texts(entries, lookups, pages).where(F.isnotnull("main_text"))
     return (
         salted_join(entries, texts, "link")
         .withColumns({"link": F.col("url"), "body": F.col("main_text")})
@@ -64,10 +70,9 @@ def scrape_funnel(entries: DataFrame, lookups: DataFrame, pages: DataFrame) -> D
         F.sum(F.when(fate == name, F.col("count")).otherwise(0)).alias(name)
         for name in ("unresolved", "no_page", "no_text", "ingested")
     )
+    listed = stage(entries.groupBy(day_of("fetched_at").alias("fetch_date"), "link").count())
     return (
-        entries.groupBy(day_of("fetched_at").alias("fetch_date"), "link")
-        .count()
-        .join(link_texts(lookups, pages), "link", "left")
+        listed.join(link_texts(listed, lookups, pages), "link", "left")
         .groupBy("fetch_date")
         .agg(F.sum("count").alias("entries"), *per_fate)
     )

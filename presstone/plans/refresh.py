@@ -13,7 +13,6 @@ from presstone.operators.calls import Service
 from presstone.operators.checks import Suite
 from presstone.operators.extraction import ExtractionRules
 from presstone.operators.freshness import AgeLimits
-from presstone.operators.screening import sound_articles
 from presstone.plans import gates, load
 from presstone.plans.ingest import ingest
 from presstone.plans.publish import build_gold

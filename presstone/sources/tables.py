@@ -105,6 +105,14 @@ class Table:
 
         return self._load(rows, load_id, retain)
 
+    def compact(self, *cluster_by: str) -> None:
+        """Rewrite the rows into evenly sized files, each with a range of the given columns.
+
+        Articles are revised while they are young. So in a table that is clustered by publication
+        time, an upsert finds its keys in few files.
+        """
+        self.replace(self.require().repartitionByRange(*cluster_by))
+
     def point_at(self, *paths: str) -> None:
         """Make existing Parquet files or folders the table's rows, without copying them."""
         self._publish(self._commit(), list(paths))

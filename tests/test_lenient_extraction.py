@@ -44,6 +44,12 @@ def test_the_story_is_found_in_every_layout(spark):
     assert extracted(spark, pages | textless) == expected
 
 
+def test_a_page_of_endlessly_nested_blocks_is_read_whole(spark):
+    lines = [f"Paragraph number {n:04d}." for n in range(5000)]
+    texts = extracted(spark, {"https://a.example/1": "<article><div>" + "<div>".join(lines)})
+    assert texts["https://a.example/1"].splitlines() == lines
+
+
 def test_a_site_template_is_dropped_but_copies_of_a_story_are_not(spark):
     notice = "<p>Support our work by giving today.</p>"
     stories = {f"https://a.example/{n}": f"{FIRST} Part {n}." for n in range(4)}

@@ -63,6 +63,15 @@ def test_upsert_rewrites_only_the_files_that_hold_its_keys(table, rows):
     assert_records(table.read(), [score("old", 0.1), score("a", 0.9), score("b", 0.1)])
 
 
+def test_compaction_joins_small_files_and_keeps_every_row(table, rows):
+    records = [score(link, 0.1) for link in "aab"]
+    for record in records:
+        table.append(rows(record))
+    table.compact("scored_at")
+    assert len(table.read().inputFiles()) == 1
+    assert_records(table.read(), records)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
     table.append(rows(score("a", 0.1)))
     failing = rows(score("b", 0.2)).withColumn("link", F.raise_error("stop").cast("string"))
