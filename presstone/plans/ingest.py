@@ -108,9 +108,12 @@ def ingest_feed_files(warehouse: Warehouse, archive: str) -> DataFrame:
 
 
 def _not_yet_in(table: Table, rows: DataFrame, responses: DataFrame) -> DataFrame:
-    """The rows whose response has none in the table. Files of older responses are not read."""
+    """The rows whose response has none in the table.
+
+    Row groups of older responses are skipped, and without any overlap the rows are not shuffled.
+    """
     if not table.exists():
         return rows
-    lowest = responses.agg(F.min("payload_id")).first()[0]
+    lowest = responses.agg(F.min("payload_id")).scalar()
     known = table.read().where(F.col("payload_id") >= lowest).select("payload_id").distinct()
-    return rows.join(known, "payload_id", "left_anti")
+    return rows if known.isEmpty() else rows.join(known, "payload_id", "left_anti")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from presstone import schemas
 from presstone.functions.times import instant
 from presstone.operators.calls import Service
+from presstone.operators.joins import salted_join
 from presstone.operators.scoring import (
+    as_excerpts,
     attempts_per_link,
     judge_replies,
     link_prompts,
@@ -54,8 +56,8 @@ def score_incremental(
     A missing score table counts as empty. Stored scores never change. A link that fails gets no
     score, so the next run asks for it again.
     """
-    prompts = unscored_articles(link_prompts(articles), warehouse.scores.read())
-    return score_prompts(warehouse, _stamped(prompts, clock), scorer, load_id)
+    prompts = _stamped(_pending_prompts(articles, warehouse.scores), clock)
+    return score_prompts(warehouse, prompts, scorer, load_id)
 
 
 def score_prompts(
@@ -84,7 +86,7 @@ def score_with_retries(
     """
     if runs < 1:
         raise ValueError("At least one run is needed.")
-    pending = _stamped(unscored_articles(link_prompts(articles), warehouse.scores.read()), clock)
+    pending = _stamped(_pending_prompts(articles, warehouse.scores), clock)
     history = []
     for _ in range(runs):
         pending = stage(pending)
@@ -103,8 +105,7 @@ def score_from_reply_log(
 
     Returns each link's attempts and status. Every reply that is used is stored as an attempt.
     """
-    links = articles.select("link").dropna().distinct()
-    pending = stage(unscored_articles(links, warehouse.scores.read()))
+    pending = _pending_links(articles, warehouse.scores)
     run = _record(warehouse, _stamped(replies_until_scored(pending, replies), clock))
     return attempts_per_link(pending, run.attempts)
 
@@ -122,6 +123,18 @@ def compact_scores(warehouse: Warehouse, load_id: str | None = None) -> DataFram
     return kept.join(counts, "link", "left").fillna(0, ["rows_removed"])
 
 
+def _pending_links(articles: DataFrame, scores: Table) -> DataFrame:
+    return stage(unscored_articles(articles.select("link").dropna().distinct(), scores.read()))
+
+
+def _pending_prompts(articles: DataFrame, scores: Table) -> DataFrame:
+    """Find the pending links first. While they are few, no other article's text is shuffled."""
+    if scores.exists():
+        pending = _pending_links(articles, scores)
+        articles = salted_join(as_excerpts(articles), pending, "link", "left_semi")
+    return link_prompts(articles)
+
+
 def _stamped(rows: DataFrame, clock: datetime) -> DataFrame:
     return rows.withColumn("scored_at", instant(clock))
 

@@ -89,10 +89,9 @@ def merge_score_matches(
     new_scores = warehouse.watched_scores.append(usable, load_id)
     seen = sightings.where(F.isnotnull("link")).withColumnRenamed("loaded_at", "first_seen")
     with staged(_first_seen(seen)) as arrived:
-        links = _links_of(arrived, new_scores)
-        known = _among(warehouse.score_matches.read(), links).select(*arrived.columns)
-        with staged(_first_seen(known.unionByName(arrived))) as articles:
-            matches = scores_in_time(articles, warehouse.watched_scores.read(), deadline)
+        known = _among(warehouse.score_matches.read(), _links_of(arrived, new_scores))
+        with staged(_first_seen(arrived.unionByName(known.select(*arrived.columns)))) as touched:
+            matches = scores_in_time(touched, warehouse.watched_scores.read(), deadline)
             warehouse.score_matches.upsert(matches, ARTICLE_KEY, load_id)
 
 

@@ -14,7 +14,9 @@ from presstone.sources.warehouse import Warehouse
 def approx_distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outlet's different links per week and overall, from stored daily sketches."""
     sketches = estimates.daily_link_sketches(stored_sightings(spark, data_dir))
-    return estimates.distinct_links(Warehouse.temporary(spark).link_sketches.append(sketches))
+    table = Warehouse.temporary(spark).link_sketches
+    table.upsert(sketches, ["source", "load_date"])
+    return estimates.distinct_links(table.read())
 
 
 def approx_tone_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,9 +37,10 @@ class Feed:
         self.stream = read_stream(spark, str(self.folder), self.schema, files_per_batch=1)
 
     def land(self, number):
-        path = self.folder / f"{number}.parquet"
-        write_records(path, self.schema, self.parts[number])
-        os.utime(path, (number + 1e9, number + 1e9))
+        unseen = self.folder / f".{number}.parquet"
+        write_records(unseen, self.schema, self.parts[number])
+        os.utime(unseen, (number + 1e9, number + 1e9))
+        unseen.rename(self.folder / f"{number}.parquet")
 
 
 @pytest.fixture
@@ -160,3 +161,18 @@ def test_quality_monitor(warehouse, awkward_dir, feed, run_with_stops):
     run_with_stops(lambda: monitors.quality_monitor_stream(warehouse, raw.stream), raw)
     counts = warehouse.load_quality.read()
     assert_matches_sql(counts, awkward_dir, streams_sql.QUALITY_MONITOR_STREAM)
+
+
+def test_a_stream_with_an_interval_keeps_running(warehouse, awkward_dir, feed):
+    raw = feed("raw_articles")
+    query = monitors.quality_monitor_stream(warehouse, raw.stream, interval="100 milliseconds")
+    try:
+        for number in range(PARTS):
+            raw.land(number)
+            query.processAllAvailable()
+        # The last call may have been answered by a listing that began before the last file landed.
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    counts = warehouse.load_quality.read()
+    assert_matches_sql(counts, awkward_dir, streams_sql.QUALITY_MONITOR_STREAM)
