@@ -17,6 +17,9 @@ _SKETCH_BITS = 14
 # A quantile's rank is off by at most the group's size divided by this.
 _QUANTILE_ACCURACY = 2_000
 
+# How many tasks share the first step of merging one outlet's frequent-items sketches.
+_MERGE_TASKS = 512
+
 
 def daily_link_sketches(sightings: DataFrame) -> DataFrame:
     """Per outlet and load day: the number of sightings and a mergeable sketch of their links."""
@@ -60,18 +63,22 @@ def arrival_lag(sightings: DataFrame) -> DataFrame:
 def frequent_links(sightings: DataFrame, share: float = 0.002) -> DataFrame:
     """The links with more than ``share`` of their outlet's sightings, and none with under half.
 
-    One pass fills a frequent-items sketch per outlet, so no link is shuffled. The sketch is sized
-    to miscount by less than a quarter of ``share``, and links are kept above three quarters of it.
+    One pass fills frequent-items sketches, which are merged in two steps so that no task receives
+    all of an outlet's. They are sized to miscount by less than a quarter of ``share``, and links
+    are kept above three quarters of it.
     """
-    cut = 0.75 * share
-    listed, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    top_links = F.call_function("approx_top_k", F.col("link"), F.lit(listed), F.lit(tracked))
+    listed, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(16 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("link"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top_links = F.call_function("approx_top_k_estimate", merged, listed)
     return (
         sightings.where(F.isnotnull("link"))
+        .groupBy("source", F.spark_partition_id() % _MERGE_TASKS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("source")
-        .agg(top_links.alias("top_links"), F.count("*").alias("source_rows"))
+        .agg(top_links.alias("top_links"), F.sum("rows").alias("source_rows"))
         .select("source", F.inline("top_links").alias("link", "sightings"), "source_rows")
-        .where(F.col("sightings") > cut * F.col("source_rows"))
+        .where(F.col("sightings") > 0.75 * share * F.col("source_rows"))
     )
 
 

@@ -46,5 +46,7 @@ def null_safe_join(
 def _frequent_hashes(rows: DataFrame, key: str, one_in: int) -> list[int]:
     """The hashes of the keys with more than one in so many rows; there are fewer than that many."""
     top = F.call_function("approx_top_k", F.xxhash64(key), F.lit(one_in), F.lit(_TRACKED_KEYS))
-    counts, total = rows.agg(top, F.count("*")).first()
+    # One sketch per core, not per input split, keeps their merge small however long the table is.
+    per_core = rows.select(key).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    counts, total = per_core.agg(top, F.count("*")).first()
     return [hashed for hashed, count in counts if count * one_in > total]

@@ -65,7 +65,7 @@ def build_silver(warehouse: Warehouse) -> DataFrame:
     copying them. Later loads of bronze leave silver as it is.
     """
     articles = warehouse.bronze.require()
-    warehouse.silver.point_at(*warehouse.bronze.paths())
+    warehouse.silver.share_rows_of(warehouse.bronze)
     return articles
 
 

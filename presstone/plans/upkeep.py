@@ -37,12 +37,11 @@ def merge_sightings(warehouse: Warehouse, sightings: DataFrame, load_id: str) ->
     table = warehouse.tracked_articles
     if table.exists():
         with staged(tracked(singles)) as arrived:
-            keys = arrived.select(*ARTICLE_KEY)
-            known = null_safe_join(table.read(), keys, ARTICLE_KEY, "left_semi")
+            known = table.lookup(arrived.select(*ARTICLE_KEY))
             table.upsert(tracked(known.unionByName(arrived)), ARTICLE_KEY, load_id)
     else:
         table.replace(tracked(singles), load_id)
-    warehouse.silver.point_at(*table.paths())
+    warehouse.silver.share_rows_of(table)
 
 
 def merge_daily_report(

@@ -4,9 +4,10 @@ import json
 import re
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -20,6 +21,17 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from its root, so that it means the same to every job."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """The files that a scan reads, written as ``qualified`` writes them."""
+    return [unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     file_system, location = locate(spark, path)

@@ -75,6 +75,11 @@ class Table:
             raise MissingTable(f"There is no table at {self.root}.")
         return self._scan(commit["paths"])
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows with these keys. Other columns are read only from the files with one."""
+        holders = self._scan(_files_holding(self.read(), keys))
+        return null_safe_join(holders, keys, keys.columns, "left_semi")
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add rows without touching the stored ones."""
         return self._load(rows, load_id, retain=lambda stored, written: stored)
@@ -115,7 +120,11 @@ class Table:
 
     def point_at(self, *paths: str) -> None:
         """Make existing Parquet files or folders the table's rows, without copying them."""
-        self._publish(self._commit(), list(paths))
+        self._publish(self._commit(), [files.qualified(self.spark, path) for path in paths])
+
+    def share_rows_of(self, other: "Table") -> None:
+        """Replace the rows by those that another table holds now, without copying them."""
+        self._publish(self._commit(), other.paths())
 
     def _load(
         self,
@@ -134,17 +143,12 @@ class Table:
 
     def _without(self, paths: list[str], outdated: DataFrame) -> list[str]:
         """Paths that hold the same rows as ``paths``, apart from those with an outdated key."""
-        keys = outdated.columns
         stored = self._scan(paths)
-        located = stored.select(*keys, F.col("_metadata.file_name").alias("_file"))
-        hits = null_safe_join(located, outdated, keys, "left_semi")
-        touched_names = {unquote(name) for (name,) in hits.select("_file").distinct().collect()}
-        if not touched_names:
+        touched = _files_holding(stored, outdated)
+        if not touched:
             return paths
-        touched, untouched = [], []
-        for path in map(unquote, stored.inputFiles()):
-            (touched if posixpath.basename(path) in touched_names else untouched).append(path)
-        survivors = null_safe_join(self._scan(touched), outdated, keys, "left_anti")
+        survivors = null_safe_join(self._scan(touched), outdated, outdated.columns, "left_anti")
+        untouched = _apart_from(set(touched), files.input_files(stored), paths)
         return [*untouched, self._write(survivors)]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
@@ -152,7 +156,7 @@ class Table:
         return rows if paths else rows.limit(0)
 
     def _write(self, rows: DataFrame) -> str:
-        folder = f"{self.root}/data/{uuid.uuid4().hex}"
+        folder = files.qualified(self.spark, f"{self.root}/data/{uuid.uuid4().hex}")
         rows.select(*self.schema.names).to(self.schema).write.parquet(folder)
         return folder
 
@@ -177,5 +181,25 @@ class Table:
         files.create_json(self.spark, f"{self.root}/commits/{version:010d}{suffix}.json", commit)
 
 
+def _files_holding(stored: DataFrame, keys: DataFrame) -> list[str]:
+    """The files of a scan that have a row with one of the keys. Only file names are collected."""
+    located = stored.select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
+    hits = null_safe_join(located, keys, keys.columns, "left_semi").select("_file").distinct()
+    names = {unquote(name) for (name,) in hits.collect()}
+    return [file for file in files.input_files(stored) if posixpath.basename(file) in names]
+
+
+def _apart_from(dropped: set[str], listed: list[str], paths: list[str]) -> list[str]:
+    """Paths for the listed files that are not dropped. A folder that lost none stays one path."""
+    whole_folders = set(paths) - {posixpath.dirname(file) for file in dropped}
+    return sorted(
+        {
+            folder if (folder := posixpath.dirname(file)) in whole_folders else file
+            for file in listed
+            if file not in dropped
+        }
+    )
+
+
 def _digest(load_id: str) -> str:
     return hashlib.sha256(load_id.encode()).hexdigest()

@@ -63,6 +63,25 @@ def test_upsert_rewrites_only_the_files_that_hold_its_keys(table, rows):
     assert_records(table.read(), [score("old", 0.1), score("a", 0.9), score("b", 0.1)])
 
 
+def test_a_lookup_reads_only_the_files_that_hold_its_keys(table, rows):
+    wanted = rows(score(None, None), score("absent", None)).select("link")
+    assert table.lookup(wanted).isEmpty()
+    table.append(rows(score("old", 0.1)))
+    holder = table.append(rows(score(None, 0.2), score("b", 0.1)))
+    assert_records(table.lookup(wanted), [score(None, 0.2)])
+    assert table.lookup(wanted).inputFiles() == holder.inputFiles()
+
+
+def test_upserts_into_a_folder_of_several_files_keep_its_other_files(table, rows):
+    records = [score(link, 0.1) for link in "abcd"]
+    table.append(rows(*records).repartitionByRange(4, "link"))
+    first_files = set(table.read().inputFiles())
+    for link in "ab":
+        table.upsert(rows(score(link, 0.9)), ["link"])
+    assert len(first_files & set(table.read().inputFiles())) == 2
+    assert_records(table.read(), [score("a", 0.9), score("b", 0.9), *records[2:]])
+
+
 def test_compaction_joins_small_files_and_keeps_every_row(table, rows):
     records = [score(link, 0.1) for link in "aab"]
     for record in records:
@@ -119,7 +138,7 @@ def test_a_folder_is_superseded_once_no_table_refers_to_it(spark, warehouse):
     warehouse.silver.point_at(first)
     warehouse.bronze.replace(articles)
     assert warehouse.superseded_folders() == []
-    warehouse.silver.point_at(*warehouse.bronze.paths())
+    warehouse.silver.share_rows_of(warehouse.bronze)
     assert [Path(folder).name for folder in warehouse.superseded_folders()] == [Path(first).name]
 
 
