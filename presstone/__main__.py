@@ -63,7 +63,7 @@ def _scorer(options: argparse.Namespace, inputs: Inputs) -> Scorer:
         case "learned":
             return ToneModel.load(options.model)
     model = HostedModel(options.endpoint, options.model, options.key_variable)
-    return FunctionScorer(model, tasks=options.concurrent_calls)
+    return FunctionScorer(model, tasks=options.concurrent_calls, instalments=options.instalments)
 
 
 def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
@@ -89,6 +89,7 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     option("--endpoint", help="URL of the hosted model's chat-completions endpoint")
     option("--key-variable", help="the executors' environment variable that holds its API key")
     option("--concurrent-calls", type=int, help="calls to it at one time; one per core by default")
+    option("--instalments", type=int, default=1, help="how often its replies are committed")
 
     options = parser.parse_args(arguments)
     if options.command == "refresh":

@@ -102,19 +102,17 @@ def _json_entries(
     document = f"STRUCT<response: STRUCT<{list_name}: ARRAY<{element}>>>"
     schema = f"document {document}, closed BOOLEAN, unparsed STRING"
 
-    # One element of the wrong type makes Spark drop the whole list. Such a response is read again
-    # as a variant, which loses only that element's fields.
-    by_element = F.try_variant_get(
-        F.try_parse_json(payload), f"$.response.{list_name}", f"ARRAY<{element}>"
-    )
+    # Spark flags a value of the wrong type and some syntax errors alike, and may drop the whole
+    # list for one bad element. A flagged response is read again as a variant, which refuses only
+    # bad syntax and loses only the bad element's fields.
+    variant = F.try_parse_json(payload)
+    by_element = F.try_variant_get(variant, f"$.response.{list_name}", f"ARRAY<{element}>")
 
     def entries(envelope: Column) -> Column:
-        listed = F.coalesce(
-            envelope["document"]["response"][list_name],
-            F.when(envelope["unparsed"].isNotNull(), by_element),
-            F.array(),
-        )
-        return F.when(envelope["closed"], F.transform(listed, to_entry))
+        is_clean = envelope["unparsed"].isNull()
+        listed = F.when(is_clean, envelope["document"]["response"][list_name]).otherwise(by_element)
+        well_formed = envelope["closed"] & (is_clean | variant.isNotNull())
+        return F.when(well_formed, F.transform(F.coalesce(listed, F.array()), to_entry))
 
     parsed = F.from_json(enveloped, schema, _STRICT_JSON)
     return F.when(payload.rlike(r"\A\s*\{"), once(parsed, entries))

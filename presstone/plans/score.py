@@ -22,7 +22,7 @@ from presstone.operators.scoring import (
 )
 from presstone.operators.versions import union_sources
 from presstone.scorers import Scorer, as_scorer
-from presstone.sources.scratch import stage
+from presstone.sources.scratch import stage, staged
 from presstone.sources.tables import Table
 from presstone.sources.warehouse import Warehouse
 
@@ -68,7 +68,19 @@ def score_prompts(
     The replies are stored before anything is made of them. So the scorer runs once although both
     scores and rejects come from it, and a run that is repeated with its ``load_id`` pays nothing.
     """
-    return _record(warehouse, judge_replies(as_scorer(scorer).ask(prompts)), load_id)
+    scorer = as_scorer(scorer)
+    parts = scorer.instalments
+    if parts == 1:
+        return _record(warehouse, judge_replies(scorer.ask(prompts)), load_id)
+    attempts = []
+    # A link's part depends on the link alone, so a resumed run finds the same parts.
+    numbered = prompts.withColumn("part", F.pmod(F.xxhash64("link"), parts))
+    with staged(numbered.repartitionByRange("part", "link")) as stored:
+        for part in range(parts):
+            replies = scorer.ask(stored.where(F.col("part") == part).drop("part"))
+            part_id = load_id and f"{load_id}/{part}-of-{parts}"
+            attempts.append(_record(warehouse, judge_replies(replies), part_id).attempts)
+    return ScoringRun(union_sources(attempts))
 
 
 def append_scores(table: Table, scores: DataFrame, load_id: str | None = None) -> None:

@@ -10,7 +10,12 @@ from presstone.operators.calls import Service, call_service
 
 
 class Scorer(ABC):
-    """Answers a table of prompts. The jobs parse, limit and store the replies."""
+    """Answers a table of prompts. The jobs parse, limit and store the replies.
+
+    A job asks in ``instalments`` parts, and commits the replies of each before it asks the next.
+    """
+
+    instalments = 1
 
     @abstractmethod
     def ask(self, prompts: DataFrame) -> DataFrame:
@@ -26,12 +31,14 @@ class FunctionScorer(Scorer):
 
     At most ``tasks`` times ``threads`` calls run at once, which is how a service's limits are kept.
     By default there is one task per core: waiting for a service is slow, and Spark would otherwise
-    size the tasks by their few bytes.
+    size the tasks by their few bytes. If calls cost money, raise ``instalments``: a job that dies
+    then pays again for one part at most.
     """
 
     function: Service
     tasks: int | None = None
     threads: int = 1
+    instalments: int = 1
 
     def ask(self, prompts: DataFrame) -> DataFrame:
         tasks = self.tasks or prompts.sparkSession.sparkContext.defaultParallelism

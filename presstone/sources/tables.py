@@ -164,6 +164,8 @@ class Table:
         """The commit of a given load, or else the latest one."""
         pattern = "*.json" if load_id is None else f"*-{_digest(load_id)}.json"
         path = files.last_match(self.spark, f"{self.root}/commits", pattern)
+        if path is None and files.last_match(self.spark, self.root, "{*.parquet,*=*}"):
+            raise ValueError(f"{self.root} holds plain Parquet files; use point_at to adopt them.")
         return files.read_json(self.spark, path) if path else None
 
     def _publish(

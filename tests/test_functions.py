@@ -198,6 +198,7 @@ def test_api_responses_must_be_one_json_object(spark):
             "[{}]": None,
             "{'response': {}}": None,
             '{"a": NaN}': None,
+            listing % '}{"webTitle": "a"}': None,
             (listing % "")[:-1]: None,
         },
     )

@@ -82,6 +82,23 @@ def test_a_stop_after_the_replies_does_not_pay_again(warehouse, articles, tmp_pa
     assert_records(warehouse.scores.read(), [score("a", 0.5)])
 
 
+def test_a_stop_between_instalments_pays_for_no_link_twice(
+    warehouse, articles, tmp_path, monkeypatch
+):
+    links = [*"abcdefghijkl"]
+    model = Service(tmp_path / "calls", dict.fromkeys(links, ["0.5"]))
+    scorer = FunctionScorer(model.answer, instalments=3)
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(warehouse.scores, "append", lambda *args: 1 / 0)
+        jobs.score_incremental(warehouse, articles(*links), scorer, at(2), load_id="run")
+    assert 0 < len(model.calls()) < len(links)
+
+    run = jobs.score_incremental(warehouse, articles(*links), scorer, at(2), load_id="run")
+    assert model.calls() == links
+    for scores in (run.scores, warehouse.scores.read()):
+        assert_records(scores, [score(link, 0.5) for link in links])
+
+
 def test_retries_end_with_success_or_the_last_run(warehouse, articles, tmp_path):
     model = Service(tmp_path / "calls", {"quick": ["1"], "slow": ["", "-1"], "never": [None]})
     result = jobs.score_with_retries(

@@ -131,6 +131,12 @@ def test_lost_files_are_an_error_and_not_an_empty_table(table, tmp_path):
         table.read()
 
 
+def test_a_plain_parquet_folder_is_not_taken_for_a_missing_table(spark, tmp_path):
+    write_records(tmp_path / "part-0.parquet", schemas.SCORES, [score("a", 0.1)])
+    with pytest.raises(ValueError, match="point_at"):
+        Table(spark, str(tmp_path), schemas.SCORES).read()
+
+
 def test_a_folder_is_superseded_once_no_table_refers_to_it(spark, warehouse):
     articles = frame(spark, schemas.ARTICLES, [sighting("a", None)])
     warehouse.bronze.replace(articles)
