@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presstone import schemas
-from presstone.functions.times import day_of, hours_between
+from presstone.functions.times import day_of
 from presstone.operators.joins import null_safe_join
-from presstone.operators.keyed import first_per_key
+from presstone.operators.keyed import Order, first_per_key
 from presstone.operators.versions import ARTICLE_KEY, current_published_at, version_order
 from presstone.sources.scratch import stage
 
@@ -76,25 +76,31 @@ def daily_marks(sightings: DataFrame, stored: DataFrame | None = None) -> DataFr
     )
 
 
-def daily_load_winners(sightings: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The rows that one load per day of ``loaded_at`` would leave on top of ``stored``.
+def with_daily_marks(sightings: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Add each sighting's ``load_date``, that load's ``mark``, and whether it ``passes``."""
+    marks = stage(daily_marks(sightings, stored))
+    marked = null_safe_join(_by_load_day(sightings), marks, _OUTLET_DAY)
+    return marked.withColumn("passes", _passes_mark())
 
-    A later load replaces an earlier one's row, so the last day with a candidate decides.
-    """
-    columns = schemas.ARTICLES.names
-    candidates = _with_daily_marks(sightings, stored).where(_passes_mark())
-    order = [-F.unix_date("load_date"), *version_order(sightings)]
-    return first_per_key(candidates.select(*columns, "load_date"), ARTICLE_KEY, order).select(
-        *columns
-    )
+
+def daily_load_order(sightings: DataFrame) -> Order:
+    """Among sightings that pass, the one that stays: a later load replaces an earlier one's row."""
+    return [-F.unix_date("load_date"), *version_order(sightings)]
+
+
+def daily_load_winners(sightings: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The rows that one load per day of ``loaded_at`` would leave on top of ``stored``."""
+    passing = with_daily_marks(sightings, stored).where("passes")
+    candidates = passing.select(*schemas.ARTICLES.names, "load_date")
+    return first_per_key(candidates, ARTICLE_KEY, daily_load_order(sightings)).drop("load_date")
 
 
 def replay_daily_loads(sightings: DataFrame) -> DataFrame:
     """What each day's load, starting from an empty table, did with each outlet's rows."""
     per_article = (
-        _with_daily_marks(sightings)
+        with_daily_marks(sightings)
         .groupBy(*_OUTLET_DAY, "mark", "link")
-        .agg(F.count("*").alias("offered"), F.count_if(_passes_mark()).alias("candidates"))
+        .agg(F.count("*").alias("offered"), F.count_if("passes").alias("candidates"))
     )
     loaded = F.col("candidates") > 0
     first_load = F.min(F.when(loaded, F.col("load_date"))).over(Window.partitionBy(*ARTICLE_KEY))
@@ -112,30 +118,6 @@ def replay_daily_loads(sightings: DataFrame) -> DataFrame:
     )
 
 
-def allowance_recovery(
-    sightings: DataFrame, allowance_hours: Sequence[int] = (1, 6, 24, 72, 168)
-) -> DataFrame:
-    """Per outlet and allowance: the articles that daily loads lost, and those within its reach.
-
-    An article is within reach if one of its sightings was less than the allowance behind the mark
-    that the strict load had on that day.
-    """
-    behind = hours_between(F.col("published_at"), F.col("mark"))
-    allowance = F.explode(F.lit([*allowance_hours])).alias("allowance_hours")
-    return (
-        _with_daily_marks(sightings)
-        .groupBy(*ARTICLE_KEY)
-        .agg(F.count_if(_passes_mark()).alias("candidates"), F.min(behind).alias("hours_behind"))
-        .where(F.col("candidates") == 0)
-        .select("source", "hours_behind", allowance)
-        .groupBy("source", "allowance_hours")
-        .agg(
-            F.count("*").alias("lost_articles"),
-            F.count_if(F.col("hours_behind") < F.col("allowance_hours")).alias("within_reach"),
-        )
-    )
-
-
 def merge_actions(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``action`` that an upsert takes for each key: replaced, inserted or kept."""
     sides = stored.select(*keys, F.lit(False).alias("in_batch")).unionByName(
@@ -153,11 +135,6 @@ def _by_load_day(sightings: DataFrame) -> DataFrame:
     return sightings.withColumn("load_date", day_of("loaded_at"))
 
 
-def _with_daily_marks(sightings: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    marks = stage(daily_marks(sightings, stored))
-    return null_safe_join(_by_load_day(sightings), marks, _OUTLET_DAY)
-
-
 def _passes_mark() -> Column:
     return F.isnull("mark") | (F.col("published_at") > F.col("mark"))
 

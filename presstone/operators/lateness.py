@@ -1,29 +1,36 @@
 """What loading by high-water mark costs: late articles that are lost, and dates that block them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presstone.functions.text import digest
-from presstone.functions.times import day_of
-from presstone.operators.joins import null_safe_join
+from presstone.functions.times import day_of, hours_between
+from presstone.operators.incremental import daily_load_order, with_daily_marks
 from presstone.operators.keyed import latest_first, ranked
 from presstone.operators.ordered import with_running_total
-from presstone.operators.versions import ARTICLE_KEY
+from presstone.operators.versions import ARTICLE_KEY, version_order
 from presstone.sources.scratch import stage
 
 
-def late_articles_missed(full: DataFrame, daily: DataFrame) -> DataFrame:
-    """The articles of a full refresh that a daily-loaded table lacks or holds in another version.
+def late_articles_missed(sightings: DataFrame) -> DataFrame:
+    """The articles that one load per day lacks, or holds in another version than a full refresh.
 
-    Texts are compared by SHA-256 digest, so that the join moves no bodies.
+    One aggregation chooses both versions of an article, so the two tables are never built.
     """
+    compared = ("headline", "body", "published_at")
+    full = ranked(version_order(sightings), compared)
+    daily = F.when(F.col("passes"), ranked(daily_load_order(sightings), compared))
+    versions = (
+        with_daily_marks(sightings)
+        .groupBy(*ARTICLE_KEY)
+        .agg(F.min(full).alias("full"), F.min(daily).alias("daily"))
+    )
 
-    def versions(articles: DataFrame, name: str) -> DataFrame:
-        digests = (digest(F.col(column)).alias(column) for column in ("headline", "body"))
-        return articles.select(*ARTICLE_KEY, F.struct("published_at", *digests).alias(name))
+    def content(version: str) -> Column:
+        return F.struct(*(f"{version}.{column}" for column in compared))
 
-    both = null_safe_join(versions(full, "full"), versions(daily, "daily"), ARTICLE_KEY, "left")
-    return both.where(~F.col("full").eqNullSafe(F.col("daily"))).select(
+    return versions.where(F.isnull("daily") | (content("full") != content("daily"))).select(
         *ARTICLE_KEY,
         F.when(F.isnull("daily"), "missing").otherwise("different").alias("problem"),
         F.col("full.published_at").alias("full_published_at"),
@@ -31,6 +38,30 @@ def late_articles_missed(full: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def allowance_recovery(
+    sightings: DataFrame, allowance_hours: Sequence[int] = (1, 6, 24, 72, 168)
+) -> DataFrame:
+    """Per outlet and allowance: the articles that daily loads lost, and those within its reach.
+
+    An article is within reach if one of its sightings was less than the allowance behind the mark
+    that the strict load had on that day.
+    """
+    behind = hours_between(F.col("published_at"), F.col("mark"))
+    allowance = F.explode(F.lit([*allowance_hours])).alias("allowance_hours")
+    return (
+        with_daily_marks(sightings)
+        .groupBy(*ARTICLE_KEY)
+        .agg(F.count_if("passes").alias("candidates"), F.min(behind).alias("hours_behind"))
+        .where(F.col("candidates") == 0)
+        .select("source", "hours_behind", allowance)
+        .groupBy("source", "allowance_hours")
+        .agg(
+            F.count("*").alias("lost_articles"),
+            F.count_if(F.col("hours_behind") < F.col("allowance_hours")).alias("within_reach"),
+        )
+    )
+
+
 def future_dated_articles(sightings: DataFrame) -> DataFrame:
     """The articles dated after their own load, each with the number of links that it blocks.
 

@@ -100,14 +100,12 @@ def replay_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_articles_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that daily loads lost, or hold in another version than a full refresh would."""
-    sightings = stored_sightings(spark, data_dir)
-    daily = incremental.daily_load_winners(sightings)
-    return lateness.late_articles_missed(current_articles(sightings), daily)
+    return lateness.late_articles_missed(stored_sightings(spark, data_dir))
 
 
 def allowance_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the articles that daily loads lost each allowance would have reached."""
-    return incremental.allowance_recovery(stored_sightings(spark, data_dir))
+    return lateness.allowance_recovery(stored_sightings(spark, data_dir))
 
 
 def future_dated_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,12 @@ from presstone.operators.paging import first_n_results
 from presstone.operators.reports import daily_tone, extreme_articles
 from presstone.operators.responses import parse_responses
 from presstone.operators.versions import article_dates
-from presstone.queries import ingestion
+from presstone.queries import ingestion, loads, loads_sql, scores, scores_sql
 from presstone.queries.scenario import stored_history
 from presstone.sources.inputs import Inputs
 from presstone.sources.literals import literal_rows
 from presstone.sources.scratch import stage
-from tests.helpers import assert_rows, final_plan
+from tests.helpers import assert_matches_sql, assert_rows, final_plan
 
 
 @pytest.fixture
@@ -99,6 +99,18 @@ def test_neighbours_equal_those_of_a_plain_window(skewed, many_slices):
     assert_rows(sliced, rows.select(*skewed.columns, *neighbours).collect())
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        pytest.param(loads.article_revisions, loads_sql.ARTICLE_REVISIONS, id="revisions"),
+        pytest.param(loads.future_dated_articles, loads_sql.FUTURE_DATED_ARTICLES, id="blocked"),
+        pytest.param(scores.scoring_coverage_daily, scores_sql.SCORING_COVERAGE_DAILY, id="median"),
+    ],
+)
+def test_results_hold_when_groups_cross_slices(spark, awkward_dir, many_slices, query, sql):
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+
+
 def test_rank_limits_apply_before_the_shuffle(spark, sample_dir):
     responses = stage(parse_responses(Inputs(spark, sample_dir).read("landed_payloads")))
     history = stored_history(spark, sample_dir)
@@ -107,8 +119,8 @@ def test_rank_limits_apply_before_the_shuffle(spark, sample_dir):
 
 
 def test_the_daily_report_reads_no_text(spark, sample_dir):
-    sightings, scores = stored_history(spark, sample_dir)
-    assert not re.search("headline|body", final_plan(daily_tone(article_dates(sightings), scores)))
+    sightings, stored = stored_history(spark, sample_dir)
+    assert not re.search("headline|body", final_plan(daily_tone(article_dates(sightings), stored)))
 
 
 def test_high_water_marks_reach_the_scan(spark, sample_dir, settings):
