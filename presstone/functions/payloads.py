@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from presstone.functions.binding import once
 
+# The fields that are read from an entry, under the names that each format gives them.
 CONTENT_API_RESULT = """STRUCT<
     webTitle: STRING, webUrl: STRING, webPublicationDate: STRING,
     fields: STRUCT<trailText: STRING>>"""
@@ -29,7 +30,8 @@ XML_CDATA = r"<!\[CDATA\[.*?\]\]>"
 XML_COMMENT = r"<!--.*?-->"
 
 _XML_FILLER = rf"\s++|{XML_COMMENT}|<\?.*?\?>"
-_RSS_START = rf"(?s)\A﻿?(?:{_XML_FILLER}|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>)*+<rss(?=[\s/>])"
+_DOCTYPE = r"<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>"
+_RSS_START = rf"(?s)\A\x{{FEFF}}?(?:{_XML_FILLER}|{_DOCTYPE})*+<rss(?=[\s/>])"
 _RSS_CONTENT = rf"(?:[^<]++|{XML_CDATA}|{XML_COMMENT}|<(?!!|/rss\s*>))*+"
 _XML_END = rf"(?:{_XML_FILLER})*+\z"
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 Service = Callable[[str], str | None]
 
+# Answers such as web pages are far larger than their requests, so they go back in small batches.
+_ANSWERS_AT_ONCE = 256
+
 
 def call_service(service: Service, request: Column, threads: int = 1) -> Column:
     """A struct of the service's ``answer`` to a request, or of the ``error`` that it raised.
@@ -27,9 +30,11 @@ def call_service(service: Service, request: Column, threads: int = 1) -> Column:
 
     def call(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(threads) as pool:
+            run = map if threads == 1 else pool.map
             for batch in batches:
-                outcomes = map(attempt, batch) if threads == 1 else pool.map(attempt, batch)
-                yield pd.DataFrame(outcomes, columns=["answer", "error"], dtype=object)
+                for start in range(0, len(batch), _ANSWERS_AT_ONCE):
+                    outcomes = run(attempt, batch.iloc[start : start + _ANSWERS_AT_ONCE])
+                    yield pd.DataFrame(outcomes, columns=["answer", "error"], dtype=object)
 
     return F.pandas_udf(call, "answer STRING, error STRING").asNondeterministic()(request)
 

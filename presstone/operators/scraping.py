@@ -86,13 +86,14 @@ def resolved_urls(lookups: DataFrame) -> DataFrame:
 def fetch_pages(
     urls: DataFrame, web: DataFrame | Service, tasks: int | None = None, threads: int = 8
 ) -> DataFrame:
-    """The ``html`` of each of the distinct ``urls``, with an ``outcome``: ok, empty or missing.
+    """The ``html`` of each distinct ``url``, with an ``outcome``: ok, empty or missing.
 
     ``web`` is either a table of downloads or a function from URL to HTML. The function returns
     None, or raises, for a page that cannot be had; it runs in ``tasks`` tasks of ``threads``
     threads each. URLs are spread evenly rather than by host, since one publisher may hold most of
     them, and the pages are written at once, so using the result never downloads them again.
     """
+    urls = urls.select("url").distinct()
     if isinstance(web, DataFrame):
         latest = first_per_key(
             web.withColumn("html", F.coalesce("html", F.lit(""))),

@@ -75,7 +75,7 @@ def test_a_clock_with_a_zone_is_converted(spark):
 
 
 def test_blank_means_unicode_white_space(spark):
-    cases = {"": True, " \t\n": True, "  ": True, " a ": False, "\u200b": False, None: False}
+    cases = {"": True, " \t\n": True, "\u00a0\u2003": True, " a ": False, "\u200b": False, None: False}
     check(spark, text.is_blank, cases)
 
 
@@ -90,7 +90,7 @@ def test_entities_are_decoded_once(spark):
         markup.unescape_html,
         {
             "&amp;lt; <b>": "&lt; <b>",
-            "&copy 2026&nbsp;": "© 2026 ",
+            "&copy 2026&nbsp;": "© 2026\u00a0",
             "&#146;&#x1F5F3;": "’\U0001f5f3",
             "&bogus; & Q&A": "&bogus; & Q&A",
             " plain ": " plain ",
@@ -148,7 +148,7 @@ def test_prompt(spark):
 
 
 def test_only_a_bare_finite_number_becomes_a_score(spark):
-    good = {"0.5": 0.5, " -.25\n": -0.25, "+1.": 1.0, "1E-1": 0.1, "7": 1.0, "-3": -1.0}
+    good = {"0.5": 0.5, "\u00a0-.25\n": -0.25, "+1.": 1.0, "1E-1": 0.1, "7": 1.0, "-3": -1.0}
     bad = [None, "", ".", "nan", "inf", "Infinity", "0.5f", "0,5", "1e999", "0x1p-1", "٣", "is 1"]
     cases = good | dict.fromkeys(bad)
     check(spark, lambda reply: scores.clamp_score(scores.parse_score(reply)), cases)

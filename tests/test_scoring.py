@@ -6,9 +6,11 @@ from email.message import Message
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql import functions as F
 
 from presstone import schemas
 from presstone.functions.scores import INSTRUCTION
+from presstone.operators.calls import call_service
 from presstone.operators.scraping import fetch_pages
 from presstone.plans import score as jobs
 from presstone.scorers import FunctionScorer, HostedModel
@@ -131,13 +133,19 @@ def test_compaction_quarantines_all_that_it_removes(spark, warehouse):
 
 def test_pages_are_fetched_once_and_failures_cost_only_their_row(spark, tmp_path):
     site = Service(tmp_path / "calls", {"a": ["<p>"], "b": [""], "c": [None], "d": [OSError()]})
-    pages = fetch_pages(literal_rows(spark, [*zip("abcd")], "url STRING"), site.answer)
+    pages = fetch_pages(literal_rows(spark, [*zip("abcda")], "url STRING"), site.answer)
     expected = [("a", "ok", "<p>"), ("b", "empty", None), *((u, "missing", None) for u in "cd")]
     assert_rows(pages, expected)
     assert_rows(pages, expected)
     assert site.calls() == [*"abcd"]
 
 
+def test_every_answer_stays_with_its_request(spark):
+    requests = spark.range(1000, numPartitions=1).select(F.col("id").cast("string"))
+    call = call_service(lambda text: f"<{text}>", F.col("id"), threads=4)
+    assert_rows(requests.select("id", call["answer"]), [(str(n), f"<{n}>") for n in range(1000)])
+
+
 def refusal(status, retry_after=None):
     headers = Message()
     if retry_after:
