@@ -70,29 +70,13 @@ def future_dated_articles(sightings: DataFrame) -> DataFrame:
     into the groups of ``_day_groups``, where a running count in order of publication gives the
     answer; each row is copied about log2(days) times.
     """
-    is_future = F.col("published_at") > F.col("loaded_at")
-    furthest = ranked([latest_first("published_at"), "loaded_at"], ["published_at"])
-    articles = stage(
-        sightings.groupBy(*ARTICLE_KEY)
-        .agg(
-            F.min(day_of("loaded_at")).alias("first_day"),
-            F.max("published_at").alias("newest"),
-            F.min(F.when(is_future, furthest)).alias("future"),
-        )
-        .select(*ARTICLE_KEY, "first_day", "newest", "future.published_at", "future.loaded_at")
-    )
+    articles, group = stage(_article_times(sightings)), ["source", "day_group"]
     first_day, future_day = F.unix_date("first_day"), F.unix_date(day_of("loaded_at"))
     start, end = articles.agg(
         F.zeroifnull(F.min(first_day)), F.zeroifnull(F.max(F.greatest(first_day, future_day)))
     ).first()
     bits = (end - start + 1).bit_length()
 
-    links = (
-        articles.where(F.isnotnull("link") & F.isnotnull("newest"))
-        .select("source", "newest", _day_groups(first_day - start, bits, as_later=True))
-        .groupBy("source", "day_group", F.col("newest").alias("published_at"))
-        .agg(F.count("*").alias("links"))
-    )
     blockers = articles.where(F.isnotnull("loaded_at")).select(
         *ARTICLE_KEY,
         "published_at",
@@ -100,10 +84,20 @@ def future_dated_articles(sightings: DataFrame) -> DataFrame:
         _day_groups(future_day - start, bits, as_later=False),
         F.lit(0).alias("links"),
     )
+    # Most links are dated beyond every blocker of their group, and need not be sorted at all.
+    reach = stage(blockers.groupBy(*group).agg(F.max("published_at").alias("reach")))
+    links = (
+        articles.where(F.isnotnull("link"))
+        .select("source", "newest", _day_groups(first_day - start, bits, as_later=True))
+        .join(reach, group)
+        .where(F.col("newest") <= F.col("reach"))
+        .groupBy(*group, F.col("newest").alias("published_at"))
+        .agg(F.count("*").alias("links"))
+    )
     is_blocker = F.isnotnull("loaded_at")
     counted = with_running_total(
         blockers.unionByName(links, allowMissingColumns=True),
-        keys=["source", "day_group"],
+        keys=group,
         order=["published_at", is_blocker, "link"],
         amount=F.col("links"),
     )
@@ -114,6 +108,21 @@ def future_dated_articles(sightings: DataFrame) -> DataFrame:
     )
 
 
+def _article_times(sightings: DataFrame) -> DataFrame:
+    """Each article's first load day and newest date, and its furthest future sighting, if any."""
+    is_future = F.col("published_at") > F.col("loaded_at")
+    furthest = ranked([latest_first("published_at"), "loaded_at"], ["published_at"])
+    return (
+        sightings.groupBy(*ARTICLE_KEY)
+        .agg(
+            F.min(day_of("loaded_at")).alias("first_day"),
+            F.max("published_at").alias("newest"),
+            F.min(F.when(is_future, furthest)).alias("future"),
+        )
+        .select(*ARTICLE_KEY, "first_day", "newest", "future.published_at", "future.loaded_at")
+    )
+
+
 def _day_groups(day: Column, bits: int, as_later: bool) -> Column:
     """Explode a day number into groups, such that an earlier and a later day share exactly one.
 

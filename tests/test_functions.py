@@ -75,8 +75,8 @@ def test_a_clock_with_a_zone_is_converted(spark):
 
 
 def test_blank_means_unicode_white_space(spark):
-    cases = {"": True, " \t\n": True, "\u00a0\u2003": True, " a ": False, "\u200b": False, None: False}
-    check(spark, text.is_blank, cases)
+    cases = {"": True, " \t\n": True, "\u00a0\u2003": True, " a ": False, "\u200b": False}
+    check(spark, text.is_blank, {**cases, None: False})
 
 
 def test_words_are_runs_of_letters(spark):
