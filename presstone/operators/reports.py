@@ -65,8 +65,8 @@ def sentiment_by_source_daily(tone: DataFrame) -> DataFrame:
 
 
 def newest_first(daily: DataFrame) -> DataFrame:
-    """The daily report in reading order: the newest day first, then by outlet."""
-    return daily.orderBy(F.desc_nulls_first("article_date"), "source")
+    """The daily report in reading order: the newest day first, then by outlet; undated last."""
+    return daily.orderBy(F.desc_nulls_last("article_date"), "source")
 
 
 def sentiment_by_source_total(tone: DataFrame) -> DataFrame:

@@ -27,4 +27,4 @@ def test_query_matches_its_sql(spark, data_dir, query, sql):
 def test_the_daily_report_comes_newest_day_first_then_by_outlet(spark, sample_dir):
     rows = tone.sentiment_by_source_daily(spark, sample_dir).collect()
     by_outlet = sorted(rows, key=lambda row: row.source)
-    assert rows == sorted(by_outlet, key=lambda row: row.article_date or date.max, reverse=True)
+    assert rows == sorted(by_outlet, key=lambda row: row.article_date or date.min, reverse=True)

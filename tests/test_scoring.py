@@ -4,6 +4,7 @@ import json
 import uuid
 from email.message import Message
 from urllib.error import HTTPError
+from urllib.request import Request
 
 import pytest
 from pyspark.sql import functions as F
@@ -196,3 +197,8 @@ def test_the_client_gives_up(waits, status, tries):
 def test_the_client_reads_no_local_files():
     with pytest.raises(ValueError, match="Not a web address"):
         web.WebClient().get("file:///etc/hostname")
+
+
+def test_a_response_is_decoded_by_its_declared_charset():
+    assert web.send(Request("data:text/html;charset=latin-1,caf%E9"), timeout=1) == "café"
+    assert web.send(Request("data:text/html,caf%C3%A9"), timeout=1) == "café"
