@@ -143,7 +143,7 @@ class Suite:
 def row_violations(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Each row once for every check that it offends, with ``column_name`` and ``check_name``.
 
-    All checks share one scan, and its filter lets Parquet skip the row groups that are clean.
+    All checks share one scan.
     """
     offends_any = F.lit(False)
     for check in checks:

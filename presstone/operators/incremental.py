@@ -26,14 +26,23 @@ def high_water_marks(articles: DataFrame) -> DataFrame:
     return articles.groupBy("source").agg(F.max("published_at").alias("mark"))
 
 
+def with_published_day(sightings: DataFrame) -> DataFrame:
+    """Add ``published_day``, the days from 1970 to publication, or 0 for an undated row.
+
+    Spark cannot skip Parquet row groups by a time without a zone, but it can by this number.
+    """
+    return sightings.withColumn("published_day", F.zeroifnull(F.unix_date(day_of("published_at"))))
+
+
 def after_high_water_mark(
     offered: DataFrame, stored: DataFrame, allowance: timedelta = timedelta(0)
 ) -> DataFrame:
     """The offered rows published strictly after their outlet's mark, less an allowance.
 
     Undated rows are dropped, unless the outlet has no mark: then it takes all of its rows. With
-    few outlets the marks become a filter, so Parquet skips the row groups that were loaded before
-    and a daily run does not read the whole history. With more, the marks are joined.
+    few outlets the marks become a filter. If the offered table was stored ``with_published_day``,
+    Parquet then skips the old row groups, and a daily run reads none of their text. With more
+    outlets, the marks are joined.
     """
     if allowance < timedelta(0):
         raise ValueError("The allowance for late articles cannot be negative.")
@@ -44,7 +53,7 @@ def after_high_water_mark(
     if len(known) > MAX_MARKS_IN_FILTER:
         marked = null_safe_join(offered, stage(marks), ["source"])
         return marked.where(_passes_mark()).select(*offered.columns)
-    wanted = (_outlet_after(source, mark) for source, mark in known)
+    wanted = (_outlet_after(source, mark, offered.columns) for source, mark in known)
     return offered.where(functools.reduce(operator.or_, wanted, F.lit(False)))
 
 
@@ -139,8 +148,13 @@ def _passes_mark() -> Column:
     return F.isnull("mark") | (F.col("published_at") > F.col("mark"))
 
 
-def _outlet_after(source: str | None, mark: str | None) -> Column:
-    own = F.col("source").eqNullSafe(source)
+def _outlet_after(source: str | None, mark: str | None, columns: Sequence[str]) -> Column:
+    wanted = F.col("source").eqNullSafe(source)
     if mark is None:
-        return own
-    return own & (F.col("published_at") > F.lit(mark).cast("timestamp_ntz"))
+        return wanted
+    time = F.lit(mark).cast("timestamp_ntz")
+    if "published_day" in columns:
+        # The day is null in files that were written elsewhere and only adopted by the table.
+        day = F.col("published_day")
+        wanted &= day.isNull() | (day >= F.unix_date(time.cast("date")))
+    return wanted & (F.col("published_at") > time)

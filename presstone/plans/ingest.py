@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from presstone import schemas
 from presstone.functions.times import instant
 from presstone.operators.extraction import ExtractionRules, decode_teasers, extract_articles
+from presstone.operators.incremental import with_published_day
 from presstone.operators.responses import (
     from_outlets,
     list_entries,
@@ -65,7 +66,7 @@ def ingest(
         with staged(parse_responses(payloads, rules.outlets)) as responses:
             quarantine_responses(warehouse, responses, load_id)
             articles = extract_articles(responses, landing.lookups, landing.pages, rules)
-            fresh = _not_yet_in(warehouse.raw, articles, responses)
+            fresh = with_published_day(_not_yet_in(warehouse.raw, articles, responses))
             appended = warehouse.raw.append(fresh.withColumn("loaded_at", instant(clock)), load_id)
 
     counted = dict(appended.groupBy("source").count().collect())
@@ -86,7 +87,7 @@ def quarantine_responses(
 def append_articles(raw: Table, sightings: DataFrame, load_id: str | None = None) -> DataFrame:
     """Append sightings that were extracted elsewhere, and return the ``rows`` per outlet."""
     no_origin = sightings.withColumns({"payload_id": F.lit(None), "position": F.lit(None)})
-    return rows_per_source(raw.append(no_origin, load_id))
+    return rows_per_source(raw.append(with_published_day(no_origin), load_id))
 
 
 def rows_per_source(articles: DataFrame) -> DataFrame:

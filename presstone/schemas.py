@@ -54,7 +54,7 @@ TONE_WORDS = _schema(word=_TEXT, weight=_INT)
 # Articles, from sightings to one row per outlet and link.
 ARTICLES = _schema(headline=_TEXT, link=_TEXT, body=_TEXT, published_at=_TIME, source=_TEXT)
 SIGHTINGS = _schema(ARTICLES, loaded_at=_TIME)
-RAW = _schema(SIGHTINGS, payload_id=_LONG, position=_INT)
+RAW = _schema(SIGHTINGS, payload_id=_LONG, position=_INT, published_day=_INT)
 ARCHIVED_ARTICLES = _schema(ARTICLES, sightings=_LONG)
 TRACKED_ARTICLES = _schema(ARTICLES, sightings=_LONG, first_seen=_TIME, last_seen=_TIME)
 

@@ -125,6 +125,19 @@ def test_only_rows_after_the_mark_are_loaded(warehouse, raw, monkeypatch, marks_
     assert_records(reached, [sighting("at", at(5))])
 
 
+def test_a_daily_load_does_not_read_the_old_rows_of_raw(warehouse, raw):
+    old = [sighting("a", at(1)), sighting("b", None), sighting("c", at(2), source="npr")]
+    marks = [sighting("d", at(5, 12)), sighting("e", at(4), source="npr")]
+    new = sighting("f", at(5, 13))
+    for sightings in (old * 50, [*marks, new]):
+        ingest.append_articles(warehouse.raw, raw(*sightings).coalesce(1))
+
+    passing = incremental.after_high_water_mark(warehouse.raw.read(), raw(*marks))
+    assert [row.link for row in passing.collect()] == ["f"]
+    scan = passing._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 3
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_loading_many_days_at_once_equals_one_load_per_day(raw, seed):
     sightings = awkward_tables(seed)["raw_articles"]
