@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presstone.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir``; it is removed when the application ends."""
@@ -29,6 +31,20 @@ def stage(rows: DataFrame) -> DataFrame:
     return _copy(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
+def stage_and_release(rows: DataFrame) -> DataFrame:
+    """Like ``stage``, but the shuffle files that led to the copy are freed at once.
+
+    Otherwise they stay until the garbage collector finds them, so large steps in a row add up.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return stage(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``stage``, but the copy is removed at the end of the block."""
