@@ -1,7 +1,7 @@
 """A convolutional classifier over hashed word embeddings (Kim, 2014), in NumPy.
 
-A word is the sum of three rows of one table: two for the word, which makes collisions harmless,
-and one for its stem, which carries over to forms that were never seen. Filters over one, two and
+A word is the sum of four rows of one table: two for the word, which makes collisions harmless,
+and two for its stems, which carry over to forms that were never seen. Filters over one, two and
 three words are max-pooled over the whole text, and a logistic unit weighs the maxima.
 
 Max pooling passes gradients to very few words of a long text. So the first channel of the table
@@ -18,28 +18,34 @@ from presstone.llm.fitting import Weights
 from presstone.llm.words import WordSplitter, lower_alphanumeric
 
 _TABLE_ROWS = 1 << 19
+_STEM_LENGTHS = (4, 6)
 _CHANNELS = 8
 _WIDTHS = (1, 2, 3)
 _FILTERS_PER_WIDTH = 12
 _PADDING = max(_WIDTHS) - 1
+# All filters share one matrix, in which the narrower ones ignore a window's last words.
+_IN_FILTER = np.greater.outer(
+    np.repeat(_WIDTHS, _FILTERS_PER_WIDTH), np.repeat(range(max(_WIDTHS)), _CHANNELS)
+)
 _PRIOR_TEXTS = 10
 _EPOCHS = 2
 _LEAST_STEPS = 3_000
-_RATES = {"filters": 0.05, "output": 0.05, "bias": 0.3, "table": 0.05}
+_RATES = {"filters": 0.05, "output": 0.05, "bias": 0.3, "table": 0.02}
 _WORDS_AT_ONCE = 1 << 15
 
 
 def table_rows(splitter: WordSplitter, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The three rows of each word, with row 0 as padding around each text, and the texts' bounds.
+    """The rows of each word, with row 0 as padding around each text, and the texts' bounds.
 
     The windows of text i start at the places from ``bounds[i]`` on. Even an empty text has some.
     """
-    words = splitter.words(texts, with_stems=True)
+    words = splitter.words(texts, _STEM_LENGTHS)
     bounds = words.bounds + _PADDING * np.arange(len(texts) + 1)
     shifts = np.repeat(_PADDING * np.arange(1, len(texts) + 1), np.diff(words.bounds))
     places = np.arange(len(shifts)) + shifts
-    rows = np.zeros((3, bounds[-1] + _PADDING), np.int32)
-    for row, hashes in zip(rows, (words.hashes, words.hashes >> 32, words.stems)):
+    features = (words.hashes, words.hashes >> 32, *words.stems)
+    rows = np.zeros((len(features), bounds[-1] + _PADDING), np.int32)
+    for row, hashes in zip(rows, features):
         row[places] = np.maximum(hashes & np.uint64(_TABLE_ROWS - 1), 1)
     return rows, bounds
 
@@ -73,24 +79,18 @@ def train(texts: Sequence[str], labels: Sequence[int]) -> Weights:
     # An example is shown the odds without its own count, as a text that was never seen would be.
     odds_without = [_log_odds(np.maximum(users - own[:, None], 0), share) for own in np.eye(2)]
     squares = {name: np.full_like(weights[name], 0.01) for name in ("filters", "output", "bias")}
-    mask = _filter_mask()
     for _ in range(max(_EPOCHS, math.ceil(_LEAST_STEPS / len(examples)))):
         for number in random.permutation(len(examples)):
             rows, label = examples[number], labels[number]
             embedded = _embed(weights["table"], rows)
             embedded[:, 0] = odds_without[label].take(rows).sum(axis=0)
-            _descend(weights, squares, mask, rows, _windows(embedded), label)
+            _descend(weights, squares, rows, _windows(embedded), label)
     weights["table"][:, 0] = _log_odds(users, share)
     return weights
 
 
 def _descend(
-    weights: Weights,
-    squares: Weights,
-    mask: np.ndarray,
-    rows: np.ndarray,
-    windows: np.ndarray,
-    label: int,
+    weights: Weights, squares: Weights, rows: np.ndarray, windows: np.ndarray, label: int
 ) -> None:
     """One step on the logistic loss: plain for the table, and Adagrad for the dense weights."""
     activations = weights["filters"] @ windows.T
@@ -102,28 +102,21 @@ def _descend(
     for row in rows[:, (winners[:, None] + np.arange(_PADDING + 1)).ravel()]:
         np.subtract.at(weights["table"], row, _RATES["table"] * by_word)
     weights["table"][0] = 0
-    gradients = {"filters": by_filter * windows[winners] * mask, "output": error * pooled}
+    gradients = {"filters": by_filter * windows[winners] * _IN_FILTER, "output": error * pooled}
     for name, gradient in (gradients | {"bias": error}).items():
         squares[name] += gradient**2
         weights[name] -= _RATES[name] * gradient / np.sqrt(squares[name])
 
 
 def _initial_weights(random: np.random.Generator) -> Weights:
-    mask = _filter_mask()
     return {
         "table": np.zeros((_TABLE_ROWS, _CHANNELS), np.float32),
-        "filters": (random.normal(0, 0.1, mask.shape) * mask).astype(np.float32),
-        "output": random.uniform(0, 0.1, len(mask)).astype(np.float32),
+        "filters": (random.normal(0, 0.1, _IN_FILTER.shape) * _IN_FILTER).astype(np.float32),
+        "output": random.uniform(0, 0.1, len(_IN_FILTER)).astype(np.float32),
         "bias": np.zeros(1, np.float32),
     }
 
 
-def _filter_mask() -> np.ndarray:
-    """All filters share one matrix, in which the narrower ones ignore a window's last words."""
-    widths = np.repeat(_WIDTHS, _FILTERS_PER_WIDTH)
-    return np.arange(max(_WIDTHS) * _CHANNELS) < widths[:, None] * _CHANNELS
-
-
 def _log_odds(users: np.ndarray, share: float) -> np.ndarray:
     odds = np.log((users[1] / share + _PRIOR_TEXTS) / (users[0] / (1 - share) + _PRIOR_TEXTS))
     odds[0] = 0
@@ -131,7 +124,7 @@ def _log_odds(users: np.ndarray, share: float) -> np.ndarray:
 
 
 def _embed(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return table.take(rows[0], axis=0) + table.take(rows[1], axis=0) + table.take(rows[2], axis=0)
+    return table.take(rows, axis=0).sum(axis=0)
 
 
 def _windows(embedded: np.ndarray) -> np.ndarray:

@@ -9,7 +9,6 @@ import numpy as np
 from presstone.llm.batches import bounds_of
 
 _BASE = 0x9E3779B97F4A7C15
-_STEM_LENGTH = 4
 
 
 def lower_alphanumeric(character: str) -> int:
@@ -40,7 +39,7 @@ class Words:
 
     hashes: np.ndarray
     bounds: np.ndarray
-    stems: np.ndarray | None = None
+    stems: list[np.ndarray]
 
 
 class WordSplitter:
@@ -62,8 +61,8 @@ class WordSplitter:
             self._codes = np.concatenate([self._codes, more])
         return self._codes.take(points), bounds_of([len(text) + 2 for text in texts])
 
-    def words(self, texts: Sequence[str], with_stems: bool = False) -> Words:
-        """Hash each word and, if asked, its first four characters."""
+    def words(self, texts: Sequence[str], stem_lengths: Sequence[int] = ()) -> Words:
+        """Hash each word, and its first characters up to each of the ``stem_lengths``."""
         codes, bounds = self.characters(texts)
         inside = codes != 0
         edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -81,5 +80,5 @@ class WordSplitter:
         def hashed_up_to(ends: np.ndarray) -> np.ndarray:
             return scramble((sums[ends] - origins) * scales)
 
-        stems = hashed_up_to(np.minimum(last, before + _STEM_LENGTH)) if with_stems else None
+        stems = [hashed_up_to(np.minimum(last, before + length)) for length in stem_lengths]
         return Words(hashed_up_to(last), np.searchsorted(before, bounds), stems)
