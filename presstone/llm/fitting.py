@@ -59,8 +59,10 @@ def fit(
 
     distinct = examples.select(text_bytes().alias("text"), "label").distinct()
     in_order = distinct.repartition(1).sortWithinPartitions(F.xxhash64("text", "label"))
-    [(stored,)] = in_order.mapInArrow(run, "weights binary").collect()
-    return examples.sparkSession.sparkContext.broadcast(dict(np.load(io.BytesIO(stored))))
+    fitted = in_order.mapInArrow(run, "weights binary").collect()
+    # Spark starts no task when it can tell that there are no examples.
+    weights = dict(np.load(io.BytesIO(fitted[0].weights))) if fitted else train([], [])
+    return examples.sparkSession.sparkContext.broadcast(weights)
 
 
 def calibrate(scored: DataFrame, key: str, false_alarm_cost: float = 1.0) -> DataFrame:
