@@ -17,7 +17,7 @@ from presstone.sources.scratch import stage
 
 WINDOW_WORDS = 13
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 # Lists are matched within stretches of this many positions, so that a document which repeats one
 # word very often costs in proportion to its length, not to the square of it.
 _STRETCH = 32
@@ -42,12 +42,11 @@ def build_index(documents: DataFrame) -> PositionalIndex:
     Each task inverts its own documents and stores the lists term by term. So nothing is shuffled,
     and the list of a very common word is spread over all files.
     """
-    words = documents.select(
-        row_key().alias("document"), F.posexplode(_words()).alias("position", "word")
-    )
+    # The key has a step of its own; beside the explode, it would be computed for every word.
+    keyed = documents.select(row_key().alias("document"), "doc_id", "text")
+    words = keyed.select("document", F.posexplode(_words()).alias("position", "word"))
     postings = words.select(_term(F.col("word")).alias("term"), "document", "position")
-    keys = documents.select(row_key().alias("document"), "doc_id")
-    return PositionalIndex(stage(postings.sortWithinPartitions("term")), keys)
+    return PositionalIndex(stage(postings.sortWithinPartitions("term")), keyed.drop("text"))
 
 
 def benchmark_windows(items: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -126,14 +125,13 @@ def drop_contaminated(
 
 
 def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(_WORD), 0)
+    replacements = string.ascii_lowercase + " " * len(_SEPARATORS)
+    spaced = F.translate("text", string.ascii_uppercase + _SEPARATORS, replacements)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _term(word: Column) -> Column:
-    # ``lower`` is much faster than ``translate``, but would also change letters outside ASCII.
-    is_ascii = F.octet_length(word) == F.length(word)
-    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
-    return F.xxhash64(F.when(is_ascii, F.lower(word)).otherwise(translated))
+    return F.xxhash64(word)
 
 
 def _slots_by_rarity(index: PositionalIndex, windows: DataFrame) -> DataFrame:
