@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 _TRACKED_KEYS = 10_000
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_hashes: Sequence[int] | None = None,
+) -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to a ``lookup`` with few rows per key.
 
     A pass over the key column, run at once and without a shuffle, finds the keys that would
@@ -22,13 +28,15 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     enough: it cannot split a join with a side that was just grouped by the key, and it weighs
     compressed bytes, which hides a key whose rows are much alike.
 
-    ``how`` is inner, left, left_semi or left_anti.
+    ``how`` is inner, left, left_semi or left_anti. The pass is spared if ``hot_hashes`` from an
+    earlier ``hot_keys`` are given, or if the planner will broadcast the lookup anyway.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_hashes = _frequent_hashes(rows, key, one_in=min(salts, _TRACKED_KEYS))
+    salts = _shuffle_partitions(rows)
+    if hot_hashes is None:
+        hot_hashes = [] if _will_be_broadcast(lookup) else hot_keys(rows, key)
     if not hot_hashes:
         return rows.join(lookup, key, how)
-    is_hot = F.xxhash64(key).isin(hot_hashes)
+    is_hot = F.xxhash64(key).isin(*hot_hashes)
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted, copied = rows.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)
@@ -43,10 +51,20 @@ def null_safe_join(
     return left.join(right, "_key", how).select("_key.*", "*").drop("_key")
 
 
-def _frequent_hashes(rows: DataFrame, key: str, one_in: int) -> list[int]:
-    """The hashes of the keys with more than one in so many rows; there are fewer than that many."""
+def hot_keys(rows: DataFrame, key: str) -> list[int]:
+    """The hashes of the keys that would overfill a partition; there are fewer than partitions."""
+    one_in = min(_shuffle_partitions(rows), _TRACKED_KEYS)
     top = F.call_function("approx_top_k", F.xxhash64(key), F.lit(one_in), F.lit(_TRACKED_KEYS))
     # One sketch per core, not per input split, keeps their merge small however long the table is.
     per_core = rows.select(key).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
     counts, total = per_core.agg(top, F.count("*")).first()
     return [hashed for hashed, count in counts if count * one_in > total]
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _will_be_broadcast(side: DataFrame) -> bool:
+    limit = side.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

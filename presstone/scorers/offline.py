@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presstone.functions.text import words
+from presstone.operators.joins import salted_join
 from presstone.operators.keyed import first_per_key
 from presstone.operators.scoring import REPLY_ORDER
 from presstone.scorers.base import Scorer
@@ -24,9 +25,9 @@ class WordListScorer(Scorer):
     def ask(self, prompts: DataFrame) -> DataFrame:
         kept = [column for column in prompts.columns if column != "prompt"]
         balance = F.try_divide(F.sum("weight"), F.sum(F.abs(F.col("weight").cast("double"))))
+        used = prompts.select(*kept, F.explode_outer(words(F.col("prompt"))).alias("word"))
         return (
-            prompts.select(*kept, F.explode_outer(words(F.col("prompt"))).alias("word"))
-            .join(self.tone_words.select("word", "weight"), "word", "left")
+            salted_join(used, self.tone_words.select("word", "weight"), "word", "left")
             .groupBy(*kept)
             .agg(F.zeroifnull(balance).cast("string").alias("reply"))
             .withColumn("error", F.lit(None).cast("string"))

@@ -4,7 +4,8 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from presstone.sources import files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir``; it is removed when the application ends."""
@@ -28,9 +31,25 @@ def stage(rows: DataFrame) -> DataFrame:
     The copy cuts the lineage and lets later readers skip columns. It also gives the planner a
     measured size, so the rows are broadcast to a join only if they prove to be small.
     """
+    if (scope := _scope.get()) is not None:
+        return scope.enter_context(staged(rows))
     return _copy(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, all copies that ``stage`` made in it.
+
+    This suits work that repeats and ends in stored tables, such as a batch of a stream.
+    """
+    with ExitStack() as copies:
+        token = _scope.set(copies)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def stage_and_release(rows: DataFrame) -> DataFrame:
     """Like ``stage``, but the shuffle files that led to the copy are freed at once.
 

@@ -2,11 +2,12 @@
 
 import math
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 
-from presstone.sources.inputs import INPUT_SCHEMAS
+from presstone.sources import files
 from presstone.sources.literals import literal_rows
 
 
@@ -51,8 +52,8 @@ def read_landed(data_dir):
 def run_sql(data_dir, sql):
     """The column names and rows of a DuckDB statement over a folder of input tables."""
     with duckdb.connect() as connection:
-        for table in INPUT_SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
@@ -82,6 +83,21 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def staged_folders(spark):
+    """The staged copies that are in the shared folder now."""
+    folders = files.children(spark, spark.sparkContext.getCheckpointDir())
+    return {folder for folder in folders if "presstone-stage-" in folder}
+
+
+def rows_scanned(result, column):
+    """Run a query, and count the rows that its scan of some column had to read."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(n) for n in range(leaves.size()))
+    [scan] = (scan for scan in scans if column in scan.schema().fieldNames())
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def _same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)
