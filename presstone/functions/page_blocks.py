@@ -1,17 +1,19 @@
-"""Cutting a web page into blocks of text, each with the elements that enclose it.
+"""Cutting a web page into blocks of text, and listing the elements around them.
 
 Regular expressions cannot follow nested elements, so this one step uses Python's HTML parser. It
 decides nothing about the blocks; that is left to ``operators.boilerplate``.
 """
 
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLOCKS_SCHEMA = """ARRAY<STRUCT<
-    text: STRING, link_length: INT, path: ARRAY<STRUCT<id: INT, tag: STRING, names: STRING>>>>"""
+_PAGE_SCHEMA = """
+    blocks ARRAY<STRUCT<place: INT, text: STRING, link_length: INT>>,
+    elements ARRAY<STRUCT<tag: STRING, names: STRING, first: INT, last: INT>>"""
 
 # HTML elements by their effect on text: never shown, only breaking a line, or enclosing blocks.
 _UNSHOWN = frozenset("script style title noscript template svg select button textarea".split())
@@ -22,77 +24,94 @@ _CONTAINERS = frozenset(
 )
 _NAMING_ATTRIBUTES = ("class", "id", "role")
 
-# Unclosed tags nest without end. Deeper text is still read, but its path names only this many.
-_PATH_DEPTH = 48
 
+class _PageReader(HTMLParser):
+    """Keeps a stack of open elements. One that is never closed ends with the one around it."""
 
-class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[dict] = []
-        self._path: list[dict] = []
+        self.elements: list[dict] = []
+        self._stack: list[dict] = []
+        self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._opened = 0
         self._link_length = 0
-        self._in_link = False
-        self._unshown: str | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unshown or tag in _UNSHOWN:
-            self._unshown = self._unshown or tag
-        elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
-        elif tag in _BREAKS or tag in _CONTAINERS:
-            self.end_block()
+        innermost = self._stack[-1]["tag"] if self._stack else None
+        if tag in _BREAKS or tag in _CONTAINERS:
+            self._end_block()
             if tag in ("br", "hr"):
                 return
-            if self._path and self._path[-1]["tag"] in _BREAKS:
-                self._path.pop()
-            names = " ".join(value or "" for name, value in attrs if name in _NAMING_ATTRIBUTES)
-            self._opened += 1
-            self._path.append({"id": self._opened, "tag": tag, "names": names})
+            if self._open["p"] and self._is_shown():
+                self.handle_endtag("p")
+            elif innermost in _BREAKS:
+                self.handle_endtag(innermost)
+        elif tag == "a":
+            if innermost == "a":
+                self.handle_endtag("a")
+            if "href" not in dict(attrs):
+                return
+        elif tag not in _UNSHOWN:
+            return
+        names = " ".join(value or "" for name, value in attrs if name in _NAMING_ATTRIBUTES)
+        self._stack.append({"tag": tag, "names": names, "first": len(self.blocks)})
+        self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unshown:
-            self._unshown = None if tag == self._unshown else self._unshown
-        elif tag == "a":
-            self._in_link = False
-        elif tag in _BREAKS or tag in _CONTAINERS:
-            self.end_block()
-            for depth in reversed(range(len(self._path))):
-                if self._path[depth]["tag"] == tag:
-                    del self._path[depth:]
-                    break
+        still_open = max(self._open[tag] - 1, 0)
+        while self._open[tag] > still_open:
+            self._close_innermost()
+        if tag in _BREAKS or tag in _CONTAINERS:
+            self._end_block()
 
     def handle_data(self, data: str) -> None:
-        if not self._unshown:
+        if self._is_shown():
             self._pieces.append(data)
-            self._link_length += len(data.strip()) if self._in_link else 0
-
-    def end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            path = self._path[:_PATH_DEPTH]
-            self.blocks.append({"text": text, "link_length": self._link_length, "path": path})
-        self._pieces, self._link_length = [], 0
-
-
-def _read_blocks(page: str) -> list[dict]:
-    reader = _BlockReader()
+            self._link_length += len(data.strip()) if self._open["a"] else 0
+
+    def end_page(self) -> None:
+        while self._stack:
+            self._close_innermost()
+        self._end_block()
+
+    def _is_shown(self) -> bool:
+        return not any(map(self._open.get, _UNSHOWN))
+
+    def _close_innermost(self) -> None:
+        element = self._stack.pop()
+        self._open[element["tag"]] -= 1
+        if element["tag"] in _BREAKS or element["tag"] in _CONTAINERS:
+            self._end_block()
+            if element["first"] < len(self.blocks):
+                self.elements.append({**element, "last": len(self.blocks) - 1})
+
+    def _end_block(self) -> None:
+        if self._is_shown():
+            if text := " ".join("".join(self._pieces).split()):
+                place = len(self.blocks)
+                self.blocks.append({"place": place, "text": text, "link_length": self._link_length})
+            self._pieces, self._link_length = [], 0
+
+
+def _read_page(page: str) -> tuple[list[dict], list[dict]]:
+    reader = _PageReader()
     # The parser is not closed, so a tag or comment that is cut off stays unread. The final break
     # makes it release any text that it still holds. It fails on '<![', a comment in HTML.
     reader.feed(page.replace("<![", "<! [").removesuffix("<") + "<br>")
-    reader.end_block()
-    return reader.blocks
+    reader.end_page()
+    return reader.blocks, reader.elements
 
 
 def page_blocks(page: Column) -> Column:
-    """A page's blocks in order: the ``text``, how much of it is links, and its ``path``.
+    """A struct of a page's ``blocks`` and ``elements``, each listed once however deep it lies.
 
-    The path lists the enclosing elements from the outside in, each with a number that is unique in
-    the page, its tag, and its class, id and role names.
+    A block has its ``place`` from 0, its ``text`` and how much of that is links. An element has its
+    tag, its class, id and role ``names``, and the places of the ``first`` and ``last`` block in it.
+    Inner elements come before those around them.
     """
 
-    def read(pages: pd.Series) -> pd.Series:
-        return pages.fillna("").map(_read_blocks)
+    def read(pages: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(_read_page, pages.fillna("")), columns=["blocks", "elements"])
 
-    return F.pandas_udf(read, _BLOCKS_SCHEMA)(page)
+    return F.pandas_udf(read, _PAGE_SCHEMA)(page)

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from presstone.functions.binding import once
 from presstone.functions.page_blocks import page_blocks
+from presstone.operators.joins import salted_join
 from presstone.sources.scratch import stage
 
 # Tags, and words in class, id and role names, that mark the furniture around a story.
 _FURNITURE_TAGS = ("aside", "dialog", "figure", "footer", "nav")
 _FURNITURE_NAMES = (
-    r"(?i)(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent"
+    r"(?i)(?<![a-z]|(?:has|no|with)[-_])"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent"
     r"|contentinfo|cookies?|footer|masthead|menu|nav\w*|newsletter|popular|promo\w*|recommended"
     r"|related|share|sidebar|social|sponsor\w*|subscribe|teasers?|trending)(?![a-z])"
 )
@@ -27,6 +29,10 @@ _LAYOUT_TAGS = ("body", "center", "div", "td")
 
 # A layout element holds the story if it has this share of the page's text, in several blocks.
 _STORY_SHARE = 0.8
+# An element that is marked as the story needs only this share.
+_MARKED_STORY_SHARE = 0.1
+# Shorter blocks, such as labels and bylines, do not show where a page's prose is.
+_PROSE_LENGTH = 40
 
 # A text is part of a site's template if it stands beside this many stories, and this share of them.
 _TEMPLATE_STORIES = 3
@@ -41,13 +47,15 @@ def extract_text_any_site(pages: DataFrame) -> DataFrame:
     """
     kept = [column for column in pages.columns if column != "html"]
     parsed = stage(
-        pages.withColumn("blocks", page_blocks(F.col("html")))
+        pages.withColumn("_page", page_blocks(F.col("html")))
+        .select(*kept, "_page.*")
         .transform(_without_furniture)
         .select(
             *kept,
             F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("site"),
             F.monotonically_increasing_id().alias("page"),
             "blocks",
+            "elements",
         )
     )
 
@@ -64,22 +72,33 @@ def extract_text_any_site(pages: DataFrame) -> DataFrame:
 
 
 def _without_furniture(pages: DataFrame) -> DataFrame:
-    """Drop link lists and furniture. Names are ignored on an element that holds most of the page,
-    since layouts call their wrappers things like 'with-sidebar'."""
+    """Drop link lists and furniture.
 
-    def is_prose(block: Column) -> Column:
-        in_furniture = F.exists(block["path"]["tag"], lambda tag: tag.isin(*_FURNITURE_TAGS))
-        return ~in_furniture & (2 * block["link_length"] <= F.length(block["text"]))
+    Layouts also give such names to their wrappers. So a name is excused around the ``main``
+    element, and on as many levels as it takes to leave any prose.
+    """
+
+    def is_named(element: Column) -> Column:
+        wraps_main = F.exists("_mains", lambda main: _holds(element, main["first"]))
+        return element["names"].rlike(_FURNITURE_NAMES) & (element["tag"] != "body") & ~wraps_main
+
+    def depth_in(elements: str, block: Column) -> Column:
+        return F.size(F.filter(elements, lambda element: _holds(element, block["place"])))
 
-    def content_given(wrappers: Column) -> Column:
-        def is_furniture(element: Column) -> Column:
-            is_wrapper = F.array_contains(wrappers["id"], element["id"])
-            return element["names"].rlike(_FURNITURE_NAMES) & ~is_wrapper
+    def is_content(block: Column) -> Column:
+        is_links = 2 * block["link_length"] > F.length(block["text"])
+        return ~is_links & (depth_in("_tagged", block) == 0)
 
-        return F.filter("blocks", lambda block: ~F.exists(block["path"], is_furniture))
+    def depth_of_prose(block: Column) -> Column:
+        return F.when(F.length(block["text"]) >= _PROSE_LENGTH, depth_in("_named", block))
 
-    prose = pages.withColumn("blocks", F.filter("blocks", is_prose))
-    return prose.withColumn("blocks", once(_story_holders(), content_given))
+    return (
+        pages.withColumns({"_tagged": _elements(*_FURNITURE_TAGS), "_mains": _elements("main")})
+        .withColumn("_named", F.filter("elements", is_named))
+        .withColumn("blocks", F.filter("blocks", is_content))
+        .withColumn("_excused", F.zeroifnull(F.array_min(F.transform("blocks", depth_of_prose))))
+        .withColumn("blocks", F.filter("blocks", lambda b: depth_in("_named", b) <= F.col("_excused")))
+    )
 
 
 def _template_blocks(pages: DataFrame) -> DataFrame:
@@ -104,41 +123,54 @@ def _template_blocks(pages: DataFrame) -> DataFrame:
     )
     sites = stories.groupBy("site").agg(count.alias("site_stories"))
     is_common = F.col("stories") >= _TEMPLATE_SHARE * F.col("site_stories")
-    template = stage(repeated.join(stage(sites), "site").where(is_common).select("site", "hash"))
+    in_site = F.struct("site", "hash").alias("in_site")
+    template = stage(repeated.join(stage(sites), "site").where(is_common).select(in_site))
     return (
-        blocks.join(template, ["site", "hash"], "left_semi")
+        salted_join(blocks.select("page", "hash", in_site), template, "in_site", "left_semi")
         .groupBy("page")
         .agg(F.collect_set("hash").alias("template"))
     )
 
 
 def _within_story(pages: DataFrame) -> DataFrame:
-    """Keep the blocks of the story's ``article`` element, or else of its innermost holder."""
+    """Keep the blocks of the fullest ``article``, else ``main``, else of the innermost holder."""
+
+    def measured(element: Column) -> Column:
+        return F.struct(_text_length(_blocks_inside(element)).alias("length"), element.alias("it"))
+
+    def fullest(tag: str) -> Column:
+        def if_enough(best: Column) -> Column:
+            return F.when(best["length"] >= _MARKED_STORY_SHARE * F.col("_length"), best["it"])
+
+        return once(F.array_max(F.transform(_elements(tag), measured)), if_enough)
+
+    def first_holder(found: Column, element: Column) -> Column:
+        def if_most(inside: Column) -> Column:
+            holds_most = _text_length(inside) >= _STORY_SHARE * F.col("_length")
+            return F.when(holds_most & (F.size(inside) > 1), element)
 
-    def chosen(holders: Column) -> Column:
-        articles = F.filter(holders, lambda element: element["tag"] == "article")
-        return F.try_element_at(F.concat(holders, articles), F.lit(-1))["id"]
+        return F.coalesce(found, once(_blocks_inside(element), if_most))
 
     def blocks_of(holder: Column) -> Column:
         return F.when(holder.isNull(), F.col("blocks")).otherwise(_blocks_inside(holder))
 
-    return pages.withColumn("blocks", once(once(_story_holders(), chosen), blocks_of))
+    nothing = F.lit(None).cast(pages.schema["elements"].dataType.elementType)
+    innermost = F.aggregate(_elements(*_LAYOUT_TAGS), nothing, first_holder)
+    holder = F.coalesce(*map(fullest, _STORY_TAGS), innermost)
+    sized = pages.withColumn("_length", _text_length(F.col("blocks")))
+    return sized.withColumn("blocks", once(holder, blocks_of))
 
 
-def _story_holders() -> Column:
-    """The elements around the longest block that hold the whole story, from the outside in."""
+def _elements(*tags: str) -> Column:
+    return F.filter("elements", lambda element: element["tag"].isin(*tags))
 
-    def holds_story(element: Column) -> Column:
-        inside = _blocks_inside(element["id"])
-        holds_most = _text_length(inside) >= _STORY_SHARE * _text_length(F.col("blocks"))
-        is_layout = element["tag"].isin(*_LAYOUT_TAGS)
-        return element["tag"].isin(*_STORY_TAGS) | (is_layout & holds_most & (F.size(inside) > 1))
 
-    return F.filter(_longest_block()["path"], holds_story)
+def _holds(element: Column, place: Column) -> Column:
+    return place.between(element["first"], element["last"])
 
 
-def _blocks_inside(element_id: Column) -> Column:
-    return F.filter("blocks", lambda block: F.array_contains(block["path"]["id"], element_id))
+def _blocks_inside(element: Column) -> Column:
+    return F.filter("blocks", lambda block: _holds(element, block["place"]))
 
 
 def _longest_block() -> Column:

@@ -27,6 +27,14 @@ LAYOUTS = {
         <td>{FIRST}<br><br>{SECOND}</td><td>Visitors: 12</td></tr></table>""",
     "links": f"""<p>{FIRST.replace("bridge", '<a href="/x">bridge</a>')}</p>
         <p>More: <a href="/y">A very long teaser for some other story</a></p><p>{SECOND}</p>""",
+    "wrapped": "<div>" * 200
+    + f"""<nav>Home</nav><div class="ad">Buy</div><p>{FIRST}<p>{SECOND}<footer>Imprint</footer>""",
+    "open-link": f"""<div><a href="/">Home</div><article><p>{FIRST}<p>{SECOND}</article>""",
+    "open-button": f"<div><button><div>Menu</div>Go</div><article><p>{FIRST}<p>{SECOND}</article>",
+    "notice": f"""<div class="cookie">{"<p>We and our partners store things on your device." * 40}
+        <p>{"Please agree. " * 50}</div><div><p>{FIRST}<p>{SECOND}</div>""",
+    "named-wrapper": f"""Skip<div class="sidebar-left"><p>{FIRST}<p>{SECOND}
+        <div class="promo">Subscribe today, and get our kettle as a gift.</div></div>""",
     "hostile": f"""<title>T</title><script>x = "<p>no</p>"</script><![if x]><!-- <p>no -->
         <P>{FIRST.replace(" ", "&nbsp;")}<P>{SECOND}<a href="/cut""",
 }
