@@ -22,13 +22,21 @@ _NEXT_LINE = "\x85"
 _SPACE = rf"[\s&&[^{_NEXT_LINE}]]"
 _UNTIDY_SPACE = rf"(?U){_SPACE}(?:{_SPACE}+|(?<! ))"
 
-# Python refuses to read a number of thousands of digits. Eight digits already pass the last code
-# point, so longer references are cut to eight, which decodes to the same replacement character.
-_LONG_DECIMAL_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_REFERENCE = re.compile(r"&(?:#([0-9]+)|#[xX]([0-9a-fA-F]+)|[A-Za-z0-9]+);?")
+
+
+def _decode_reference(reference: re.Match) -> str:
+    decimal, hexadecimal = reference.groups()
+    if not (decimal or hexadecimal):
+        return html.unescape(reference[0])
+    # Python refuses to read thousands of digits, and eight already pass the last code point.
+    number = int((decimal or hexadecimal).lstrip("0")[:8] or "0", 10 if decimal else 16)
+    # Python deletes references to control characters and noncharacters, which HTML5 keeps.
+    return html.unescape(f"&#{number};") or chr(number)
 
 
 def _decode_entities(text: str) -> str:
-    return html.unescape(_LONG_DECIMAL_REFERENCE.sub(r"&#\1", text))
+    return _REFERENCE.sub(_decode_reference, text)
 
 
 def _decoded(text: Column) -> Column:
@@ -62,7 +70,7 @@ def extract_main_text(page: Column) -> Column:
     content = F.regexp_extract(page, _MAIN_CONTENT, 3)
     content = F.replace(content, F.lit(_NEXT_LINE), F.lit(" "))
     content = F.regexp_replace(content, _LINE_TAG, _NEXT_LINE)
-    text = _decoded(F.regexp_replace(content, _ANY_TAG, ""))
+    text = unescape_html(F.regexp_replace(content, _ANY_TAG, ""))
     text = F.regexp_replace(text, _UNTIDY_SPACE, " ")
     text = F.regexp_replace(text, f" ?{_NEXT_LINE}[ {_NEXT_LINE}]*", "\n")
     return F.nullif(F.btrim(text, F.lit(" \n")), F.lit(""))

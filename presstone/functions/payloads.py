@@ -68,7 +68,11 @@ def search_api_entries(payload: Column) -> Column:
 
 
 def rss_entries(payload: Column) -> Column:
-    """The items of an RSS 2.0 feed, with XML escapes decoded, CDATA unwrapped and text trimmed."""
+    """The items of an RSS 2.0 feed, with XML escapes decoded, CDATA unwrapped and text trimmed.
+
+    Document types are never processed, since they can pull in files or expand without end. So a
+    feed that uses an entity of its own declaration counts as malformed.
+    """
 
     def item_entry(item: Column) -> Column:
         return _entry(
@@ -98,25 +102,36 @@ def _is_one_rss_element(payload: Column) -> Column:
 def _json_entries(
     payload: Column, list_name: str, element: str, to_entry: Callable[[Column], Column]
 ) -> Column:
-    # Spark stops reading after the first JSON value. Inside an envelope, text that follows the
-    # object is a syntax error, or at least keeps the closing field from being read.
-    enveloped = F.concat(F.lit('{"document":'), payload, F.lit(',"closed":true}'))
-    document = f"STRUCT<response: STRUCT<{list_name}: ARRAY<{element}>>>"
-    schema = f"document {document}, closed BOOLEAN, unparsed STRING"
-
-    # Spark flags a value of the wrong type and some syntax errors alike, and may drop the whole
-    # list for one bad element. A flagged response is read again as a variant, which refuses only
-    # bad syntax and loses only the bad element's fields.
-    variant = F.try_parse_json(payload)
-    by_element = F.try_variant_get(variant, f"$.response.{list_name}", f"ARRAY<{element}>")
+    # Spark stops reading after the first JSON value. So the payload is put into a list between two
+    # seals with its own hash, which it cannot contain. It is one value if they come first and third.
+    seal = F.xxhash64(payload).cast("string")
+    mark = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    sealed = F.concat(F.lit("["), mark, F.lit(","), payload, F.lit(","), mark, F.lit("]"))
+    part = f"STRUCT<response: STRUCT<{list_name}: ARRAY<{element}>>, seal: STRING>"
+
+    def parse(text: Column, schema: str) -> Column:
+        return F.from_json(text, schema, _STRICT_JSON)
+
+    def entries_if(is_sealed: Column, listed: Column) -> Column:
+        return F.when(is_sealed, F.transform(F.coalesce(listed, F.array()), to_entry))
+
+    # Spark flags a value of the wrong type and bad syntax alike, and may drop the whole list for
+    # one bad element. A flagged response is read again as plain texts, which refuses only bad
+    # syntax, and then element by element.
+    def by_element(texts: Column) -> Column:
+        document = parse(F.get(texts, 1), f"response STRUCT<{list_name}: ARRAY<STRING>>")
+        listed = F.transform(document["response"][list_name], lambda text: parse(text, element))
+        return entries_if(parse(F.get(texts, 2), "seal STRING")["seal"] == seal, listed)
 
     def entries(envelope: Column) -> Column:
-        is_clean = envelope["unparsed"].isNull()
-        listed = F.when(is_clean, envelope["document"]["response"][list_name]).otherwise(by_element)
-        well_formed = envelope["closed"] & (is_clean | variant.isNotNull())
-        return F.when(well_formed, F.transform(F.coalesce(listed, F.array()), to_entry))
-
-    parsed = F.from_json(enveloped, schema, _STRICT_JSON)
+        opening, document, closing = (F.get(envelope["parts"], place) for place in range(3))
+        is_sealed = (opening["seal"] == seal) & (closing["seal"] == seal)
+        at_once = entries_if(is_sealed, document["response"][list_name])
+        slowly = once(parse(sealed, "ARRAY<STRING>"), by_element)
+        return F.when(envelope["unparsed"].isNull(), at_once).otherwise(slowly)
+
+    envelope = F.concat(F.lit('{"parts":'), sealed, F.lit("}"))
+    parsed = parse(envelope, f"parts ARRAY<{part}>, unparsed STRING")
     return F.when(payload.rlike(r"\A\s*\{"), once(parsed, entries))
 
 

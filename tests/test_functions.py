@@ -94,6 +94,8 @@ def test_entities_are_decoded_once(spark):
             "&#146;&#x1F5F3;": "’\U0001f5f3",
             "&bogus; & Q&A": "&bogus; & Q&A",
             " plain ": " plain ",
+            "&#1;&#11;&#x7f;&#xFFFE;&#0;&#xD800;": "\x01\x0b\x7f\ufffe\ufffd\ufffd",
+            "&#38;#1; &notit; &#; &#x;": "&#1; ¬it; &#; &#x;",
             "&#" + "9" * 5000 + ";": "�",
             "&#" + "0" * 5000 + "65;": "A",
             None: None,
@@ -168,6 +170,7 @@ def test_feeds_must_be_well_formed_rss(spark):
             feed[:-1]: None,
             feed + "junk": None,
             feed + feed: None,
+            '<!DOCTYPE rss [<!ENTITY n "x">]>' + feed.replace(">a<", ">&n;<"): None,
             feed.replace("rss", "html"): None,
             feed.replace("<item>", "&nbsp;<item>"): None,
         },
@@ -194,6 +197,13 @@ def test_api_responses_must_be_one_json_object(spark):
             listing % '{"webTitle": "a", "fields": 1}, 3, {"webTitle": "b"}': ["a", None, "b"],
             '{"response": "busy"}': [],
             "{}": [],
+            listing % '{"webTitle": "a", "fields": [], "k": 1, "k": 2}': ["a"],
+            listing % '{"fields": [1, {}], "webTitle": "a"}': ["a"],
+            listing % '{"webTitle": "a"}' + ',"x":1': None,
+            '{},{"seal":"0"}': None,
+            '{}],"parts":[{}': None,
+            "{}]}": None,
+            '{"a": "\\x"}': None,
             "{} {}": None,
             "[{}]": None,
             "{'response': {}}": None,
