@@ -1,7 +1,5 @@
 """Incremental loading by high-water mark: only what is newer than an outlet's newest stored row."""
 
-import functools
-import operator
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -15,9 +13,6 @@ from presstone.operators.keyed import Order, first_per_key
 from presstone.operators.versions import ARTICLE_KEY, current_published_at, version_order
 from presstone.sources.scratch import stage
 
-# Up to this many outlets, their marks are written into a scan filter instead of being joined.
-MAX_MARKS_IN_FILTER = 64
-
 _OUTLET_DAY = ("source", "load_date")
 
 
@@ -39,22 +34,21 @@ def after_high_water_mark(
 ) -> DataFrame:
     """The offered rows published strictly after their outlet's mark, less an allowance.
 
-    Undated rows are dropped, unless the outlet has no mark: then it takes all of its rows. With
-    few outlets the marks become a filter. If the offered table was stored ``with_published_day``,
-    Parquet then skips the old row groups, and a daily run reads none of their text. With more
-    outlets, the marks are joined.
+    Undated rows are dropped, unless the outlet has no mark: then it takes all of its rows. If the
+    offered table was stored ``with_published_day``, a pass over its outlets and times first finds
+    the earliest day that has a wanted row. Parquet then skips all older row groups, so a daily run
+    reads none of their text, however many outlets there are and however long some have been silent.
     """
     if allowance < timedelta(0):
         raise ValueError("The allowance for late articles cannot be negative.")
-    times = stored.select("source", "published_at")
-    marks = high_water_marks(times.unionByName(offered.select("source"), allowMissingColumns=True))
-    marks = marks.withColumn("mark", F.col("mark") - F.lit(allowance))
-    known = marks.select("source", F.col("mark").cast("string")).take(MAX_MARKS_IN_FILTER + 1)
-    if len(known) > MAX_MARKS_IN_FILTER:
-        marked = null_safe_join(offered, stage(marks), ["source"])
-        return marked.where(_passes_mark()).select(*offered.columns)
-    wanted = (_outlet_after(source, mark, offered.columns) for source, mark in known)
-    return offered.where(functools.reduce(operator.or_, wanted, F.lit(False)))
+    marks = stage(high_water_marks(stored).withColumn("mark", F.col("mark") - F.lit(allowance)))
+    passing = null_safe_join(offered, marks, ["source"], "left").where(_passes_mark())
+    if "published_day" in offered.columns:
+        # The day is null in files that were written elsewhere and only adopted by the table.
+        day = F.col("published_day")
+        earliest = passing.where(day.isNotNull()).select(day).orderBy(day).head()
+        passing = passing.where(day.isNull() | (day >= (earliest[0] if earliest else None)))
+    return passing.select(*offered.columns)
 
 
 def daily_marks(sightings: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -146,15 +140,3 @@ def _by_load_day(sightings: DataFrame) -> DataFrame:
 
 def _passes_mark() -> Column:
     return F.isnull("mark") | (F.col("published_at") > F.col("mark"))
-
-
-def _outlet_after(source: str | None, mark: str | None, columns: Sequence[str]) -> Column:
-    wanted = F.col("source").eqNullSafe(source)
-    if mark is None:
-        return wanted
-    time = F.lit(mark).cast("timestamp_ntz")
-    if "published_day" in columns:
-        # The day is null in files that were written elsewhere and only adopted by the table.
-        day = F.col("published_day")
-        wanted &= day.isNull() | (day >= F.unix_date(time.cast("date")))
-    return wanted & (F.col("published_at") > time)

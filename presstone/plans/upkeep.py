@@ -8,7 +8,7 @@ by mistake, changes nothing.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstone import schemas
@@ -82,18 +82,29 @@ def merge_score_matches(
 ) -> None:
     """Keep, for every article, the first score that came within ``deadline`` of its first sighting.
 
-    Scores are remembered too, since they may be delivered ahead of their articles.
+    Scores are remembered too, since they may be delivered ahead of their articles. A batch reads
+    only those of the days on which its articles can be matched, however late the batch is.
     """
     usable = scores.dropna(subset=["link", "sentiment_score"])
+    usable = usable.withColumn("scored_day", _day_number(F.col("scored_at")))
     new_scores = warehouse.watched_scores.append(usable, load_id)
     seen = sightings.where(F.isnotnull("link")).withColumnRenamed("loaded_at", "first_seen")
     with staged(_first_seen(seen)) as arrived:
         known = _among(warehouse.score_matches.read(), _links_of(arrived, new_scores))
         with staged(_first_seen(arrived.unionByName(known.select(*arrived.columns)))) as touched:
-            matches = scores_in_time(touched, warehouse.watched_scores.read(), deadline)
+            first, last = touched.agg(
+                _day_number(F.min("first_seen")), _day_number(F.max("first_seen") + F.lit(deadline))
+            ).first()
+            timely = warehouse.watched_scores.read().where(F.col("scored_day").between(first, last))
+            matches = scores_in_time(touched, timely, deadline)
             warehouse.score_matches.upsert(matches, ARTICLE_KEY, load_id)
 
 
+def _day_number(time: Column) -> Column:
+    """Spark cannot skip Parquet row groups by a time without a zone, but it can by this number."""
+    return F.unix_date(time.cast("date"))
+
+
 def _links_of(articles: DataFrame, scores: DataFrame) -> DataFrame:
     return articles.select("link").union(scores.select("link")).distinct()
 

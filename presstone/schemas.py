@@ -47,6 +47,7 @@ LINK_LOOKUPS = _schema(
     lookup_id=_LONG, link=_TEXT, status=_FLAG, decoded_url=_TEXT, looked_up_at=_TIME
 )
 FETCHED_PAGES = _schema(fetch_id=_LONG, url=_TEXT, html=_TEXT, fetched_at=_TIME)
+DOWNLOADS = _schema(FETCHED_PAGES, outcome=_TEXT, error=_TEXT)
 WEB_PAGES = _schema(page_id=_LONG, url=_TEXT, html=_TEXT)
 MODEL_REPLIES = _schema(reply_id=_LONG, link=_TEXT, reply=_TEXT, error=_TEXT, replied_at=_TIME)
 TONE_WORDS = _schema(word=_TEXT, weight=_INT)
@@ -61,6 +62,7 @@ TRACKED_ARTICLES = _schema(ARTICLES, sightings=_LONG, first_seen=_TIME, last_see
 # Scores.
 SCORES = _schema(link=_TEXT, sentiment_score=_DOUBLE, scored_at=_TIME)
 SCORE_ATTEMPTS = _schema(SCORES, outcome=_TEXT, reply=_TEXT, error=_TEXT)
+WATCHED_SCORES = _schema(SCORES, scored_day=_INT)
 SCORE_MATCHES = _schema(
     source=_TEXT,
     link=_TEXT,

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,12 +35,19 @@ class Table:
     takes an optional ``load_id``: if a write with that id is already committed, nothing is
     computed or written, and the rows of that earlier write are returned. This is what lets a
     stopped job, or a replayed batch of a stream, simply run again.
+
+    With ``cluster_by``, every write gives each of its files a range of those columns. Articles are
+    revised while they are young, so in a table that is clustered by time an upsert finds its keys
+    in few files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, cluster_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.cluster_by = cluster_by
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -56,6 +63,10 @@ class Table:
         commit = None if load_id is None else self._commit(load_id)
         return self._scan([commit["written"]]) if commit else None
 
+    def rows_loaded(self, load_id: str | None = None) -> int:
+        """How many rows the write with this id, or else the latest write, added. No job runs."""
+        return (self._commit(load_id) or {}).get("rows", 0)
+
     def paths(self) -> list[str]:
         """The Parquet files and folders that hold the current rows."""
         commit = self._commit()
@@ -111,12 +122,12 @@ class Table:
         return self._load(rows, load_id, retain)
 
     def compact(self, *cluster_by: str) -> None:
-        """Rewrite the rows into evenly sized files, each with a range of the given columns.
+        """Rewrite the rows into evenly sized files.
 
-        Articles are revised while they are young. So in a table that is clustered by publication
-        time, an upsert finds its keys in few files.
+        They are clustered as the table is or, if it is not, by the given columns.
         """
-        self.replace(self.require().repartitionByRange(*cluster_by))
+        rows = self.require()
+        self.replace(rows if self.cluster_by else rows.repartitionByRange(*cluster_by))
 
     def point_at(self, *paths: str) -> None:
         """Make existing Parquet files or folders the table's rows, without copying them."""
@@ -135,10 +146,10 @@ class Table:
         if (earlier := self.loaded(load_id)) is not None:
             return earlier
         base = self._commit()
-        folder = self._write(rows)
+        folder, count = self._write(rows)
         written = self._scan([folder])
         retained = retain(base["paths"] if base else [], written)
-        self._publish(base, [*retained, folder], folder, load_id)
+        self._publish(base, [*retained, folder], folder, load_id, count)
         return written
 
     def _without(self, paths: list[str], outdated: DataFrame) -> list[str]:
@@ -149,16 +160,20 @@ class Table:
             return paths
         survivors = null_safe_join(self._scan(touched), outdated, outdated.columns, "left_anti")
         untouched = _apart_from(set(touched), files.input_files(stored), paths)
-        return [*untouched, self._write(survivors)]
+        return [*untouched, self._write(survivors)[0]]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(*map(files.literal, paths))
         return rows if paths else rows.limit(0)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        """The new folder that holds the rows, and their number."""
         folder = files.qualified(self.spark, f"{self.root}/data/{uuid.uuid4().hex}")
-        rows.select(*self.schema.names).to(self.schema).write.parquet(folder)
-        return folder
+        rows, counted = rows.select(*self.schema.names).to(self.schema), Observation()
+        if self.cluster_by:
+            rows = rows.repartitionByRange(*self.cluster_by)
+        rows.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+        return folder, counted.get["rows"]
 
     def _commit(self, load_id: str | None = None) -> dict | None:
         """The commit of a given load, or else the latest one."""
@@ -174,12 +189,13 @@ class Table:
         paths: list[str],
         written: str | None = None,
         load_id: str | None = None,
+        rows: int = 0,
     ) -> None:
         if self._commit() != base:
             raise ConcurrentWrite(self.root)
         version = base["version"] + 1 if base else 1
         suffix = "" if load_id is None else f"-{_digest(load_id)}"
-        commit = {"version": version, "paths": paths, "written": written, "load_id": load_id}
+        commit = dict(version=version, paths=paths, written=written, load_id=load_id, rows=rows)
         files.create_json(self.spark, f"{self.root}/commits/{version:010d}{suffix}.json", commit)
 
 

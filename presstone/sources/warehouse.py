@@ -10,6 +10,8 @@ from presstone import schemas
 from presstone.sources.scratch import scratch_folder
 from presstone.sources.tables import Table
 
+_BY_AGE = ("published_at", "link")
+
 
 class Warehouse:
     """All stored tables, each in a folder of its name under ``root``.
@@ -23,13 +25,15 @@ class Warehouse:
         self.tables: dict[str, Table] = {}
         locations = locations or {}
 
-        def table(name: str, schema: StructType) -> Table:
-            self.tables[name] = Table(spark, locations.get(name, f"{self.root}/{name}"), schema)
+        def table(name: str, schema: StructType, *cluster_by: str) -> Table:
+            folder = locations.get(name, f"{self.root}/{name}")
+            self.tables[name] = Table(spark, folder, schema, cluster_by)
             return self.tables[name]
 
-        # The layers, from sightings to reports.
+        # The layers, from downloads and sightings to reports.
+        self.downloads = table("downloads", schemas.DOWNLOADS)
         self.raw = table("raw", schemas.RAW)
-        self.bronze = table("bronze", schemas.ARTICLES)
+        self.bronze = table("bronze", schemas.ARTICLES, *_BY_AGE)
         self.silver = table("silver", schemas.ARTICLES)
         self.score_attempts = table("score_attempts", schemas.SCORE_ATTEMPTS)
         self.scores = table("scores", schemas.SCORES)
@@ -48,14 +52,14 @@ class Warehouse:
         self.check_results = table("check_results", schemas.CHECK_RESULTS)
         self.load_quality = table("load_quality", schemas.LOAD_QUALITY)
         self.outages = table("outages", schemas.OUTAGES)
-        self.score_matches = table("score_matches", schemas.SCORE_MATCHES)
+        self.score_matches = table("score_matches", schemas.SCORE_MATCHES, "first_seen", "link")
 
         # What the incremental jobs remember from one batch to the next.
-        self.tracked_articles = table("tracked_articles", schemas.TRACKED_ARTICLES)
+        self.tracked_articles = table("tracked_articles", schemas.TRACKED_ARTICLES, *_BY_AGE)
         self.report_articles = table("report_articles", schemas.ARTICLE_TONE)
         self.report_scores = table("report_scores", schemas.LINK_TONE)
         self.load_spells = table("load_spells", schemas.LOAD_SPELLS)
-        self.watched_scores = table("watched_scores", schemas.SCORES)
+        self.watched_scores = table("watched_scores", schemas.WATCHED_SCORES)
 
         # Backfills, estimates and learned word lists.
         self.archived_articles = table("archived_articles", schemas.ARCHIVED_ARTICLES)

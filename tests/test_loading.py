@@ -13,7 +13,15 @@ from presstone.plans import ingest, load
 from presstone.queries import ingestion
 from presstone.sources.inputs import Landing
 from tests import by_hand
-from tests.helpers import assert_records, assert_rows, at, frame, read_records, sighting
+from tests.helpers import (
+    assert_records,
+    assert_rows,
+    at,
+    frame,
+    read_records,
+    rows_scanned,
+    sighting,
+)
 from tests.made_up import awkward_tables, response, rss
 
 DATED = {"pubDate": "2026-01-05"}
@@ -106,9 +114,7 @@ def test_which_version_wins(raw):
     assert_records(current_articles(raw(*losers, *winners)), winners)
 
 
-@pytest.mark.parametrize("marks_in_filter", [64, 0], ids=["filter", "join"])
-def test_only_rows_after_the_mark_are_loaded(warehouse, raw, monkeypatch, marks_in_filter):
-    monkeypatch.setattr(incremental, "MAX_MARKS_IN_FILTER", marks_in_filter)
+def test_only_rows_after_the_mark_are_loaded(warehouse, raw):
     stored = [sighting("mark", at(5)), sighting("revised", at(4)), sighting(None, at(1))]
     load.load_incremental(warehouse.bronze, raw(*stored))
     loaded = [
@@ -125,17 +131,33 @@ def test_only_rows_after_the_mark_are_loaded(warehouse, raw, monkeypatch, marks_
     assert_records(reached, [sighting("at", at(5))])
 
 
-def test_a_daily_load_does_not_read_the_old_rows_of_raw(warehouse, raw):
-    old = [sighting("a", at(1)), sighting("b", None), sighting("c", at(2), source="npr")]
+@pytest.mark.parametrize("further_outlets", [0, 100])
+def test_a_daily_load_does_not_read_the_old_rows_of_raw(warehouse, raw, settings, further_outlets):
+    silent = [sighting("g", at(1), source=f"outlet {n}") for n in range(further_outlets)]
+    old = [sighting("a", at(1)), sighting("b", None), sighting("c", at(2), source="npr"), *silent]
     marks = [sighting("d", at(5, 12)), sighting("e", at(4), source="npr")]
     new = sighting("f", at(5, 13))
     for sightings in (old * 50, [*marks, new]):
         ingest.append_articles(warehouse.raw, raw(*sightings).coalesce(1))
 
-    passing = incremental.after_high_water_mark(warehouse.raw.read(), raw(*marks))
+    settings({"spark.sql.adaptive.enabled": False})
+    passing = incremental.after_high_water_mark(warehouse.raw.read(), raw(*marks, *silent))
+    assert rows_scanned(passing, "body") == 3
     assert [row.link for row in passing.collect()] == ["f"]
-    scan = passing._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == 3
+
+
+def test_a_daily_upsert_rewrites_only_recent_files_and_those_of_old_revisions(
+    warehouse, raw, settings
+):
+    settings({"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False})
+    january = {f"{d}/{h}": sighting(f"{d}/{h}", at(d, h)) for d in range(1, 32) for h in range(24)}
+    load.load_incremental(warehouse.bronze, raw(*january.values()))
+    before = set(warehouse.bronze.read().inputFiles())
+    links = ["3/7", *(f"{day}/{hour}" for day in (31, "new") for hour in range(24))]
+    february = {link: sighting(link, at(31) + timedelta(days=1)) for link in links}
+    load.load_incremental(warehouse.bronze, raw(*february.values()))
+    assert len(before) == 32 and len(before - set(warehouse.bronze.read().inputFiles())) <= 3
+    assert_records(warehouse.bronze.read(), (january | february).values())
 
 
 @pytest.mark.parametrize("seed", range(4))
