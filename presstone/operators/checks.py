@@ -25,16 +25,21 @@ class Check(ABC):
     column: str
 
     @abstractmethod
-    def violations(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        """What offends the check. Each value of ``within`` is checked as a table of its own."""
+    def violations(self, rows: DataFrame) -> DataFrame:
+        """What offends the check."""
 
-    def failures(self) -> Column:
-        """How many failures one row of ``violations`` stands for."""
-        return F.lit(1)
+    @abstractmethod
+    def counted_as(self) -> Column:
+        """The text under which a report counts a row, or null if the row cannot offend."""
+
+    @staticmethod
+    def failures(occurrences: Column) -> Column:
+        """How many failures so many rows that are counted under one text make."""
+        return occurrences
 
-    def _occurrences(self, rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    def _occurrences(self, rows: DataFrame) -> DataFrame:
         values = rows.where(F.isnotnull(self.column))
-        return values.groupBy(*within, self.column).agg(F.count("*").alias("occurrences"))
+        return values.groupBy(self.column).agg(F.count("*").alias("occurrences"))
 
 
 class RowCheck(Check):
@@ -44,9 +49,12 @@ class RowCheck(Check):
     def offends(self) -> Column:
         """Whether a row offends."""
 
-    def violations(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    def violations(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.offends())
 
+    def counted_as(self) -> Column:
+        return F.when(self.offends(), "")
+
 
 class NotNull(RowCheck):
     """The column has a value; empty text counts as one."""
@@ -83,8 +91,15 @@ class Unique(Check):
 
     name = "unique"
 
-    def violations(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        return self._occurrences(rows, within).where(F.col("occurrences") > 1)
+    def violations(self, rows: DataFrame) -> DataFrame:
+        return self._occurrences(rows).where(F.col("occurrences") > 1)
+
+    def counted_as(self) -> Column:
+        return F.col(self.column).cast("string")
+
+    @staticmethod
+    def failures(occurrences: Column) -> Column:
+        return (occurrences > 1).cast("long")
 
 
 @dataclass(frozen=True)
@@ -94,8 +109,15 @@ class AcceptedValues(Check):
     name = "accepted_values"
     values: Sequence[object]
 
-    def violations(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-        return self._occurrences(rows.where(~F.col(self.column).isin(*self.values)), within)
+    def violations(self, rows: DataFrame) -> DataFrame:
+        return self._occurrences(rows.where(~F.col(self.column).isin(*self.values)))
+
+    def counted_as(self) -> Column:
+        return F.when(~F.col(self.column).isin(*self.values), F.col(self.column).cast("string"))
+
+    @staticmethod
+    def failures(occurrences: Column) -> Column:
+        return (occurrences > 0).cast("long")
 
 
 @dataclass(frozen=True)
@@ -107,12 +129,12 @@ class Relationship(Check):
     parent: DataFrame
     parent_column: str
 
-    def violations(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    def violations(self, rows: DataFrame) -> DataFrame:
         known = self.parent.select(F.col(self.parent_column).alias(self.column)).distinct()
-        return self._occurrences(rows, within).join(known, self.column, "left_anti")
+        return self._occurrences(rows).join(known, self.column, "left_anti")
 
-    def failures(self) -> Column:
-        return F.col("occurrences")
+    def counted_as(self) -> Column:
+        return F.col(self.column).cast("string")
 
 
 @dataclass(frozen=True)
@@ -155,7 +177,8 @@ def row_violations(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
 def quality_report(suites: Sequence[Suite]) -> DataFrame:
     """One row per table and check, with its number of ``failures`` and a pass or fail ``status``.
 
-    All checks are one query, so each of them runs whatever the others find.
+    All checks are one query, so each of them runs whatever the others find. A table is scanned
+    once for all of its checks, and all tables share one aggregation.
     """
     declared = literal_rows(
         suites[0].rows.sparkSession,
@@ -167,24 +190,33 @@ def quality_report(suites: Sequence[Suite]) -> DataFrame:
         ],
         "table_name STRING, column_name STRING, check_name STRING, failures BIGINT",
     )
-    found = [failures for suite in suites for failures in _failures(suite)]
+    failures = F.when(F.bool_or("is_parent"), 0)
+    for kind in dict.fromkeys(type(check) for suite in suites for check in suite.checks):
+        failures = failures.when(F.col("check_name") == kind.name, kind.failures(F.count("*")))
+    counted = union_sources(values for suite in suites for values in _counted_values(suite))
+    found = counted.groupBy(*CHECK_KEY, "value").agg(failures.alias("failures")).drop("value")
     return (
-        union_sources([declared, *found])
+        declared.unionByName(found)
         .groupBy(*CHECK_KEY)
         .agg(F.sum("failures").alias("failures"))
         .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
     )
 
 
-def _failures(suite: Suite) -> Iterator[DataFrame]:
-    rows = suite.labelled_rows()
-    if row_checks := [check for check in suite.checks if isinstance(check, RowCheck)]:
-        yield row_violations(rows, row_checks).select(*CHECK_KEY, F.lit(1).alias("failures"))
+def _counted_values(suite: Suite) -> Iterator[DataFrame]:
+    """The ``value`` under which each check counts each row, and the values of the parent tables."""
+    each = (F.struct(*_labels(check), check.counted_as().alias("value")) for check in suite.checks)
+    own = suite.labelled_rows().select("table_name", F.inline(F.array(*each)))
+    yield own.where(F.isnotnull("value")).withColumn("is_parent", F.lit(False))
     for check in suite.checks:
-        if not isinstance(check, RowCheck):
-            failures = check.failures().alias("failures")
-            violations = check.violations(rows, within=["table_name"])
-            yield violations.select("table_name", *_labels(check), failures)
+        if isinstance(check, Relationship):
+            value = F.col(check.parent_column).try_cast(suite.rows.schema[check.column].dataType)
+            yield check.parent.select(
+                F.explode(F.lit(suite.table_names())).alias("table_name"),
+                *_labels(check),
+                value.cast("string").alias("value"),
+                F.lit(True).alias("is_parent"),
+            )
 
 
 def _labels(check: Check) -> tuple[Column, Column]:
