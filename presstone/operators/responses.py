@@ -99,22 +99,23 @@ def poll_overlap(responses: DataFrame) -> DataFrame:
 
     A feed lists only its latest entries. So an overlap of 0 after the first poll means that
     articles may have come and gone unseen, and one near 1 that the outlet is polled too often.
+    A poll without any link is such a gap too, and has a null overlap. ``fault`` names a reason why
+    some response of the poll was unusable, if one was.
     """
+    earliest = [F.min(column).alias(column) for column in ("fetched_at", "fault")]
     listed = stage(
-        list_entries(responses, "source", "batch_id", "fetched_at")
-        .where(F.isnotnull("link"))
+        responses.withColumn("link", F.explode_outer("entries.link"))
         .groupBy("source", "batch_id", "link")
-        .agg(F.min("fetched_at").alias("fetched_at"))
+        .agg(*earliest)
     )
-    polls = listed.groupBy("source", "batch_id").agg(
-        F.min("fetched_at").alias("fetched_at"), F.count("*").alias("links")
-    )
-    debuts = first_per_key(listed, ["source", "link"], ["fetched_at", "batch_id"])
+    polls = listed.groupBy("source", "batch_id").agg(*earliest, F.count("link").alias("links"))
+    linked = listed.where(F.isnotnull("link"))
+    debuts = first_per_key(linked, ["source", "link"], ["fetched_at", "batch_id"])
     new = debuts.groupBy("source", "batch_id").agg(F.count("*").alias("new_links"))
     return (
         polls.join(new, ["source", "batch_id"], "left")
         .fillna(0, ["new_links"])
-        .withColumn("overlap", 1 - F.col("new_links") / F.col("links"))
+        .withColumn("overlap", 1 - F.try_divide("new_links", "links"))
     )
 
 

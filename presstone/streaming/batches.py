@@ -1,12 +1,14 @@
 """Delivering a stream's batches to stored tables exactly once."""
 
+import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from presstone import schemas
+from presstone.sources.scratch import scratch_scope
 from presstone.sources.warehouse import Warehouse
 
 
@@ -20,13 +22,14 @@ def start_batches(
     """Call ``handle`` with each batch of new or updated rows, and with a load id for its writes.
 
     After a stop, Spark replays the batch that was under way. It gets the same load id, so every
-    table that it had already reached ignores it.
+    table that it had already reached ignores it. A batch leaves no scratch files behind.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The query's id lasts as long as its checkpoint, and so as long as its batch numbers.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{name}/{query_id}/{batch_id}")
+        with scratch_scope():
+            handle(batch, f"{name}/{query_id}/{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -56,3 +59,29 @@ def start_paired_batches(
         handle(new_sightings, batch.where("is_score").select(*schemas.SCORES.names), load_id)
 
     return start_batches(warehouse, name, both, split, interval)
+
+
+def when_idle(spark: SparkSession, query: StreamingQuery, act: Callable[[], object]) -> None:
+    """Call ``act``, from another thread, whenever this run of a query reports that nothing came.
+
+    Spark reports that every ten seconds, by ``spark.sql.streaming.noDataProgressEventInterval``.
+    """
+    run_id = str(query.runId)
+
+    class IdleListener(StreamingQueryListener):
+        def onQueryStarted(self, event) -> None:
+            pass
+
+        def onQueryProgress(self, event) -> None:
+            pass
+
+        def onQueryIdle(self, event) -> None:
+            if str(event.runId) == run_id:
+                # Work on the listeners' own thread would hold up the events that it waits for.
+                threading.Thread(target=act).start()
+
+        def onQueryTerminated(self, event) -> None:
+            if str(event.runId) == run_id:
+                spark.streams.removeListener(self)
+
+    spark.streams.addListener(IdleListener())

@@ -6,6 +6,7 @@ must be computed, or Spark would not save its state, and writing the same totals
 """
 
 import functools
+import threading
 from collections.abc import Callable, Collection
 from datetime import datetime, timedelta
 
@@ -18,7 +19,7 @@ from presstone.operators.versions import ARTICLE_KEY
 from presstone.outlets import OUTLETS
 from presstone.plans.upkeep import SCORE_DEADLINE, merge_score_matches
 from presstone.sources.warehouse import Warehouse
-from presstone.streaming.batches import start_batches, start_paired_batches
+from presstone.streaming.batches import start_batches, start_paired_batches, when_idle
 
 
 def quality_monitor_stream(
@@ -45,21 +46,33 @@ def feed_outages_stream(
 ) -> StreamingQuery:
     """Keep the table of outages current: past silences, and those that last until ``clock``.
 
-    The warning limit shapes the stream's state, so it must stay the same across restarts.
+    When all outlets fall silent no batch comes, so the table is also replaced as a run starts and
+    while it is idle. The warning limit shapes the stream's state, so it must stay the same across
+    restarts.
     """
+    one_writer = threading.Lock()
+
+    def publish() -> None:
+        with one_writer:
+            if warehouse.load_spells.exists():
+                publish_outages(warehouse, clock(), limits)
 
     def handle(updated: DataFrame, _: str) -> None:
         warehouse.load_spells.upsert(updated, ["source", "period"])
-        publish_outages(warehouse, clock(), limits)
+        publish()
 
+    publish()
     spells = load_spells(sightings, limits)
-    return start_batches(warehouse, "feed_outages", spells, handle, interval)
+    query = start_batches(warehouse, "feed_outages", spells, handle, interval)
+    if interval:
+        when_idle(warehouse.spark, query, publish)
+    return query
 
 
 def publish_outages(
     warehouse: Warehouse, clock: datetime, limits: AgeLimits = AgeLimits()
 ) -> DataFrame:
-    """Replace the outages as of a clock. Call it after a run in which no outlet delivered."""
+    """Replace the outages as of a clock."""
     return warehouse.outages.replace(outages(warehouse.load_spells.read(), clock, limits))
 
 

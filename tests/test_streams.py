@@ -2,10 +2,12 @@
 
 import os
 import random
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from presstone import schemas
 from presstone.operators.extraction import conform_articles
 from presstone.queries import loads_sql, streams_sql
 from presstone.queries.scenario import HISTORY_CLOCK
@@ -14,7 +16,15 @@ from presstone.sources.inputs import INPUT_SCHEMAS, Inputs, read_stream
 from presstone.sources.tables import Table
 from presstone.streaming import articles, monitors, tone
 from tests import by_hand
-from tests.helpers import assert_matches_sql, assert_records, read_landed, read_records
+from tests.helpers import (
+    assert_matches_sql,
+    assert_records,
+    at,
+    read_landed,
+    read_records,
+    sighting,
+    staged_folders,
+)
 from tests.made_up import write_records
 
 PARTS = 3
@@ -73,7 +83,7 @@ def run_with_stops(monkeypatch):
             try:
                 start().awaitTermination()
                 break
-            except StreamingQueryException as error:
+            except (StreamingQueryException, InterruptedError) as error:
                 assert "planned stop" in str(error)
         assert stopped
 
@@ -156,6 +166,44 @@ def test_feed_outages(warehouse, awkward_dir, feed, run_with_stops):
     assert_matches_sql(warehouse.outages.read(), awkward_dir, streams_sql.FEED_OUTAGES_STREAM)
 
 
+def daily_sightings(spark, folder, days):
+    folder.mkdir()
+    for day in range(1, days + 1):
+        file = folder / f"{day}.parquet"
+        write_records(file, schemas.SIGHTINGS, [sighting(str(day), at(day), at(day))])
+        os.utime(file, (day + 1e9, day + 1e9))
+    return read_stream(spark, str(folder), schemas.SIGHTINGS, files_per_batch=1)
+
+
+def test_a_restart_without_new_files_reports_the_silence(spark, warehouse, tmp_path):
+    stream = daily_sightings(spark, tmp_path / "raw", 1)
+    monitors.feed_outages_stream(warehouse, stream, lambda: at(1, 1)).awaitTermination()
+    assert warehouse.outages.read().isEmpty()
+    monitors.feed_outages_stream(warehouse, stream, lambda: at(7)).awaitTermination()
+    assert [row.silent_hours for row in warehouse.outages.read().collect()] == [144]
+
+
+def test_an_idle_stream_reports_the_silence(spark, warehouse, tmp_path, settings):
+    settings({"spark.sql.streaming.noDataProgressEventInterval": "2s"})
+    stream, now = daily_sightings(spark, tmp_path / "raw", 1), [at(1, 1)]
+    query = monitors.feed_outages_stream(warehouse, stream, lambda: now[0], interval="1 second")
+    try:
+        query.processAllAvailable()
+        now[0], deadline = at(7), time.monotonic() + 60
+        while warehouse.outages.read().isEmpty():
+            assert time.monotonic() < deadline
+    finally:
+        query.stop()
+
+
+def test_batches_leave_no_scratch_folders(spark, warehouse, tmp_path):
+    before = staged_folders(spark)
+    stream = daily_sightings(spark, tmp_path / "raw", 10)
+    articles.load_incremental_stream(warehouse, stream).awaitTermination()
+    assert warehouse.bronze.version() == warehouse.bronze.read().count() == 10
+    assert staged_folders(spark) == before
+
+
 def test_quality_monitor(warehouse, awkward_dir, feed, run_with_stops):
     raw = feed("raw_articles")
     run_with_stops(lambda: monitors.quality_monitor_stream(warehouse, raw.stream), raw)
