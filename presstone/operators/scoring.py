@@ -9,6 +9,7 @@ from presstone.functions.times import day_of
 from presstone.operators.joins import salted_join
 from presstone.operators.keyed import first_per_key
 from presstone.operators.versions import latest_per_link, text_order
+from presstone.sources.scratch import stage
 
 REPLY_ORDER = ("replied_at", "reply_id")
 
@@ -19,6 +20,17 @@ def unscored_articles(articles: DataFrame, scores: DataFrame) -> DataFrame:
     return articles.join(scored_links, "link", "left_anti").select(*articles.columns)
 
 
+def unscored_sightings(sightings: DataFrame, scores: DataFrame) -> DataFrame:
+    """``unscored_articles`` for rows with bulky text and repeated links.
+
+    The pending links are found from the keys alone. While they are few, no text is shuffled for
+    this step, and only the pending text reaches the next one. Rows without a link stay.
+    """
+    key = F.struct("link").alias("_link")
+    pending = stage(unscored_articles(sightings.select("link").distinct(), scores)).select(key)
+    return salted_join(sightings.select("*", key), pending, "_link", "left_semi").drop("_link")
+
+
 def links_not_among(batch: DataFrame, history: DataFrame) -> DataFrame:
     """``unscored_articles`` for a batch with one row per link and a much longer history.
 

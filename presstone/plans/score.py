@@ -1,5 +1,6 @@
 """Scoring the articles that have no score yet, and repairing the score table."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,6 +11,7 @@ from presstone import schemas
 from presstone.functions.times import instant
 from presstone.operators.calls import Service
 from presstone.operators.joins import salted_join
+from presstone.operators.score_audits import stale_scores
 from presstone.operators.scoring import (
     as_excerpts,
     attempts_per_link,
@@ -18,6 +20,7 @@ from presstone.operators.scoring import (
     removed_scores,
     replies_until_scored,
     unscored_articles,
+    unscored_sightings,
     valid_scores,
 )
 from presstone.operators.versions import union_sources
@@ -68,18 +71,30 @@ def score_prompts(
     The replies are stored before anything is made of them. So the scorer runs once although both
     scores and rejects come from it, and a run that is repeated with its ``load_id`` pays nothing.
     """
-    scorer = as_scorer(scorer)
-    parts = scorer.instalments
-    if parts == 1:
-        return _record(warehouse, judge_replies(scorer.ask(prompts)), load_id)
     attempts = []
-    # A link's part depends on the link alone, so a resumed run finds the same parts.
-    numbered = prompts.withColumn("part", F.pmod(F.xxhash64("link"), parts))
-    with staged(numbered.repartitionByRange("part", "link")) as stored:
-        for part in range(parts):
-            replies = scorer.ask(stored.where(F.col("part") == part).drop("part"))
-            part_id = load_id and f"{load_id}/{part}-of-{parts}"
-            attempts.append(_record(warehouse, judge_replies(replies), part_id).attempts)
+    for run, part_id in _ask_in_instalments(warehouse, prompts, scorer, load_id):
+        append_scores(warehouse.scores, run.scores, part_id)
+        attempts.append(run.attempts)
+    return ScoringRun(union_sources(attempts))
+
+
+def rescore_stale_articles(
+    warehouse: Warehouse, scorer: Scorer | Service, clock: datetime, load_id: str | None = None
+) -> ScoringRun:
+    """Score the current version of each link that was revised after its last score.
+
+    The scorer is asked once per stale link. A good answer replaces all of that link's stored rows
+    in one commit, so a stop leaves a link with its old rows or its new one. A link that fails keeps
+    its old rows and is among the rejects.
+    """
+    sightings = warehouse.raw.require()
+    stale = stage(stale_scores(sightings, warehouse.scores.read()).select("link").distinct())
+    prompts = link_prompts(salted_join(as_excerpts(sightings), stale, "link", "left_semi"))
+    attempts = []
+    for run, part_id in _ask_in_instalments(warehouse, _stamped(prompts, clock), scorer, load_id):
+        if not run.scores.isEmpty():
+            warehouse.scores.upsert(run.scores, ["link"], part_id)
+        attempts.append(run.attempts)
     return ScoringRun(union_sources(attempts))
 
 
@@ -118,7 +133,9 @@ def score_from_reply_log(
     Returns each link's attempts and status. Every reply that is used is stored as an attempt.
     """
     pending = _pending_links(articles, warehouse.scores)
-    run = _record(warehouse, _stamped(replies_until_scored(pending, replies), clock))
+    used = _stamped(replies_until_scored(pending, replies), clock)
+    run = ScoringRun(warehouse.score_attempts.append(used))
+    append_scores(warehouse.scores, run.scores)
     return attempts_per_link(pending, run.attempts)
 
 
@@ -140,10 +157,8 @@ def _pending_links(articles: DataFrame, scores: Table) -> DataFrame:
 
 
 def _pending_prompts(articles: DataFrame, scores: Table) -> DataFrame:
-    """Find the pending links first. While they are few, no other article's text is shuffled."""
     if scores.exists():
-        pending = _pending_links(articles, scores)
-        articles = salted_join(as_excerpts(articles), pending, "link", "left_semi")
+        articles = unscored_sightings(as_excerpts(articles), scores.read())
     return link_prompts(articles)
 
 
@@ -151,7 +166,23 @@ def _stamped(rows: DataFrame, clock: datetime) -> DataFrame:
     return rows.withColumn("scored_at", instant(clock))
 
 
-def _record(warehouse: Warehouse, attempts: DataFrame, load_id: str | None = None) -> ScoringRun:
-    run = ScoringRun(warehouse.score_attempts.append(attempts, load_id))
-    append_scores(warehouse.scores, run.scores, load_id)
-    return run
+def _ask_in_instalments(
+    warehouse: Warehouse, prompts: DataFrame, scorer: Scorer | Service, load_id: str | None
+) -> Iterator[tuple[ScoringRun, str | None]]:
+    """The stored attempts of each instalment, with its load id, before the next one is asked."""
+    scorer = as_scorer(scorer)
+
+    def ask(some: DataFrame, part_id: str | None) -> tuple[ScoringRun, str | None]:
+        judged = judge_replies(scorer.ask(some))
+        return ScoringRun(warehouse.score_attempts.append(judged, part_id)), part_id
+
+    parts = scorer.instalments
+    if parts == 1:
+        yield ask(prompts, load_id)
+        return
+    # A link's part depends on the link alone, so a resumed run finds the same parts.
+    numbered = prompts.withColumn("part", F.pmod(F.xxhash64("link"), parts))
+    with staged(numbered.repartitionByRange("part", "link")) as stored:
+        for part in range(parts):
+            part_id = load_id and f"{load_id}/{part}-of-{parts}"
+            yield ask(stored.where(F.col("part") == part).drop("part"), part_id)

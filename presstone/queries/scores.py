@@ -3,8 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from presstone.operators import score_audits, scoring
+from presstone.operators.joins import salted_join
 from presstone.operators.versions import current_articles
 from presstone.plans import score
 from presstone.queries.scenario import (
@@ -21,13 +23,13 @@ from presstone.sources.warehouse import Warehouse
 def unscored_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that still wait for a score."""
     sightings, scores = stored_history(spark, data_dir)
-    return scoring.unscored_articles(current_articles(sightings), scores)
+    return current_articles(scoring.unscored_sightings(sightings, scores))
 
 
 def build_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text to send to the tone model for each unscored link."""
     sightings, scores = stored_history(spark, data_dir)
-    return scoring.unscored_articles(scoring.link_prompts(sightings), scores)
+    return scoring.link_prompts(scoring.unscored_sightings(scoring.as_excerpts(sightings), scores))
 
 
 def parse_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +82,22 @@ def stale_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_audits.stale_scores(*stored_history(spark, data_dir))
 
 
+def rescore_stale_articles(
+    spark: SparkSession, data_dir: str, clock: datetime = RUN_CLOCK
+) -> DataFrame:
+    """The score table after the word list has rescored the revised articles.
+
+    ``rows_replaced`` counts the stored rows that a new one replaced, and is 0 for a kept row.
+    """
+    warehouse = warehouse_with_history(spark, data_dir)
+    before = warehouse.scores.read()
+    scorer = WordListScorer(Inputs(spark, data_dir).read("tone_words"))
+    rescored = score.rescore_stale_articles(warehouse, scorer, clock).scores
+    counts = before.groupBy("link").agg(F.count("*").alias("rows_replaced"))
+    replaced = counts.join(rescored.select("link"), "link")
+    return salted_join(warehouse.scores.read(), replaced, "link", "left").fillna(0, "rows_replaced")
+
+
 def scoring_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per outlet and day, the share of articles with a score and the median wait for it."""
     return score_audits.scoring_coverage_daily(*stored_history(spark, data_dir))

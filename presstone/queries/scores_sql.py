@@ -82,6 +82,15 @@ SELECT source, link, last_scored_at, a.headline AS scored_headline, b.headline A
 FROM scored a JOIN silver b USING (source, link)
 WHERE body_changed OR a.headline IS DISTINCT FROM b.headline"""
 
+RESCORE_STALE_ARTICLES = f"""
+WITH stale AS ({STALE_SCORES}),
+replaced AS (
+    SELECT link, count(*) AS rows_replaced FROM article_scores SEMI JOIN stale USING (link)
+    GROUP BY link
+)
+SELECT *, 0::BIGINT AS rows_replaced FROM article_scores ANTI JOIN stale USING (link)
+UNION ALL SELECT * FROM ({SCORE_ARTICLES}) JOIN replaced USING (link)"""
+
 SCORING_COVERAGE_DAILY = f"""
 WITH {LAYERS},
 first_scored AS (
