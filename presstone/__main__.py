@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 
 from presstone.learning.tone_model import ToneModel
 from presstone.operators.extraction import ExtractionRules
+from presstone.operators.fetchers import PacedFetcher
+from presstone.outlets import OUTLETS
 from presstone.plans import publish
 from presstone.plans.gates import GateFailure
-from presstone.plans.refresh import CHECKS_LAST, GATED, STAGES, Refresh
+from presstone.plans.refresh import CHECKS_LAST, GATED, MANUAL, STAGES, Refresh
 from presstone.scorers import FunctionScorer, HostedModel, RecordedReplies, Scorer, WordListScorer
 from presstone.session import session_builder
 from presstone.sources.inputs import Inputs
 from presstone.sources.tables import MissingTable
 from presstone.sources.warehouse import Warehouse
+from presstone.sources.web import WebClient
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -42,6 +45,7 @@ def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     inputs = Inputs(warehouse.spark, options.inputs)
+    fetcher = PacedFetcher(WebClient().get, options.per_host, options.pause_seconds)
     refresh = Refresh(
         warehouse,
         inputs.landing(),
@@ -50,6 +54,8 @@ def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
         rules=ExtractionRules(salvage_feeds=options.salvage_feeds),
         allowance=timedelta(hours=options.allowance_hours),
         quarantine=options.quarantine,
+        sources=options.outlets,
+        fetcher=fetcher if options.download else None,
     )
     return refresh.run(options.stages)
 
@@ -81,6 +87,11 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     option("--clock", required=True, type=datetime.fromisoformat, help="repeat it to resume a run")
     option("--stages", nargs="+", choices=STAGES, default=GATED, help="run only these stages")
     option("--checks-last", dest="stages", action="store_const", const=CHECKS_LAST)
+    option("--manual", dest="stages", action="store_const", const=MANUAL, help="run without gates")
+    option("--outlets", nargs="+", choices=OUTLETS, help="extract only these outlets")
+    option("--download", action="store_true", help="download the linked pages that are missing")
+    option("--per-host", type=int, default=1, help="requests to one host at a time")
+    option("--pause-seconds", type=float, default=1, help="the wait after each of those requests")
     option("--quarantine", action="store_true", help="set aside rows that would fail a check")
     option("--salvage-feeds", action="store_true", help="keep the whole items of broken feeds")
     option("--allowance-hours", type=float, default=0, help="how late an article may arrive")

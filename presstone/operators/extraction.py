@@ -10,7 +10,7 @@ from presstone.functions.markup import unescape_html
 from presstone.operators.paging import RESULT_LIMIT, search_results
 from presstone.operators.responses import from_outlets, list_entries
 from presstone.operators.salvage import recover_entries
-from presstone.operators.scraping import scraped_entries
+from presstone.operators.scraping import resolve_links, scraped_entries
 from presstone.operators.versions import union_sources
 from presstone.outlets import (
     CONTENT_API,
@@ -53,22 +53,34 @@ def extract_articles(
 
     Each format reads ``responses`` for itself, so pass them staged rather than as a lazy parse.
     """
-
-    def entries_of(own: DataFrame) -> DataFrame:
-        return conform_articles(list_entries(own, "payload_id", "source"))
-
-    def feed_entries(own: DataFrame) -> DataFrame:
-        if not rules.salvage_feeds:
-            return entries_of(own)
-        return entries_of(own).unionByName(conform_articles(recover_entries(own).where("complete")))
-
     readers = {
-        CONTENT_API: entries_of,
+        CONTENT_API: _entries_of,
         SEARCH_API: lambda own: conform_articles(search_results(own, rules.result_limit)),
-        RSS_FEED: lambda own: decode_teasers(feed_entries(own)),
-        LINKED_FEED: lambda own: scraped_entries(feed_entries(own), lookups, pages),
+        RSS_FEED: lambda own: decode_teasers(_feed_entries(own, rules)),
+        LINKED_FEED: lambda own: scraped_entries(_feed_entries(own, rules), lookups, pages),
     }
-    return union_sources(
-        readers[used](responses.where(from_outlets(delivering(used, outlets=rules.outlets))))
-        for used in sorted(set(rules.outlets.values()))
-    )
+    formats = sorted(set(rules.outlets.values()))
+    return union_sources(readers[used](_in_format(responses, used, rules)) for used in formats)
+
+
+def linked_urls(
+    responses: DataFrame, lookups: DataFrame, rules: ExtractionRules = ExtractionRules()
+) -> DataFrame:
+    """The ``url`` of each page that the articles of these responses need, once per link."""
+    entries = _feed_entries(_in_format(responses, LINKED_FEED, rules), rules)
+    return resolve_links(entries, lookups).select(F.col("decoded_url").alias("url"))
+
+
+def _in_format(responses: DataFrame, used: str, rules: ExtractionRules) -> DataFrame:
+    return responses.where(from_outlets(delivering(used, outlets=rules.outlets)))
+
+
+def _entries_of(responses: DataFrame) -> DataFrame:
+    return conform_articles(list_entries(responses, "payload_id", "source"))
+
+
+def _feed_entries(feeds: DataFrame, rules: ExtractionRules) -> DataFrame:
+    if not rules.salvage_feeds:
+        return _entries_of(feeds)
+    salvaged = conform_articles(recover_entries(feeds).where("complete"))
+    return _entries_of(feeds).unionByName(salvaged)

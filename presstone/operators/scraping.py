@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from presstone.functions.markup import extract_main_text
 from presstone.functions.times import day_of
-from presstone.operators.calls import Service, call_service
+from presstone.operators.calls import Service
+from presstone.operators.fetchers import Fetcher, as_fetcher
 from presstone.operators.joins import salted_join
 from presstone.operators.keyed import first_per_key, highest_first, latest_first
 from presstone.sources.scratch import stage
@@ -83,32 +84,27 @@ def resolved_urls(lookups: DataFrame) -> DataFrame:
     return _successful(lookups).select(F.col("decoded_url").alias("url")).distinct()
 
 
-def fetch_pages(
-    urls: DataFrame, web: DataFrame | Service, tasks: int | None = None, threads: int = 8
-) -> DataFrame:
+def fetch_pages(urls: DataFrame, web: DataFrame | Fetcher | Service) -> DataFrame:
     """The ``html`` of each distinct ``url``, with an ``outcome``: ok, empty or missing.
 
-    ``web`` is either a table of downloads or a function from URL to HTML. The function returns
-    None, or raises, for a page that cannot be had; it runs in ``tasks`` tasks of ``threads``
-    threads each. URLs are spread evenly rather than by host, since one publisher may hold most of
-    them, and the pages are written at once, so using the result never downloads them again.
+    ``web`` is either a table of downloads, or a fetcher. A fetcher adds the outcome failed and the
+    ``error`` behind it. Its pages are written at once, so using them never downloads them again.
     """
-    urls = urls.select("url").distinct()
-    if isinstance(web, DataFrame):
-        latest = first_per_key(
-            web.withColumn("html", F.coalesce("html", F.lit(""))),
-            ["url"],
-            [~_has_html(), *_latest_download()],
-        )
-        fetched = urls.join(latest, "url", "left")
-    else:
-        tasks = tasks or urls.sparkSession.sparkContext.defaultParallelism
-        page = call_service(web, F.col("url"), threads)["answer"]
-        fetched = stage(urls.repartition(tasks, "url").select("url", page.alias("html")))
+    urls = stage(urls.select("url").distinct())
+    if not isinstance(web, DataFrame):
+        fetched = as_fetcher(web).fetch(urls.withColumn("attempt", F.lit(1)))
+        return stage(fetched.select("url", "outcome", _html_if_any(), "error"))
+    wanted = salted_join(web, urls, "url", "left_semi").fillna("", "html")
+    latest = first_per_key(wanted, ["url"], [~_has_html(), *_latest_download()])
     outcome = F.when(_has_html(), "ok").when(F.isnull("html"), "missing").otherwise("empty")
-    return fetched.select(
-        "url", outcome.alias("outcome"), F.when(_has_html(), F.col("html")).alias("html")
-    )
+    return urls.join(latest, "url", "left").select("url", outcome.alias("outcome"), _html_if_any())
+
+
+def urls_without_page(urls: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each distinct ``url`` for which no download has a page, and the number of its next ``attempt``."""
+    tried = pages.groupBy("url").agg(F.count("*").alias("tries"), F.max(_has_html()).alias("has_page"))
+    waiting = urls.select("url").distinct().join(tried, "url", "left").where("has_page IS NOT TRUE")
+    return waiting.select("url", (F.zeroifnull("tries") + 1).alias("attempt"))
 
 
 def _successful(lookups: DataFrame) -> DataFrame:
@@ -119,5 +115,9 @@ def _has_html() -> Column:
     return F.col("html") != ""
 
 
+def _html_if_any() -> Column:
+    return F.when(_has_html(), F.col("html")).alias("html")
+
+
 def _latest_download() -> list[Column]:
     return [latest_first("fetched_at"), highest_first("fetch_id")]

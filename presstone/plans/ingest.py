@@ -1,5 +1,6 @@
 """Filling the raw table from landed responses, and backfilling from saved feeds."""
 
+import functools
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass, replace
@@ -10,7 +11,14 @@ from pyspark.sql import functions as F
 
 from presstone import schemas
 from presstone.functions.times import instant
-from presstone.operators.extraction import ExtractionRules, decode_teasers, extract_articles
+from presstone.operators.calls import Service
+from presstone.operators.extraction import (
+    ExtractionRules,
+    decode_teasers,
+    extract_articles,
+    linked_urls,
+)
+from presstone.operators.fetchers import Fetcher, as_fetcher
 from presstone.operators.incremental import with_published_day
 from presstone.operators.responses import (
     from_outlets,
@@ -20,6 +28,7 @@ from presstone.operators.responses import (
     parse_responses,
     rejected_responses,
 )
+from presstone.operators.scraping import urls_without_page
 from presstone.operators.versions import latest_per_link_source
 from presstone.sources.feed_files import read_feed_files
 from presstone.sources.inputs import Landing
@@ -32,15 +41,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Load:
-    """The rows that one load added to the raw table, and how many came from each outlet."""
+    """The rows that one load added to the raw table, and the outlets that it was asked for."""
 
     articles: DataFrame
-    rows_by_source: dict[str, int]
+    total_rows: int
+    sources: Collection[str]
 
-    @property
-    def total_rows(self) -> int:
-        """The rows of all outlets together."""
-        return sum(self.rows_by_source.values())
+    @functools.cached_property
+    def rows_by_source(self) -> dict[str, int]:
+        """How many of the rows came from each outlet."""
+        counted = dict(rows_per_source(self.articles).collect())
+        return {source: counted.get(source, 0) for source in self.sources}
 
 
 def ingest(
@@ -50,11 +61,14 @@ def ingest(
     rules: ExtractionRules = ExtractionRules(),
     sources: Collection[str] | None = None,
     load_id: str | None = None,
+    fetcher: Fetcher | Service | None = None,
 ) -> Load:
     """Append the articles in the landed responses to raw, and their rejects to the quarantine.
 
-    ``sources`` limits the job to some outlets. Every response is parsed once. One that raw already
-    has articles from is not appended again, so the landings of two runs may overlap.
+    ``sources`` limits the job to some outlets. With a ``fetcher``, it first downloads the linked
+    pages that it lacks. Every response is parsed once. An entry that raw already has is not appended
+    again, so the landings of two runs may overlap, and an entry whose page failed is made up for by
+    a later run.
     """
     payloads = landing.payloads
     if sources is not None:
@@ -65,16 +79,43 @@ def ingest(
     if appended is None:
         with staged(parse_responses(payloads, rules.outlets)) as responses:
             quarantine_responses(warehouse, responses, load_id)
-            articles = extract_articles(responses, landing.lookups, landing.pages, rules)
-            fresh = with_published_day(_not_yet_in(warehouse.raw, articles, responses))
-            appended = warehouse.raw.append(fresh.withColumn("loaded_at", instant(clock)), load_id)
-
-    counted = dict(appended.groupBy("source").count().collect())
-    load = Load(appended, {source: counted.get(source, 0) for source in rules.outlets})
-    log.info("Loaded %d articles: %s", load.total_rows, load.rows_by_source)
+            if fetcher is not None:
+                urls = linked_urls(responses, landing.lookups, rules)
+                download_pages(warehouse, urls, fetcher, clock, landing.pages, load_id)
+            pages = _known_pages(warehouse, landing.pages)
+            articles = extract_articles(responses, landing.lookups, pages, rules)
+            fresh = _not_yet_in(warehouse.raw, articles, responses, "position")
+            stamped = with_published_day(fresh).withColumn("loaded_at", instant(clock))
+            appended = warehouse.raw.append(stamped, load_id)
+
+    load = Load(appended, warehouse.raw.rows_loaded(load_id), rules.outlets)
+    log.info("Loaded %d articles", load.total_rows)
     return load
 
 
+def download_pages(
+    warehouse: Warehouse,
+    urls: DataFrame,
+    fetcher: Fetcher | Service,
+    clock: datetime,
+    landed: DataFrame | None = None,
+    load_id: str | None = None,
+) -> DataFrame:
+    """Request, once, each ``url`` that has no page among the stored or the ``landed`` downloads.
+
+    Every download is stored, with its ``outcome`` and ``error``, and these rows are returned. A URL
+    that gave no page is requested again by the next run.
+    """
+    if (earlier := warehouse.downloads.loaded(load_id)) is not None:
+        return earlier
+    known = _known_pages(warehouse, landed)
+    last_id = known.agg(F.max("fetch_id")).first()[0] or 0
+    stamps = {"fetch_id": F.monotonically_increasing_id() + last_id + 1, "fetched_at": instant(clock)}
+    with staged(urls_without_page(urls, known)) as requests:
+        fetched = as_fetcher(fetcher).fetch(requests)
+        return warehouse.downloads.append(fetched.withColumns(stamps), load_id)
+
+
 def quarantine_responses(
     warehouse: Warehouse, responses: DataFrame, load_id: str | None = None
 ) -> DataFrame:
@@ -108,13 +149,18 @@ def ingest_feed_files(warehouse: Warehouse, archive: str) -> DataFrame:
         return warehouse.archived_articles.replace(articles)
 
 
-def _not_yet_in(table: Table, rows: DataFrame, responses: DataFrame) -> DataFrame:
-    """The rows whose response has none in the table.
+def _known_pages(warehouse: Warehouse, landed: DataFrame | None) -> DataFrame:
+    own = warehouse.downloads.read().select(*schemas.FETCHED_PAGES.names)
+    return own if landed is None else landed.select(*own.columns).unionByName(own)
+
+
+def _not_yet_in(table: Table, rows: DataFrame, responses: DataFrame, *within: str) -> DataFrame:
+    """The rows that the table lacks, by their response and the columns ``within`` it.
 
     Row groups of older responses are skipped, and without any overlap the rows are not shuffled.
     """
     if not table.exists():
         return rows
-    lowest = responses.agg(F.min("payload_id")).scalar()
-    known = table.read().where(F.col("payload_id") >= lowest).select("payload_id").distinct()
-    return rows if known.isEmpty() else rows.join(known, "payload_id", "left_anti")
+    key, lowest = ["payload_id", *within], responses.agg(F.min("payload_id")).scalar()
+    known = table.read().where(F.col("payload_id") >= lowest).select(*key)
+    return rows if known.isEmpty() else rows.join(known, key, "left_anti")

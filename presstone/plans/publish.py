@@ -1,13 +1,16 @@
 """Rebuilding the derived tables in full, and reconciling them with each other."""
 
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presstone.functions.times import instant
 from presstone.operators import reports
 from presstone.operators.versions import union_sources
 from presstone.plans.load import build_silver, load_in_full
+from presstone.sources.scratch import staged
 from presstone.sources.warehouse import Warehouse
 
 LAYERS = ("bronze", "silver", "gold")
@@ -17,13 +20,14 @@ MAIN_TABLES = ("raw", "bronze", "silver", "scores", "gold_articles", "gold_daily
 def build_gold(warehouse: Warehouse) -> DataFrame:
     """Replace the scored articles and both reports, and return the scored articles.
 
-    The join is written once; the reports read just three of its columns back.
+    The join is written once; three of its columns are read back, once, for both reports.
     """
     scored = reports.articles_scored(warehouse.silver.require(), warehouse.scores.read())
     scored = warehouse.gold_articles.replace(scored)
-    tone = reports.daily_tone_of_scored(scored)
-    warehouse.gold_daily.replace(reports.sentiment_by_source_daily(tone))
-    warehouse.gold_total.replace(reports.sentiment_by_source_total(tone))
+    with staged(reports.daily_tone_of_scored(scored)) as tone:
+        # One row per outlet and day is little enough for one task, which spares the shuffles.
+        warehouse.gold_daily.replace(reports.sentiment_by_source_daily(tone.coalesce(1)))
+        warehouse.gold_total.replace(reports.sentiment_by_source_total(tone.coalesce(1)))
     return scored
 
 
@@ -65,6 +69,33 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     return counts.join(means, "source", "left")
 
 
+def run_summary(warehouse: Warehouse, clock: datetime) -> DataFrame:
+    """Per outlet in raw: what the run at this clock appended and scored, and the stored totals."""
+    is_appended = F.isnotnull("payload_id") & (F.col("loaded_at") == instant(clock))
+    raw = warehouse.raw.read().groupBy("source").agg(F.count_if(is_appended).alias("rows_appended"))
+    attempts = warehouse.score_attempts.read().where(F.col("scored_at") == instant(clock))
+    silver = (
+        warehouse.silver.read()
+        .join(attempts.where(F.isnotnull("sentiment_score")), "link", "left")
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("silver_rows"),
+            F.count("sentiment_score").alias("new_scores"),
+            F.avg("sentiment_score").alias("new_avg_score"),
+        )
+    )
+    figures = raw.join(silver, "source", "left").join(warehouse.gold_total.read(), "source", "left")
+    return figures.fillna(0, ["silver_rows", "total_articles", "new_scores"]).select(
+        "source",
+        "rows_appended",
+        "silver_rows",
+        "total_articles",
+        "avg_sentiment_score",
+        "new_scores",
+        "new_avg_score",
+    )
+
+
 def table_sizes(warehouse: Warehouse, names: Collection[str] = MAIN_TABLES) -> DataFrame:
     """Each table's number of rows and, if it has links, of distinct links."""
 

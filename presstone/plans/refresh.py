@@ -1,7 +1,8 @@
 """The whole run, from landed responses to the checked tone reports."""
 
 import logging
-from collections.abc import Sequence
+import zlib
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from presstone.functions.times import as_utc
 from presstone.operators.calls import Service
 from presstone.operators.checks import Suite
 from presstone.operators.extraction import ExtractionRules
+from presstone.operators.fetchers import Fetcher
 from presstone.operators.freshness import AgeLimits
 from presstone.plans import gates, load
 from presstone.plans.ingest import ingest
@@ -31,6 +33,9 @@ GATED = ("extract", "freshness", "transform", "check_silver", "score", "gold", "
 # The reports are published first, and all checks follow.
 CHECKS_LAST = ("extract", "freshness", "transform", "score", "gold", "check_all")
 
+# A run by hand, without gates. Its new scores reach the reports with the next run.
+MANUAL = ("extract", "transform", "gold", "score")
+
 STAGES = (*GATED, "check_all")
 
 _REPORT_SCHEMA = "stage_number INT, stage STRING, status STRING, row_count BIGINT"
@@ -53,6 +58,9 @@ class Refresh:
     ``allowance`` lets bronze take articles that arrive this far behind an outlet's mark. With
     ``quarantine``, the articles and scores that would fail a check are set aside beforehand. That
     counts as a run of its own, so it can follow a run that failed its checks.
+
+    ``sources`` limits the extraction to some outlets, which also makes a run of its own. With a
+    ``fetcher``, the extraction downloads the linked pages that have not landed.
     """
 
     warehouse: Warehouse
@@ -63,6 +71,8 @@ class Refresh:
     limits: AgeLimits = AgeLimits()
     allowance: timedelta = timedelta(0)
     quarantine: bool = False
+    sources: Collection[str] | None = None
+    fetcher: Fetcher | Service | None = None
 
     def run(self, stages: Sequence[str] = GATED) -> DataFrame:
         """Run the stages in order, and return one row for each with its status and row count.
@@ -85,8 +95,15 @@ class Refresh:
 
     def extract(self) -> Outcome:
         """Append the articles of the landed responses to raw."""
-        load_id = self._load_id("extract")
-        loaded = ingest(self.warehouse, self.landing, self.clock, self.rules, load_id=load_id)
+        loaded = ingest(
+            self.warehouse,
+            self.landing,
+            self.clock,
+            self.rules,
+            self.sources,
+            self._load_id("extract"),
+            self.fetcher,
+        )
         return Outcome("ok", loaded.total_rows)
 
     def freshness(self) -> Outcome:
@@ -121,7 +138,8 @@ class Refresh:
 
     def gold(self) -> Outcome:
         """Replace the scored articles and both reports."""
-        return Outcome("ok", build_gold(self.warehouse).count())
+        build_gold(self.warehouse)
+        return Outcome("ok", self.warehouse.gold_articles.rows_loaded())
 
     def check_gold(self) -> Outcome:
         """Check the three gold tables."""
@@ -137,6 +155,8 @@ class Refresh:
 
     def _load_id(self, step: str) -> str:
         mode = "-quarantine" if self.quarantine else ""
+        if self.sources is not None:
+            mode += f"-{zlib.crc32(repr(sorted(self.sources)).encode()):08x}"
         return f"{as_utc(self.clock):%Y%m%dT%H%M%S.%f}{mode}/{step}"
 
     def _run_last_of(self, stages: Sequence[str]) -> Outcome:

@@ -1,14 +1,16 @@
 """Queries on landed responses and pages."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presstone import schemas
 from presstone.functions import markup
+from presstone.functions.times import instant
 from presstone.operators import boilerplate, paging, scraping
 from presstone.operators.extraction import ExtractionRules, decode_teasers
+from presstone.operators.fetchers import RecordedPages
 from presstone.operators.responses import from_outlets, list_entries, parse_responses, poll_overlap
 from presstone.operators.salvage import recover_entries
 from presstone.outlets import (
@@ -22,7 +24,7 @@ from presstone.outlets import (
 )
 from presstone.plans.ingest import ingest, quarantine_responses
 from presstone.queries.scenario import RUN_CLOCK, stored_sightings
-from presstone.sources.inputs import Inputs, spread
+from presstone.sources.inputs import Inputs, Landing, spread
 from presstone.sources.scratch import stage
 from presstone.sources.warehouse import Warehouse
 
@@ -86,6 +88,30 @@ def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return scraping.fetch_pages(urls, inputs.read("fetched_pages"))
 
 
+def download_linked_articles(
+    spark: SparkSession, data_dir: str, clock: datetime = RUN_CLOCK
+) -> DataFrame:
+    """Every request of two daily runs that download the linked pages themselves.
+
+    The recorded downloads stand in for the web. Each request has its outcome, its page's text and
+    the number of articles that it gave; the second run asks again for what the first did not get.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    landing = Landing(spread(inputs.read("landed_payloads")), inputs.read("link_lookups"))
+    web = RecordedPages(inputs.read("fetched_pages"))
+    for day in (clock, clock + timedelta(days=1)):
+        ingest(warehouse, landing, day, sources=delivering(LINKED_FEED), fetcher=web)
+    request = F.col("link").alias("url"), F.col("loaded_at").alias("fetched_at")
+    loaded = warehouse.raw.read().groupBy(*request).count()
+    return (
+        warehouse.downloads.read()
+        .withColumn("body", markup.extract_main_text(F.col("html")))
+        .join(loaded, ["url", "fetched_at"], "left")
+        .withColumn("run_number", F.when(F.col("fetched_at") == instant(clock), 1).otherwise(2))
+        .select("url", "run_number", "outcome", "body", F.zeroifnull("count").alias("articles"))
+    )
+
+
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each download's article text, without navigation, scripts or footer."""
     pages = spread(Inputs(spark, data_dir).read("fetched_pages"))
@@ -132,7 +158,7 @@ def first_n_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_poll_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each poll of an outlet repeats earlier ones, which shows gaps and wasted polls."""
-    return poll_overlap(_all_responses(spark, data_dir))
+    return poll_overlap(_responses(Inputs(spark, data_dir), CONTENT_API, SEARCH_API, *FEED_FORMATS))
 
 
 def _all_responses(spark: SparkSession, data_dir: str) -> DataFrame:

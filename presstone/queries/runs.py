@@ -1,6 +1,7 @@
 """Queries that perform a whole run, starting from the stored history after a first load."""
 
 from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from presstone.operators.screening import sound_articles
 from presstone.plans import publish
 from presstone.plans.gates import GateFailure
 from presstone.plans.load import load_in_full
-from presstone.plans.refresh import CHECKS_LAST, Refresh
+from presstone.plans.refresh import CHECKS_LAST, MANUAL, Refresh
 from presstone.queries.scenario import RUN_CLOCK, warehouse_with_history
 from presstone.scorers import RecordedReplies
 from presstone.sources.inputs import Inputs
@@ -38,11 +39,23 @@ def refresh_with_quarantine(
 ) -> DataFrame:
     """The totals of a gated run that sets bad rows aside; no rows if an outlet is stale."""
     refresh = _prepared_run(spark, data_dir, clock, quarantine=True)
-    with suppress(GateFailure):
+    try:
         refresh.run()
+    except GateFailure as failure:
+        if failure.report.where("status = 'failed'").first().stage != "freshness":
+            raise
     return refresh.warehouse.gold_total.read()
 
 
+def refresh_one_outlet(
+    spark: SparkSession, data_dir: str, outlet: str = "guardian", clock: datetime = RUN_CLOCK
+) -> DataFrame:
+    """Each outlet's figures after a run by hand that extracts just one of them, and scores last."""
+    refresh = replace(_prepared_run(spark, data_dir, clock), sources=[outlet])
+    refresh.run(MANUAL)
+    return publish.run_summary(refresh.warehouse, clock)
+
+
 def refresh_resume(spark: SparkSession, data_dir: str, clock: datetime = RUN_CLOCK) -> DataFrame:
     """The size of every table after a run that is stopped twice and resumed each time.
 

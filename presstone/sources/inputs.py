@@ -23,11 +23,11 @@ INPUT_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Landing:
-    """What the collectors delivered: responses, decoded aggregator links and downloaded pages."""
+    """What the collectors delivered: responses, decoded aggregator links and any downloads."""
 
     payloads: DataFrame
     lookups: DataFrame
-    pages: DataFrame
+    pages: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -50,11 +50,12 @@ class Inputs:
         return read_stream(self.spark, self.path(name), INPUT_SCHEMAS[name])
 
     def landing(self, payloads: DataFrame | None = None) -> Landing:
-        """The given responses, or else all landed ones, with the lookups and downloads."""
+        """The given responses, or else all landed ones, with the lookups and any downloads."""
+        has_pages = files.exists(self.spark, self.path("fetched_pages"))
         return Landing(
             payloads=spread(self.read("landed_payloads") if payloads is None else payloads),
             lookups=self.read("link_lookups"),
-            pages=spread(self.read("fetched_pages")),
+            pages=spread(self.read("fetched_pages")) if has_pages else None,
         )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from presstone.operators import ordered
-from presstone.operators.incremental import after_high_water_mark
+from presstone.operators.incremental import after_high_water_mark, with_published_day
 from presstone.operators.joins import null_safe_join, salted_join
 from presstone.operators.keyed import first_per_key, highest_first, nulls_last
 from presstone.operators.paging import first_n_results
@@ -125,9 +125,19 @@ def test_the_daily_report_reads_no_text(spark, sample_dir):
 
 def test_high_water_marks_reach_the_scan(spark, sample_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": 10_000})
-    sightings, _ = stored_history(spark, sample_dir)
+    sightings = stage(with_published_day(stored_history(spark, sample_dir)[0]))
     plan = final_plan(after_high_water_mark(sightings, sightings, timedelta(hours=1)))
-    assert re.search(r"PushedFilters: .*GreaterThan\(published_at", plan) and "Join" not in plan
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(published_day", plan)
+    assert "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize(
+    "query", [scores.unscored_articles, scores.build_prompt, ingestion.fetch_pages]
+)
+def test_keys_filter_the_text_before_it_is_aggregated(spark, sample_dir, settings, query):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = final_plan(query(spark, sample_dir))
+    assert "LeftSemi" in plan.partition("partial_min(")[2]
 
 
 def test_each_response_is_parsed_once(spark, sample_dir):

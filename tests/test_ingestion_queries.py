@@ -101,9 +101,28 @@ def test_feed_poll_overlap(spark, data_dir, landed):
     entries.sort(key=lambda entry: (entry["fetched_at"], entry["batch_id"]))
     first = {key: rows[0] for key, rows in by_hand.grouped(entries, "source", "link").items()}
     expected = []
-    for (source, batch_id), rows in by_hand.grouped(entries, "source", "batch_id").items():
-        links = {row["link"] for row in rows}
+    polls = by_hand.grouped((r for r in landed[0] if r["source"] in OUTLETS), "source", "batch_id")
+    for (source, batch_id), responses in polls.items():
+        links = {entry["link"] for entry in by_hand.entries_of(responses, source)} - {None}
         new = sum(first[source, link]["batch_id"] == batch_id for link in links)
-        overlap = 1 - new / len(links)
-        expected.append((source, batch_id, rows[0]["fetched_at"], len(links), new, overlap))
+        overlap = 1 - new / len(links) if links else None
+        fault = min({by_hand.read_response(r)[0] for r in responses} - {None}, default=None)
+        fetched_at = min(r["fetched_at"] for r in responses)
+        expected.append((source, batch_id, fetched_at, fault, len(links), new, overlap))
+    assert any(row[-1] is None for row in expected)
     assert_rows(ingestion.feed_poll_overlap(spark, data_dir), expected)
+
+
+def test_download_linked_articles(spark, data_dir, landed):
+    items = Counter(entry["url"] for entry in by_hand.followed_entries(*landed))
+    in_order = sorted(landed[2], key=lambda page: (page["fetched_at"], page["fetch_id"]))
+    expected = []
+    for url in items.keys() - {None}:
+        pages = [page["html"] for page in in_order if page["url"] == url]
+        outcomes = [{None: "failed", "": "empty"}.get(page, "ok") for page in pages]
+        for run, outcome, page in zip((1, 2), outcomes + ["missing"] * 2, pages + [None] * 2):
+            body = by_hand.main_text(page)
+            expected.append((url, run, outcome, body, items[url] if body else 0))
+            if outcome == "ok":
+                break
+    assert_rows(ingestion.download_linked_articles(spark, data_dir), expected)

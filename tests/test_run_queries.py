@@ -4,7 +4,11 @@ from collections import Counter
 from datetime import timedelta
 from operator import itemgetter
 
+import pytest
+
 from presstone.outlets import OUTLETS
+from presstone.plans.gates import GateFailure
+from presstone.plans.refresh import Outcome, Refresh
 from presstone.queries import runs
 from presstone.queries.scenario import RUN_CLOCK
 from tests import by_hand
@@ -74,6 +78,30 @@ def test_run_with_quarantine_publishes_clean_totals(spark, data_dir):
     assert_rows(runs.refresh_with_quarantine(spark, data_dir), expected)
 
 
+def test_a_check_that_fails_despite_the_quarantine_is_raised(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(Refresh, "check_silver", lambda run: Outcome("failed", 1))
+    with pytest.raises(GateFailure, match="check_silver"):
+        runs.refresh_with_quarantine(spark, awkward_dir)
+
+
+def test_run_for_one_outlet_scores_after_it_publishes(spark, data_dir):
+    history, scores = (read_records(data_dir, name) for name in ("raw_articles", "article_scores"))
+    extracted = list(by_hand.entries_of(read_records(data_dir, "landed_payloads"), "guardian"))
+    bronze = by_hand.winners(history)
+    bronze |= by_hand.winners(by_hand.candidates(bronze, history + extracted))
+    silver, replies = list(bronze.values()), read_records(data_dir, "model_replies")
+    gold = list(by_hand.scored_articles(silver, scores))
+    totals = {source: (count, mean) for source, mean, count in by_hand.report(gold, "source")}
+    added = {r["link"]: r["sentiment_score"] for r in by_hand.new_scores(silver, scores, replies)}
+    expected = []
+    for (source,), rows in by_hand.grouped(silver, "source").items():
+        new = [added[row["link"]] for row in rows if row["link"] in added]
+        loaded = (len(extracted) if source == "guardian" else 0, len(rows))
+        scored = (len(new), sum(new) / len(new) if new else None)
+        expected.append((source, *loaded, *totals.get(source, (0, None)), *scored))
+    assert_rows(runs.refresh_one_outlet(spark, data_dir), expected)
+
+
 def test_resumed_run_ends_like_an_undisturbed_one(spark, data_dir):
     tables = run_by_hand(data_dir)
     gold = tables["gold_articles"]

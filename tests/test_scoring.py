@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from presstone import schemas
 from presstone.functions.scores import INSTRUCTION
 from presstone.operators.calls import call_service
+from presstone.operators.fetchers import PacedFetcher
 from presstone.operators.scraping import fetch_pages
 from presstone.plans import score as jobs
+from presstone.plans.ingest import append_articles
 from presstone.scorers import FunctionScorer, HostedModel
 from presstone.sources import web
 from presstone.sources.literals import literal_rows
@@ -114,6 +116,21 @@ def test_retries_end_with_success_or_the_last_run(warehouse, articles, tmp_path)
     assert len(model.calls()) == 6 and warehouse.scores.read().count() == 2
 
 
+def test_rescoring_replaces_all_rows_of_a_stale_link_unless_it_fails(spark, warehouse, tmp_path):
+    model = Service(tmp_path / "calls", {"revised": ["0.5"], "refused": ["no"]})
+    first = [sighting(link, at(1)) for link in ("revised", "refused", "same", "unscored")]
+    later = [sighting(link, at(3), at(3), headline=link) for link in ("revised", "refused")]
+    append_articles(warehouse.raw, frame(spark, schemas.SIGHTINGS, first + later))
+    kept = [score("refused", 0.1), score("same", 0.2), score("same", 0.2), score(None, 0.3)]
+    stale = [score("revised", None), score("revised", 7.0)]
+    warehouse.scores.append(frame(spark, schemas.SCORES, kept + stale))
+    for _ in range(2):
+        run = jobs.rescore_stale_articles(warehouse, model.answer, at(9))
+        assert [row.link for row in run.rejects.collect()] == ["refused"]
+        assert_records(warehouse.scores.read(), [*kept, score("revised", 0.5, at(9))])
+    assert model.calls() == ["refused", "refused", "revised"]
+
+
 def test_compaction_quarantines_all_that_it_removes(spark, warehouse):
     kept = score("a", 0.25, at(2))
     damage = [kept, kept, score("a", 0.5, at(2)), score("a", 9.0, at(1)), score("b", None)]
@@ -134,8 +151,14 @@ def test_compaction_quarantines_all_that_it_removes(spark, warehouse):
 
 def test_pages_are_fetched_once_and_failures_cost_only_their_row(spark, tmp_path):
     site = Service(tmp_path / "calls", {"a": ["<p>"], "b": [""], "c": [None], "d": [OSError()]})
-    pages = fetch_pages(literal_rows(spark, [*zip("abcda")], "url STRING"), site.answer)
-    expected = [("a", "ok", "<p>"), ("b", "empty", None), *((u, "missing", None) for u in "cd")]
+    fetcher = PacedFetcher(site.answer, pause_seconds=0)
+    pages = fetch_pages(literal_rows(spark, [*zip("abcda")], "url STRING"), fetcher)
+    expected = [
+        ("a", "ok", "<p>", None),
+        ("b", "empty", None, None),
+        ("c", "missing", None, None),
+        ("d", "failed", None, "OSError: "),
+    ]
     assert_rows(pages, expected)
     assert_rows(pages, expected)
     assert site.calls() == [*"abcd"]
