@@ -1,26 +1,30 @@
 """Learning which headline words push tone scores up or down, by ridge regression."""
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presstone.functions.text import terms
-from presstone.operators.joins import salted_join
+from presstone.operators.joins import hot_keys, salted_join
 from presstone.operators.scoring import valid_scores
 from presstone.operators.versions import current_headlines
-from presstone.sources.literals import literal_rows
-from presstone.sources.scratch import stage
-
-# Up to this many terms, every task gets a copy of the weights. Beyond it they stay in a table.
-MAX_SHARED_TERMS = 1_000_000
+from presstone.sources.scratch import stage, staged
 
-# The join-based fit ends when its loss is provably within this share of the least possible.
+# The fit ends when its loss is provably within this share of the least possible.
 _LOSS_TOLERANCE = 1e-3
 
 
+class NotConverged(RuntimeError):
+    """The fit used up its iterations before it came near the least loss."""
+
+
 def learn_tone_words(
-    sightings: DataFrame, scores: DataFrame, min_articles: int = 5, penalty: float = 10.0
+    sightings: DataFrame,
+    scores: DataFrame,
+    min_articles: int = 5,
+    penalty: float = 10.0,
+    max_iterations: int = 200,
 ) -> DataFrame:
     """Every ``term`` in at least ``min_articles`` scored headlines, with its learned ``weight``.
 
@@ -38,9 +42,7 @@ def learn_tone_words(
             "sentiment_score",
         )
     )
-    count, mean, deviation = examples.agg(
-        F.count("*"), F.avg("sentiment_score"), F.stddev_samp("sentiment_score")
-    ).first()
+    mean = examples.agg(F.avg("sentiment_score")).first()[0]
     examples = examples.withColumn("label", F.col("sentiment_score") - F.lit(mean))
     vocabulary = stage(
         examples.select(F.explode("terms").alias("term"), "label")
@@ -48,40 +50,20 @@ def learn_tone_words(
         .agg(F.count("*").alias("articles"), F.sum("label").alias("label_sum"))
         .where(F.col("articles") >= min_articles)
     )
-    size = vocabulary.count()
-    if size == 0 or not deviation:
-        weights = vocabulary.withColumn("weight", F.lit(0.0))
-    elif size <= MAX_SHARED_TERMS:
-        # Spark averages the errors, and measures its penalty in standard deviations of the label.
-        weights = _fit_shared(examples, size, penalty * deviation / count).join(vocabulary, "term")
-    else:
-        weights = _fit_by_joins(examples, vocabulary, penalty)
+    weights = _fit(examples, vocabulary, penalty, max_iterations)
     return weights.select("term", "articles", "weight")
 
 
-def _fit_shared(examples: DataFrame, size: int, scaled_penalty: float) -> DataFrame:
-    """Fit the ``size`` most frequent terms with MLlib, which shuffles nothing while it iterates."""
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=size).fit(examples)
-    ridge = LinearRegression(
-        regParam=scaled_penalty,
-        fitIntercept=False,
-        standardization=False,
-        solver="l-bfgs",
-        tol=1e-4,
-        maxIter=1000,
-    )
-    weights = ridge.fit(counter.transform(examples)).coefficients.toArray().tolist()
-    rows = [*zip(counter.vocabulary, weights, strict=True)]
-    return literal_rows(examples.sparkSession, rows, "term STRING, weight DOUBLE")
-
-
-def _fit_by_joins(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
+def _fit(
+    examples: DataFrame, vocabulary: DataFrame, penalty: float, max_iterations: int
+) -> DataFrame:
     """Solve the normal equations by conjugate gradients, with every vector as a column of a table.
 
     The diagonal serves as preconditioner. The loss exceeds its minimum by at most the squared
-    residual over the penalty, which gives the stopping rule.
+    residual over the penalty, which gives the stopping rule. Only the latest state stays stored.
     """
     occurrences = examples.select("example", F.explode("terms").alias("term"))
+    common = hot_keys(occurrences, "term")
     loss_at_zero = examples.agg(F.sum(F.col("label") ** 2)).first()[0]
     weight, residual, direction = F.col("weight"), F.col("residual"), F.col("direction")
     scaled_residual = residual / (F.col("articles") + penalty)
@@ -90,27 +72,32 @@ def _fit_by_joins(examples: DataFrame, vocabulary: DataFrame, penalty: float) ->
         {"weight": F.lit(0.0), "residual": F.col("label_sum"), "direction": F.lit(0.0)}
     )
     last_norm = 1.0
-    while True:
-        norm, excess, gain = state.agg(
-            F.sum(residual * scaled_residual),
-            F.sum(residual**2) / penalty,
-            F.sum(weight * (F.col("label_sum") + residual)),
-        ).first()
-        if excess <= _LOSS_TOLERANCE * (loss_at_zero - gain):
-            return state
-        state = state.withColumn("direction", scaled_residual + direction * (norm / last_norm))
-        state = stage(_with_curvature(state, occurrences, penalty))
-        step = norm / state.agg(F.sum(direction * F.col("curvature"))).first()[0]
-        state = state.withColumns(
-            {"weight": weight + step * direction, "residual": residual - step * F.col("curvature")}
-        ).drop("curvature")
-        last_norm = norm
+    with ExitStack() as stored:
+        for _ in range(max_iterations):
+            norm, excess, gain = state.agg(
+                F.sum(residual * scaled_residual),
+                F.sum(residual**2) / penalty,
+                F.sum(weight * (F.col("label_sum") + residual)),
+            ).first()
+            if not norm or excess <= _LOSS_TOLERANCE * (loss_at_zero - gain):
+                return stage(state)
+            state = state.withColumn("direction", scaled_residual + direction * (norm / last_norm))
+            with stored.pop_all():
+                curved = _with_curvature(state, occurrences, common, penalty)
+                state = stored.enter_context(staged(curved))
+            step = norm / state.agg(F.sum(direction * F.col("curvature"))).first()[0]
+            state = state.withColumn("weight", weight + step * direction)
+            state = state.withColumn("residual", residual - step * F.col("curvature"))
+            last_norm = norm
+    raise NotConverged(f"The word weights did not settle in {max_iterations} iterations.")
 
 
-def _with_curvature(state: DataFrame, occurrences: DataFrame, penalty: float) -> DataFrame:
+def _with_curvature(
+    state: DataFrame, occurrences: DataFrame, common: list[int], penalty: float
+) -> DataFrame:
     """Add the product of the normal equations' matrix and the ``direction`` column."""
     shifts = (
-        salted_join(occurrences, state.select("term", "direction"), "term")
+        salted_join(occurrences, state.select("term", "direction"), "term", hot_hashes=common)
         .withColumn("shift", F.sum("direction").over(Window.partitionBy("example")))
         .groupBy("term")
         .agg(F.sum("shift").alias("shift"))

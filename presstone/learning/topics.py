@@ -2,65 +2,64 @@
 
 Subjects are found by correspondence analysis. Words of one subject share articles more often than
 chance would have it, and the leading eigenvectors of that excess place them close together. Words
-that go with any subject land near the origin, so no list of stop words is needed. The method takes
-a fixed number of passes over the articles, and has no random start.
+that go with any subject land near the origin, so no list of stop words is needed.
+
+Every word counts. Words are hashed into a fixed number of slots, and the matrix of their excess is
+never formed: each pass over the articles multiplies it with a few axes, without a shuffle of words.
+Slots that show only noise are silenced between passes, so the few words of a subject are found
+even among thousands of commoner ones.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presstone.functions.markup import plain_text
 from presstone.functions.text import terms
 from presstone.operators.reports import mean_score, pooled, tone_of
 from presstone.operators.versions import ARTICLE_KEY, current_articles
-from presstone.sources.literals import literal_rows
 from presstone.sources.scratch import stage
 
-# The model is a square matrix over this many of the commonest words, whatever the corpus's size.
-VOCABULARY_SIZE = 1000
+# What is gathered and broadcast is at most these slots by these axes, whatever the corpus.
+_SLOTS = 1 << 18
+_LEAST_AXES = 64
 
-_MIN_ARTICLES = 5
+_PASSES = 8
+# A slot is silenced unless it is this many times as far from the origin as a typical word.
+_ABOVE_NOISE = 1.1
+# Each word is weighed as if it were in this further share and number of articles. Otherwise the
+# rare words of a few copies of one article would make the strongest subject.
+_RARE_SHARE, _RARE_ARTICLES = 0.01, 10
 _WORDS_PER_TOPIC = 5
+# The most telling slots give the topics their first directions, which all slots then refine.
+_SEEDS_PER_TOPIC = 15
+_REFINEMENTS = 5
 
 
-def article_topics(
-    sightings: DataFrame, topics: int = 12, vocabulary_size: int = VOCABULARY_SIZE
-) -> DataFrame:
+def article_topics(sightings: DataFrame, topics: int = 12) -> DataFrame:
     """Each linked article with the number of its ``topic``, and that topic's ``top_terms``.
 
-    The headline and the whole body count. An article with no word of the vocabulary has no topic.
+    The headline and the whole body count. An article has no topic if none of its words ever stands
+    beside another.
     """
     text = plain_text(F.concat_ws(" ", "headline", "body"))
     linked = current_articles(sightings.where(F.isnotnull("link")))
-    articles = stage(linked.select(*ARTICLE_KEY, terms(text).alias("terms")))
-    occurrences = articles.select(*ARTICLE_KEY, F.explode_outer("terms").alias("term"))
-    vocabulary = _commonest_terms(occurrences, vocabulary_size)
-    together = _co_occurrence(articles, vocabulary)
-    if not together.any():
-        no_topic = {"topic": F.lit(None).cast("int"), "top_terms": F.lit(None).cast("string")}
-        return articles.select(*ARTICLE_KEY).withColumns(no_topic)
-
-    loadings, weights = _topic_loadings(together, topics)
-    labels = [
-        " ".join(vocabulary[n] for n in np.argsort(-column)[:_WORDS_PER_TOPIC])
-        for column in loadings.T
-    ]
-    term_weights = literal_rows(
-        sightings.sparkSession,
-        [*zip(vocabulary, weights.tolist(), strict=True)],
-        "term STRING, weights ARRAY<DOUBLE>",
-    )
-    affinities = F.array(*(F.sum(F.col("weights")[n]) for n in range(len(labels))))
-    return (
-        occurrences.join(F.broadcast(term_weights), "term", "left")
-        .groupBy(*ARTICLE_KEY)
-        .agg(F.array_position(affinities, F.array_max(affinities)).cast("int").alias("topic"))
-        .withColumn("top_terms", F.element_at(F.lit(labels), F.col("topic")))
+    slots = F.transform("terms", lambda term: F.pmod(F.xxhash64(term), F.lit(_SLOTS)).cast("int"))
+    worded = linked.select(*ARTICLE_KEY, terms(text).alias("terms"))
+    articles = stage(worded.withColumn("slots", F.array_distinct(slots)))
+
+    mass = _times_co_occurrence(articles, np.arange(_SLOTS), np.ones((_SLOTS, 1)))
+    used = np.flatnonzero(mass)
+    weights = topic_weights(
+        lambda axes: _times_co_occurrence(articles, used, axes), mass[used], articles.count(), topics
     )
+    placed = stage(articles.select(*ARTICLE_KEY, "terms", _best_topic(articles, used, weights)))
+    labels = F.create_map(*(F.lit(value) for row in _top_terms(placed).collect() for value in row))
+    top_terms = labels.cast("map<int, string>")[F.col("topic")].alias("top_terms")
+    return placed.select(*ARTICLE_KEY, "topic", top_terms)
 
 
 def topic_tone(articles: DataFrame, scores: DataFrame) -> DataFrame:
@@ -81,39 +80,105 @@ def topic_tone(articles: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def _commonest_terms(occurrences: DataFrame, size: int) -> list[str]:
-    counts = occurrences.groupBy("term").agg(F.count("term").alias("articles"))
-    ranking = counts.where(F.col("articles") >= _MIN_ARTICLES).orderBy(F.desc("articles"), "term")
-    return [row.term for row in ranking.take(size)]
-
-
-def _co_occurrence(articles: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often two different terms share an article; a pair in a long article counts for less.
-
-    Each task adds its articles into one matrix, and the matrices are summed in a tree.
+def topic_weights(
+    times_co_occurrence: Callable[[np.ndarray], np.ndarray],
+    mass: np.ndarray,
+    articles: int,
+    topics: int,
+) -> np.ndarray:
+    """Per slot and topic, what one use says; ``mass`` is the column of the matrix's row sums."""
+    if not len(mass):
+        return np.zeros((0, 1))
+    scale = np.sqrt(mass + _RARE_SHARE * articles + _RARE_ARTICLES)
+    random = np.random.default_rng(0)
+    axes = random.standard_normal((len(mass), max(_LEAST_AXES, 2 * topics)), np.float32)
+    for passes_left in reversed(range(_PASSES)):
+        axes = axes / scale
+        places = (times_co_occurrence(axes) - mass * (mass.T @ axes) / mass.sum()) / scale
+        distance = np.linalg.norm(places, axis=1, keepdims=True) * scale / np.sqrt(mass)
+        noise = _ABOVE_NOISE * np.quantile(distance, 0.5, weights=mass, method="inverted_cdf")
+        loud = places * np.clip(1 - noise / np.maximum(distance, 1e-12), 0.01, 1)
+        # The spare axes only help the search. Half way, they are dropped for the strongest ones.
+        if passes_left <= _PASSES // 2:
+            axes, _, rotation = np.linalg.svd(loud, full_matrices=False)
+            axes, places = axes[:, :topics], places @ rotation[: max(topics - 1, 1)].T
+        else:
+            axes = loud / max(np.abs(loud).max(), 1e-12)
+
+    seeds = np.argsort(-np.linalg.norm(places, axis=1))[: topics * _SEEDS_PER_TOPIC]
+    directions = _directions(places[seeds], topics)
+    for _ in range(_REFINEMENTS):
+        loadings = places @ directions.T
+        pulls = np.where(loadings == loadings.max(axis=1, keepdims=True), loadings**3, 0)
+        directions = _unit(pulls.T @ places)
+    return places @ directions.T / scale
+
+
+def _times_co_occurrence(articles: DataFrame, used: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Multiply ``axes``, which has a row for each ``used`` slot, by how often two share an article.
+
+    A pair in a long article counts for less.
     """
-    if not vocabulary:
-        return np.zeros((0, 0))
-    present = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "present")
-    scaled = Normalizer(inputCol="present", outputCol="scaled")
-    vectors = scaled.transform(present.transform(articles)).select("scaled")
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=len(vocabulary))
-    products = matrix.computeGramianMatrix().toArray()
-    return products - np.diag(products.diagonal())
-
-
-def _topic_loadings(together: np.ndarray, topics: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per term and topic: how much the term shapes the topic, and what one use of it says."""
-    shares = together / together.sum()
-    scale = np.sqrt(np.maximum(shares.sum(axis=1, keepdims=True), 1e-12))
-    by_chance = scale @ scale.T
-    strengths, axes = np.linalg.eigh(shares / by_chance - by_chance)
-    leading = np.argsort(-strengths)[: topics - 1]
-    places = axes[:, leading] * np.sqrt(np.maximum(strengths[leading], 0))
-
-    most_telling = np.argsort(-np.linalg.norm(places, axis=1))[: topics * _WORDS_PER_TOPIC]
-    loadings = places @ _directions(places[most_telling], topics).T
-    return loadings, loadings / scale
+    shared = articles.sparkSession.sparkContext.broadcast((used, axes.astype(np.float32)))
+    columns = [f"axis_{number}" for number in range(axes.shape[1])]
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots, factors = shared.value
+        products = np.zeros(factors.shape)
+        for batch in batches:
+            for rows in _rows_of(batch["slots"], slots):
+                own = factors[rows]
+                products[rows] += (own.sum(axis=0) - own) / max(len(rows), 1)
+        touched = np.flatnonzero(products.any(axis=1))
+        yield pa.record_batch([touched, *products[touched].T.astype(np.float32)], ["row", *columns])
+
+    # One partial product per core, not per input split, keeps their sum small.
+    per_core = articles.select("slots").coalesce(articles.sparkSession.sparkContext.defaultParallelism)
+    partial = per_core.mapInArrow(multiply, ", ".join(["row long", *(f"{c} float" for c in columns)]))
+    table = partial.groupBy("row").agg(*(F.sum(c).cast("float") for c in columns)).toArrow()
+    shared.destroy()
+    products = np.zeros(axes.shape, np.float32)
+    products[table["row"].to_numpy()] = np.column_stack(table.columns[1:])
+    return products
+
+
+def _rows_of(slot_lists: pa.Array, used: np.ndarray) -> Iterator[np.ndarray]:
+    """For each article, the places of its slots among the ``used`` ones."""
+    places = np.full(_SLOTS, -1)
+    places[used] = np.arange(len(used))
+    for slots in slot_lists.to_numpy(zero_copy_only=False):
+        rows = places[slots]
+        yield rows[rows >= 0]
+
+
+def _best_topic(articles: DataFrame, used: np.ndarray, weights: np.ndarray) -> Column:
+    shared = articles.sparkSession.sparkContext.broadcast((used, weights))
+
+    @F.arrow_udf("int")
+    def best(slot_lists: pa.Array) -> pa.Array:
+        slots, said = shared.value
+        each = _rows_of(slot_lists, slots)
+        return pa.array([said[rows].sum(0).argmax() + 1 if len(rows) else None for rows in each], "int32")
+
+    return best("slots").alias("topic")
+
+
+def _top_terms(placed: DataFrame) -> DataFrame:
+    """Per topic, the words that most exceed what their use in all topics would lead to expect."""
+    uses = placed.dropna(subset="topic").select("topic", F.explode("terms").alias("term"))
+    counts = stage(uses.groupBy("topic", "term").count())
+    sizes = counts.groupBy("topic").agg(F.sum("count").alias("topic_uses"))
+    term_uses = F.sum("count").over(Window.partitionBy("term"))
+    expected = term_uses * (F.col("topic_uses") / counts.agg(F.sum("count")).scalar())
+    telling = Window.partitionBy("topic").orderBy(F.desc("excess"), "term")
+    ranked = (
+        counts.join(sizes, "topic")
+        .withColumn("excess", F.col("count") * F.log(F.col("count") / expected))
+        .withColumn("rank", F.row_number().over(telling))
+        .where(F.col("rank") <= _WORDS_PER_TOPIC)
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+    return ranked.groupBy("topic").agg(F.array_join(in_order, " "))
 
 
 def _directions(points: np.ndarray, wanted: int) -> np.ndarray:
@@ -121,9 +186,14 @@ def _directions(points: np.ndarray, wanted: int) -> np.ndarray:
     sums = points.copy()
     while len(sums) > wanted:
         lengths = np.linalg.norm(sums, axis=1)
-        length_lost = lengths[:, None] + lengths - np.linalg.norm(sums[:, None] + sums, axis=2)
+        joint_squares = lengths[:, None] ** 2 + lengths**2 + 2 * sums @ sums.T
+        length_lost = lengths[:, None] + lengths - np.sqrt(np.maximum(joint_squares, 0))
         np.fill_diagonal(length_lost, np.inf)
         kept, merged = np.unravel_index(length_lost.argmin(), length_lost.shape)
         sums[kept] += sums[merged]
         sums = np.delete(sums, merged, axis=0)
-    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
+    return _unit(sums)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)

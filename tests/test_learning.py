@@ -1,7 +1,9 @@
 """Learned models, judged on held-out rows or against the exact optimum."""
 
+import itertools
 import json
 import random
+import string
 from collections import Counter
 from dataclasses import asdict, astuple
 
@@ -15,7 +17,7 @@ from presstone.queries import estimates as queries
 from presstone.queries.layers_sql import LAYERS
 from presstone.queries.scenario import CUTOFF, stored_history
 from presstone.sources.literals import literal_rows
-from tests.helpers import assert_rows, at, frame, run_sql, score, sighting
+from tests.helpers import assert_rows, at, frame, run_sql, score, sighting, staged_folders
 
 LABELLED = f"""
 WITH {LAYERS}
@@ -77,12 +79,27 @@ def assert_near_least_loss(learned, data_dir):
 
 
 def test_learned_words_reach_the_least_loss(spark, data_dir):
+    before = staged_folders(spark)
     assert_near_least_loss(queries.learn_tone_words(spark, data_dir), data_dir)
+    assert len(staged_folders(spark) - before) <= 3
 
 
-def test_a_vocabulary_too_large_to_share_is_fitted_by_joins(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(tone_words, "MAX_SHARED_TERMS", 0)
-    assert_near_least_loss(queries.learn_tone_words(spark, sample_dir), sample_dir)
+def test_a_fit_that_does_not_settle_says_so(spark, sample_dir):
+    with pytest.raises(tone_words.NotConverged):
+        tone_words.learn_tone_words(*stored_history(spark, sample_dir), max_iterations=1)
+
+
+def test_topics_are_found_among_thousands_of_commoner_words(spark):
+    # Made up for the test: a subject's word is in about 130 articles, and a filler in about 165.
+    chance = random.Random(0)
+    fillers = ["q" + "".join(end) for end in itertools.product(string.ascii_lowercase, repeat=3)]
+    sightings = []
+    for n, subject in enumerate("abcdefgh" * 200):
+        own = [subject + chance.choice("uvwxyz") for _ in range(6)]
+        body = " ".join(own + chance.sample(fillers[:5000], 520))
+        sightings.append(sighting(f"{subject}{n}", at(1), body=body))
+    rows = topics.article_topics(frame(spark, schemas.SIGHTINGS, sightings), topics=8).collect()
+    assert sum(row.link[0] == row.top_terms[0] for row in rows) >= 0.98 * 1600
 
 
 def test_planted_topics_and_their_tone_gaps_are_found(spark):
