@@ -286,9 +286,9 @@ def _shard(pairs: np.ndarray, shards: int) -> np.ndarray:
 
 
 def _delivered(addressed: DataFrame, addresses: int) -> DataFrame:
-    """Parcels in order of address and kind, with equally many addresses in each task."""
-    tasks = min(addresses, 2 * addressed.sparkSession.sparkContext.defaultParallelism)
-    return addressed.repartitionById(max(tasks, 1), "address").sortWithinPartitions("address", "kind")
+    """Parcels in order of kind, with a task for each address."""
+    dealt = addressed.repartitionById(max(addresses, 1), "address")
+    return dealt.sortWithinPartitions("address", "kind")
 
 
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, list[np.ndarray]]]:
