@@ -1,6 +1,6 @@
 """Judging documents by how much they surprise a language model of trusted text."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presstone.llm import kneser_ney
@@ -8,7 +8,7 @@ from presstone.llm.corpus import join_side, row_key
 from presstone.operators.joins import salted_join
 from presstone.sources.scratch import stage
 
-# Quantiles come from a histogram of log perplexity with this many steps to a nat.
+# Log perplexity is rounded to this many steps a nat, so an exact quantile counts few values.
 _STEPS_PER_NAT = 1_000
 
 
@@ -31,16 +31,8 @@ def judge_quality(
     step = F.ceil(F.col("log_perplexity") * _STEPS_PER_NAT)
     perplexities = kneser_ney.log_perplexities(documents, model)
     scored = stage(salted_join(rows, perplexities, "key").withColumn("step", step))
-    language = Window.partitionBy("lang")
-    is_past = F.sum("count").over(language.orderBy("step")) >= F.sum("count").over(language) * quantile
-    limits = stage(
-        scored.groupBy("lang", "step")
-        .count()
-        .withColumn("is_past", is_past)
-        .where("is_past")
-        .groupBy(F.col("lang").alias("limited"))
-        .agg(F.min("step").alias("limit"))
-    )
+    limit = F.expr(f"percentile_disc({float(quantile)}) WITHIN GROUP (ORDER BY step)")
+    limits = stage(scored.groupBy(F.col("lang").alias("limited")).agg(limit.alias("limit")))
     return scored.join(limits, F.col("lang").eqNullSafe(F.col("limited"))).select(
         "doc_id",
         "lang",
