@@ -1,14 +1,20 @@
 """The cube method of balanced sampling (Deville and Tillé, 2004), for two balancing totals."""
 
-import itertools
-
 import numpy as np
 
+# So many units are brought down one step at a time, and a landing tries every rounding of the last.
+_DESCENDING_UNITS = 256
+_LANDING_UNITS = 8
+
 _SETTLED = 1e-9
+# A landing minds missing the first total this many times as much as the second.
+_FIRST_TOTAL_WEIGHT = 10
 
 
-def fly(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Move inclusion probabilities to 0 or 1 until at most two are left between.
+def fly(
+    chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator, leaving: int = 2
+) -> np.ndarray:
+    """Move inclusion probabilities to 0 or 1 until at most ``leaving``, two or more, lie between.
 
     ``amounts`` has two columns, and neither of the totals ``chances @ amounts`` changes. Three
     units always have a direction in the null space of these two constraints. Each step follows it
@@ -16,25 +22,48 @@ def fly(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator) -
     All disjoint triples step at once.
     """
     chances = _snapped(chances)
-    while len(unsettled := np.flatnonzero((chances > 0) & (chances < 1))) > 2:
-        triples = unsettled[: len(unsettled) // 3 * 3].reshape(-1, 3)
-        now, direction = chances[triples], _null_directions(amounts[triples].astype(float))
-        forward, backward = _reach(now, direction), _reach(now, -direction)
-        goes_forward = random.random(len(triples)) * (forward + backward) < backward
-        step = np.where(goes_forward, forward, -backward)
-        chances[triples] = _snapped(now + step[:, None] * direction)
+    while len(unsettled := _unsettled(chances)) > leaving:
+        triples = unsettled[: len(unsettled) // 3 * 3].reshape(-1, 3)[: len(unsettled) - leaving]
+        directions = _null_directions(amounts[triples].astype(float))
+        chances[triples] = _step(chances[triples], directions, random)
     return chances
 
 
-def land(chances: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    """Round the few units that a flight left, missing the first total least, then the second."""
-    unsettled = np.flatnonzero((chances > 0) & (chances < 1))
+def draw(chances: np.ndarray, amounts: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Fly, and then land: settle every unit, with both totals as near as whole units allow.
+
+    Two small units hardly move a large one. So the last steps aim at the largest unit and let all
+    others make up for it, which leaves only small ones to the landing.
+    """
+    chances = fly(chances, amounts, random, _DESCENDING_UNITS)
+    while len(unsettled := _unsettled(chances)) > _LANDING_UNITS:
+        constraints = np.linalg.qr(amounts[unsettled])[0]
+        projections = np.eye(len(unsettled)) - constraints @ constraints.T
+        can_move = projections.diagonal() > _SETTLED
+        aim = np.argmax(np.where(can_move, amounts[unsettled, 0], -1))
+        chances[unsettled] = _step(chances[None, unsettled], projections[None, aim], random)[0]
+    return _land(chances, amounts)
+
+
+def _step(chances: np.ndarray, directions: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    forward, backward = _reach(chances, directions), _reach(chances, -directions)
+    goes_forward = random.random(len(chances)) * (forward + backward) < backward
+    return _snapped(chances + np.where(goes_forward, forward, -backward)[:, None] * directions)
+
 
-    def misses(outcome: tuple[int, ...]) -> list[float]:
-        return np.abs((outcome - chances[unsettled]) @ amounts[unsettled]).round(6).tolist()
+def _land(chances: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """Round the few units that a flight left, in the way that keeps both totals best.
 
-    landed = chances.copy()
-    landed[unsettled] = min(itertools.product((0, 1), repeat=len(unsettled)), key=misses)
+    The first total is missed by at most half of the largest of these units.
+    """
+    unsettled, landed = _unsettled(chances), chances.copy()
+    if len(unsettled):
+        roundings = (np.arange(1 << len(unsettled))[:, None] >> np.arange(len(unsettled))) & 1
+        misses = np.abs((roundings - chances[unsettled]) @ amounts[unsettled])
+        in_units = misses / np.maximum(np.median(amounts[unsettled], axis=0), 1)
+        costs = np.hypot(_FIRST_TOTAL_WEIGHT * in_units[:, 0], in_units[:, 1])
+        too_far = misses[:, 0] > amounts[unsettled, 0].max() / 2
+        landed[unsettled] = roundings[np.lexsort((costs, too_far))[0]]
     return landed
 
 
@@ -54,5 +83,9 @@ def _reach(chances: np.ndarray, directions: np.ndarray) -> np.ndarray:
         return (room / np.abs(directions)).min(axis=1)
 
 
+def _unsettled(chances: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((chances > 0) & (chances < 1))
+
+
 def _snapped(chances: np.ndarray) -> np.ndarray:
     return np.where(chances < _SETTLED, 0.0, np.where(chances > 1 - _SETTLED, 1.0, chances))

@@ -6,7 +6,7 @@ come out as expected, not just on average.
 """
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -113,7 +113,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     while True:
         is_full = F.col("weight") * level >= ceiling
         spare = F.sum("source_size") * mix.budget - F.sum(F.when(is_full, ceiling).otherwise(0))
-        raised = sources.agg(F.try_divide(spare, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        raised = sources.agg(F.try_divide(spare, open_weight)).first()[0]
         if raised is None or raised <= level:
             break
         level = raised
@@ -139,27 +140,25 @@ def _draw(sizes: DataFrame, targets: DataFrame, mix: Mix) -> DataFrame:
     is_settled = F.col("chance").isin(0.0, 1.0)
     settled, rows_per_block = [], mix.block_units
     while True:
-        is_last = rows_per_block >= most_rows
         block = F.pmod("unit", F.ceil(F.col("source_rows") / rows_per_block))
         blocks = flying.withColumn("block", block)
-        sample = _block_sampler([mix.seed, len(settled)], lands=is_last)
+        sample = _block_sampler([mix.seed, len(settled)], rows_per_block)
         flown = stage(blocks.groupBy("stratum", "block").applyInArrow(sample, blocks.schema))
         settled.append(flown.where(is_settled))
-        if is_last:
+        if rows_per_block >= most_rows:
             copies = (F.col("certain") + F.col("chance")).cast("int").alias("copies")
             return functools.reduce(DataFrame.union, settled).select(*_UNIT, copies)
         flying, rows_per_block = flown.where(~is_settled), rows_per_block * (mix.block_units // 2)
 
 
-def _block_sampler(seed: list[int], lands: bool):
+def _block_sampler(seed: list[int], rows_per_block: int) -> Callable[[pa.Table], pa.Table]:
     def sample(block: pa.Table) -> pa.Table:
-        # Neighbours of like size settle each other, so the landing is rarely left a large one.
+        # This order is the same in every run, and neighbours of like size settle each other best.
         block = block.sort_by([("words", "descending"), ("unit", "ascending")])
         amounts = np.column_stack([block["words"].to_numpy(), block["rows"].to_numpy()])
         random = np.random.default_rng([*seed, block["unit"][0].as_py() % 2**64])
-        chances = cube.fly(block["chance"].to_numpy(), amounts, random)
-        if lands:
-            chances = cube.land(chances, amounts)
+        is_last = block["source_rows"][0].as_py() <= rows_per_block
+        chances = (cube.draw if is_last else cube.fly)(block["chance"].to_numpy(), amounts, random)
         return block.set_column(block.schema.get_field_index("chance"), "chance", [chances])
 
     return sample

@@ -3,7 +3,6 @@
 from collections import Counter
 
 import numpy as np
-import pytest
 
 from presstone.llm import cube
 from presstone.llm.mixing import Mix, cyclic_weights, mix_sources, plan_mix
@@ -26,6 +25,15 @@ def test_a_flight_keeps_both_totals_and_every_units_chance():
     assert np.abs(flights.mean(axis=0) - chances).max() < 0.045
 
 
+def test_a_draw_stays_balanced_and_fair_beside_a_very_large_unit():
+    random = np.random.default_rng(0)
+    amounts = np.column_stack([[4_000, *random.integers(50, 900, 59)], np.ones(60, int)])
+    chances = np.full(60, 0.4)
+    draws = np.array([cube.draw(chances, amounts, random) for _ in range(300)])
+    assert set(draws.ravel()) == {0, 1} and abs(draws[:, 0].mean() - 0.4) < 0.08
+    assert (np.abs((draws - chances) @ amounts) <= [0.02 * chances @ amounts[:, 0], 2.01]).all()
+
+
 def test_sources_weigh_in_turn_by_code_point_with_null_last(spark):
     sources = ["", "B", "a", "￿", "\U0001f600", None]
     given = documents(spark, [(n, "x", "en", source) for n, source in enumerate(sources * 2)])

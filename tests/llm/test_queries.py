@@ -53,6 +53,7 @@ def test_source_mix(spark, sample_dir, truth):
     targets = sources["target"].first()
     assert targets.sum() == pytest.approx(sum(len(text.encode().split()) for text in truth["text"]))
     assert ((sources["taken"].sum() - targets).abs() <= sources["size"].max() / 2).all()
+    assert ((sources["taken"].sum() / targets - 1).abs() < 0.02).all()
 
 
 def test_document_shards(spark, sample_dir, truth):
