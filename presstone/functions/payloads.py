@@ -103,7 +103,7 @@ def _json_entries(
     payload: Column, list_name: str, element: str, to_entry: Callable[[Column], Column]
 ) -> Column:
     # Spark stops reading after the first JSON value. So the payload is put into a list between two
-    # seals with its own hash, which it cannot contain. It is one value if they come first and third.
+    # seals with its own hash, which it cannot contain. Only one value may lie between them.
     seal = F.xxhash64(payload).cast("string")
     mark = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
     sealed = F.concat(F.lit("["), mark, F.lit(","), payload, F.lit(","), mark, F.lit("]"))

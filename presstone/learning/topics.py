@@ -10,6 +10,7 @@ Slots that show only noise are silenced between passes, so the few words of a su
 even among thousands of commoner ones.
 """
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -53,9 +54,8 @@ def article_topics(sightings: DataFrame, topics: int = 12) -> DataFrame:
 
     mass = _times_co_occurrence(articles, np.arange(_SLOTS), np.ones((_SLOTS, 1)))
     used = np.flatnonzero(mass)
-    weights = topic_weights(
-        lambda axes: _times_co_occurrence(articles, used, axes), mass[used], articles.count(), topics
-    )
+    multiply = functools.partial(_times_co_occurrence, articles, used)
+    weights = _topic_weights(multiply, mass[used], articles.count(), topics)
     placed = stage(articles.select(*ARTICLE_KEY, "terms", _best_topic(articles, used, weights)))
     labels = F.create_map(*(F.lit(value) for row in _top_terms(placed).collect() for value in row))
     top_terms = labels.cast("map<int, string>")[F.col("topic")].alias("top_terms")
@@ -80,7 +80,7 @@ def topic_tone(articles: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def topic_weights(
+def _topic_weights(
     times_co_occurrence: Callable[[np.ndarray], np.ndarray],
     mass: np.ndarray,
     articles: int,
@@ -119,7 +119,8 @@ def _times_co_occurrence(articles: DataFrame, used: np.ndarray, axes: np.ndarray
 
     A pair in a long article counts for less.
     """
-    shared = articles.sparkSession.sparkContext.broadcast((used, axes.astype(np.float32)))
+    context = articles.sparkSession.sparkContext
+    shared = context.broadcast((used, axes.astype(np.float32)))
     columns = [f"axis_{number}" for number in range(axes.shape[1])]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,8 +134,8 @@ def _times_co_occurrence(articles: DataFrame, used: np.ndarray, axes: np.ndarray
         yield pa.record_batch([touched, *products[touched].T.astype(np.float32)], ["row", *columns])
 
     # One partial product per core, not per input split, keeps their sum small.
-    per_core = articles.select("slots").coalesce(articles.sparkSession.sparkContext.defaultParallelism)
-    partial = per_core.mapInArrow(multiply, ", ".join(["row long", *(f"{c} float" for c in columns)]))
+    per_core = articles.select("slots").coalesce(context.defaultParallelism)
+    partial = per_core.mapInArrow(multiply, "row long" + "".join(f", {c} float" for c in columns))
     table = partial.groupBy("row").agg(*(F.sum(c).cast("float") for c in columns)).toArrow()
     shared.destroy()
     products = np.zeros(axes.shape, np.float32)
@@ -157,8 +158,8 @@ def _best_topic(articles: DataFrame, used: np.ndarray, weights: np.ndarray) -> C
     @F.arrow_udf("int")
     def best(slot_lists: pa.Array) -> pa.Array:
         slots, said = shared.value
-        each = _rows_of(slot_lists, slots)
-        return pa.array([said[rows].sum(0).argmax() + 1 if len(rows) else None for rows in each], "int32")
+        each = (said[rows] for rows in _rows_of(slot_lists, slots))
+        return pa.array([own.sum(0).argmax() + 1 if len(own) else None for own in each], "int32")
 
     return best("slots").alias("topic")
 

@@ -92,12 +92,15 @@ def _without_furniture(pages: DataFrame) -> DataFrame:
     def depth_of_prose(block: Column) -> Column:
         return F.when(F.length(block["text"]) >= _PROSE_LENGTH, depth_in("_named", block))
 
+    def is_excused(block: Column) -> Column:
+        return depth_in("_named", block) <= F.col("_excused")
+
     return (
         pages.withColumns({"_tagged": _elements(*_FURNITURE_TAGS), "_mains": _elements("main")})
         .withColumn("_named", F.filter("elements", is_named))
         .withColumn("blocks", F.filter("blocks", is_content))
         .withColumn("_excused", F.zeroifnull(F.array_min(F.transform("blocks", depth_of_prose))))
-        .withColumn("blocks", F.filter("blocks", lambda b: depth_in("_named", b) <= F.col("_excused")))
+        .withColumn("blocks", F.filter("blocks", is_excused))
     )
 
 

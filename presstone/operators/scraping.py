@@ -101,8 +101,10 @@ def fetch_pages(urls: DataFrame, web: DataFrame | Fetcher | Service) -> DataFram
 
 
 def urls_without_page(urls: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each distinct ``url`` for which no download has a page, and the number of its next ``attempt``."""
-    tried = pages.groupBy("url").agg(F.count("*").alias("tries"), F.max(_has_html()).alias("has_page"))
+    """Each distinct ``url`` that has no page yet, and the number of its next ``attempt``."""
+    tried = pages.groupBy("url").agg(
+        F.count("*").alias("tries"), F.max(_has_html()).alias("has_page")
+    )
     waiting = urls.select("url").distinct().join(tried, "url", "left").where("has_page IS NOT TRUE")
     return waiting.select("url", (F.zeroifnull("tries") + 1).alias("attempt"))
 

@@ -66,9 +66,9 @@ def ingest(
     """Append the articles in the landed responses to raw, and their rejects to the quarantine.
 
     ``sources`` limits the job to some outlets. With a ``fetcher``, it first downloads the linked
-    pages that it lacks. Every response is parsed once. An entry that raw already has is not appended
-    again, so the landings of two runs may overlap, and an entry whose page failed is made up for by
-    a later run.
+    pages that it lacks. Every response is parsed once. An entry that raw already has is not
+    appended again, so the landings of two runs may overlap, and an entry whose page failed is made
+    up for by a later run.
     """
     payloads = landing.payloads
     if sources is not None:
@@ -110,7 +110,8 @@ def download_pages(
         return earlier
     known = _known_pages(warehouse, landed)
     last_id = known.agg(F.max("fetch_id")).first()[0] or 0
-    stamps = {"fetch_id": F.monotonically_increasing_id() + last_id + 1, "fetched_at": instant(clock)}
+    fetch_id = F.monotonically_increasing_id() + last_id + 1
+    stamps = {"fetch_id": fetch_id, "fetched_at": instant(clock)}
     with staged(urls_without_page(urls, known)) as requests:
         fetched = as_fetcher(fetcher).fetch(requests)
         return warehouse.downloads.append(fetched.withColumns(stamps), load_id)
