@@ -19,7 +19,7 @@ from presstone.sources.scratch import stage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier of the folder's labelled documents rejects; without labels, nothing."""
+    """Drop what a classifier of the folder's labelled documents rejects, if it has any."""
     model = fit_toxicity(*(read_table(spark, sf_dir, name) for name in ("documents", "labels")))
     return model.drop_toxic(docs)
 
