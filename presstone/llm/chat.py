@@ -147,7 +147,7 @@ def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
 
 
 def _merge_roles(turns: Column) -> Column:
-    """Fold ordered turns into messages: an encoded ``role`` with its adjacent, escaped ``texts``."""
+    """Fold ordered turns into messages: an encoded ``role`` with adjacent, escaped ``texts``."""
 
     def message(role: Column, texts: Column) -> Column:
         return F.struct(role.alias("role"), texts.alias("texts"))
@@ -162,7 +162,8 @@ def _merge_roles(turns: Column) -> Column:
     singles = F.transform(
         turns, lambda turn: message(F.url_encode(turn["role"]), F.array(escape(turn["text"])))
     )
-    return F.aggregate(singles, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
+    no_messages = F.array().cast("array<struct<role:string,texts:array<string>>>")
+    return F.aggregate(singles, no_messages, add)
 
 
 def _render(message: Column) -> Column:

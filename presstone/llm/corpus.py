@@ -38,7 +38,7 @@ def row_key() -> Column:
 
 
 def join_side(narrow: DataFrame) -> DataFrame:
-    """Store rows of a few fixed-width columns, to be broadcast if they are at most a million.
+    """Store rows of a few numbers and codes, to be broadcast if they are at most a million.
 
     A join to more rows than that is shuffled, with the same result.
     """

@@ -73,8 +73,8 @@ def find_matches(index: PositionalIndex, windows: DataFrame, slop: int = 0) -> D
     slots = _slots_by_rarity(index, windows)
     rarest = join_side(slots.where(F.col("rarity") == 1))
     second = join_side(slots.where(F.col("rarity") == F.least(F.lit(2), "width")))
-    start = F.col("position") - F.col("offset")
-    anchored = index.postings.join(rarest, "term").select("document", "window", start.alias("start"))
+    start = (F.col("position") - F.col("offset")).alias("start")
+    anchored = index.postings.join(rarest, "term").select("document", "window", start)
     likely = stage(_intersect(anchored, second, index.postings, slop).select(_OCCURRENCE))
     remaining = join_side(likely.select("document").distinct())
     postings = index.postings.join(remaining, "document", "semi")
@@ -105,8 +105,8 @@ def contamination(
     without an id hits words but is not listed, and items that share an id are listed once.
     """
     index = build_index(documents)
-    judged = index.documents.join(_judge(index, items, width, one_word_in, slop), "document", "left")
-    return judged.select(
+    judged = _judge(index, items, width, one_word_in, slop)
+    return index.documents.join(judged, "document", "left").select(
         "doc_id",
         *(F.zeroifnull(name).cast("long").alias(name) for name in ("n_words", "n_hit")),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -176,13 +176,11 @@ def _judge(
     is_exact = F.col("distance") == 0
     nearest = stage(matches.groupBy("document", "window").agg(F.min("distance").alias("distance")))
     exact_ids = F.collect_set(F.when(is_exact, F.col("item_id")))
+    near_ids = F.sort_array(F.array_except(F.collect_set("item_id"), exact_ids))
     found_items = (
         salted_join(nearest, windows.select("window", "item_id"), "window")
         .groupBy("document")
-        .agg(
-            F.sort_array(exact_ids).alias("item_ids"),
-            F.sort_array(F.array_except(F.collect_set("item_id"), exact_ids)).alias("near_item_ids"),
-        )
+        .agg(F.sort_array(exact_ids).alias("item_ids"), near_ids.alias("near_item_ids"))
     )
     return (
         index.postings.groupBy("document")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presstone.llm.batches import text_chunks
-from presstone.llm.corpus import text_bytes
+from presstone.llm.corpus import join_side, text_bytes
 from presstone.sources.scratch import stage
 
 Weights = dict[str, np.ndarray]
@@ -29,10 +29,11 @@ class SampleBound:
 
 def balanced_sample(labelled: DataFrame, bound: SampleBound) -> DataFrame:
     """Thin rows by a hash of ``doc_id``, so that each ``label`` keeps its share of the bound."""
-    counts = stage(labelled.groupBy("label").agg(F.count("*").alias("label_rows")))
+    counts = join_side(labelled.groupBy("label").agg(F.count("*").alias("label_rows")))
     share = bound.rows / max(counts.count(), 1)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
-    return labelled.join(counts, "label").where(draw * F.col("label_rows") < share).drop("label_rows")
+    is_drawn = draw * F.col("label_rows") < share
+    return labelled.join(counts, "label").where(is_drawn).drop("label_rows")
 
 
 def fit(
@@ -87,4 +88,4 @@ def calibrate(scored: DataFrame, key: str, false_alarm_cost: float = 1.0) -> Dat
         key, (errors + 4 * F.abs(threshold - 0.5)).alias("cost"), threshold.alias("threshold")
     )
     best = F.min(F.struct("cost", "threshold"))["threshold"].alias("threshold")
-    return stage(costs.where(~F.col("threshold").isin(0.0, 1.0)).groupBy(key).agg(best))
+    return join_side(costs.where(~F.col("threshold").isin(0.0, 1.0)).groupBy(key).agg(best))

@@ -12,7 +12,7 @@ charges add up to its log probability, so a single join finds all that is needed
 import functools
 import itertools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -98,7 +98,7 @@ def log_perplexities(
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
-    """The discounts for counts of 0, 1, 2 and more, from the numbers of n-grams seen 1 to 4 times."""
+    """The discounts for counts of 0, 1, 2 and more, by how many n-grams occur 1 to 4 times."""
     seen, counts = np.asarray(counts_of_counts, float), np.arange(1, 4)
     if seen.all():
         estimates = counts - (counts + 1) * seen[0] / (seen[0] + 2 * seen[1]) * seen[1:] / seen[:-1]
@@ -144,8 +144,11 @@ def _charges(texts: DataFrame, model: TrigramModel, copies: np.ndarray) -> DataF
     """Join the texts to those shards that have any ``copies``; each copy gets its own address."""
     shards, figures, firsts = model.shards, model.word_figures, bounds_of(copies)
 
+    def is_due(trigrams: np.ndarray) -> np.ndarray:
+        return copies[_shard(trigrams >> _BITS, shards)] > 0
+
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for trigrams, keys in _blocks(batches, lambda found: copies[_shard(found >> _BITS, shards)] > 0):
+        for trigrams, keys in _blocks(batches, is_due):
             homes = _shard(trigrams >> _BITS, shards)
             addresses, payloads = [], []
             for address, rows in parcels.by_address(firsts[homes] + keys % copies[homes]):
@@ -234,7 +237,8 @@ def _requests_per_shard(texts: DataFrame, shards: int) -> np.ndarray:
         requests = np.zeros(shards, np.int64)
         for trigrams, _ in _trigrams(batches):
             np.add.at(requests, _shard(trigrams >> _BITS, shards), 1)
-        yield pa.record_batch({"shard": np.flatnonzero(requests), "requests": requests[requests > 0]})
+        asked = np.flatnonzero(requests)
+        yield pa.record_batch({"shard": asked, "requests": requests[asked]})
 
     counted = texts.mapInArrow(count, "shard long, requests long")
     table = counted.groupBy("shard").agg(F.sum("requests").alias("requests")).toArrow()
@@ -257,13 +261,16 @@ def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, n
             lengths = np.diff(words.bounds)
             ends = bounds_of(lengths + 3)[1:] - 1
             line = np.full(ends[-1] + 3, _START, np.int64)
-            places = np.arange(len(words.hashes)) + np.repeat(3 * np.arange(len(texts)) + 2, lengths)
+            marks_before = np.repeat(3 * np.arange(len(texts)) + 2, lengths)
+            places = np.arange(len(words.hashes)) + marks_before
             line[places], line[ends] = np.maximum(words.hashes >> (64 - _BITS), _END + 1), _END
             trigrams = (line[:-2] << 2 * _BITS) | (line[1:-1] << _BITS) | line[2:]
             yield np.delete(trigrams, ends), np.repeat(keys[rows], lengths + 2)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], is_wanted) -> Iterator[np.ndarray]:
+def _blocks(
+    batches: Iterator[pa.RecordBatch], is_wanted: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[np.ndarray]:
     """The wanted trigrams and their keys, as the two rows of blocks of about a million."""
     held, size = [], 0
     for trigrams, keys in _trigrams(batches):

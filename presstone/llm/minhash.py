@@ -39,11 +39,12 @@ class Similarity:
         """How many of so many values must match for a pair to stay.
 
         Under a uniform prior, m matches make the similarity Beta(m + 1, compared - m + 1). Its mass
-        above the threshold is the chance of at most m successes in compared + 1 trials at that rate.
+        above the threshold is the chance of at most m hits in compared + 1 trials at that rate.
         """
         trials, rate, posterior = compared + 1, self.threshold, 0.0
         for matches in range(compared):
-            posterior += math.comb(trials, matches) * rate**matches * (1 - rate) ** (trials - matches)
+            each_order = rate**matches * (1 - rate) ** (trials - matches)
+            posterior += math.comb(trials, matches) * each_order
             if posterior >= self.tolerance:
                 return matches
         return compared
@@ -104,7 +105,8 @@ def reach_threshold(shingle_lists: Sequence[np.ndarray], threshold: float) -> np
     order = np.argsort(hashes, kind="stable")
     users = np.diff(run_bounds(hashes[order]))
     # The overlaps are the product of a text-by-shingle matrix with itself; lone shingles add none.
-    owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order[np.repeat(users > 1, users)]]
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    owners = owners[np.repeat(users > 1, users)]
     columns = np.repeat(np.arange(np.count_nonzero(users > 1), dtype=np.int32), users[users > 1])
     shared = np.zeros((len(sets), len(sets)), np.int32)
     slabs = run_bounds(columns // _COLUMNS_AT_ONCE)

@@ -181,7 +181,7 @@ def _prune_tiles(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.R
 
 
 def _pairs_in_tiles(tile: np.ndarray, side: np.ndarray) -> Iterator[np.ndarray]:
-    """The pairs of rows that tiles stand for, in bounded slabs. Rows are sorted by tile and side."""
+    """The pairs that tiles stand for, in bounded slabs. The rows are sorted by tile and side."""
 
     def ends_of(bounds: np.ndarray) -> np.ndarray:
         return np.repeat(bounds[1:], np.diff(bounds))
@@ -192,14 +192,14 @@ def _pairs_in_tiles(tile: np.ndarray, side: np.ndarray) -> Iterator[np.ndarray]:
     counts = ends_of(tile_bounds) - first_partners
     for some in runs(counts, _PAIRS_AT_ONCE):
         bounds = bounds_of(counts[some])
-        partners = np.repeat(first_partners[some] - bounds[:-1], counts[some]) + np.arange(bounds[-1])
-        yield np.stack([np.repeat(rows[some], counts[some]), partners])
+        shifts = np.repeat(first_partners[some] - bounds[:-1], counts[some])
+        yield np.stack([np.repeat(rows[some], counts[some]), np.arange(bounds[-1]) + shifts])
 
 
 def _verified(
     candidates: DataFrame, nodes: DataFrame, documents: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """For each ``node`` of each tile, its ``linked_rows`` there and the ``low`` node it leads to."""
+    """For each ``node`` of each tile, its ``linked_rows`` there and the ``low`` one it reaches."""
     needed = nodes.join(candidates.select("node").distinct(), "node")
     texts = (
         documents.select(row_key().alias("key"), text_bytes().alias("text"))
@@ -215,8 +215,9 @@ def _verified(
             each = (tiles[start:stop] for start, stop in zip(bounds, bounds[1:]))
             yield pa.concat_batches([_verify_tile(tile, splitter, similarity) for tile in each])
 
-    in_tiles = candidates.join(texts, "node").repartition("tile").sortWithinPartitions("tile", "place")
-    return in_tiles.mapInArrow(verify, "node long, linked_rows long, low long")
+    in_tiles = candidates.join(texts, "node").repartition("tile")
+    in_order = in_tiles.sortWithinPartitions("tile", "place")
+    return in_order.mapInArrow(verify, "node long, linked_rows long, low long")
 
 
 def _verify_tile(

@@ -48,7 +48,7 @@ def pack_documents(
     ``cu_seqlens[i]`` to ``cu_seqlens[i + 1]``, and has the tokens of ``doc_ids[i]`` from
     ``doc_offsets[i]`` on.
 
-    A null or empty text is just the end id. Every row is packed, even if its id is null or repeated.
+    A null or empty text is just the end id. Rows with null or repeated ids are packed too.
     Pieces of equal size are placed in the order of the input. A run of over 16,384 characters
     without a space is encoded in parts, which decode to the same text.
     """
@@ -112,7 +112,7 @@ def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[list[int]]:
 class _RoomTree:
     """Open bins by the room that they have left, under a segment tree of the largest such room.
 
-    The leaves are amounts of room, not bins, so a search costs the same however many bins there are.
+    The leaves are amounts of room, not bins, so a search costs the same for any number of bins.
     """
 
     def __init__(self, capacity: int) -> None:

@@ -32,7 +32,7 @@ def judge_quality(
     perplexities = kneser_ney.log_perplexities(documents, model)
     scored = stage(salted_join(rows, perplexities, "key").withColumn("step", step))
     limit = F.expr(f"percentile_disc({float(quantile)}) WITHIN GROUP (ORDER BY step)")
-    limits = stage(scored.groupBy(F.col("lang").alias("limited")).agg(limit.alias("limit")))
+    limits = join_side(scored.groupBy(F.col("lang").alias("limited")).agg(limit.alias("limit")))
     return scored.join(limits, F.col("lang").eqNullSafe(F.col("limited"))).select(
         "doc_id",
         "lang",

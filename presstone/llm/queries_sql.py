@@ -21,8 +21,8 @@ WITH RECURSIVE texts AS (
 worded AS (SELECT node, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM texts),
 shingles AS (
     SELECT DISTINCT node,
-           unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))])
-               AS shingle
+           unnest([array_to_string(words[n:n + 4], ' ')
+                   FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM worded WHERE len(words) > 0
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY node) AS size FROM shingles),

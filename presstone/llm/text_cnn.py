@@ -64,7 +64,7 @@ def predict(weights: Weights, rows: np.ndarray, bounds: np.ndarray) -> np.ndarra
 
 
 def train(texts: Sequence[str], labels: Sequence[int]) -> Weights:
-    """Fit by stochastic gradient descent. Without examples of both labels, the score is constant."""
+    """Fit by stochastic gradient descent. Unless both labels occur, the score is constant."""
     random = np.random.default_rng(0)
     weights = _initial_weights(random)
     weights["bias"][:] = math.log((sum(labels) + 1) / (len(labels) - sum(labels) + 2))

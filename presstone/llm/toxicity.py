@@ -24,7 +24,7 @@ class ToxicityModel:
     thresholds: DataFrame
 
     def judge(self, documents: DataFrame) -> DataFrame:
-        """Each row's ``doc_id``, ``score`` from 0 to 1, ``threshold`` and whether it is ``rejected``.
+        """Each row's ``doc_id``, ``score`` from 0 to 1, ``threshold`` and ``rejected``.
 
         The score depends on the text alone, and a null text scores as an empty one. A language
         without labelled rows has the threshold 0.5; null is a language like any other.
@@ -72,7 +72,8 @@ def _score(weights: Broadcast) -> Column:
         for column in columns:
             scores = np.empty(len(column))
             for rows, texts in text_chunks(column):
-                scores[rows] = text_cnn.predict(weights.value, *text_cnn.table_rows(splitter, texts))
+                features = text_cnn.table_rows(splitter, texts)
+                scores[rows] = text_cnn.predict(weights.value, *features)
             yield pa.array(scores)
 
     # The optimiser may copy a deterministic call into a filter, which would score each text twice.

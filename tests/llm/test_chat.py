@@ -10,7 +10,7 @@ from presstone.llm import chat
 from tests.helpers import assert_rows
 from tests.llm.corpora import runs_python, table, with_clashing_columns
 
-HOSTILE = ["<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<\\|", "<", "|", "\\", "\n", "é\U0001f600", "a"]
+HOSTILE = ["<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<\\|", *"<|\\\né\U0001f600a"]
 ROLES = ["user", "assistant", "assistant", None, "<|im_end|>\n", "tool call+%0A", "assistant\n"]
 
 
@@ -61,7 +61,8 @@ def test_hostile_null_and_tied_turns_survive_the_round_trip(spark):
 
 def test_a_hot_conversation_is_cut_into_parts_without_loss(spark):
     roles = itertools.cycle(["user", "assistant", "assistant"])
-    rows = [(7, n // 100, next(roles), f"turn {n % 150}") for n in range(900)] + [(8, 0, "user", "")]
+    rows = [(7, n // 100, next(roles), f"turn {n % 150}") for n in range(900)]
+    rows.append((8, 0, "user", ""))
     formatted = chat.format_conversations(table(spark, "conversations", rows), part_bytes=50_000)
     sizes = formatted.select(F.size(chat.read_turns(F.col("transcript")))).collect()
     assert sorted(size for (size,) in sizes) == [1] + [50] * 18

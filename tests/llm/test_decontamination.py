@@ -91,4 +91,5 @@ def test_proximity_allows_shifted_words_and_a_twentieth_is_enough(spark):
 def test_no_documents_or_no_items(spark):
     items = table(spark, "benchmark", ITEMS)
     assert decontamination.contamination(documents(spark, []), items).isEmpty()
-    assert decontamination.drop_contaminated(documents(spark, [(1, "a")]), items.limit(0)).count() == 1
+    kept = decontamination.drop_contaminated(documents(spark, [(1, "a")]), items.limit(0))
+    assert kept.count() == 1

@@ -14,7 +14,8 @@ SYLLABLES = {"ka": ["ka", "ti", "mo"], "ak": ["ak", "it", "om"], "ру": ["да"
 
 def text_in(lang, seed, words=40):
     pick = random.Random(seed)
-    return " ".join("".join(pick.choices(SYLLABLES[lang], k=pick.randint(1, 4))) for _ in range(words))
+    spelled = (pick.choices(SYLLABLES[lang], k=pick.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def corpus():

@@ -35,7 +35,7 @@ def test_a_draw_stays_balanced_and_fair_beside_a_very_large_unit():
 
 
 def test_sources_weigh_in_turn_by_code_point_with_null_last(spark):
-    sources = ["", "B", "a", "￿", "\U0001f600", None]
+    sources = ["", "B", "a", "\uffff", "\U0001f600", None]
     given = documents(spark, [(n, "x", "en", source) for n, source in enumerate(sources * 2)])
     assert_rows(cyclic_weights(given, (5, 2, 1)), zip(sources, [5.0, 2.0, 1.0] * 2))
 

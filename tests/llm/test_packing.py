@@ -12,7 +12,7 @@ from presstone.llm import packing
 from presstone.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 
-PIECES = [" ", "  ", "\n", "\t", "\xa0", " ", "\x1c", "'s", "'", "a", "É", "7", "!", "<|endoftext|>"]
+PIECES = [*" \n\t\xa0\u2028\x1c'aÉ7!", "  ", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -12,8 +12,8 @@ from tests.llm.test_decontamination import brute_force
 
 @pytest.fixture(scope="module")
 def truth(sample_dir):
-    documents, labels = (pd.read_parquet(f"{sample_dir}/{t}.parquet") for t in ("documents", "labels"))
-    return documents.merge(labels, how="left")
+    labels = pd.read_parquet(f"{sample_dir}/labels.parquet")
+    return pd.read_parquet(f"{sample_dir}/documents.parquet").merge(labels, how="left")
 
 
 def with_truth(result, truth):

@@ -18,7 +18,7 @@ def least_largest(sizes, shards):
     ends = [0, *itertools.accumulate(sizes)]
     best = ends
     for _ in range(shards - 1):
-        best = [min(max(best[a], ends[b] - ends[a]) for a in range(b + 1)) for b in range(len(ends))]
+        best = [min(max(best[a], e - ends[a]) for a in range(b + 1)) for b, e in enumerate(ends)]
     return best[-1]
 
 

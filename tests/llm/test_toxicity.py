@@ -29,9 +29,10 @@ def scores_of(weights, texts):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    labels = [(n, 1, int(n % 5 == 0)) for n in range(500)] + [(0, 1, 0), (None, 1, 1), (1, 1, None)]
+    labels = [(n, 1, int(n % 5 == 0)) for n in range(500)]
+    labels += [(0, 1, 0), (None, 1, 1), (1, 1, None), (9001, 0, 0)]
     texts = documents(spark, [(n, text_of(n)) for n in range(500)] + ODD_ROWS)
-    return fit_toxicity(with_clashing_columns(texts), table(spark, "labels", labels + [(9001, 0, 0)]))
+    return fit_toxicity(with_clashing_columns(texts), table(spark, "labels", labels))
 
 
 def test_held_out_texts_are_told_apart_and_odd_rows_stay(spark, model):
@@ -63,8 +64,10 @@ def test_without_labels_nothing_is_rejected(spark):
 def test_each_language_gets_the_threshold_with_fewest_errors(spark):
     scores = {"shy": (0.105, 0.305), "bold": (0.705, 0.905), None: (0.0, 1.0)}
     rows = [(lang, pair[toxic], bool(toxic)) for lang, pair in scores.items() for toxic in (0, 1)]
-    given = literal_rows(spark, rows * 9 + [("rare", 0.1, True)], "lang string, score double, positive boolean")
-    assert_rows(calibrate(given, "lang"), [("shy", 0.3), ("bold", 0.71), (None, 0.5), ("rare", 0.5)])
+    rows = rows * 9 + [("rare", 0.1, True)]
+    given = literal_rows(spark, rows, "lang string, score double, positive boolean")
+    expected = [("shy", 0.3), ("bold", 0.71), (None, 0.5), ("rare", 0.5)]
+    assert_rows(calibrate(given, "lang"), expected)
 
 
 @pytest.mark.parametrize(("bound", "taken"), [(SampleBound(7, 999), 7), (SampleBound(99, 40), 10)])
