@@ -4,7 +4,7 @@ import html
 import re
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -59,18 +59,27 @@ def plain_text(text: Column) -> Column:
     return unescape_html(F.regexp_replace(text, _ANY_TAG, " "))
 
 
-def extract_main_text(page: Column) -> Column:
-    """The article text of a page, one line per block; null if the page has no text.
+def with_main_text(pages: DataFrame) -> DataFrame:
+    """Add the ``main_text`` of each page's ``html``, one line per block; null if there is none.
 
     Comments, scripts, styles, navigation and footers are removed. The text is that of the first
     ``article`` element, else of ``body``, else of all that is left.
     """
+    # In a single step, the markup would be stripped again for each use that decoding makes of it.
+    stripped = pages.withColumn("main_text", _without_markup(F.col("html")))
+    return stripped.withColumn("main_text", _as_lines(unescape_html(F.col("main_text"))))
+
+
+def _without_markup(page: Column) -> Column:
     page = F.regexp_replace(page, _NOT_SHOWN, "")
     page = F.regexp_replace(page, _FURNITURE, "")
     content = F.regexp_extract(page, _MAIN_CONTENT, 3)
     content = F.replace(content, F.lit(_NEXT_LINE), F.lit(" "))
     content = F.regexp_replace(content, _LINE_TAG, _NEXT_LINE)
-    text = unescape_html(F.regexp_replace(content, _ANY_TAG, ""))
+    return F.regexp_replace(content, _ANY_TAG, "")
+
+
+def _as_lines(text: Column) -> Column:
     text = F.regexp_replace(text, _UNTIDY_SPACE, " ")
     text = F.regexp_replace(text, f" ?{_NEXT_LINE}[ {_NEXT_LINE}]*", "\n")
     return F.nullif(F.btrim(text, F.lit(" \n")), F.lit(""))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presstone.functions.markup import extract_main_text
+from presstone.functions.markup import with_main_text
 from presstone.functions.times import day_of
 from presstone.operators.calls import Service
 from presstone.operators.fetchers import Fetcher, as_fetcher
@@ -30,9 +30,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     The text is extracted before the download is chosen, so that no markup is shuffled.
     """
-    texts = pages.where(_has_html()).select(
-        "url", "fetched_at", "fetch_id", extract_main_text(F.col("html")).alias("main_text")
-    )
+    texts = with_main_text(pages.where(_has_html())).drop("html")
     return first_per_key(texts, ["url"], _latest_download()).select("url", "main_text")
 
 

@@ -104,8 +104,8 @@ def download_linked_articles(
     request = F.col("link").alias("url"), F.col("loaded_at").alias("fetched_at")
     loaded = warehouse.raw.read().groupBy(*request).count()
     return (
-        warehouse.downloads.read()
-        .withColumn("body", markup.extract_main_text(F.col("html")))
+        markup.with_main_text(warehouse.downloads.read())
+        .withColumnRenamed("main_text", "body")
         .join(loaded, ["url", "fetched_at"], "left")
         .withColumn("run_number", F.when(F.col("fetched_at") == instant(clock), 1).otherwise(2))
         .select("url", "run_number", "outcome", "body", F.zeroifnull("count").alias("articles"))
@@ -115,8 +115,7 @@ def download_linked_articles(
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each download's article text, without navigation, scripts or footer."""
     pages = spread(Inputs(spark, data_dir).read("fetched_pages"))
-    main_text = markup.extract_main_text(F.col("html")).alias("main_text")
-    return pages.select("fetch_id", "url", main_text)
+    return markup.with_main_text(pages).select("fetch_id", "url", "main_text")
 
 
 def extract_text_any_site(spark: SparkSession, data_dir: str) -> DataFrame:

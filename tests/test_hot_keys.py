@@ -143,3 +143,7 @@ def test_keys_filter_the_text_before_it_is_aggregated(spark, sample_dir, setting
 def test_each_response_is_parsed_once(spark, sample_dir):
     plan = final_plan(ingestion.normalize_timestamp(spark, sample_dir))
     assert plan.count("from_xml(") == 1 and "Python" not in plan
+
+
+def test_each_page_is_stripped_once(spark, sample_dir):
+    assert final_plan(ingestion.extract_main_text(spark, sample_dir)).count("regexp_extract(") == 1
