@@ -27,9 +27,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def from_uri(uri: str) -> str:
+    """A file's address as Spark reports it, written as ``qualified`` writes it."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def input_files(scan: DataFrame) -> list[str]:
-    """The files that a scan reads, written as ``qualified`` writes them."""
-    return [unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()]
+    """The files that a scan reads."""
+    return [from_uri(uri) for uri in scan.inputFiles()]
 
 
 def exists(spark: SparkSession, path: str) -> bool:

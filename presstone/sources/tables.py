@@ -7,10 +7,8 @@ time and any number of readers.
 """
 
 import hashlib
-import posixpath
 import uuid
 from collections.abc import Callable, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -124,10 +122,12 @@ class Table:
     def compact(self, *cluster_by: str) -> None:
         """Rewrite the rows into evenly sized files.
 
-        They are clustered as the table is or, if it is not, by the given columns.
+        They are clustered as the table is or, if it is not, by any given columns.
         """
         rows = self.require()
-        self.replace(rows if self.cluster_by else rows.repartitionByRange(*cluster_by))
+        if not self.cluster_by:
+            rows = rows.repartitionByRange(*cluster_by) if cluster_by else rows.hint("rebalance")
+        self.replace(rows)
 
     def point_at(self, *paths: str) -> None:
         """Make existing Parquet files or folders the table's rows, without copying them."""
@@ -159,8 +159,10 @@ class Table:
         if not touched:
             return paths
         survivors = null_safe_join(self._scan(touched), outdated, outdated.columns, "left_anti")
-        untouched = _apart_from(set(touched), files.input_files(stored), paths)
-        return [*untouched, self._write(survivors)[0]]
+        # A folder that loses no file stays one path, so only the others are listed.
+        opened = {path for path in paths if any(file.startswith(f"{path}/") for file in touched)}
+        untouched = {*paths, *files.input_files(self._scan(sorted(opened)))} - opened - {*touched}
+        return [*sorted(untouched), self._write(survivors)[0]]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(*map(files.literal, paths))
@@ -200,23 +202,10 @@ class Table:
 
 
 def _files_holding(stored: DataFrame, keys: DataFrame) -> list[str]:
-    """The files of a scan that have a row with one of the keys. Only file names are collected."""
-    located = stored.select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
+    """The files of a scan that have a row with one of the keys. Only their paths are collected."""
+    located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
     hits = null_safe_join(located, keys, keys.columns, "left_semi").select("_file").distinct()
-    names = {unquote(name) for (name,) in hits.collect()}
-    return [file for file in files.input_files(stored) if posixpath.basename(file) in names]
-
-
-def _apart_from(dropped: set[str], listed: list[str], paths: list[str]) -> list[str]:
-    """Paths for the listed files that are not dropped. A folder that lost none stays one path."""
-    whole_folders = set(paths) - {posixpath.dirname(file) for file in dropped}
-    return sorted(
-        {
-            folder if (folder := posixpath.dirname(file)) in whole_folders else file
-            for file in listed
-            if file not in dropped
-        }
-    )
+    return sorted(files.from_uri(uri) for (uri,) in hits.collect())
 
 
 def _digest(load_id: str) -> str:
