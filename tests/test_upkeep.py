@@ -1,8 +1,10 @@
-"""Merging batches into the daily report changes the affected days and no others."""
+"""Merging a batch reads and changes the affected days and no others."""
 
 import pytest
 
 from presstone import schemas
+from presstone.operators.score_audits import scores_in_time
+from presstone.plans import upkeep
 from presstone.plans.upkeep import merge_daily_report
 from tests.helpers import assert_rows, at, frame, score, sighting
 
@@ -39,3 +41,19 @@ def test_an_undated_sighting_moves_an_article_to_the_null_day_for_good(warehouse
     merge("undated", [sighting("moved", None)])
     merge("dated again", [sighting("moved", at(9))], [score("moved", None)])
     assert_rows(warehouse.gold_daily.read(), [day(1, 0.5, 1), day(None, 0.5, 2), day(3, 0.5, 1)])
+
+
+def test_even_a_late_batch_reads_only_the_scores_of_its_days(spark, warehouse, monkeypatch):
+    offered = []
+
+    def spy(articles, scores, deadline):
+        offered.append(sorted(row.link for row in scores.collect()))
+        return scores_in_time(articles, scores, deadline)
+
+    monkeypatch.setattr(upkeep, "scores_in_time", spy)
+    scores = frame(spark, schemas.SCORES, [score("late", 0.1, at(3)), score("new", 0.2, at(21))])
+    for link, seen, arriving in (("new", at(20), scores), ("late", at(1), scores.limit(0))):
+        sightings = frame(spark, schemas.SIGHTINGS, [sighting(link, seen, seen)])
+        upkeep.merge_score_matches(warehouse, sightings, arriving, link)
+    assert offered == [["new"], ["late"]]
+    assert warehouse.score_matches.read().where("in_time").count() == 2
