@@ -1,12 +1,13 @@
 """Expressions that turn HTML into plain text."""
 
-import html
-import re
+import json
+import zlib
+from html.entities import html5
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+
+from presstone.functions.binding import once
 
 # What follows a tag's name. A tag ends at the next '>' and an element at its next closing tag;
 # whatever is not closed runs to the end of the page.
@@ -22,36 +23,30 @@ _NEXT_LINE = "\x85"
 _SPACE = rf"[\s&&[^{_NEXT_LINE}]]"
 _UNTIDY_SPACE = rf"(?U){_SPACE}(?:{_SPACE}+|(?<! ))"
 
-_REFERENCE = re.compile(r"&(?:#([0-9]+)|#[xX]([0-9a-fA-F]+)|[A-Za-z0-9]+);?")
-
-
-def _decode_reference(reference: re.Match) -> str:
-    decimal, hexadecimal = reference.groups()
-    if not (decimal or hexadecimal):
-        return html.unescape(reference[0])
-    # Python refuses to read thousands of digits, and eight already pass the last code point.
-    number = int((decimal or hexadecimal).lstrip("0")[:8] or "0", 10 if decimal else 16)
-    # Python deletes references to control characters and noncharacters, which HTML5 keeps.
-    return html.unescape(f"&#{number};") or chr(number)
-
-
-def _decode_entities(text: str) -> str:
-    return _REFERENCE.sub(_decode_reference, text)
+# What can follow an ampersand: a number or a whole name, or else the longest of the old names that
+# need no semicolon.
+_REFERENCE = r"\A(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++;)"
+_OLD_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+_OLD_NAME = rf"\A(?:{'|'.join(_OLD_NAMES)})"
+# Spark searches a map entry by entry, so the names are dealt into this many small maps.
+_NAME_MAPS = 128
 
 
-def _decoded(text: Column) -> Column:
-    def decode(texts: pd.Series) -> pd.Series:
-        return texts.map(_decode_entities, na_action="ignore")
+def unescape_html(text: Column) -> Column:
+    """Decode named and numeric character references once, by the rules of HTML5."""
 
-    return F.pandas_udf(decode, StringType())(text)
+    def decode(piece: Column, ampersands_before: Column) -> Column:
+        def read_as(reference: Column) -> Column:
+            is_number = reference.startswith("#")
+            character = F.when(is_number, _numbered(reference)).otherwise(_named(reference))
+            return F.concat(character, F.substr(piece, F.length(reference) + 1))
 
+        references = (F.regexp_extract(piece, form, 0) for form in (_REFERENCE, _OLD_NAME))
+        decoded = F.get(F.array_compact(F.transform(F.array(*references), read_as)), 0)
+        unchanged = F.concat(F.lit("&"), piece)
+        return F.when(ampersands_before == 0, piece).otherwise(F.coalesce(decoded, unchanged))
 
-def unescape_html(text: Column) -> Column:
-    """Decode named and numeric character references once, by the rules of HTML5.
-
-    Only the texts that hold an ampersand are sent to Python; all others stay in the JVM.
-    """
-    return F.coalesce(_decoded(F.when(text.contains("&"), text)), text)
+    return F.array_join(F.transform(F.split(text, "&"), decode), "")
 
 
 def plain_text(text: Column) -> Column:
@@ -59,27 +54,45 @@ def plain_text(text: Column) -> Column:
     return unescape_html(F.regexp_replace(text, _ANY_TAG, " "))
 
 
-def with_main_text(pages: DataFrame) -> DataFrame:
-    """Add the ``main_text`` of each page's ``html``, one line per block; null if there is none.
+def extract_main_text(page: Column) -> Column:
+    """The article text of a page, one line per block; null if the page has no text.
 
     Comments, scripts, styles, navigation and footers are removed. The text is that of the first
     ``article`` element, else of ``body``, else of all that is left.
     """
-    # In a single step, the markup would be stripped again for each use that decoding makes of it.
-    stripped = pages.withColumn("main_text", _without_markup(F.col("html")))
-    return stripped.withColumn("main_text", _as_lines(unescape_html(F.col("main_text"))))
-
-
-def _without_markup(page: Column) -> Column:
     page = F.regexp_replace(page, _NOT_SHOWN, "")
     page = F.regexp_replace(page, _FURNITURE, "")
     content = F.regexp_extract(page, _MAIN_CONTENT, 3)
     content = F.replace(content, F.lit(_NEXT_LINE), F.lit(" "))
     content = F.regexp_replace(content, _LINE_TAG, _NEXT_LINE)
-    return F.regexp_replace(content, _ANY_TAG, "")
-
-
-def _as_lines(text: Column) -> Column:
+    text = unescape_html(F.regexp_replace(content, _ANY_TAG, ""))
     text = F.regexp_replace(text, _UNTIDY_SPACE, " ")
     text = F.regexp_replace(text, f" ?{_NEXT_LINE}[ {_NEXT_LINE}]*", "\n")
     return F.nullif(F.btrim(text, F.lit(" \n")), F.lit(""))
+
+
+def _named(name: Column) -> Column:
+    maps: list[dict[str, str]] = [{} for _ in range(_NAME_MAPS)]
+    for known, characters in html5.items():
+        maps[zlib.crc32(known.encode()) % _NAME_MAPS][known] = characters
+    constant = F.from_json(F.lit(json.dumps(maps)), "ARRAY<MAP<STRING, STRING>>")
+    return F.try_element_at(constant[(F.crc32(name.cast("binary")) % _NAME_MAPS).cast("int")], name)
+
+
+def _numbered(reference: Column) -> Column:
+    """The character of a numeric reference. Numbers from 128 to 159 mean those of Windows-1252."""
+    windows = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160))
+
+    def character(number: Column) -> Column:
+        is_invalid = ~number.between(1, 0x10FFFF) | number.between(0xD800, 0xDFFF)
+        after_order_mark = F.concat(F.lit("0000FEFF"), F.lpad(F.hex(number), 8, "0"))
+        return (
+            F.when(is_invalid, "\ufffd")
+            .when(number.between(128, 159), F.substr(F.lit(windows), number - 127, F.lit(1)))
+            .otherwise(F.decode(F.unhex(after_order_mark), "UTF-32"))
+        )
+
+    # Eight digits already pass the last code point, so no more need to be read.
+    digits = F.regexp_extract(reference, r"#[xX]?0*([0-9a-fA-F]{1,8})", 1)
+    decimal = F.when(reference.rlike("[xX]"), F.conv(digits, 16, 10)).otherwise(digits)
+    return once(decimal.cast("long"), character)

@@ -1,6 +1,7 @@
 """Column expressions at their edges. The broken markup and odd replies are made up for the test."""
 
 import html
+import random
 from datetime import datetime, timedelta, timezone
 from email.utils import format_datetime
 
@@ -103,40 +104,47 @@ def test_entities_are_decoded_once(spark):
     )
 
 
+def test_every_name_and_random_references_are_decoded_as_python_does(spark):
+    numbers = [0, 13, *range(32, 127), *range(128, 300), 0xD800, 0xFEFF, 0x1F600, 0x110000]
+    pieces = [*"&&&#;; é", "amp", "not", "in", "lt", "&#x45", "&#65"]
+    texts = [f"&{name}{end}" for name in html.entities.html5 for end in ("", "x;")]
+    texts += [f"&#{number} &#X{number:x};" for number in numbers]
+    texts += ["".join(random.Random(n).choices(pieces, k=n % 9)) for n in range(2000)]
+    check(spark, markup.unescape_html, {value: html.unescape(value) for value in texts})
+
+
 @settings(max_examples=3, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("ab&<>;#1'\"é"), min_size=30))
 def test_escaped_text_is_restored(spark, texts):
     check(spark, markup.unescape_html, {html.escape(value): value for value in texts})
 
 
-def main_texts(spark, pages):
-    rows = literal_rows(spark, [(page,) for page in pages], "html STRING").repartition(1)
-    return dict(markup.with_main_text(rows).collect())
-
-
 def test_main_text(spark):
-    cases = {
-        "<body>x<article>a</article><article>b</article></body>": "a",
-        "<title>t</title><BODY class=x>a<P>b</p><h2>c</h2></Body>d": "a\nb\nc",
-        "no <b>mark</b>up": "no markup",
-        "<!-- <article>old</article> --><script>'<article>'</script>new": "new",
-        "<script>'<!--'</script>a<!-- <script> -->b": "ab",
-        "<article>a<nav>n</nav>b<footer>never closed</article>": "ab",
-        "<article>a <a href='cut": "a",
-        "<article> </article>text outside": None,
-        "<article-card>a</article-card><pre>b</pre><navigator>c": "abc",
-        "a\n\t b&nbsp;&#10;c\x85d<br/><br> e ": "a b c d\ne",
-        "&lt;p&gt; 1 < 2": "<p> 1 < 2",
-        "<nav>only</nav><style>p{}</style>": None,
-        "": None,
-        None: None,
-    }
-    assert main_texts(spark, cases) == cases
+    check(
+        spark,
+        markup.extract_main_text,
+        {
+            "<body>x<article>a</article><article>b</article></body>": "a",
+            "<title>t</title><BODY class=x>a<P>b</p><h2>c</h2></Body>d": "a\nb\nc",
+            "no <b>mark</b>up": "no markup",
+            "<!-- <article>old</article> --><script>'<article>'</script>new": "new",
+            "<script>'<!--'</script>a<!-- <script> -->b": "ab",
+            "<article>a<nav>n</nav>b<footer>never closed</article>": "ab",
+            "<article>a <a href='cut": "a",
+            "<article> </article>text outside": None,
+            "<article-card>a</article-card><pre>b</pre><navigator>c": "abc",
+            "a\n\t b&nbsp;&#10;c\x85d<br/><br> e ": "a b c d\ne",
+            "&lt;p&gt; 1 < 2": "<p> 1 < 2",
+            "<nav>only</nav><style>p{}</style>": None,
+            "": None,
+            None: None,
+        },
+    )
 
 
 def test_long_pages_are_read_whole(spark):
     page = "<article>" + "<p>word <b>word</b></p><!-- c -->" * 40_000 + "</article>"
-    assert main_texts(spark, [page])[page].count("word word") == 40_000
+    assert evaluate(spark, markup.extract_main_text, [page])[page].count("word word") == 40_000
 
 
 def test_prompt(spark):

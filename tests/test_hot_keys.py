@@ -145,5 +145,6 @@ def test_each_response_is_parsed_once(spark, sample_dir):
     assert plan.count("from_xml(") == 1 and "Python" not in plan
 
 
-def test_each_page_is_stripped_once(spark, sample_dir):
-    assert final_plan(ingestion.extract_main_text(spark, sample_dir)).count("regexp_extract(") == 1
+def test_each_page_is_stripped_once_and_without_python(spark, sample_dir):
+    plan = final_plan(ingestion.extract_main_text(spark, sample_dir))
+    assert plan.count("nav|footer") == 1 and "Python" not in plan and "from_json" not in plan
