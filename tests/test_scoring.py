@@ -16,6 +16,7 @@ from presstone.operators.fetchers import PacedFetcher
 from presstone.operators.scraping import fetch_pages
 from presstone.plans import score as jobs
 from presstone.plans.ingest import append_articles
+from presstone.queries import scores as queries
 from presstone.scorers import FunctionScorer, HostedModel
 from presstone.sources import web
 from presstone.sources.literals import literal_rows
@@ -209,6 +210,15 @@ def test_the_hosted_model_waits_out_rate_limits(monkeypatch, waits):
     assert "made-up-key" not in repr(model)
 
 
+def test_a_hosted_model_answers_from_inside_tasks(spark, awkward_dir):
+    reply = json.dumps({"choices": [{"message": {"content": "0.25"}}]})
+    client = web.WebClient(transport=lambda request, timeout: reply)
+    model = HostedModel("https://models.example/v1", "small", client=client)
+    attempts = queries.score_with_hosted_model(spark, awkward_dir, model)
+    expected = [(row.link, 0.25) for row in queries.build_prompt(spark, awkward_dir).collect()]
+    assert_rows(attempts.select("link", "sentiment_score"), expected)
+
+
 @pytest.mark.parametrize(("status", "tries"), [(401, 1), (503, 3)])
 def test_the_client_gives_up(waits, status, tries):
     requests = []
