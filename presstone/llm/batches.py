@@ -1,6 +1,7 @@
 """Cutting the Arrow batches of a task into pieces that NumPy can work on in little memory."""
 
-from collections.abc import Iterable, Iterator
+import functools
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,21 @@ import pyarrow.compute as pc
 _CHUNK_BYTES = 1 << 17
 
 
+def releases_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a task's generator hand the memory that it has freed back to the system when it ends.
+
+    Spark keeps idle Python workers alive, and what they hold on to is missed by later stages.
+    """
+
+    @functools.wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def runs(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that each weigh at most ``limit``, or hold a single heavier item."""
     ends = np.cumsum(weights, dtype=np.int64)

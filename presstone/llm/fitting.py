@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from presstone.llm.batches import text_chunks
+from presstone.llm.batches import releases_memory, text_chunks
 from presstone.llm.corpus import join_side, text_bytes
 from presstone.sources.scratch import stage
 
@@ -45,6 +45,7 @@ def fit(
     are, so a repeated task, or a repeated job, fits the same weights.
     """
 
+    @releases_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, labels, room = [], [], bound.characters
         for batch in batches:

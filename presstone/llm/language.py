@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstone.llm import subwords
-from presstone.llm.batches import text_chunks
+from presstone.llm.batches import releases_memory, text_chunks
 from presstone.llm.corpus import text_bytes
 from presstone.llm.fitting import SampleBound, balanced_sample, calibrate, fit
 from presstone.llm.words import WordSplitter, lower_letter
@@ -55,6 +55,7 @@ def predict_language(weights: Broadcast) -> Column:
     """The ``lang_pred`` and ``score`` of a row's ``text``, as a struct."""
 
     @F.arrow_udf("lang_pred string, score double")
+    @releases_memory
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         splitter, labels = WordSplitter(lower_letter), weights.value["labels"].tolist()
         names = pa.array([*labels, UNDETERMINED])

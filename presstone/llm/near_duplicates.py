@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstone.llm import minhash
-from presstone.llm.batches import bounds_of, run_bounds, runs, text_chunks, whole_groups
+from presstone.llm.batches import (
+    bounds_of,
+    releases_memory,
+    run_bounds,
+    runs,
+    text_chunks,
+    whole_groups,
+)
 from presstone.llm.components import component_roots
 from presstone.llm.corpus import join_side, row_key, text_bytes, text_digest
 from presstone.llm.minhash import Similarity
@@ -100,6 +107,7 @@ def _classify(
 
 def _sketch(similarity: Similarity) -> Column:
     @F.arrow_udf("shingles long, signature binary")
+    @releases_memory
     def sketch(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         splitter = WordSplitter(lower_alphanumeric)
         for column in columns:
@@ -144,6 +152,7 @@ def _candidates(nodes: DataFrame, similarity: Similarity, tile_texts: int) -> Da
         )
     )
 
+    @releases_memory
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, "tile"):
             bounds = run_bounds(tiles["tile"].to_numpy())
@@ -208,6 +217,7 @@ def _verified(
         .agg(F.first("copies").alias("copies"), F.first("text").alias("text"))
     )
 
+    @releases_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = WordSplitter(lower_alphanumeric)
         for tiles in whole_groups(batches, "tile"):

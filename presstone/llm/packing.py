@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from presstone.llm.batches import bounds_of, runs
+from presstone.llm.batches import bounds_of, releases_memory, runs
 from presstone.llm.corpus import text_bytes
 from presstone.llm.tokens import Encoder, Vocabulary, narrowest_type
 
@@ -55,6 +55,7 @@ def pack_documents(
     ranks = documents.sparkSession.sparkContext.broadcast(vocabulary.ranks)
     padding = vocabulary.end_id
 
+    @releases_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() << 32
         for pool in _pools(batches, Encoder(Vocabulary(ranks.value)), length, pool_tokens):

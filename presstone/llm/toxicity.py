@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presstone.llm import text_cnn
-from presstone.llm.batches import text_chunks
+from presstone.llm.batches import releases_memory, text_chunks
 from presstone.llm.corpus import join_side, text_bytes
 from presstone.llm.fitting import SampleBound, balanced_sample, calibrate, fit
 from presstone.llm.words import WordSplitter, lower_alphanumeric
@@ -67,6 +67,7 @@ def fit_toxicity(
 
 def _score(weights: Broadcast) -> Column:
     @F.arrow_udf("double")
+    @releases_memory
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         splitter = WordSplitter(lower_alphanumeric)
         for column in columns:
