@@ -1,16 +1,31 @@
 """Cutting the Arrow batches of a task into pieces that NumPy can work on in little memory."""
 
+import ctypes
 import functools
+import platform
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+BATCH_BYTES = 4 << 20
 
 # The arrays made from this much text stay in the processor's cache.
 _CHUNK_BYTES = 1 << 17
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Lower the session's size of Arrow batches to ``BATCH_BYTES``, which changes no result.
+
+    Spark's default suits narrow rows. A batch of that many documents is large, and is held several
+    times over, outside the heap and in Python. The setting stays, since results are computed later.
+    """
+    if spark._jconf.arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def releases_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """Make a task's generator hand the memory that it has freed back to the system when it ends.
 
@@ -21,7 +36,8 @@ def releases_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator]
     def run(batches: Iterator) -> Iterator:
         yield from task(batches)
         pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        if platform.libc_ver()[0] == "glibc":
+            ctypes.CDLL(None).malloc_trim(0)
 
     return run
 

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from presstone.llm.batches import releases_memory, text_chunks
+from presstone.llm.batches import limit_batch_bytes, releases_memory, text_chunks
 from presstone.llm.corpus import join_side, text_bytes
 from presstone.sources.scratch import stage
 
@@ -55,10 +55,12 @@ def fit(
                         texts.append(text)
                         labels.append(label)
                         room -= len(text)
-        stored = io.BytesIO()
-        np.savez(stored, **train(texts, labels))
+        weights, stored = train(texts, labels), io.BytesIO()
+        texts.clear()
+        np.savez(stored, **weights)
         yield pa.record_batch({"weights": [stored.getvalue()]})
 
+    limit_batch_bytes(examples.sparkSession)
     distinct = examples.select(text_bytes().alias("text"), "label").distinct()
     in_order = distinct.repartition(1).sortWithinPartitions(F.xxhash64("text", "label"))
     fitted = in_order.mapInArrow(run, "weights binary").collect()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from presstone.llm import minhash
 from presstone.llm.batches import (
     bounds_of,
+    limit_batch_bytes,
     releases_memory,
     run_bounds,
     runs,
@@ -76,6 +77,7 @@ def _classify(
     documents: DataFrame, similarity: Similarity, tile_texts: int
 ) -> tuple[DataFrame, DataFrame]:
     """The rows with their text's ``digest``, and each digest's ``root`` node and ``n_links``."""
+    limit_batch_bytes(documents.sparkSession)
     keys = ("doc_id", row_key().alias("key"), text_digest().alias("digest"))
     rows = stage(documents.select(*keys, _sketch(similarity).alias("sketch")))
     nodes = stage(

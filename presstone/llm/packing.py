@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from presstone.llm.batches import bounds_of, releases_memory, runs
+from presstone.llm.batches import BATCH_BYTES, bounds_of, limit_batch_bytes, releases_memory, runs
 from presstone.llm.corpus import text_bytes
 from presstone.llm.tokens import Encoder, Vocabulary, narrowest_type
 
@@ -33,7 +33,6 @@ _SEQUENCES = pa.schema(
         "doc_offsets": pa.list_(pa.int64()),
     }
 )
-_BYTES_ENCODED_AT_ONCE = 8 << 20
 _TOKENS_PER_BATCH = 1 << 20
 
 
@@ -52,6 +51,7 @@ def pack_documents(
     Pieces of equal size are placed in the order of the input. A run of over 16,384 characters
     without a space is encoded in parts, which decode to the same text.
     """
+    limit_batch_bytes(documents.sparkSession)
     ranks = documents.sparkSession.sparkContext.broadcast(vocabulary.ranks)
     padding = vocabulary.end_id
 
@@ -155,7 +155,7 @@ def _pools(
 ) -> Iterator[list[_Piece]]:
     pool, tokens = [], 0
     for batch in batches:
-        for rows in runs(pc.binary_length(batch["text"]).to_numpy(), _BYTES_ENCODED_AT_ONCE):
+        for rows in runs(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
             encoded = encoder.encode(batch["text"][rows].to_pylist())
             for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoded):
                 if tokens >= pool_tokens:
